@@ -1,0 +1,42 @@
+"""The remote sentiment scorer: one request per message, made from all executors in parallel."""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+
+from chattergauge.functions.sentiment import BLANK, request_payload, request_snippet
+from chattergauge.models.endpoint_client import REPLY_TYPE, Endpoint, call_all
+from chattergauge.operators.scorer_log import with_reply
+
+
+@dataclass(frozen=True)
+class EndpointScorer:
+    """Scores messages through `endpoint`, with `calls_per_task` requests in flight in each task."""
+
+    endpoint: Endpoint
+    calls_per_task: int = 8
+
+    def score(self, messages: DataFrame) -> DataFrame:
+        """Add `outcome`, `sentiment_label`, `sentiment_score` and `latency_ms` for each `text`.
+
+        Blank texts make no call, and a failed call keeps its row. Every action on the result calls
+        the endpoint anew, so store or cache it before using it twice.
+        """
+        endpoint, concurrency = self.endpoint, self.calls_per_task
+
+        @F.arrow_udf(from_arrow_type(REPLY_TYPE))
+        def send(payloads: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return call_all(endpoint, concurrency, payloads)
+
+        snippet = F.col("snippet")
+        requests = messages.withColumn("snippet", request_snippet("text"))
+        calls = requests.withColumn("reply", send.asNondeterministic()(request_payload(snippet)))
+        return (
+            with_reply(calls, *(F.col("reply")[name] for name in REPLY_TYPE.names))
+            .withColumn("outcome", F.when(snippet.isNull(), BLANK).otherwise(F.col("outcome")))
+            .drop("snippet", "reply")
+        )

@@ -1,0 +1,68 @@
+"""The part of the remote sentiment scorer that runs inside tasks."""
+
+from __future__ import annotations
+
+import logging
+import sys
+import time
+import urllib.error
+import urllib.request
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
+from functools import partial
+
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# Tasks receive this module's code with the job, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Sends a request body, and returns the status and body of the reply.
+Endpoint = Callable[[str], tuple[int, str]]
+
+REPLY_TYPE = pa.struct({"http_status": pa.int32(), "body": pa.string(), "elapsed_ns": pa.int64()})
+
+
+@dataclass(frozen=True)
+class HttpEndpoint:
+    """A hosted model that takes JSON by POST with a bearer token."""
+
+    url: str
+    token: str = field(repr=False)
+    timeout_seconds: float = 30.0
+
+    def __call__(self, payload: str) -> tuple[int, str]:
+        headers = {"Content-Type": "application/json", "Accept": "application/json"}
+        request = urllib.request.Request(self.url, payload.encode(), headers)
+        request.add_unredirected_header("Authorization", f"Bearer {self.token}")
+        try:
+            reply = urllib.request.urlopen(request, timeout=self.timeout_seconds)
+        except urllib.error.HTTPError as refusal:
+            reply = refusal
+        with reply:
+            return reply.status, reply.read().decode(errors="replace")
+
+
+def timed_call(endpoint: Endpoint, payload: str | None) -> tuple[int | None, str | None, int]:
+    """Status, body and nanoseconds of one call. Without a payload there is no call."""
+    if payload is None:
+        return None, None, 0
+    started = time.perf_counter_ns()
+    try:
+        status, body = endpoint(payload)
+    except Exception as error:
+        logging.getLogger(__name__).warning("no answer from the sentiment scorer: %r", error)
+        status, body = None, None
+    return status, body, time.perf_counter_ns() - started
+
+
+def call_all(
+    endpoint: Endpoint, concurrency: int, batches: Iterator[pa.Array]
+) -> Iterator[pa.Array]:
+    """The reply to each payload, with up to `concurrency` calls under way at a time."""
+    with ThreadPoolExecutor(concurrency) as pool:
+        send = pool.map if concurrency > 1 else map
+        for payloads in batches:
+            replies = send(partial(timed_call, endpoint), payloads.to_pylist())
+            yield pa.array(list(replies), REPLY_TYPE)

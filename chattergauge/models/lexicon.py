@@ -1,0 +1,50 @@
+"""The offline sentiment scorer: counts of positive and negative words."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chattergauge.functions.sentiment import NEGATIVE, NEUTRAL, POSITIVE, scorer_input
+from chattergauge.functions.text import tokens
+from chattergauge.operators.word_lists import MAX_INLINE_WORDS, WordList, collect_if_small
+
+
+@dataclass(frozen=True)
+class Lexicon:
+    """A word list that stands in for the remote model, and so reads the same input as it does."""
+
+    charged: WordList
+    positive: WordList
+
+    @classmethod
+    def load(cls, table: DataFrame, limit: int = MAX_INLINE_WORDS) -> Lexicon:
+        """From a table of `term` and `polarity`, of which only the sign matters."""
+        charged = table.where(F.col("polarity") != 0)
+        rows = collect_if_small(charged, limit)
+        return cls(
+            WordList(charged.select("term"), rows and [row.term for row in rows]),
+            WordList(
+                charged.where(F.col("polarity") > 0).select("term"),
+                rows and [row.term for row in rows if row.polarity > 0],
+            ),
+        )
+
+    def score(self, messages: DataFrame) -> DataFrame:
+        """Add the hits of either kind in `text`, `sentiment_label` and `sentiment_score`."""
+        rows = messages.withColumn("hits", tokens(scorer_input("text")))
+        rows = self.charged.keep(rows, "hits").withColumn("praise", F.col("hits"))
+        rows = self.positive.keep(rows, "praise")
+        positive = F.size("praise")
+        negative = F.size("hits") - positive
+        label = F.when(positive > negative, POSITIVE).when(positive < negative, NEGATIVE)
+        score = F.abs(positive - negative) / F.greatest(F.size("hits"), F.lit(1))
+        columns = {
+            "positive_hits": positive,
+            "negative_hits": negative,
+            "sentiment_label": label.otherwise(NEUTRAL),
+            "sentiment_score": score,
+        }
+        return rows.withColumns(columns).drop("hits", "praise")
