@@ -1,0 +1,237 @@
+"""Keyword monitoring on Spark: poll, ingest, train, process and report."""
+
+from __future__ import annotations
+
+import logging
+import os
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from chattergauge.models.bundle import load_topic_model
+from chattergauge.models.enrichment import Enricher
+from chattergauge.models.scorers import ClassifierScorer, EndpointScorer, Lexicon, SentimentScorer
+from chattergauge.operators.messages import decode_records
+from chattergauge.plans import backfill, end_to_end, ingest, poll, train
+from chattergauge.queries.catalog import all_queries
+from chattergauge.session import build_session
+from chattergauge.sinks.database import ResultDatabase
+from chattergauge.sources import kafka, schemas
+from chattergauge.sources.http import JsonService, SearchService
+from chattergauge.streaming import fetchers, monitors
+from chattergauge.streaming.batch_log import BatchLog
+from chattergauge.streaming.processing import result_folder, start_processing
+from chattergauge.streaming.runner import StreamRun
+
+KAFKA_PREFIX = "kafka://"
+
+SENTIMENT_MONITORS = {
+    "scoreboard": monitors.KeywordScoreboard,
+    "windows": monitors.SentimentWindows,
+    "bursts": monitors.MentionBursts,
+}
+
+LOCATIONS = {
+    "archive": "table of archived posts",
+    "calls": "table of calls to the sentiment scorer",
+    "configs": "table of feed configs",
+    "corpus": "folder of <label>/<name>.txt files, or a .parquet table of them",
+    "data": "folder with the input tables as <name>.parquet",
+    "model": "folder of the topic model",
+    "output": "folder to write to",
+    "progress": "checkpoint folder; use the same one to resume",
+    "quarantine": "folder for responses that cannot be used",
+    "records": "table of the topic's records",
+    "responses": "folder with the news, video and comment response tables",
+    "results": "folder or JDBC URL of the result table",
+    "servers": "Kafka bootstrap servers",
+    "source": f"folder of the topic's records, or {KAFKA_PREFIX}<servers>",
+    "topic": "folder to which messages are published",
+}
+
+
+def _secret(name: str) -> str:
+    """Credentials come from the environment, where a process listing does not show them."""
+    variable = f"CHATTERGAUGE_{name}"
+    if variable not in os.environ:
+        raise SystemExit(f"set the environment variable {variable}")
+    return os.environ[variable]
+
+
+def _run(args: Namespace) -> StreamRun:
+    return StreamRun(args.progress, args.live)
+
+
+def _scorer(spark: SparkSession, args: Namespace) -> SentimentScorer:
+    if args.endpoint:
+        return EndpointScorer(JsonService(args.endpoint, _secret("SCORER_TOKEN")))
+    if args.sentiment_model:
+        return ClassifierScorer(load_topic_model(spark, args.sentiment_model))
+    return Lexicon.load(schemas.SENTIMENT_LEXICON.read(spark, args.lexicon))
+
+
+def _record_stream(spark: SparkSession, source: str) -> DataFrame:
+    if source.startswith(KAFKA_PREFIX):
+        return kafka.subscribe(spark, source.removeprefix(KAFKA_PREFIX))
+    return schemas.MESSAGE_LOG.stream(spark, source)
+
+
+def _poll(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Run the feed configs' searches at the providers and store the answers."""
+    providers = poll.Providers(
+        SearchService(args.news_url, poll.NEWS_KEY_PARAMETER, _secret("NEWS_KEY")),
+        SearchService(args.video_url, poll.VIDEO_KEY_PARAMETER, _secret("VIDEO_KEY")),
+    )
+    configs = schemas.FEED_CONFIGS.read(spark, args.configs)
+    responses = ingest.ResponsePaths.under(args.responses)
+    return poll.start_polling(configs, providers, responses, _run(args))
+
+
+def _ingest(spark: SparkSession, args: Namespace) -> None:
+    """Publish the articles and comments of stored responses."""
+    responses = ingest.ResponsePaths.under(args.responses)
+    ingest.publish_responses(spark, responses, args.topic, args.quarantine)
+
+
+def _follow_news(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Publish articles as news responses arrive."""
+    news, _, _ = ingest.ResponsePaths.under(args.responses)
+    responses = schemas.NEWS_RESPONSES.stream(spark, news)
+    return fetchers.start_news_fetcher(responses, args.topic, args.quarantine, _run(args))
+
+
+def _follow_comments(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Publish comments as video and comment responses arrive."""
+    paths = ingest.ResponsePaths.under(args.responses)
+    videos = schemas.VIDEO_RESPONSES.stream(spark, paths.videos)
+    comments = schemas.COMMENT_RESPONSES.stream(spark, paths.comments)
+    return fetchers.start_comment_fetcher(videos, comments, args.topic, args.quarantine, _run(args))
+
+
+def _search(spark: SparkSession, args: Namespace) -> None:
+    """Run the feed configs against an archive of posts and publish what they find."""
+    ingest.publish_archive_search(spark, args.configs, args.archive, args.topic)
+
+
+def _relay(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Send published messages on to Kafka."""
+    return fetchers.relay_to_kafka(spark, args.topic, args.servers, _run(args))
+
+
+def _train(spark: SparkSession, args: Namespace) -> None:
+    """Fit the topic model on a labelled corpus and save it."""
+    train.train_topics(spark, args.corpus, args.model, args.stop_words)
+
+
+def _process(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Give every streamed message a sentiment, a topic and keywords, and store it."""
+    if args.published:
+        layout = schemas.PUBLISHED_RECORDS
+        records = layout.stream(spark, args.source)
+    else:
+        layout, records = schemas.MESSAGE_LOG, _record_stream(spark, args.source)
+    enricher = Enricher(load_topic_model(spark, args.model), _scorer(spark, args), layout)
+    if args.results.startswith("jdbc:"):
+        sink = ResultDatabase(spark, args.results, _secret("DB_USER"), _secret("DB_PASSWORD"))
+    else:
+        sink = result_folder(spark, args.results, enricher)
+    batch_log = BatchLog(spark, args.batch_log) if args.batch_log else None
+    return start_processing(records, enricher, sink, _run(args), batch_log)
+
+
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild results from stored records, with sentiment from the scorer's logged replies."""
+    backfill.backfill_results(spark, args.model, args.records, args.calls, args.output)
+
+
+def _end_to_end(spark: SparkSession, args: Namespace) -> None:
+    """Ingest, train and process in a row."""
+    responses, scorer = ingest.ResponsePaths.under(args.responses), _scorer(spark, args)
+    end_to_end.run_end_to_end(spark, responses, args.corpus, scorer, args.output, args.stop_words)
+
+
+def _monitor(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Keep a live table of sentiment per keyword."""
+    scored = _scorer(spark, args).score(decode_records(_record_stream(spark, args.source)))
+    return SENTIMENT_MONITORS[args.table](spark, args.output).follow(scored, _run(args))
+
+
+def _trending(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Keep a live chart of each hour's most frequent extracted keywords."""
+    messages = decode_records(_record_stream(spark, args.source))
+    annotated = load_topic_model(spark, args.model).annotate(messages)
+    return monitors.TrendingKeywords(spark, args.output).follow(annotated, _run(args))
+
+
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a named query over a data folder, and show or store its result."""
+    result = all_queries()[args.name](spark, args.data)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show()
+
+
+def _add_scorer_choice(command: ArgumentParser) -> ArgumentParser:
+    choice = command.add_mutually_exclusive_group(required=True)
+    choice.add_argument("--lexicon", help="score sentiment with this table of words")
+    choice.add_argument("--endpoint", help="score sentiment with the remote model at this URL")
+    choice.add_argument("--sentiment-model", help="score sentiment with the model in this folder")
+    return command
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="chattergauge", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+
+    def command(action: Callable, *locations: str, **settings) -> ArgumentParser:
+        name, purpose = action.__name__.strip("_").replace("_", "-"), action.__doc__
+        added = commands.add_parser(name, help=purpose, description=purpose, **settings)
+        added.set_defaults(action=action)
+        for location in locations:
+            added.add_argument(location, help=LOCATIONS[location])
+        if "progress" in locations:
+            added.add_argument("--live", action="store_true", help="go on every ten seconds")
+        if "corpus" in locations:
+            added.add_argument("--stop-words", help="table of stop words; default: Spark's English")
+        return added
+
+    polling = command(_poll, "configs", "responses", "progress")
+    polling.add_argument("--news-url", required=True, help="base URL of the news provider's API")
+    polling.add_argument("--video-url", required=True, help="base URL of the video provider's API")
+    command(_ingest, "responses", "topic", "quarantine")
+    command(_follow_news, "responses", "topic", "quarantine", "progress")
+    command(_follow_comments, "responses", "topic", "quarantine", "progress")
+    command(_search, "configs", "archive", "topic")
+    command(_relay, "topic", "servers", "progress")
+    command(_train, "corpus", "model")
+
+    process = _add_scorer_choice(command(_process, "model", "source", "results", "progress"))
+    extras = process.add_mutually_exclusive_group()
+    extras.add_argument("--published", action="store_true", help="the source is a topic folder")
+    extras.add_argument("--batch-log", help="folder for the offsets and duration of every batch")
+    command(_backfill, "model", "records", "calls", "output")
+    _add_scorer_choice(command(_end_to_end, "responses", "corpus", "output"))
+
+    monitor = _add_scorer_choice(command(_monitor, "source", "output", "progress"))
+    monitor.add_argument("--table", choices=SENTIMENT_MONITORS, required=True)
+    command(_trending, "model", "source", "output", "progress")
+
+    queries = all_queries()
+    listing = "\n".join(f"{name}\n    {query.__doc__}" for name, query in queries.items())
+    query = command(_query, epilog=listing, formatter_class=RawDescriptionHelpFormatter)
+    query.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
+    query.add_argument("data", help=LOCATIONS["data"])
+    query.add_argument("--output", help="folder for the whole result as Parquet")
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    args = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    stream = args.action(build_session(f"chattergauge {args.command}"), args)
+    if stream is not None:
+        stream.awaitTermination()

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chattergauge.models.scorers import SentimentScorer
 from chattergauge.models.topics import TopicModel
 from chattergauge.operators.messages import decode_records
 from chattergauge.sources.schemas import MESSAGE_LOG
@@ -24,11 +24,6 @@ RESULT_COLUMNS = {
 }
 
 
-class SentimentScorer(Protocol):
-    def score(self, messages: DataFrame) -> DataFrame:
-        """Add `sentiment_label` and `sentiment_score` for the `text` of each row."""
-
-
 @dataclass(frozen=True)
 class Enricher:
     """Turns records in the layout of `source` into results."""

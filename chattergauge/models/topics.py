@@ -60,7 +60,7 @@ class TopicModel:
         known = without_stop_words(terms, stop_words)
         return cls(load_term_weights(known, coefficients, max_broadcast_terms), ordered)
 
-    def classify(self, rows: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    def classify(self, rows: DataFrame, also: Sequence[str] = (), text: str = "text") -> DataFrame:
         """Add the likeliest class for `text`: `category_idx`, `category` and its `probability`.
 
         There is no confidence cut-off; a text without known terms goes by the intercepts. Further
@@ -78,7 +78,7 @@ class TopicModel:
             "probability": 1 / odds,
         }
         return (
-            self.weights.apply(rows, [SCORES, *also])
+            self.weights.apply(rows, [SCORES, *also], text)
             .withColumn("margins", F.zip_with("scores", F.lit(intercepts), lambda s, i: s + i))
             .withColumn("top_margin", F.array_max("margins"))
             .withColumns(columns)

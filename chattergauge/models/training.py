@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
@@ -58,8 +59,9 @@ def term_counter(spark: SparkSession, terms: Sequence[str]) -> CountVectorizerMo
     """
     jvm = spark._jvm
     vocabulary = jvm.org.apache.commons.lang3.StringUtils.split(" ".join(terms))
-    model = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(vocabulary))
-    return model.setInputCol("tokens").setOutputCol("counts")
+    uid = f"CountVectorizerModel_{uuid.uuid4().hex[:12]}"
+    model = jvm.org.apache.spark.ml.feature.CountVectorizerModel(uid, vocabulary)
+    return CountVectorizerModel(model).setInputCol("tokens").setOutputCol("counts")
 
 
 def sized_for_iteration(rows: DataFrame, entries: int) -> DataFrame:

@@ -8,7 +8,7 @@ from itertools import islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chattergauge.storage import materialize, persisted
+from chattergauge.storage import cut_lineage, persisted
 
 STEPS_PER_CHECKPOINT = 8
 
@@ -28,11 +28,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     uses the nodes' own order, and so finishes stars that are centred on their least node.
     """
     merges = []
-    links = materialize(_distinct_links(links))
+    links = cut_lineage(_distinct_links(links))
     components = links.select(F.col("a").alias("node"), F.col("a").alias("component")).limit(0)
     while not links.isEmpty():
-        merges.append(materialize(_choose_leaders(links, step=len(merges))))
-        links = materialize(_contract(links, merges[-1]))
+        merges.append(cut_lineage(_choose_leaders(links, step=len(merges))))
+        links = cut_lineage(_contract(links, merges[-1]))
     for leaders in reversed(merges):
         later = components.withColumnRenamed("node", "leader")
         components = leaders.join(later, "leader", "left").select(
@@ -68,30 +68,42 @@ def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Each `node` of distinct links with a `weight`: its `neighbours`, `strength` and `score`.
 
-    Iteration stops when no node's residual exceeds `tolerance` times the teleport share, which
-    bounds the relative error of every single score by `tolerance`. The links are partitioned once;
-    each step shuffles only partial sums per node.
+    Every single score is within the relative `tolerance` of the exact solution. The links are
+    partitioned once; each step shuffles only partial sums per node.
     """
-    edges = both_directions(materialize(links))
-    nodes = materialize(
+    edges = both_directions(cut_lineage(links))
+    nodes = cut_lineage(
         edges.groupBy("node").agg(
             F.count("*").alias("neighbours"), F.sum("weight").alias("strength")
         )
     )
-    size = nodes.count()
+    size, total_strength = nodes.agg(F.count("*"), F.sum("strength")).first()
     if size == 0:
         return nodes.withColumn("score", F.lit(0.0))
     teleport = (1 - damping) / size
     with persisted(_transitions(edges, nodes).repartition("node")) as moves:
-        state = nodes.select("node", F.lit(1 / size).alias("guess"), F.lit(0.0).alias("previous"))
+        guess = teleport + damping * F.col("strength") / total_strength
+        state = nodes.select("node", guess.alias("guess"), guess.alias("previous"))
         momenta = _chebyshev_momenta(damping)
         while True:
             for momentum in islice(momenta, STEPS_PER_CHECKPOINT):
                 state = _rank_step(moves, state, damping, teleport, momentum)
-            state = materialize(state)
-            residual = state.agg(F.max(F.abs(F.col("score") - F.col("previous")))).first()[0]
-            if residual <= tolerance * teleport:
-                return nodes.join(state.select("node", "score"), "node")
+            state = cut_lineage(state)
+            ranked = nodes.join(state, "node")
+            if _is_accurate(ranked, damping, teleport, tolerance):
+                return ranked.select(*nodes.columns, "score")
+
+
+def _is_accurate(ranked: DataFrame, damping: float, teleport: float, tolerance: float) -> bool:
+    """Whether the last step's residuals prove every score to be within `tolerance`.
+
+    Residuals of at most a * teleport + b * strength leave a node an error of at most
+    a * score + b * strength / (1 - damping). Each of the two parts gets half of the tolerance.
+    """
+    half = tolerance / (2 + tolerance)
+    excess = F.abs(F.col("score") - F.col("previous")) - half * teleport
+    bound = F.max(excess / F.col("strength")) * F.max(F.col("strength") / F.col("score"))
+    return ranked.agg(bound / (1 - damping) <= half).first()[0]
 
 
 def _transitions(edges: DataFrame, nodes: DataFrame) -> DataFrame:

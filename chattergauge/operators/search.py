@@ -82,7 +82,8 @@ def keyword_matches(configs: DataFrame, archive: DataFrame) -> DataFrame:
     )
 
 
-def _largest_page(configs: DataFrame) -> int:
+def largest_page_size(configs: DataFrame) -> int:
+    """A constant limit, to which Spark can cut every ranking before the shuffle."""
     return configs.agg(F.max("max_results")).first()[0] or 0
 
 
@@ -90,15 +91,10 @@ def _newest_first() -> list[Column]:
     return [F.desc_nulls_last("published_at"), F.asc("post_id")]
 
 
-def first_pages(matches: DataFrame, configs: DataFrame) -> DataFrame:
+def first_pages(matches: DataFrame, largest_page: int) -> DataFrame:
     """Each config's newest matches within its window, up to its page size, with `hit_rank`."""
-    ranked = top_per_group(
-        matches.where("in_window"),
-        ["config_id"],
-        _newest_first(),
-        _largest_page(configs),
-        "hit_rank",
-    )
+    in_window = matches.where("in_window")
+    ranked = top_per_group(in_window, ["config_id"], _newest_first(), largest_page, "hit_rank")
     return ranked.where(F.col("hit_rank") <= F.col("max_results"))
 
 
@@ -109,12 +105,13 @@ def archive_messages(configs: DataFrame, archive: DataFrame) -> DataFrame:
     """
     config = ["config_id", "feed", "keyword", "as_of"]
     version = ["post_id", "fetched_at"]
-    hits = materialize(first_pages(keyword_matches(configs, archive), configs))
+    largest_page = largest_page_size(configs)
+    hits = materialize(first_pages(keyword_matches(configs, archive), largest_page))
     articles = hits.where(F.col("kind") == "article")
     videos = hits.where(F.col("kind") == "video").select(
         *config, "max_results", F.col("post_id").alias("parent_id")
     )
-    comments = _newest_comments(archive, videos, _largest_page(configs))
+    comments = _newest_comments(archive, videos, largest_page)
     chosen = articles.select(*config, *version).unionByName(comments.select(*config, *version))
 
     text = F.when(
@@ -133,6 +130,6 @@ def _newest_comments(archive: DataFrame, videos: DataFrame, largest_page: int) -
     posts = latest_per_group(
         archive, ["post_id"], ["fetched_at"], ["kind", "parent_id", "published_at"]
     )
-    comments = posts.where(F.col("kind") == "comment").join(videos, "parent_id", "left_semi")
+    comments = posts.where(F.col("kind") == "comment")
     ranked = top_per_group(comments, ["parent_id"], _newest_first(), largest_page, "place")
     return ranked.join(videos, "parent_id").where(F.col("place") <= F.col("max_results"))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from chattergauge.functions.text import digest, lower_case, tokens
+from chattergauge.functions.text import TOKEN_PATTERN, digest, lower_case, tokens
 
 # Lists up to this length travel inside the plan as a hash set. Longer ones are joined.
 MAX_INLINE_WORDS = 10_000
@@ -68,7 +69,11 @@ class WordList:
 
     def _filter(self, rows: DataFrame, column: str, listed: bool) -> DataFrame:
         if self.inline is not None:
-            kept = F.filter(column, lambda token: token.isin(self.inline) == listed)
+            # One SQL text reaches the JVM far faster than a literal per word. Only words that are
+            # tokens can match, and those need no escaping.
+            words = (word for word in self.inline if re.fullmatch(TOKEN_PATTERN, word, re.ASCII))
+            members = ", ".join(f"'{word}'" for word in ("", *words))
+            kept = F.expr(f"filter(`{column}`, token -> (token IN ({members})) = {listed})")
             return rows.withColumn(column, kept)
         kept = F.filter(column, lambda token: F.array_contains("matches.term", token) == listed)
         return join_matches(rows, column, self.table).withColumn(column, kept).drop("matches")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chattergauge.models.bundle import load_topic_model
-from chattergauge.models.enrichment import Enricher, SentimentScorer
+from chattergauge.models.enrichment import Enricher
+from chattergauge.models.scorers import SentimentScorer
 from chattergauge.plans.ingest import ResponsePaths, publish_responses
 from chattergauge.plans.train import train_topics
 from chattergauge.session import run_together

@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chattergauge.functions.tags import NEWS, VIDEO, tagged
@@ -18,6 +18,7 @@ from chattergauge.operators.responses import (
     VIDEO_PAGE,
     article_sightings,
     comment_sightings,
+    once_each,
     rejected_responses,
     video_sightings,
 )
@@ -34,6 +35,7 @@ from chattergauge.sources.schemas import (
 )
 
 ARCHIVE_ORIGIN = "ARCHIVE"
+RESPONSE_TABLES = (NEWS_RESPONSES, VIDEO_RESPONSES, COMMENT_RESPONSES)
 
 
 class ResponsePaths(NamedTuple):
@@ -43,9 +45,13 @@ class ResponsePaths(NamedTuple):
     videos: str
     comments: str
 
+    @classmethod
+    def under(cls, folder: str) -> ResponsePaths:
+        return cls(*(table.path_in(folder) for table in RESPONSE_TABLES))
+
     def read(self, spark: SparkSession) -> list[DataFrame]:
-        tables = (NEWS_RESPONSES, VIDEO_RESPONSES, COMMENT_RESPONSES)
-        return [table.read_spread(spark, path) for table, path in zip(tables, self, strict=True)]
+        located = zip(RESPONSE_TABLES, self, strict=True)
+        return [table.read_spread(spark, path) for table, path in located]
 
 
 def sighting_records(sightings: DataFrame, platform: str) -> DataFrame:
@@ -83,7 +89,7 @@ def publish_responses(
     A post that is polled again is a new message; the monitoring reports collapse such copies.
     """
     news, videos, comments = responses.read(spark)
-    listed = video_sightings(videos).select(*POLLED_VIDEO)
+    listed = once_each(video_sightings(videos)).select(*POLLED_VIDEO)
     records = sighting_records(article_sightings(news), NEWS).union(
         sighting_records(of_listed_videos(comment_sightings(comments), listed), VIDEO)
     )
@@ -100,5 +106,6 @@ def publish_archive_search(spark: SparkSession, configs: str, archive: str, topi
         FEED_CONFIGS.read(spark, configs), POST_ARCHIVE.read_spread(spark, archive)
     )
     started = midnight_before("as_of", F.lit(0))
-    records = to_records(messages, ARCHIVE_ORIGIN, ("config_id", "post_id"), F.col("text"), started)
+    ids = ("config_id", "post_id")
+    records = to_records(messages, ARCHIVE_ORIGIN, ids, F.col("text"), started)
     topic_folder(spark, topic).append_new(records)

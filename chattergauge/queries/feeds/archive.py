@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chattergauge.operators.search import first_pages, keyword_matches
+from chattergauge.operators.search import first_pages, keyword_matches, largest_page_size
 from chattergauge.queries.inputs import Inputs
 from chattergauge.reports.feeds import recall_by_keyword
 
@@ -20,7 +20,8 @@ def keyword_window_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def per_feed_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each config's matches cut to its page size, newest first."""
     inputs = Inputs(spark, data_dir)
-    hits = first_pages(keyword_matches(inputs.configs(), inputs.archive()), inputs.configs())
+    configs = inputs.configs()
+    hits = first_pages(keyword_matches(configs, inputs.archive()), largest_page_size(configs))
     return hits.select("config_id", "hit_rank", "post_id", "kind", "published_at")
 
 

@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chattergauge.functions.text import from_utf8
-from chattergauge.plans.ingest import publish_archive_search, publish_responses, response_origin
+from chattergauge.plans.ingest import (
+    ResponsePaths,
+    publish_archive_search,
+    publish_responses,
+    response_origin,
+)
 from chattergauge.queries.inputs import Inputs
 from chattergauge.sinks.topic import topic_folder
 from chattergauge.sources import schemas
@@ -24,7 +29,7 @@ def _published(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the articles and comments of all stored responses as tagged messages."""
     folder = scratch_folder(spark, "ingest")
-    responses = Inputs(spark, data_dir).response_paths()
+    responses = ResponsePaths.under(data_dir)
     publish_responses(spark, responses, f"{folder}/topic", f"{folder}/quarantine")
     return _published(spark, folder).select(*response_origin(), "keyword", "text")
 

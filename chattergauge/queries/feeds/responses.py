@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chattergauge.operators.responses import once_each
 from chattergauge.plans.articles import ArticleStore
-from chattergauge.plans.ingest import quarantine_responses
+from chattergauge.plans.ingest import ResponsePaths, quarantine_responses
 from chattergauge.queries.inputs import Inputs
 from chattergauge.reports import audience, feeds
 from chattergauge.sinks.quarantine import quarantine_table
@@ -35,7 +35,7 @@ def comment_threads(spark: SparkSession, data_dir: str) -> DataFrame:
 def response_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the responses that cannot be used, and list them with the reason."""
     folder = scratch_folder(spark, "quarantine")
-    quarantine_responses(spark, Inputs(spark, data_dir).response_paths(), folder)
+    quarantine_responses(spark, ResponsePaths.under(data_dir), folder)
     rejected = quarantine_table(spark, folder).read()
     return rejected.select("source", "response_id", "keyword", "http_status", "reason", "message")
 

@@ -6,23 +6,18 @@ from pyspark.sql import DataFrame
 
 from chattergauge.models.bundle import load_topic_model
 from chattergauge.models.enrichment import Enricher
-from chattergauge.models.lexicon import Lexicon
+from chattergauge.models.scorers import Lexicon
 from chattergauge.models.term_weights import TermWeights, load_term_weights
 from chattergauge.models.topics import TopicModel
 from chattergauge.operators.messages import collapse_repolls, decode_records
 from chattergauge.operators.responses import article_sightings, comment_sightings, video_sightings
 from chattergauge.operators.word_lists import without_stop_words
-from chattergauge.plans.ingest import ResponsePaths
 from chattergauge.sources import schemas
 from chattergauge.sources.corpus import read_corpus
 from chattergauge.sources.tables import DataFolder
 
 
 class Inputs(DataFolder):
-    def response_paths(self) -> ResponsePaths:
-        tables = (schemas.NEWS_RESPONSES, schemas.VIDEO_RESPONSES, schemas.COMMENT_RESPONSES)
-        return ResponsePaths(*map(self.path, tables))
-
     def articles(self) -> DataFrame:
         return article_sightings(self.read_spread(schemas.NEWS_RESPONSES))
 

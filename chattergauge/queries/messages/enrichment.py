@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chattergauge.plans.backfill import BACKFILLED_RESULTS, backfill_results
 from chattergauge.plans.end_to_end import run_end_to_end
-from chattergauge.plans.ingest import response_origin
+from chattergauge.plans.ingest import ResponsePaths, response_origin
 from chattergauge.queries.inputs import Inputs
 from chattergauge.sources.history import successive_loads
 from chattergauge.sources.schemas import CORPUS_FILES, MESSAGE_LOG, SCORER_CALLS, STOP_WORDS
@@ -61,7 +61,7 @@ def feeds_to_results(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     results = run_end_to_end(
         spark,
-        inputs.response_paths(),
+        ResponsePaths.under(data_dir),
         inputs.path(CORPUS_FILES),
         inputs.lexicon(),
         scratch_folder(spark, "end-to-end"),

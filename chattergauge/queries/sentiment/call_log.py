@@ -24,9 +24,9 @@ def sentiment_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_reply_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the verdicts by request text, so that repeated messages need no further calls."""
-    inputs, table = Inputs(spark, data_dir), f"{scratch_folder(spark, 'reply-cache')}/table"
+    inputs, table = Inputs(spark, data_dir), scratch_folder(spark, "reply-cache")
     cache = scorer_log.reply_cache(inputs.messages(), inputs.calls())
-    cache.write.parquet(table)
+    cache.write.parquet(table, mode="append")
     return spark.read.schema(cache.schema).parquet(table)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chattergauge.functions.numbers import wide
 from chattergauge.functions.sentiment import NEGATIVE, POSITIVE, label_counts
 from chattergauge.functions.times import utc_day
-from chattergauge.models.enrichment import SentimentScorer
+from chattergauge.models.scorers import SentimentScorer
 from chattergauge.operators.groups import latest_per_group
 from chattergauge.operators.messages import keyed_posts
 from chattergauge.operators.responses import SIGHTING_ORDER, once_each

@@ -19,7 +19,7 @@ from chattergauge.operators.responses import (
     video_sightings,
 )
 from chattergauge.operators.runs import find_runs
-from chattergauge.operators.search import first_pages, keyword_matches
+from chattergauge.operators.search import first_pages, keyword_matches, largest_page_size
 from chattergauge.storage import materialize
 
 FEED = ("platform", "feed", "keyword")
@@ -135,7 +135,7 @@ def recall_by_keyword(configs: DataFrame, archive: DataFrame) -> DataFrame:
         )
     )
     returned = (
-        first_pages(matches, configs)
+        first_pages(matches, largest_page_size(configs))
         .groupBy(*search)
         .agg(F.count_distinct("post_id").alias("returned"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chattergauge.functions.sentiment import NEGATIVE, POSITIVE, label_counts, net_sentiment
 from chattergauge.functions.text import digest, lower_case, strip_edges
-from chattergauge.models.enrichment import SentimentScorer
+from chattergauge.models.scorers import SentimentScorer
 from chattergauge.operators.graphs import connected_components
 from chattergauge.operators.groups import latest_per_group, with_group_totals
 from chattergauge.operators.responses import SIGHTING_ORDER, has_url

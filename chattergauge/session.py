@@ -11,7 +11,6 @@ from pyspark.util import inheritable_thread_target
 # Settings for the command line. The library gives the same results in any session.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs the next aggregation a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every column expression slows down planning.

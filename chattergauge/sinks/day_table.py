@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import secrets
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -72,13 +73,22 @@ class DayTable:
         """Add rows as they are, without a shuffle."""
         write_by_day(rows.select(*self.layout.columns), self.time, self.root)
 
+    def append_missing(self, rows: DataFrame) -> None:
+        """Add those of these distinct rows that the table lacks, completing a broken write."""
+        with self._missing(rows) as missing:
+            self.append(missing)
+
     def append_new(self, rows: DataFrame) -> None:
-        """Add one row for each key that the table lacks. This also completes a broken write."""
-        key = list(self.layout.key)
-        rows = rows.select(*self.layout.columns).dropDuplicates(key)
+        """Like `append_missing`, for rows that may repeat a key among themselves."""
+        distinct = rows.select(*self.layout.columns).dropDuplicates(list(self.layout.key))
+        with self._missing(distinct) as missing:
+            self.append(gathered_by_day(missing, self.time))
+
+    @contextmanager
+    def _missing(self, rows: DataFrame) -> Iterator[DataFrame]:
         if not Folder(self.spark, self.root).names():
-            self.append(gathered_by_day(rows, self.time))
+            yield rows
             return
         with persisted(rows):
             stored = self.read_days(days_of(rows, self.time))
-            self.append(gathered_by_day(rows.join(stored, key, "left_anti"), self.time))
+            yield rows.join(stored, list(self.layout.key), "left_anti")

@@ -37,6 +37,9 @@ class Table:
     def key_columns(self) -> dict[str, str]:
         return {name: self.columns[name] for name in self.key}
 
+    def path_in(self, folder: str) -> str:
+        return f"{folder}/{self.name}.parquet"
+
     def empty(self, spark: SparkSession) -> DataFrame:
         """No rows, in a form that lets Spark leave them out of a plan."""
         nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.columns.items())
@@ -77,7 +80,7 @@ class DataFolder:
     root: str
 
     def path(self, table: Table) -> str:
-        return f"{self.root}/{table.name}.parquet"
+        return table.path_in(self.root)
 
     def read(self, table: Table) -> DataFrame:
         return table.read(self.spark, self.path(table))

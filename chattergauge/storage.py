@@ -90,7 +90,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into shared storage, where they outlive any executor."""
+    """Compute `rows` once into a table on shared storage, for plans that use them several times.
+
+    The table outlives any executor, each use reads only its own columns, and Spark knows its true
+    size when it decides whether to broadcast it.
+    """
+    spark = rows.sparkSession
+    table = scratch_folder(spark, "intermediate")
+    rows.write.parquet(table, mode="append")
+    return spark.read.schema(rows.schema).parquet(table)
+
+
+def cut_lineage(rows: DataFrame) -> DataFrame:
+    """Checkpoint the state of an iteration to shared storage."""
     shared_root(rows.sparkSession)
     return rows.checkpoint()
 

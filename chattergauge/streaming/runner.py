@@ -31,10 +31,10 @@ class StreamRun:
         return writer.trigger(availableNow=True).start()
 
     def for_each_batch(
-        self, stream: DataFrame, handle: Callable[[DataFrame, int], None]
+        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
         """After a crash `handle` is given the last batch again, and must cope with that."""
-        return self.start(stream.writeStream.foreachBatch(handle))
+        return self.start(stream.writeStream.outputMode(mode).foreachBatch(handle))
 
     def upsert_totals(self, totals: DataFrame, table: MergeTable) -> StreamingQuery:
         """Merge the rows of a streaming aggregation into `table` whenever they change."""
@@ -45,4 +45,4 @@ class StreamRun:
                 changed.write.format("noop").mode("append").save()
             table.merge(changed, batch_id)
 
-        return self.start(totals.writeStream.outputMode("update").foreachBatch(upsert))
+        return self.for_each_batch(totals, upsert, mode="update")
