@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import math
+from functools import cache
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from chattergauge.queries.statements import load_statements
 
 
 def run_statement(statement: str, data_dir: str) -> pa.Table:
@@ -43,3 +47,13 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     )
     for got, wanted in zip(*sides, strict=True):
         assert _equal(got, wanted), f"{got} != {wanted}"
+
+
+@cache
+def stated_result(name: str, data_dir: str) -> pa.Table:
+    """What the `.sql` file with this name gives for a data folder."""
+    return run_statement(load_statements()[name], data_dir)
+
+
+def assert_as_stated(actual: DataFrame, name: str, data_dir: str) -> None:
+    assert_same_rows(actual.toArrow(), stated_result(name, data_dir))
