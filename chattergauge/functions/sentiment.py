@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chattergauge.functions.strict_json import parse_any
+from chattergauge.functions.strict_json import value_at
 from chattergauge.functions.text import is_blank, strip_edges
 
 POSITIVE = "positive"
@@ -58,27 +58,21 @@ def is_success(http_status: Column) -> Column:
     return F.coalesce(http_status.between(200, 299), F.lit(False))
 
 
-def first_candidate(body: Column | str) -> Column:
-    """The `label` and `score` of the first object in `[[{...}]]` or `[{...}]`, else null.
+def first_candidate(reply: Column) -> Column:
+    """The first object of a parsed `[[{...}]]` or `[{...}]`, even if a later one scores higher."""
+    fields = "struct<label:variant,score:variant>"
+    return F.coalesce(value_at(reply, "$[0][0]", fields), value_at(reply, "$[0]", fields))
 
-    The first candidate wins even if a later one scores higher. A field of the wrong type is null.
-    """
 
-    def first_object(reply: Column) -> Column:
-        fields = "struct<label:variant,score:variant>"
-        return F.coalesce(*(F.try_variant_get(reply, at, fields) for at in ("$[0][0]", "$[0]")))
-
-    def typed(candidate: Column) -> Column:
-        label, score = candidate["label"], candidate["score"]
-        is_text = F.schema_of_variant(label) == "STRING"
-        is_number = F.schema_of_variant(score).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-        fields = F.struct(
-            F.when(is_text, label.cast("string")).alias("label"),
-            F.when(is_number, score.cast("double")).alias("score"),
-        )
-        return F.when(candidate.isNotNull(), fields)
-
-    return F.transform(F.transform(F.array(parse_any(body)), first_object), typed)[0]
+def verdict_of(candidate: Column) -> dict[str, Column]:
+    """`sentiment_label` and `sentiment_score`: neutral and 0 if missing or of the wrong type."""
+    # Of all JSON values, only a string can be cast to binary.
+    label, quoted_score = (candidate[field].try_cast("binary") for field in ("label", "score"))
+    score = F.when(quoted_score.isNull(), candidate["score"].cast("string").try_cast("double"))
+    return {
+        "sentiment_label": F.coalesce(label.cast("string"), F.lit(NEUTRAL)),
+        "sentiment_score": F.coalesce(score, F.lit(0.0)),
+    }
 
 
 def label_counts(*labels: str) -> list[Column]:

@@ -21,23 +21,24 @@ def _enveloped(text: Column | str) -> Column:
     return F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
 
 
-def parse_any(text: Column | str) -> Column:
-    """The JSON value as a variant, whatever its shape; null if the text is not valid."""
+def parse_document(text: Column | str) -> Column:
+    """A text of any shape, parsed for `value_at`."""
+    return F.try_parse_json(_enveloped(text))
 
-    def only_value(envelope: Column) -> Column:
-        whole = envelope["complete"] & (F.size(envelope["values"]) == 1)
-        return F.when(whole, F.get(envelope["values"], 0))
 
-    schema = "struct<values:array<variant>,complete:boolean>"
-    parsed = F.try_variant_get(F.try_parse_json(_enveloped(text)), "$", schema)
-    return F.transform(F.array(parsed), only_value)[0]
+def value_at(document: Column, path: str, kind: str) -> Column:
+    """What a parsed document has at `path`, as `kind`; null if it is not valid or has no such."""
+    complete = F.try_variant_get(document, "$.complete", "boolean")
+    single = F.try_variant_get(document, "$.values[1]", "variant").isNull()
+    value = F.try_variant_get(document, path.replace("$", "$.values[0]", 1), kind)
+    return F.when(complete & single, value)
 
 
 def parse_as(text: Column | str, schema: str) -> Column:
     """The JSON value as `schema`, with null for parts that do not fit; null if it is not valid.
 
-    The typed parser skips unwanted fields and is the faster one, but it cannot tell a wrong type
-    from broken syntax. The few texts that it rejects get a second look as variants.
+    The typed parser skips unwanted fields and allows repeated keys, but it cannot tell a wrong type
+    from broken syntax. The few texts that it rejects get a second look as documents.
     """
 
     def only_value(envelope: Column) -> Column:
@@ -47,4 +48,4 @@ def parse_as(text: Column | str, schema: str) -> Column:
     envelope_schema = f"values array<{schema}>, complete boolean, rejected string"
     parsed = F.from_json(_enveloped(text), envelope_schema, _STRICT_OPTIONS)
     typed = F.transform(F.array(parsed), only_value)[0]
-    return F.coalesce(typed, F.try_variant_get(parse_any(text), "$", schema))
+    return F.coalesce(typed, value_at(parse_document(text), "$", schema))

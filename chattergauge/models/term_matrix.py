@@ -1,7 +1,8 @@
-"""Sparse TF-IDF arithmetic on one Arrow batch of token lists. This runs inside tasks."""
+"""Sparse TF-IDF arithmetic on one Arrow batch of texts. This runs inside tasks."""
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Mapping
 
@@ -10,17 +11,31 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
+from chattergauge.functions.text import TOKEN_PATTERN
+
 # Tasks receive this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Turns every byte that cannot be part of a token into a space.
+_SPACED = re.sub(f"(?s)(?!{TOKEN_PATTERN}).".encode(), b" ", bytes(range(256)))
+
+
+def split_tokens(texts: pa.StringArray) -> pa.ListArray:
+    """Tokens are ASCII, so all of a batch's bytes can be sorted into word and gap in one go."""
+    validity, offsets, data = texts.buffers()
+    buffers = [validity, offsets, pa.py_buffer(data.to_pybytes().translate(_SPACED))]
+    spaced = pa.Array.from_buffers(texts.type, len(texts), buffers, offset=texts.offset)
+    return pc.ascii_split_whitespace(spaced)
+
 
 class TermMatrix:
-    """One entry per row and distinct known term, ordered by row and then by term.
+    """For lower-cased texts, one entry per row and known term, ordered by row and then by term.
 
     `vocabulary` holds the arrays `term`, `term_idx` and `idf`, ordered by `term_idx`.
     """
 
-    def __init__(self, tokens: pa.ListArray, vocabulary: Mapping):
+    def __init__(self, texts: pa.StringArray, vocabulary: Mapping):
+        tokens = split_tokens(texts)
         self.vocabulary = vocabulary
         self.height = len(tokens)
         width = max(len(vocabulary["term"]), 1)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chattergauge.functions.text import tokens
+from chattergauge.functions.text import lower_case, or_empty, tokens
 from chattergauge.models.term_matrix import TermMatrix
 from chattergauge.operators.word_lists import join_matches
 
@@ -48,7 +48,7 @@ def load_term_weights(
 ) -> TermWeights:
     """From a table of `term`, `term_idx` and `idf`, with a coefficient column for each score."""
     width = len(coefficients)
-    table = terms.select(
+    table = terms.where(F.col("term") != "").select(
         "term",
         F.col("term_idx").cast("bigint"),
         "idf",
@@ -82,8 +82,8 @@ class BroadcastTermWeights:
         names = [column.split()[0] for column in schema.split(", ")]
 
         @F.arrow_udf(schema)
-        def weigh_terms(token_lists: pa.Array) -> pa.Array:
-            matrix = TermMatrix(token_lists, model.value)
+        def weigh_terms(texts: pa.Array) -> pa.Array:
+            matrix = TermMatrix(texts, model.value)
             compute = {
                 FEATURES: matrix.features,
                 KEYWORDS: lambda: [matrix.top_terms(KEYWORDS_PER_TEXT)],
@@ -92,7 +92,7 @@ class BroadcastTermWeights:
             columns = [column for output in outputs for column in compute[output]()]
             return pa.StructArray.from_arrays(columns, names)
 
-        weighed = rows.withColumn("weighed", weigh_terms(tokens(text)))
+        weighed = rows.withColumn("weighed", weigh_terms(lower_case(or_empty(text))))
         return weighed.withColumns({name: F.col("weighed")[name] for name in names}).drop("weighed")
 
 

@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chattergauge.functions.strict_json import parse_any, parse_as
+from chattergauge.functions.planning import computed_once
+from chattergauge.functions.strict_json import parse_as, parse_document, value_at
 from chattergauge.functions.tags import article_text
 from chattergauge.functions.text import or_empty
 from chattergauge.functions.times import parse_utc_instant
@@ -130,21 +131,23 @@ def has_url() -> Column:
 
 def rejected_responses(responses: DataFrame, page: PageFormat) -> DataFrame:
     """The responses without a usable list, each with the `reason` and the provider's `message`."""
+    document = F.col("document")
     reason = (
         F.when(or_empty("body") == "", "no_body")
-        .when(F.col("json").isNull(), "malformed")
+        .when(value_at(document, "$", "variant").isNull(), "malformed")
         .otherwise("no_list")
     )
     return (
-        responses.where(page.items().isNull())
-        .withColumn("json", parse_any("body"))
+        responses.withColumn("unusable", computed_once(page.items().isNull()))
+        .where("unusable")
+        .withColumn("document", parse_document("body"))
         .select(
             F.lit(page.source).alias("source"),
             "response_id",
             *POLL,
             "http_status",
             reason.alias("reason"),
-            F.try_variant_get("json", page.refusal_path, "string").alias("message"),
+            value_at(document, page.refusal_path, "string").alias("message"),
             "body",
         )
     )

@@ -17,7 +17,9 @@ from chattergauge.functions.sentiment import (
     first_candidate,
     is_success,
     request_snippet,
+    verdict_of,
 )
+from chattergauge.functions.strict_json import parse_document
 from chattergauge.functions.text import digest, is_blank
 from chattergauge.operators.groups import latest_per_group, with_group_totals
 from chattergauge.sources.schemas import RECORD_KEY
@@ -39,14 +41,13 @@ def with_reply(rows: DataFrame, http_status: Column, body: Column, elapsed_ns: C
     answered = is_success(http_status)
     candidate = F.col("candidate")
     outcome = F.when(~answered, HTTP_ERROR).when(candidate.isNull(), BAD_BODY).otherwise(OK)
-    columns = {
-        "outcome": outcome,
-        "sentiment_label": F.coalesce(candidate["label"], F.lit(NEUTRAL)),
-        "sentiment_score": F.coalesce(candidate["score"], F.lit(0.0)),
-        "latency_ms": F.call_function("div", elapsed_ns, F.lit(1_000_000)),
-    }
-    parsed = rows.withColumn("candidate", computed_once(F.when(answered, first_candidate(body))))
-    return parsed.withColumns(columns).drop("candidate")
+    latency_ms = F.call_function("div", elapsed_ns, F.lit(1_000_000))
+    return (
+        rows.withColumn("document", computed_once(F.when(answered, parse_document(body))))
+        .withColumn("candidate", computed_once(first_candidate(F.col("document"))))
+        .withColumns({"outcome": outcome, **verdict_of(candidate), "latency_ms": latency_ms})
+        .drop("document", "candidate")
+    )
 
 
 def read_replies(calls: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chattergauge.functions.numbers import or_zero, sortable_ratio, wide
+from chattergauge.functions.planning import computed_once
 from chattergauge.functions.sentiment import NEGATIVE, POSITIVE, label_counts
 from chattergauge.functions.text import digest, tokens
 from chattergauge.functions.times import utc_day
@@ -35,10 +36,10 @@ def _body_terms() -> Column:
 def rising_terms(mentions: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Each day's words whose mentions grew most from the day before."""
     daily = (
-        mentions.select(utc_day("first_seen").alias("day"), _body_terms().alias("terms"))
-        .select("day", F.explode_outer("terms").alias("term"))
+        mentions.withColumn("day", utc_day("first_seen"))
+        .withColumn("term", F.explode(_body_terms()))
         .groupBy("day", "term")
-        .agg(F.count("term").alias("mentions"))
+        .agg(F.count("*").alias("mentions"))
     )
     day_before = Window.partitionBy("term").orderBy(F.unix_date("day")).rangeBetween(-1, -1)
     now, before = F.col("mentions") + 1, F.col("previous_mentions") + 1
@@ -134,7 +135,7 @@ def co_mentions(messages: DataFrame, configs: DataFrame) -> DataFrame:
     keywords = configs.select("keyword").distinct()
     token_sets = (
         with_tracked_tokens(messages.select("body"), "body", keywords)
-        .select(digest("body").alias("post"), F.explode(F.array("tracked")).alias("tracked"))
+        .select(digest("body").alias("post"), computed_once(F.col("tracked")).alias("tracked"))
         .where(F.size("tracked") > 0)
         .groupBy("tracked")
         .agg(F.count_distinct("post").alias("posts"))

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import secrets
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chattergauge.functions.times import utc_day
+from chattergauge.functions.times import shifted, utc_day
 from chattergauge.sources.tables import Table
 from chattergauge.storage import Folder, persisted
 
@@ -22,10 +22,24 @@ DAY_COLUMN = "day"
 WRITE_ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
 
 
-def days_of(rows: DataFrame, *times: Column | str) -> list[date]:
-    """The UTC days on which any of the `times` fall. The calendar bounds their number."""
-    days = rows.select(F.explode(F.array(*map(utc_day, times))).alias(DAY_COLUMN))
-    return sorted(days.agg(F.collect_set(DAY_COLUMN)).first()[0])
+class Span(NamedTuple):
+    """The stretch of a UTC day that is of interest, in microseconds since the epoch."""
+
+    day: str
+    first: int
+    last: int
+
+
+def time_spans(rows: DataFrame, time: str, margin_seconds: int = 0) -> list[Span]:
+    """Spans that cover each row's `time` and a margin of under half a day, one for each day."""
+    ends = [shifted(time, margin) for margin in (-margin_seconds, margin_seconds)]
+    earliest, latest = map(F.unix_micros, ends)
+    spans = (
+        rows.withColumn(DAY_COLUMN, F.explode(F.array(*map(utc_day, ends))))
+        .groupBy(F.col(DAY_COLUMN).cast("string"))
+        .agg(F.min(earliest), F.max(latest))
+    )
+    return [Span(*span) for span in spans.collect()]
 
 
 def write_by_day(rows: DataFrame, time: str, path: str) -> None:
@@ -46,8 +60,8 @@ def gathered_by_day(rows: DataFrame, time: str) -> DataFrame:
 class DayTable:
     """Rows of `layout` under `root`, split by the day of their `time` column.
 
-    Rows with the same key must have the same day. Looking for repeats then takes only the key
-    columns of the days concerned, however long the history is and however late a row comes.
+    Rows with the same key must have the same time. Looking for repeats then takes only the key
+    columns around the times concerned, however long the history is and however late a row comes.
     One writer at a time is assumed.
     """
 
@@ -56,18 +70,26 @@ class DayTable:
     layout: Table
     time: str
 
+    def is_empty(self) -> bool:
+        return not Folder(self.spark, self.root).names()
+
     def read(self) -> DataFrame:
-        if not Folder(self.spark, self.root).exists():
+        if self.is_empty():
             return self.layout.empty(self.spark)
         return self.layout.read(self.spark, self.root)
 
-    def read_days(self, days: Iterable[date]) -> DataFrame:
-        """The rows of some days. The files of other days are not even listed."""
+    def read_during(self, spans: Sequence[Span]) -> DataFrame:
+        """The rows within `spans`. Other days are not listed, and other row groups are skipped."""
         stored = set(Folder(self.spark, self.root).names())
-        names = sorted(stored & {f"{DAY_COLUMN}={day}" for day in days})
-        if not names:
+        wanted = {name: span for span in spans if (name := f"{DAY_COLUMN}={span.day}") in stored}
+        if not wanted:
             return self.layout.empty(self.spark)
-        return self.layout.read(self.spark, *(f"{self.root}/{name}" for name in names))
+        within = " OR ".join(
+            f"`{self.time}` BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
+            for _, first, last in wanted.values()
+        )
+        folders = (f"{self.root}/{name}" for name in wanted)
+        return self.layout.read(self.spark, *folders).where(within)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as they are, without a shuffle."""
@@ -86,9 +108,11 @@ class DayTable:
 
     @contextmanager
     def _missing(self, rows: DataFrame) -> Iterator[DataFrame]:
-        if not Folder(self.spark, self.root).names():
+        """The semi-join lets Spark sift the stored keys in place whenever the batch is small."""
+        if self.is_empty():
             yield rows
             return
+        key = list(self.layout.key)
         with persisted(rows):
-            stored = self.read_days(days_of(rows, self.time))
-            yield rows.join(stored, list(self.layout.key), "left_anti")
+            stored = self.read_during(time_spans(rows, self.time))
+            yield rows.join(stored.join(rows, key, "left_semi"), key, "left_anti")

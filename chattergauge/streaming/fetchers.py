@@ -2,7 +2,7 @@
 
 A response may be repeated, or miss its partner, for any length of time. Spark's state store would
 have to keep every response for ever to allow that, so these jobs remember in tables split by day.
-A batch reads only the days of its own polls, and older days cost nothing.
+A batch reads only the times of its own polls, and the rest of the history costs nothing.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from chattergauge.operators.responses import (
 )
 from chattergauge.plans.ingest import of_listed_videos, sighting_records
 from chattergauge.session import run_together
-from chattergauge.sinks.day_table import DayTable, days_of
+from chattergauge.sinks.day_table import DayTable, time_spans
 from chattergauge.sinks.quarantine import quarantine_table
 from chattergauge.sinks.topic import as_kafka_rows, topic_folder
 from chattergauge.sources.schemas import PUBLISHED_RECORDS
@@ -81,10 +81,10 @@ def start_comment_fetcher(
         found = video_sightings(searches).select(*LISTED_VIDEOS.columns).distinct()
         arrived = comment_sightings(threads).select(*EARLY_COMMENTS.columns)
         with persisted(batch), persisted(found), persisted(arrived):
-            days = days_of(batch, "polled_at")
-            known = found.union(listed.read_days(days))
+            spans = time_spans(batch, "polled_at")
+            known = found.union(listed.read_during(spans))
             ready = of_listed_videos(arrived, known).unionByName(
-                of_listed_videos(early.read_days(days), found)
+                of_listed_videos(early.read_during(spans), found)
             )
             unusable = rejected_responses(searches, VIDEO_PAGE).union(
                 rejected_responses(threads, COMMENT_PAGE)

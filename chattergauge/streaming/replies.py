@@ -1,7 +1,7 @@
 """Pairing the stream of messages with the stream of scorer replies.
 
 A stream-to-stream outer join needs a watermark, which drops late rows and withholds the last ones.
-Here both sides are kept in a table split by day. Each batch is joined with the days around it,
+Here both sides are kept in a table split by day. Each batch is joined with the minutes around it,
 and a record is reported as unanswered until a reply turns up.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from chattergauge.functions.times import MINUTE, millis_between, period_number, shifted
 from chattergauge.operators.scorer_log import VERDICT, is_ok, read_replies
 from chattergauge.session import run_together
-from chattergauge.sinks.day_table import DayTable, days_of
+from chattergauge.sinks.day_table import DayTable, time_spans
 from chattergauge.sinks.merge_table import MergeTable
 from chattergauge.sources.schemas import MESSAGE_LOG, RECORD_KEY
 from chattergauge.sources.tables import Table
@@ -78,8 +78,7 @@ class ReplyMatcher:
     def _match(self, batch: DataFrame, batch_id: int) -> None:
         """Only the earliest reply counts, so events that a replay stores twice do no harm."""
         with persisted(batch):
-            reach = [shifted("at", seconds) for seconds in (-DEADLINE_SECONDS, DEADLINE_SECONDS)]
-            earlier = self._events.read_days(days_of(batch, *reach))
+            earlier = self._events.read_during(time_spans(batch, "at", DEADLINE_SECONDS))
             changes = (
                 _timely_pairs(_sent(batch), _replies(batch.union(earlier)))
                 .union(_timely_pairs(_sent(earlier), _replies(batch)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chattergauge.functions.text import digest
-from chattergauge.functions.times import utc_day
+from chattergauge.functions.times import DAY, period_number, period_start, utc_day
 from chattergauge.operators.messages import keyed_posts
 from chattergauge.sinks.day_table import DayTable
 from chattergauge.sources.schemas import MESSAGE_LOG, RECORD_KEY
@@ -20,7 +20,7 @@ DAILY_POSTS = Table(
         "post_key": "binary",
         "keyword": "string",
         "body": "string",
-        "event_time": "timestamp",
+        "day_start": "timestamp",
         **MESSAGE_LOG.key_columns,
     },
     ("post_key",),
@@ -35,14 +35,15 @@ class RepollFilter:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._table = DayTable(spark, root, DAILY_POSTS, "event_time")
+        self._table = DayTable(spark, root, DAILY_POSTS, "day_start")
 
     def follow(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
-        day_and_keyword = F.concat_ws(" ", utc_day("event_time"), "keyword").cast("binary")
-        key = digest(F.concat("body_digest", day_and_keyword))
-        posts = keyed_posts(messages).withColumn("post_key", key).select(*DAILY_POSTS.columns)
+        day = period_number("event_time", DAY)
+        key = digest(F.concat("body_digest", F.concat_ws(" ", day, "keyword").cast("binary")))
+        columns = {"post_key": key, "day_start": period_start(day, DAY)}
+        posts = keyed_posts(messages).withColumns(columns).select(*DAILY_POSTS.columns)
         return run.for_each_batch(posts, lambda batch, _: self._table.append_new(batch))
 
     def read(self) -> DataFrame:
-        day = utc_day("event_time").alias("day")
+        day = utc_day("day_start").alias("day")
         return self._table.read().select("keyword", day, "body", *RECORD_KEY)

@@ -75,12 +75,18 @@ def test_first_candidate_wins_and_other_shapes_have_none(check):
     cases = {
         '[[{"label":"P","score":0.1},{"label":"N","score":0.9}]]': ("P", 0.1),
         '[{"label":"N","score":1}]': ("N", 1.0),
-        '[{"label":5,"score":"0.7"}]': (None, None),
+        '[{"label":5,"score":"0.7"}]': ("neutral", 0.0),
+        '[{"label":true,"score":true}]': ("neutral", 0.0),
         '{"label":"P","score":0.5}': None,
         "[[]]": None,
         "oops": None,
     }
-    check(sentiment.first_candidate, cases)
+
+    def verdict(body):
+        candidate = sentiment.first_candidate(strict_json.parse_document(body))
+        return F.when(candidate.isNotNull(), F.struct(*sentiment.verdict_of(candidate).values()))
+
+    check(verdict, cases)
 
 
 def test_json_must_be_valid_as_a_whole(check):

@@ -1,7 +1,7 @@
 """Stored tables under repeated, failed and interrupted writes."""
 
 import uuid
-from datetime import UTC, date, datetime
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chattergauge.sinks import merge_table
 from chattergauge.sinks.database import ResultDatabase
-from chattergauge.sinks.day_table import DayTable
+from chattergauge.sinks.day_table import DayTable, time_spans
 from chattergauge.sinks.merge_table import MergeTable
 from chattergauge.sinks.topic import as_kafka_rows, to_records
 from chattergauge.sources.kafka import as_message_log
@@ -48,7 +48,7 @@ def test_day_table_stores_each_key_once(spark, tmp_path):
     table.append_missing(one_event_a_day(spark, 0, 5))
     assert ids(table.read()) == [0, 1, 2, 3, 4]
 
-    second_day = table.read_days([date(1970, 1, 2), date(1999, 1, 1)])
+    second_day = table.read_during(time_spans(one_event_a_day(spark, 1, 2), "at"))
     assert ids(second_day) == [1]
     assert len(second_day.inputFiles()) == 1
 
