@@ -13,7 +13,7 @@ from pyspark.ml.feature import CountVectorizerModel, IDFModel, StringIndexerMode
 from pyspark.ml.util import MLWritable
 from pyspark.sql import SparkSession
 
-from chattergauge.models.term_weights import BroadcastTermWeights
+from chattergauge.models.term_weights import term_weights_from_arrays
 from chattergauge.models.topics import TopicClass, TopicModel
 from chattergauge.session import in_parallel
 from chattergauge.sources.schemas import MODEL_CLASSES, MODEL_TERMS, STOP_WORDS
@@ -84,7 +84,7 @@ class ModelBundle:
             intercepts = [0.0, *intercepts]
         labels = dict(enumerate(self.label_index.labels))
         classes = [TopicClass(at, labels.get(at), value) for at, value in enumerate(intercepts)]
-        return TopicModel(BroadcastTermWeights(spark, terms, coefficients), classes)
+        return TopicModel(term_weights_from_arrays(spark, terms, coefficients), classes)
 
 
 def load_topic_model(spark: SparkSession, root: str) -> TopicModel:

@@ -6,32 +6,27 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import LDA, KMeans
-from pyspark.ml.feature import ElementwiseProduct, Normalizer
+from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chattergauge.functions.text import tokens
 from chattergauge.functions.times import utc_day
-from chattergauge.models.term_weights import FEATURES, SCORES, BroadcastTermWeights
-from chattergauge.models.training import count_terms, term_counter
+from chattergauge.models.k_means import k_means
+from chattergauge.models.term_weights import FEATURES, term_weights_from_arrays
+from chattergauge.models.training import count_terms, sized_for_iteration
 from chattergauge.models.vocabulary import fit_vocabulary
-from chattergauge.storage import materialize, persisted
+from chattergauge.storage import materialize
 
-SEED = 7
 TOP_TERMS = 10
 
 CLUSTERS = 8
-CLUSTER_ITERATIONS = 40
-POSTS_PER_TASK = 10_000
-MAX_CLUSTER_TASKS = 8192
-# Cluster centres are dense vectors over the vocabulary that every task holds in memory.
-MAX_CLUSTER_TERMS = 2**21
+# Cluster means are dense vectors over the vocabulary that every task holds in memory.
+MAX_CLUSTER_TERMS = 2**20
 
 THEMES = 8
+THEME_SEED = 7
+# Online LDA learns from a share of the posts at a time; these settings make three full passes.
 THEME_ITERATIONS = 20
 THEME_BATCH_SHARE = 0.15
 
@@ -48,76 +43,38 @@ def _heaviest(terms: list[str], weights: np.ndarray) -> list[str]:
     return [terms[at] for at in order if weights[at] > 0]
 
 
-def _has_weight(vector: str) -> Column:
-    return F.exists(F.unwrap_udt(vector)["values"], lambda value: value != 0)
-
-
 def cluster_posts(posts: DataFrame, vocabulary: DataFrame) -> Clustering:
     """Group each distinct `body` by k-means on its TF-IDF vector, scaled to length 1.
 
     Members have `known_terms`, `cluster` and the squared `distance` to the mean of their cluster.
     Posts without any weight are left out.
     """
-    spark = posts.sparkSession
-    terms = vocabulary.select("term", "term_idx", "idf").limit(MAX_CLUSTER_TERMS + 1).toArrow()
-    if not 0 < len(terms) <= MAX_CLUSTER_TERMS:
-        raise ValueError(f"clustering needs a vocabulary of 1 to {MAX_CLUSTER_TERMS} terms")
-    terms = terms.sort_by("term_idx")
-
-    assigned = _assign_clusters(_unit_vectors(posts, terms))
-    summary = Summarizer.metrics("mean", "count").summary(F.col("features")).alias("summary")
-    found = assigned.groupBy("cluster").agg(summary).select("cluster", "summary.*").collect()
-    means = np.zeros((CLUSTERS, len(terms)))
-    for cluster, mean, _ in found:
-        means[cluster] = mean.toArray()
+    usable = vocabulary.where(F.col("term") != "").select("term", "idf")
+    terms = usable.limit(MAX_CLUSTER_TERMS + 1).toArrow().sort_by("term")
+    if len(terms) > MAX_CLUSTER_TERMS:
+        raise ValueError(f"clustering needs a vocabulary of at most {MAX_CLUSTER_TERMS} terms")
 
+    members, sizes, means = k_means(_unit_vectors(posts, terms), "body", CLUSTERS, len(terms))
     words = terms["term"].to_pylist()
-    clusters = spark.createDataFrame(
-        [(cluster, size, _heaviest(words, means[cluster])) for cluster, _, size in found],
-        "cluster int, posts bigint, top_terms array<string>",
-    )
-    return Clustering(_with_distances(assigned.drop("features"), terms, means), clusters)
+    summary = [(at, size, _heaviest(words, means[at])) for at, size in enumerate(sizes) if size]
+    schema = "cluster int, posts bigint, top_terms array<string>"
+    return Clustering(members, posts.sparkSession.createDataFrame(summary, schema))
 
 
 def _unit_vectors(posts: DataFrame, terms: pa.Table) -> DataFrame:
-    idf = Vectors.dense(terms["idf"].to_numpy())
-    stages = [
-        term_counter(posts.sparkSession, terms["term"].to_pylist()),
-        ElementwiseProduct(scalingVec=idf, inputCol="counts", outputCol="weights"),
-        Normalizer(inputCol="weights", outputCol="features"),
-    ]
-    vectors = posts.withColumn("tokens", tokens("body"))
-    for stage in stages:
-        vectors = stage.transform(vectors)
-    return materialize(vectors.select("body", "features")).where(_has_weight("features"))
-
-
-def _assign_clusters(vectors: DataFrame) -> DataFrame:
-    """The seeded start of k-means depends on the rows' places, so the data alone decides those."""
-    size = vectors.count()
-    if size == 0:
-        return vectors.withColumn("cluster", F.lit(0))
-    tasks = min(size // POSTS_PER_TASK + 1, MAX_CLUSTER_TASKS)
-    ordered = (
-        vectors.select(F.xxhash64("body").alias("place"), "features")
-        .repartition(tasks, "place")
-        .sortWithinPartitions("place")
-    )
-    k_means = KMeans(k=CLUSTERS, seed=SEED, maxIter=CLUSTER_ITERATIONS, predictionCol="cluster")
-    return k_means.fit(ordered).transform(vectors)
-
-
-def _with_distances(members: DataFrame, terms: pa.Table, means: np.ndarray) -> DataFrame:
-    """For a unit vector x and a mean m, the squared distance is 1 - 2 x·m + |m|²."""
-    weights = BroadcastTermWeights(members.sparkSession, terms, means)
+    placed = terms.append_column("term_idx", pa.array(np.arange(len(terms))))
+    weights = term_weights_from_arrays(posts.sparkSession, placed, np.empty((0, len(terms))))
     length = F.sqrt(F.aggregate("weights", F.lit(0.0), lambda total, w: total + w * w))
-    product = F.get("scores", F.col("cluster")) / length
-    mean_square = F.get(F.lit((means**2).sum(axis=1).tolist()), F.col("cluster"))
-    return weights.apply(members, [FEATURES, SCORES], text="body").select(
-        "body",
-        F.size("term_idxs").alias("known_terms"),
-        "cluster",
-        F.greatest(1 - 2 * product + mean_square, F.lit(0.0)).alias("distance"),
+    features = weights.apply(posts, [FEATURES], text="body").withColumn("length", length)
+    return (
+        materialize(features)
+        .where(F.col("length") > 0)
+        .select(
+            "body",
+            F.size("term_idxs").alias("known_terms"),
+            F.col("term_idxs").alias("places"),
+            F.transform("weights", lambda weight: weight / F.col("length")).alias("values"),
+        )
     )
 
 
@@ -126,6 +83,7 @@ def theme_shares(mentions: DataFrame, stop_words: DataFrame, themes: int = THEME
 
     A mention is a mixture of themes, and the share is the mean over the `mentions` of that keyword
     and day. Mentions without any vocabulary term say nothing about themes and are not counted.
+    A theme's `top_terms` are those that it uses both often and more than the other themes do.
     """
     documents = materialize(
         mentions.select("keyword", utc_day("first_seen").alias("day"), F.col("body").alias("text"))
@@ -133,21 +91,22 @@ def theme_shares(mentions: DataFrame, stop_words: DataFrame, themes: int = THEME
     counter, counted, entries = count_terms(documents, fit_vocabulary(documents, stop_words))
     if entries == 0:
         raise ValueError("no term occurs in enough posts to find themes")
-    counted = materialize(counted).where(_has_weight("counts"))
-    lda = LDA(
+    counted = materialize(counted).where(F.size(F.unwrap_udt("counts")["values"]) > 0)
+    model = LDA(
         k=themes,
-        seed=SEED,
+        seed=THEME_SEED,
         maxIter=THEME_ITERATIONS,
         subsamplingRate=THEME_BATCH_SHARE,
         learningOffset=1.0,
         featuresCol="counts",
         topicDistributionCol="mixture",
-    )
-    with persisted(counted):
-        model = lda.fit(counted)
+    ).fit(sized_for_iteration(counted, entries))
 
+    usage = model.topicsMatrix().toArray()
+    usage = usage / usage.sum(axis=0)
+    distinctive = usage * np.log(usage / usage.mean(axis=1, keepdims=True))
     words = counter.vocabulary
-    top_terms = [" ".join(_heaviest(words, theme)) for theme in model.topicsMatrix().toArray().T]
+    top_terms = [" ".join(_heaviest(words, theme)) for theme in distinctive.T]
     return (
         model.transform(counted)
         .select("keyword", "day", F.posexplode(vector_to_array("mixture")).alias("theme", "part"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from chattergauge.functions.text import lower_case, or_empty, tokens
 from chattergauge.models.term_matrix import TermMatrix
 from chattergauge.operators.word_lists import join_matches
+from chattergauge.storage import materialize
 
 KEYWORDS_PER_TEXT = 3
 
@@ -63,6 +64,16 @@ def load_term_weights(
     return BroadcastTermWeights(terms.sparkSession, fetched, matrix.reshape(len(fetched), width).T)
 
 
+def term_weights_from_arrays(
+    spark: SparkSession, terms: pa.Table, coefficients: np.ndarray
+) -> TermWeights:
+    """From a model in memory, in the form that `BroadcastTermWeights` describes."""
+    if len(terms) <= MAX_BROADCAST_TERMS and coefficients.size <= MAX_BROADCAST_COEFFICIENTS:
+        return BroadcastTermWeights(spark, terms, coefficients)
+    table = terms.append_column("coefficients", pa.array(list(coefficients.T)))
+    return JoinedTermWeights(materialize(spark.createDataFrame(table)), len(coefficients))
+
+
 class BroadcastTermWeights:
     """`terms` is ordered by `term_idx`; `coefficients` has a row per score, a column per term."""
 

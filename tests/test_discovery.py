@@ -7,7 +7,9 @@ from datetime import UTC, datetime
 import numpy as np
 import pytest
 
-from chattergauge.models.discovery import theme_shares
+from chattergauge.models.discovery import cluster_posts, theme_shares
+from chattergauge.operators.word_lists import without_stop_words
+from chattergauge.queries.inputs import Inputs
 from chattergauge.queries.topics.themes import latent_themes, message_clusters
 from tests.comparison import run_statement, stated_result
 
@@ -40,8 +42,13 @@ def test_posts_lie_nearest_to_the_mean_of_their_own_cluster(spark, awkward_dir):
     assert [row.distance for row in members] == pytest.approx(own, abs=1e-9)
     assert np.mean(distances.argmin(axis=1) == clusters) >= 0.95
 
-    again = sorted(message_clusters(spark, awkward_dir).collect())
-    assert [row.cluster for row in again] == [row.cluster for row in members]
+    inputs = Inputs(spark, awkward_dir)
+    reordered = spark.createDataFrame([row[:1] for row in reversed(members)], "body string")
+    again = cluster_posts(reordered, without_stop_words(inputs.model_terms(), inputs.stop_words()))
+    assert [row[:3] for row in sorted(again.members.collect())] == [row[:3] for row in members]
+    for (_, size, top_terms), mean in zip(sorted(again.clusters.collect()), means, strict=True):
+        assert size in np.bincount(clusters)
+        assert [mean[used.index(term)] for term in top_terms] == pytest.approx(-np.sort(-mean)[:10])
 
 
 def test_themes_recover_two_planted_subjects(spark):

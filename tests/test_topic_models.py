@@ -96,15 +96,17 @@ def test_saving_replaces_an_older_model(spark, tmp_path, two_topics, three_topic
 
 
 def test_single_label_is_always_predicted(spark):
-    model = train_classifier(documents(spark, CORPUS[2:]), read_stop_words(spark)).for_serving(spark)
+    sport = documents(spark, CORPUS[2:])
+    model = train_classifier(sport, read_stop_words(spark)).for_serving(spark)
     answers = model.classify(documents(spark, CORPUS)).select("category", "probability")
     assert set(answers.collect()) == {("sport", 1.0)}
 
 
 def test_class_that_the_label_index_lacks_is_unknown(spark, two_topics):
     short = replace(two_topics, label_index=StringIndexerModel.from_labels(["sport"], "label"))
-    answers = short.for_serving(spark).classify(documents(spark, CORPUS)).select("label", "category")
-    assert set(answers.collect()) == {("sport", "sport"), ("business", "unknown")}
+    answers = short.for_serving(spark).classify(documents(spark, CORPUS))
+    named = {(row.label, row.category) for row in answers.collect()}
+    assert named == {("sport", "sport"), ("business", "unknown")}
 
 
 def test_encoding_an_unseen_label_is_an_error(spark, two_topics):
@@ -136,6 +138,15 @@ def test_model_too_large_to_broadcast_gives_the_same_results(spark, awkward_dir)
         assert_as_stated(results.select(*columns), name, awkward_dir)
 
 
+def test_bundle_too_large_to_broadcast_is_joined(spark, three_topics, monkeypatch):
+    texts = documents(spark, CORPUS + THIRD_TOPIC)
+    expected = sorted(three_topics.for_serving(spark).annotate(texts).collect())
+    monkeypatch.setattr("chattergauge.models.term_weights.MAX_BROADCAST_COEFFICIENTS", 1)
+    joined = three_topics.for_serving(spark)
+    assert isinstance(joined.weights, JoinedTermWeights)
+    assert sorted(joined.annotate(texts).collect()) == expected
+
+
 def test_training_fits_the_corpus(spark, medium_dir):
     scored = train_topic_model(spark, medium_dir).collect()
     entries = stated_result("corpus_tfidf", medium_dir)
@@ -164,7 +175,7 @@ def test_tuning_saves_the_setting_with_the_best_mean_accuracy(spark, medium_dir,
     folds = [first_hash_byte(row.text) % 3 for row in inputs.corpus().collect()]
     assert sorted(row[:2] for row in trials) == [(s, f) for s in range(3) for f in range(3)]
     for row in trials:
-        assert (row.test_docs, row.train_docs + row.test_docs) == (folds.count(row.fold), len(folds))
+        assert row.test_docs == folds.count(row.fold) == len(folds) - row.train_docs
 
     means = [sum(row.accuracy for row in trials if row.setting == s) / 3 for s in range(3)]
     ((setting, penalty),) = {(row.setting, row.penalty) for row in trials if row.chosen}
