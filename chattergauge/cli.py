@@ -26,6 +26,7 @@ from chattergauge.streaming.processing import result_folder, start_processing
 from chattergauge.streaming.runner import StreamRun
 
 KAFKA_PREFIX = "kafka://"
+DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 SENTIMENT_MONITORS = {
     "scoreboard": monitors.KeywordScoreboard,
@@ -78,6 +79,14 @@ def _record_stream(spark: SparkSession, source: str) -> DataFrame:
     return schemas.MESSAGE_LOG.stream(spark, source)
 
 
+def _monitored_messages(spark: SparkSession, args: Namespace) -> DataFrame:
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", DISK_STATE_STORE)
+    messages = decode_records(_record_stream(spark, args.source))
+    if args.max_lateness:
+        return messages.withWatermark("event_time", args.max_lateness)
+    return messages
+
+
 def _poll(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Run the feed configs' searches at the providers and store the answers."""
     providers = poll.Providers(
@@ -95,19 +104,10 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     ingest.publish_responses(spark, responses, args.topic, args.quarantine)
 
 
-def _follow_news(spark: SparkSession, args: Namespace) -> StreamingQuery:
-    """Publish articles as news responses arrive."""
-    news, _, _ = ingest.ResponsePaths.under(args.responses)
-    responses = schemas.NEWS_RESPONSES.stream(spark, news)
-    return fetchers.start_news_fetcher(responses, args.topic, args.quarantine, _run(args))
-
-
-def _follow_comments(spark: SparkSession, args: Namespace) -> StreamingQuery:
-    """Publish comments as video and comment responses arrive."""
-    paths = ingest.ResponsePaths.under(args.responses)
-    videos = schemas.VIDEO_RESPONSES.stream(spark, paths.videos)
-    comments = schemas.COMMENT_RESPONSES.stream(spark, paths.comments)
-    return fetchers.start_comment_fetcher(videos, comments, args.topic, args.quarantine, _run(args))
+def _follow(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Publish articles and comments as responses arrive."""
+    responses = ingest.ResponsePaths.under(args.responses).stream(spark)
+    return fetchers.Fetcher(spark, args.topic, args.quarantine, _run(args)).follow(responses)
 
 
 def _search(spark: SparkSession, args: Namespace) -> None:
@@ -132,7 +132,8 @@ def _process(spark: SparkSession, args: Namespace) -> StreamingQuery:
         records = layout.stream(spark, args.source)
     else:
         layout, records = schemas.MESSAGE_LOG, _record_stream(spark, args.source)
-    enricher = Enricher(load_topic_model(spark, args.model), _scorer(spark, args), layout)
+    model = load_topic_model(spark, args.model)
+    enricher = Enricher(model, _scorer(spark, args), layout, args.strip_tag)
     if args.results.startswith("jdbc:"):
         sink = ResultDatabase(spark, args.results, _secret("DB_USER"), _secret("DB_PASSWORD"))
     else:
@@ -154,14 +155,13 @@ def _end_to_end(spark: SparkSession, args: Namespace) -> None:
 
 def _monitor(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep a live table of sentiment per keyword."""
-    scored = _scorer(spark, args).score(decode_records(_record_stream(spark, args.source)))
+    scored = _scorer(spark, args).score(_monitored_messages(spark, args))
     return SENTIMENT_MONITORS[args.table](spark, args.output).follow(scored, _run(args))
 
 
 def _trending(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep a live chart of each hour's most frequent extracted keywords."""
-    messages = decode_records(_record_stream(spark, args.source))
-    annotated = load_topic_model(spark, args.model).annotate(messages)
+    annotated = load_topic_model(spark, args.model).annotate(_monitored_messages(spark, args))
     return monitors.TrendingKeywords(spark, args.output).follow(annotated, _run(args))
 
 
@@ -202,13 +202,13 @@ def build_parser() -> ArgumentParser:
     polling.add_argument("--news-url", required=True, help="base URL of the news provider's API")
     polling.add_argument("--video-url", required=True, help="base URL of the video provider's API")
     command(_ingest, "responses", "topic", "quarantine")
-    command(_follow_news, "responses", "topic", "quarantine", "progress")
-    command(_follow_comments, "responses", "topic", "quarantine", "progress")
+    command(_follow, "responses", "topic", "quarantine", "progress")
     command(_search, "configs", "archive", "topic")
     command(_relay, "topic", "servers", "progress")
     command(_train, "corpus", "model")
 
     process = _add_scorer_choice(command(_process, "model", "source", "results", "progress"))
+    process.add_argument("--strip-tag", action="store_true", help="analyse texts without the tag")
     extras = process.add_mutually_exclusive_group()
     extras.add_argument("--published", action="store_true", help="the source is a topic folder")
     extras.add_argument("--batch-log", help="folder for the offsets and duration of every batch")
@@ -217,7 +217,9 @@ def build_parser() -> ArgumentParser:
 
     monitor = _add_scorer_choice(command(_monitor, "source", "output", "progress"))
     monitor.add_argument("--table", choices=SENTIMENT_MONITORS, required=True)
-    command(_trending, "model", "source", "output", "progress")
+    trending = command(_trending, "model", "source", "output", "progress")
+    for windowed in (monitor, trending):
+        windowed.add_argument("--max-lateness", help="close windows after this time, e.g. '3 days'")
 
     queries = all_queries()
     listing = "\n".join(f"{name}\n    {query.__doc__}" for name, query in queries.items())

@@ -26,11 +26,16 @@ RESULT_COLUMNS = {
 
 @dataclass(frozen=True)
 class Enricher:
-    """Turns records in the layout of `source` into results."""
+    """Turns records in the layout of `source` into results.
+
+    The whole text is analysed unless `strip_tag` is set, which keeps the names of platforms and
+    feeds from becoming keywords. The stored text has its tag either way.
+    """
 
     model: TopicModel
     scorer: SentimentScorer
     source: Table = MESSAGE_LOG
+    strip_tag: bool = False
 
     @property
     def layout(self) -> Table:
@@ -40,5 +45,9 @@ class Enricher:
     def enrich(self, records: DataFrame) -> DataFrame:
         """A result's `id` is a hash of its record's identity, and so the same in every run."""
         identity = F.concat_ws(":", "topic", *self.source.key)
-        results = self.model.annotate(self.scorer.score(decode_records(records)))
-        return results.withColumn("id", F.sha2(identity, 256)).select(*self.layout.columns)
+        messages = decode_records(records).withColumns(
+            {"tagged_text": F.col("text"), "text": F.col("body" if self.strip_tag else "text")}
+        )
+        results = self.model.annotate(self.scorer.score(messages))
+        columns = {"id": F.sha2(identity, 256), "text": F.col("tagged_text")}
+        return results.withColumns(columns).select(*self.layout.columns)

@@ -28,7 +28,7 @@ MIN_ENTRIES_PER_TASK = 250_000
 
 
 def label_frequencies(documents: DataFrame) -> DataFrame:
-    """Each `label` with its `label_idx`, by falling frequency, its `documents` and their `share`."""
+    """Each `label` with `label_idx`, by falling frequency, its `documents` and their `share`."""
     by_frequency = Window.orderBy(F.desc("documents"), "label")
     return (
         documents.groupBy("label")
@@ -72,7 +72,7 @@ def sized_for_iteration(rows: DataFrame, entries: int) -> DataFrame:
 def count_terms(
     documents: DataFrame, vocabulary: DataFrame
 ) -> tuple[CountVectorizerModel, DataFrame, int]:
-    """The counter for a fitted vocabulary, the documents with `counts`, and their entries in all."""
+    """The counter for a vocabulary, the documents with `counts`, and the number of such counts."""
     terms = vocabulary.select("term", "term_idx", "doc_freq").toArrow().sort_by("term_idx")
     counter = term_counter(documents.sparkSession, terms["term"].to_pylist())
     counted = counter.transform(documents.withColumn("tokens", tokens("text")))

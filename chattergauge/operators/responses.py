@@ -7,7 +7,9 @@ parsing, so the shuffle carries only the columns in use and never a raw body.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -125,12 +127,21 @@ def once_each(sightings: DataFrame) -> DataFrame:
     return sightings.dropDuplicates(list(SIGHTING_KEY))
 
 
+def of_listed_videos(comments: DataFrame, listed: DataFrame) -> DataFrame:
+    """The comments whose video was found by a search of the same poll, each once."""
+    return comments.join(listed, list(POLLED_VIDEO), "left_semi")
+
+
 def has_url() -> Column:
     return or_empty("url") != ""
 
 
-def rejected_responses(responses: DataFrame, page: PageFormat) -> DataFrame:
+def rejected_responses(responses: Mapping[PageFormat, DataFrame]) -> DataFrame:
     """The responses without a usable list, each with the `reason` and the provider's `message`."""
+    return reduce(DataFrame.union, (_rejected(rows, page) for page, rows in responses.items()))
+
+
+def _rejected(responses: DataFrame, page: PageFormat) -> DataFrame:
     document = F.col("document")
     reason = (
         F.when(or_empty("body") == "", "no_body")

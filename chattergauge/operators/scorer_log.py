@@ -71,7 +71,7 @@ def _latest_ok_call() -> Column:
 
 
 def with_logged_sentiment(messages: DataFrame, calls: DataFrame) -> DataFrame:
-    """Add each message's latest logged verdict, and a `sentiment_status` that says if it is real."""
+    """Add each message's latest logged verdict. `sentiment_status` says whether it is real."""
     logged = (
         read_replies(calls)
         .groupBy(*RECORD_KEY)
@@ -95,7 +95,7 @@ def with_logged_sentiment(messages: DataFrame, calls: DataFrame) -> DataFrame:
 
 def _requests(messages: DataFrame) -> DataFrame:
     to_send = messages.where(~is_blank("text"))
-    return to_send.select(*RECORD_KEY, request_snippet("text").alias("snippet"))
+    return to_send.select(*RECORD_KEY, "event_time", request_snippet("text").alias("snippet"))
 
 
 def retry_queue(messages: DataFrame, calls: DataFrame) -> DataFrame:
@@ -128,6 +128,28 @@ def snippet_verdicts(messages: DataFrame, calls: DataFrame) -> DataFrame:
     return latest_per_group(scored, ["snippet"], CALL_ORDER, VERDICT).select("snippet", *VERDICT)
 
 
+def retry_plan(messages: DataFrame, calls: DataFrame) -> DataFrame:
+    """The retry queue by distinct `snippet`, so that each needs one call at most.
+
+    `waiting` counts the records without a verdict. If another record with that snippet has one,
+    the `action` is to 'reuse' the latest such verdict, and otherwise to 'call' the scorer.
+    """
+    waits = F.col("call_id").isNull()
+    verdict = F.max(F.when(~waits, F.struct(*CALL_ORDER, *VERDICT)))
+    return (
+        _requests(messages)
+        .join(latest_verdicts(calls), list(RECORD_KEY), "left")
+        .groupBy("snippet")
+        .agg(
+            F.count_if(waits).alias("waiting"),
+            F.min(F.when(waits, F.col("event_time"))).alias("waiting_since"),
+            F.when(verdict.isNull(), "call").otherwise("reuse").alias("action"),
+            *(verdict[name].alias(name) for name in VERDICT),
+        )
+        .where(F.col("waiting") > 0)
+    )
+
+
 def reply_cache(messages: DataFrame, calls: DataFrame) -> DataFrame:
     """One row per distinct request `snippet`: its verdict and the calls a cache would have saved.
 

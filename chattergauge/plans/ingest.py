@@ -1,23 +1,23 @@
-"""The ingest programs: from provider responses, or a raw archive, to tagged messages on the topic."""
+"""The ingest programs: from provider responses or a raw archive to tagged messages."""
 
 from __future__ import annotations
 
-from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chattergauge.functions.tags import NEWS, VIDEO, tagged
+from chattergauge.functions.tags import NEWS, VIDEO
 from chattergauge.functions.times import midnight_before
 from chattergauge.operators.responses import (
     COMMENT_PAGE,
     NEWS_PAGE,
     POLLED_VIDEO,
-    SIGHTING_KEY,
     VIDEO_PAGE,
+    PageFormat,
     article_sightings,
     comment_sightings,
+    of_listed_videos,
     once_each,
     rejected_responses,
     video_sightings,
@@ -25,7 +25,7 @@ from chattergauge.operators.responses import (
 from chattergauge.operators.search import archive_messages
 from chattergauge.session import run_together
 from chattergauge.sinks.quarantine import quarantine_table
-from chattergauge.sinks.topic import to_records, topic_folder
+from chattergauge.sinks.topic import sighting_records, to_records, topic_folder
 from chattergauge.sources.schemas import (
     COMMENT_RESPONSES,
     FEED_CONFIGS,
@@ -35,7 +35,11 @@ from chattergauge.sources.schemas import (
 )
 
 ARCHIVE_ORIGIN = "ARCHIVE"
-RESPONSE_TABLES = (NEWS_RESPONSES, VIDEO_RESPONSES, COMMENT_RESPONSES)
+RESPONSE_TABLES = {
+    NEWS_PAGE: NEWS_RESPONSES,
+    VIDEO_PAGE: VIDEO_RESPONSES,
+    COMMENT_PAGE: COMMENT_RESPONSES,
+}
 
 
 class ResponsePaths(NamedTuple):
@@ -47,38 +51,15 @@ class ResponsePaths(NamedTuple):
 
     @classmethod
     def under(cls, folder: str) -> ResponsePaths:
-        return cls(*(table.path_in(folder) for table in RESPONSE_TABLES))
+        return cls(*(table.path_in(folder) for table in RESPONSE_TABLES.values()))
 
-    def read(self, spark: SparkSession) -> list[DataFrame]:
-        located = zip(RESPONSE_TABLES, self, strict=True)
-        return [table.read_spread(spark, path) for table, path in located]
+    def read(self, spark: SparkSession) -> dict[PageFormat, DataFrame]:
+        located = zip(RESPONSE_TABLES.items(), self, strict=True)
+        return {page: table.read_spread(spark, path) for (page, table), path in located}
 
-
-def sighting_records(sightings: DataFrame, platform: str) -> DataFrame:
-    """A topic record for each article or comment seen, at the time of its poll."""
-    text = tagged(platform, "feed", "text")
-    return to_records(sightings, platform, SIGHTING_KEY, text, F.col("polled_at"))
-
-
-def response_origin() -> list[Column]:
-    """The origin of a record that came from a response, under the names that responses use."""
-    return [
-        F.col("origin").alias("platform"),
-        F.col("origin_id").alias("response_id"),
-        F.col("item_id").cast("int").alias("item_pos"),
-    ]
-
-
-def of_listed_videos(comments: DataFrame, listed: DataFrame) -> DataFrame:
-    """The comments whose video was found by a search of the same poll, each once."""
-    return comments.join(listed, list(POLLED_VIDEO), "left_semi")
-
-
-def quarantine_responses(spark: SparkSession, responses: ResponsePaths, quarantine: str) -> None:
-    """Set aside every response that cannot be used. A rerun adds only new ones."""
-    pages = (NEWS_PAGE, VIDEO_PAGE, COMMENT_PAGE)
-    rejected = map(rejected_responses, responses.read(spark), pages)
-    quarantine_table(spark, quarantine).append_new(reduce(DataFrame.union, rejected))
+    def stream(self, spark: SparkSession) -> dict[PageFormat, DataFrame]:
+        located = zip(RESPONSE_TABLES.items(), self, strict=True)
+        return {page: table.stream(spark, path) for (page, table), path in located}
 
 
 def publish_responses(
@@ -86,9 +67,11 @@ def publish_responses(
 ) -> None:
     """Publish all articles and comments of the stored responses. A rerun adds only new ones.
 
-    A post that is polled again is a new message; the monitoring reports collapse such copies.
+    Unusable responses are set aside. A post that is polled again is a new message; the monitoring
+    reports collapse such copies.
     """
-    news, videos, comments = responses.read(spark)
+    pages = responses.read(spark)
+    news, videos, comments = pages.values()
     listed = once_each(video_sightings(videos)).select(*POLLED_VIDEO)
     records = sighting_records(article_sightings(news), NEWS).union(
         sighting_records(of_listed_videos(comment_sightings(comments), listed), VIDEO)
@@ -96,7 +79,7 @@ def publish_responses(
     run_together(
         spark,
         lambda: topic_folder(spark, topic).append_new(records),
-        lambda: quarantine_responses(spark, responses, quarantine),
+        lambda: quarantine_table(spark, quarantine).append_new(rejected_responses(pages)),
     )
 
 

@@ -47,9 +47,10 @@ def _requests() -> tuple[Column, Column, Column]:
     )
     keyword, page_size = F.col("keyword"), F.col("max_results")
     page = {"part": F.lit("snippet"), "maxResults": page_size}
+    window = {"publishedAfter": after, "publishedBefore": before}
     return (
         _query("everything", {"q": keyword, "from": after, "to": before, "pageSize": page_size}),
-        _query("search", {**page, "q": keyword, "publishedAfter": after, "publishedBefore": before}),
+        _query("search", {**page, "q": keyword, **window}),
         _query("commentThreads", {**page, "videoId": F.col("video_id")}),
     )
 

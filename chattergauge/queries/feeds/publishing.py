@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chattergauge.functions.text import from_utf8
+from chattergauge.operators.responses import COMMENT_PAGE, NEWS_PAGE, VIDEO_PAGE, PageFormat
 from chattergauge.plans.ingest import (
+    RESPONSE_TABLES,
     ResponsePaths,
     publish_archive_search,
     publish_responses,
-    response_origin,
 )
 from chattergauge.queries.inputs import Inputs
-from chattergauge.sinks.topic import topic_folder
+from chattergauge.sinks.topic import response_origin, topic_folder
 from chattergauge.sources import schemas
 from chattergauge.storage import scratch_folder
-from chattergauge.streaming.fetchers import start_comment_fetcher, start_news_fetcher
+from chattergauge.streaming.fetchers import Fetcher
 from chattergauge.streaming.runner import StreamRun
 
 
@@ -26,6 +27,16 @@ def _published(spark: SparkSession, folder: str) -> DataFrame:
     return records.withColumns(decoded)
 
 
+def _fetched(inputs: Inputs, *pages: PageFormat) -> DataFrame:
+    spark, folder = inputs.spark, scratch_folder(inputs.spark, "fetcher")
+    streams = {page: inputs.stream(RESPONSE_TABLES[page]) for page in pages}
+    run = StreamRun(f"{folder}/progress")
+    fetcher = Fetcher(spark, f"{folder}/topic", f"{folder}/quarantine", run)
+    fetcher.follow(streams).awaitTermination()
+    columns = (*response_origin(), "video_id", "keyword", "record_time", "text")
+    return _published(spark, folder).select(*columns).drop("platform")
+
+
 def ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the articles and comments of all stored responses as tagged messages."""
     folder = scratch_folder(spark, "ingest")
@@ -36,31 +47,12 @@ def ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_news_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the articles of each news response as it arrives."""
-    folder = scratch_folder(spark, "news-fetcher")
-    responses = Inputs(spark, data_dir).stream(schemas.NEWS_RESPONSES)
-    start_news_fetcher(
-        responses, f"{folder}/topic", f"{folder}/quarantine", StreamRun(f"{folder}/progress")
-    ).awaitTermination()
-    published = _published(spark, folder)
-    return published.select(*response_origin(), "keyword", "record_time", "text").drop("platform")
+    return _fetched(Inputs(spark, data_dir), NEWS_PAGE).drop("video_id")
 
 
 def ingest_comments_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the comments of each video found, whichever of the two responses comes first."""
-    folder = scratch_folder(spark, "comment-fetcher")
-    inputs = Inputs(spark, data_dir)
-    start_comment_fetcher(
-        inputs.stream(schemas.VIDEO_RESPONSES),
-        inputs.stream(schemas.COMMENT_RESPONSES),
-        f"{folder}/topic",
-        f"{folder}/quarantine",
-        StreamRun(f"{folder}/progress"),
-    ).awaitTermination()
-    return (
-        _published(spark, folder)
-        .select(*response_origin(), "video_id", "keyword", "record_time", "text")
-        .drop("platform")
-    )
+    return _fetched(Inputs(spark, data_dir), VIDEO_PAGE, COMMENT_PAGE)
 
 
 def archive_search_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chattergauge.operators.responses import once_each
+from chattergauge.operators.responses import once_each, rejected_responses
 from chattergauge.plans.articles import ArticleStore
-from chattergauge.plans.ingest import ResponsePaths, quarantine_responses
+from chattergauge.plans.ingest import ResponsePaths
 from chattergauge.queries.inputs import Inputs
 from chattergauge.reports import audience, feeds
 from chattergauge.sinks.quarantine import quarantine_table
@@ -34,9 +34,9 @@ def comment_threads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def response_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the responses that cannot be used, and list them with the reason."""
-    folder = scratch_folder(spark, "quarantine")
-    quarantine_responses(spark, ResponsePaths.under(data_dir), folder)
-    rejected = quarantine_table(spark, folder).read()
+    quarantine = quarantine_table(spark, scratch_folder(spark, "quarantine"))
+    quarantine.append_new(rejected_responses(ResponsePaths.under(data_dir).read(spark)))
+    rejected = quarantine.read()
     return rejected.select("source", "response_id", "keyword", "http_status", "reason", "message")
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chattergauge.plans.backfill import BACKFILLED_RESULTS, backfill_results
 from chattergauge.plans.end_to_end import run_end_to_end
-from chattergauge.plans.ingest import ResponsePaths, response_origin
+from chattergauge.plans.ingest import ResponsePaths
 from chattergauge.queries.inputs import Inputs
+from chattergauge.sinks.topic import response_origin
 from chattergauge.sources.history import successive_loads
 from chattergauge.sources.schemas import CORPUS_FILES, MESSAGE_LOG, SCORER_CALLS, STOP_WORDS
 from chattergauge.storage import Folder, scratch_folder

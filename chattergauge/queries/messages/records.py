@@ -9,6 +9,7 @@ from chattergauge.functions.text import tokens
 from chattergauge.operators.messages import collapse_repolls, decode_records
 from chattergauge.operators.word_lists import WordList, stop_terms
 from chattergauge.queries.inputs import Inputs
+from chattergauge.reports.feeds import keyword_relevance
 from chattergauge.reports.offsets import audit_offsets
 from chattergauge.sinks.text_archive import append_to_archive, read_archive
 from chattergauge.sources.history import successive_loads
@@ -37,6 +38,12 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_offsets(Inputs(spark, data_dir).read(MESSAGE_LOG))
 
 
+def tracked_keyword_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which keywords are silent or retired, and how many of each one's mentions really name it."""
+    inputs = Inputs(spark, data_dir)
+    return keyword_relevance(inputs.messages(), inputs.configs())
+
+
 def repoll_collapse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mentions behind the copies that repeated polling makes."""
     return collapse_repolls(Inputs(spark, data_dir).messages(), ["platform", "body"])

@@ -25,7 +25,8 @@ def sentiment_topic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment by keyword, platform and topic, with every subtotal."""
     inputs = Inputs(spark, data_dir)
     mentions = collapse_repolls(inputs.messages(), ["platform", "text"])
-    return reputation.dashboard_cube(inputs.topic_model().classify(inputs.lexicon().score(mentions)))
+    scored = inputs.lexicon().score(mentions)
+    return reputation.dashboard_cube(inputs.topic_model().classify(scored))
 
 
 def negative_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

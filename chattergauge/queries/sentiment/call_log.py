@@ -36,6 +36,12 @@ def sentiment_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorer_log.retry_queue(inputs.messages(), inputs.calls())
 
 
+def sentiment_retry_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each text that awaits a verdict, whether a logged one can be reused or a call is due."""
+    inputs = Inputs(spark, data_dir)
+    return scorer_log.retry_plan(inputs.messages(), inputs.calls())
+
+
 def sentiment_repair_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each record's first verdict, then repair failed ones from later calls."""
     inputs = Inputs(spark, data_dir)
@@ -66,7 +72,7 @@ def scorer_latency_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scorer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The word list's labels against the remote scorer's, to judge it as a fallback."""
+    """The word list's labels against the remote scorer's, to see if it can be a fallback."""
     inputs = Inputs(spark, data_dir)
     verdicts = scorer_log.latest_verdicts(inputs.calls())
     return scorer.label_agreement(inputs.scored_messages(), verdicts)

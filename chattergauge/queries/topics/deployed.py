@@ -65,6 +65,12 @@ def unknown_terms_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def source_tag_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each feed's source tag, and not the post, decides a topic or a keyword."""
+    inputs = Inputs(spark, data_dir)
+    return model_health.tag_effects(inputs.messages(), inputs.topic_model())
+
+
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of ten whole results per topic and sentiment, for checking by eye."""
     inputs = Inputs(spark, data_dir)

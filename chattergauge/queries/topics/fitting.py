@@ -36,7 +36,8 @@ def vocabulary_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = inputs.corpus()
     vocabulary = materialize(fit_vocabulary(documents, inputs.stop_words()))
     counter, counted, _ = training.count_terms(documents, vocabulary)
-    bundle.save_models(spark, folder, {bundle.VECTORIZER: training.fit_vectorizer(counter, counted)})
+    vectorizer = training.fit_vectorizer(counter, counted)
+    bundle.save_models(spark, folder, {bundle.VECTORIZER: vectorizer})
     saved = bundle.vocabulary_table(PipelineModel.load(f"{folder}/{bundle.VECTORIZER}"))
     return (
         spark.createDataFrame(saved)

@@ -1,4 +1,4 @@
-"""How well the feeds work: failed and idle polls, missed fetches, and what the searches overlook."""
+"""How well the feeds work: failed and idle polls, missed fetches, and what searches overlook."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from chattergauge.functions.numbers import or_zero
 from chattergauge.functions.tags import NEWS, VIDEO
+from chattergauge.functions.text import lower_case, tokens
+from chattergauge.operators.messages import collapse_repolls
 from chattergauge.operators.responses import (
     COMMENT_PAGE,
     NEWS_PAGE,
@@ -19,7 +21,7 @@ from chattergauge.operators.responses import (
     video_sightings,
 )
 from chattergauge.operators.runs import find_runs
-from chattergauge.operators.search import first_pages, keyword_matches, largest_page_size
+from chattergauge.operators.search import first_pages, is_subset, keyword_matches, largest_page_size
 from chattergauge.storage import materialize
 
 FEED = ("platform", "feed", "keyword")
@@ -147,3 +149,36 @@ def recall_by_keyword(configs: DataFrame, archive: DataFrame) -> DataFrame:
         .fillna(0)
         .withColumn("recall", F.try_divide("returned", "matching"))
     )
+
+
+def keyword_relevance(messages: DataFrame, configs: DataFrame) -> DataFrame:
+    """Each keyword that is configured or has messages, and how many of its mentions name it.
+
+    `state` is 'silent' for a configured keyword without mentions, and 'retired' for one that still
+    has mentions but no config. A low `relevance` means that the providers match it loosely.
+    """
+    wanted = tokens("keyword")
+    names_keyword = F.when(F.size(wanted) > 0, is_subset(wanted, tokens("body"))).otherwise(
+        F.contains(lower_case("body"), lower_case("keyword"))
+    )
+    traffic = (
+        collapse_repolls(messages.withColumn("names_keyword", names_keyword), ["names_keyword"])
+        .groupBy("keyword")
+        .agg(
+            F.count("*").alias("mentions"),
+            F.count_if("names_keyword").alias("naming"),
+            F.max("last_seen").alias("last_seen"),
+        )
+    )
+    state = (
+        F.when(F.col("configs") == 0, "retired")
+        .when(F.col("mentions") == 0, "silent")
+        .otherwise("active")
+    )
+    return (
+        configs.groupBy("keyword")
+        .agg(F.count("*").alias("configs"))
+        .join(traffic, "keyword", "full")
+        .fillna(0)
+        .withColumns({"relevance": F.try_divide("naming", "mentions"), "state": state})
+    )

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chattergauge.functions.numbers import or_zero, wide
-from chattergauge.functions.planning import salt
 from chattergauge.functions.tags import platform_or_other
 from chattergauge.functions.text import tokens
 from chattergauge.functions.times import utc_day
 from chattergauge.models.term_weights import FEATURES, load_term_weights
+from chattergauge.models.topics import TopicModel
 from chattergauge.operators.groups import top_per_group
 from chattergauge.operators.word_lists import with_terms, without_stop_words
 from chattergauge.sources.schemas import RECORD_KEY
@@ -22,7 +22,7 @@ SAMPLE_ROWS = 10
 # 0.00075 thus finds every term with a thousandth of them, and none with less than half of that.
 SKETCH_COUNTERS = 12_000
 REPORTED_SHARE = 0.00075
-SKETCH_SHARDS = 16
+SKETCH_GROUPS = 256
 
 
 def _distinct_tokens(text: str) -> Column:
@@ -32,7 +32,7 @@ def _distinct_tokens(text: str) -> Column:
 def vocabulary_changes(
     deployed: DataFrame, fitted: DataFrame, messages: DataFrame, stop_words: DataFrame
 ) -> DataFrame:
-    """Each term of either vocabulary: is it dropped, added or kept, and how many messages use it?"""
+    """Each term of either vocabulary as dropped, added or kept, with the messages that use it."""
     usage = messages.select(_distinct_tokens("text")).groupBy("term").count()
     change = (
         F.when(F.col("new_idf").isNull(), "dropped")
@@ -91,18 +91,22 @@ def frequent_unknown_terms(
 ) -> DataFrame:
     """The commonest terms of the bodies that the vocabulary lacks, with estimated `occurrences`.
 
-    Frequent-items sketches of fixed size take the place of a count for every rare word. Terms are
-    divided among several sketches, so that merging them does not fall to a single task.
+    Frequent-items sketches of fixed size take the place of a count for every rare word. Each task
+    fills one, and they are merged in groups first, so that no single task has to merge them all.
     """
     terms = messages.select(F.explode(tokens("body")).alias("term"))
     unknown = without_stop_words(terms, stop_words).join(vocabulary, "term", "left_anti")
     most_reported = int(1 / REPORTED_SHARE) * 2
-    sketch = F.expr(f"approx_top_k(term, {most_reported}, {SKETCH_COUNTERS})")
+    filled = F.expr(f"approx_top_k_accumulate(term, {SKETCH_COUNTERS})")
+    merged = F.expr(f"approx_top_k_combine(sketch, {SKETCH_COUNTERS})")
+    frequent = F.expr(f"approx_top_k_estimate(sketch, {most_reported})")
     return (
-        unknown.groupBy(salt("term", buckets=SKETCH_SHARDS))
-        .agg(sketch.alias("frequent"), F.count("*").alias("seen"))
-        .agg(F.collect_list("frequent").alias("shards"), F.sum("seen").alias("total_unknown"))
-        .select(F.inline(F.flatten("shards")).alias("term", "occurrences"), "total_unknown")
+        unknown.withColumn("group", F.spark_partition_id() % SKETCH_GROUPS)
+        .groupBy("group")
+        .agg(filled.alias("sketch"), F.count("*").alias("seen"))
+        .groupBy(F.lit(True))
+        .agg(merged.alias("sketch"), F.sum("seen").alias("total_unknown"))
+        .select(F.inline(frequent).alias("term", "occurrences"), "total_unknown")
         .where(F.col("occurrences") >= REPORTED_SHARE * F.col("total_unknown"))
     )
 
@@ -136,11 +140,33 @@ def signature_terms(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
 
 
+def tag_effects(messages: DataFrame, model: TopicModel) -> DataFrame:
+    """Per feed, how many topics and keyword lists the source tag changes."""
+    whole = model.annotate(messages.where(F.col("platform").isNotNull()))
+    bodies = whole.select(
+        "platform",
+        "feed",
+        F.col("category").alias("tagged_category"),
+        F.col("keywords").alias("tagged_keywords"),
+        F.col("body").alias("text"),
+    )
+    from_tag = F.size(F.array_except("tagged_keywords", tokens("text"))) > 0
+    return (
+        model.annotate(bodies)
+        .groupBy("platform", "feed")
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if(F.col("category") != F.col("tagged_category")).alias("other_category"),
+            F.count_if(F.col("keywords") != F.col("tagged_keywords")).alias("other_keywords"),
+            F.count_if(from_tag).alias("tag_as_keyword"),
+        )
+    )
+
+
 def spot_check_sample(results: DataFrame) -> DataFrame:
     """Ten whole results per topic and sentiment, drawn by a hash so that every run agrees."""
     groups = ["category", "sentiment_label"]
     lot = F.sha2(F.concat_ws(":", *RECORD_KEY), 256).alias("lot")
-    drawn = top_per_group(
-        results.select(*groups, *RECORD_KEY, "text", lot), groups, ["lot"], SAMPLE_ROWS, "sample_rank"
-    )
+    lots = results.select(*groups, *RECORD_KEY, "text", lot)
+    drawn = top_per_group(lots, groups, ["lot"], SAMPLE_ROWS, "sample_rank")
     return drawn.select(*groups, "sample_rank", *RECORD_KEY, "text")

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chattergauge.functions.tags import tagged
+from chattergauge.operators.responses import SIGHTING_KEY
 from chattergauge.sinks.day_table import DayTable
 from chattergauge.sources.kafka import MESSAGE_TOPIC
 from chattergauge.sources.schemas import PUBLISHED_RECORDS
@@ -36,6 +38,21 @@ def to_records(
     )
 
 
+def sighting_records(sightings: DataFrame, platform: str) -> DataFrame:
+    """A topic record for each article or comment seen, at the time of its poll."""
+    text = tagged(platform, "feed", "text")
+    return to_records(sightings, platform, SIGHTING_KEY, text, F.col("polled_at"))
+
+
+def response_origin() -> list[Column]:
+    """The origin of a sighting's record, under the names that responses use."""
+    return [
+        F.col("origin").alias("platform"),
+        F.col("origin_id").alias("response_id"),
+        F.col("item_id").cast("int").alias("item_pos"),
+    ]
+
+
 def as_kafka_rows(records: DataFrame) -> DataFrame:
     """Published records as Spark's Kafka sink takes them, with their origin in the headers."""
     headers = [

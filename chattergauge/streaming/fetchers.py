@@ -1,12 +1,15 @@
-"""The ingest program as running jobs, which publish while provider responses arrive.
+"""The ingest program as a running job, which publishes while provider responses arrive.
 
 A response may be repeated, or miss its partner, for any length of time. Spark's state store would
-have to keep every response for ever to allow that, so these jobs remember in tables split by day.
+have to keep every response for ever to allow that, so the job remembers in tables split by day.
 A batch reads only the times of its own polls, and the rest of the history costs nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,16 +21,17 @@ from chattergauge.operators.responses import (
     POLLED_VIDEO,
     SIGHTING_KEY,
     VIDEO_PAGE,
+    PageFormat,
     article_sightings,
     comment_sightings,
+    of_listed_videos,
     rejected_responses,
     video_sightings,
 )
-from chattergauge.plans.ingest import of_listed_videos, sighting_records
 from chattergauge.session import run_together
 from chattergauge.sinks.day_table import DayTable, time_spans
 from chattergauge.sinks.quarantine import quarantine_table
-from chattergauge.sinks.topic import as_kafka_rows, topic_folder
+from chattergauge.sinks.topic import as_kafka_rows, sighting_records, topic_folder
 from chattergauge.sources.schemas import PUBLISHED_RECORDS
 from chattergauge.sources.tables import Table
 from chattergauge.storage import persisted
@@ -43,65 +47,67 @@ EARLY_COMMENTS = Table(
 )
 
 
-def start_news_fetcher(
-    responses: DataFrame, topic: str, quarantine: str, run: StreamRun
-) -> StreamingQuery:
-    """Publish the articles of each news response once, and set aside unusable responses."""
-    spark = responses.sparkSession
-    published, rejected = topic_folder(spark, topic), quarantine_table(spark, quarantine)
-
-    def publish(batch: DataFrame, _: int) -> None:
-        run_together(
-            spark,
-            lambda: published.append_new(sighting_records(article_sightings(batch), NEWS)),
-            lambda: rejected.append_new(rejected_responses(batch, NEWS_PAGE)),
-        )
-
-    return run.for_each_batch(responses, publish)
+class Fetcher:
+    """Publishes each response's posts once to `topic`, and sets aside unusable responses.
 
+    Every write adds only what is missing, so a batch can be replayed from any point of failure.
+    """
 
-def start_comment_fetcher(
-    videos: DataFrame, comments: DataFrame, topic: str, quarantine: str, run: StreamRun
-) -> StreamingQuery:
-    """Publish the comments of each video that a search of the same poll found.
+    def __init__(self, spark: SparkSession, topic: str, quarantine: str, run: StreamRun):
+        self._spark = spark
+        self._run = run
+        self._topic = topic_folder(spark, topic)
+        self._quarantine = quarantine_table(spark, quarantine)
+        self._listed, self._early = (
+            DayTable(spark, f"{run.checkpoint}/{layout.name}", layout, "polled_at")
+            for layout in (LISTED_VIDEOS, EARLY_COMMENTS)
+        )
 
-    Either response may come first. The videos found, and the comments that came before their
-    search, are kept beside the checkpoint. Every write adds only what is missing, so a batch can
-    be replayed from any point of failure.
-    """
-    spark = videos.sparkSession
-    published, rejected = topic_folder(spark, topic), quarantine_table(spark, quarantine)
-    listed, early = (
-        DayTable(spark, f"{run.checkpoint}/{layout.name}", layout, "polled_at")
-        for layout in (LISTED_VIDEOS, EARLY_COMMENTS)
-    )
-
-    def publish(batch: DataFrame, _: int) -> None:
-        searches, threads = batch.where("is_search"), batch.where("NOT is_search")
+    def follow(self, streams: Mapping[PageFormat, DataFrame]) -> StreamingQuery:
+        """Follow news responses, or video and comment responses, or all three in one query."""
+        if (VIDEO_PAGE in streams) != (COMMENT_PAGE in streams):
+            raise ValueError("video and comment responses can only be followed together")
+        tagged = (rows.withColumn("source", F.lit(page.source)) for page, rows in streams.items())
+        merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
+
+        def handle(batch: DataFrame, _: int) -> None:
+            with persisted(batch):
+                responses = {page: batch.where(F.col("source") == page.source) for page in streams}
+                run_together(
+                    self._spark,
+                    lambda: self._publish(responses),
+                    lambda: self._quarantine.append_new(rejected_responses(responses)),
+                )
+
+        return self._run.for_each_batch(merged, handle)
+
+    def _publish(self, responses: Mapping[PageFormat, DataFrame]) -> None:
+        if NEWS_PAGE in responses:
+            self._topic.append_new(sighting_records(article_sightings(responses[NEWS_PAGE]), NEWS))
+        if COMMENT_PAGE in responses:
+            self._publish_comments(responses[VIDEO_PAGE], responses[COMMENT_PAGE])
+
+    def _publish_comments(self, searches: DataFrame, threads: DataFrame) -> None:
+        """Publish the comments of each video that a search of the same poll found.
+
+        Either response may come first, so the videos found, and the comments that came before
+        their search, are kept beside the checkpoint.
+        """
+        spans = time_spans(searches.union(threads), "polled_at")
         found = video_sightings(searches).select(*LISTED_VIDEOS.columns).distinct()
         arrived = comment_sightings(threads).select(*EARLY_COMMENTS.columns)
-        with persisted(batch), persisted(found), persisted(arrived):
-            spans = time_spans(batch, "polled_at")
-            known = found.union(listed.read_during(spans))
-            ready = of_listed_videos(arrived, known).unionByName(
-                of_listed_videos(early.read_during(spans), found)
-            )
-            unusable = rejected_responses(searches, VIDEO_PAGE).union(
-                rejected_responses(threads, COMMENT_PAGE)
-            )
+        with persisted(found), persisted(arrived):
+            known = found.union(self._listed.read_during(spans))
+            released = of_listed_videos(self._early.read_during(spans), found)
+            ready = of_listed_videos(arrived, known).unionByName(released)
+            early = arrived.join(known, list(POLLED_VIDEO), "left_anti")
             run_together(
-                spark,
-                lambda: published.append_new(sighting_records(ready, VIDEO)),
-                lambda: listed.append_new(found),
-                lambda: early.append_new(arrived.join(known, list(POLLED_VIDEO), "left_anti")),
-                lambda: rejected.append_new(unusable),
+                self._spark,
+                lambda: self._topic.append_new(sighting_records(ready, VIDEO)),
+                lambda: self._listed.append_new(found),
+                lambda: self._early.append_new(early),
             )
 
-    both = videos.withColumn("is_search", F.lit(True)).unionByName(
-        comments.withColumn("is_search", F.lit(False)), allowMissingColumns=True
-    )
-    return run.for_each_batch(both, publish)
-
 
 def relay_to_kafka(spark: SparkSession, topic: str, servers: str, run: StreamRun) -> StreamingQuery:
     """Send a topic folder's records to a broker, at least once each."""

@@ -1,8 +1,8 @@
 """Live tables for a dashboard, kept from a stream of decoded messages.
 
 Their state grows with keywords, terms and hours, never with the number of messages, and every task
-adds up its own rows before the shuffle. By default no message is too late to count; the windowed
-monitors take a `max_lateness` after which Spark may forget a window.
+adds up its own rows before the shuffle. No message is too late to count, unless the caller sets a
+watermark on `event_time`; Spark then forgets closed windows, which stay in the table.
 """
 
 from __future__ import annotations
@@ -30,10 +30,6 @@ def _keyed(messages: DataFrame) -> DataFrame:
     return messages.where(F.col("keyword").isNotNull())
 
 
-def _forgetting_after(messages: DataFrame, max_lateness: str | None) -> DataFrame:
-    return messages if max_lateness is None else messages.withWatermark("event_time", max_lateness)
-
-
 def _running_totals(spark: SparkSession, root: str, layout: Table) -> MergeTable:
     """A table in which the row with the most `records` is a key's newest."""
     others = [name for name in layout.columns if name not in (*layout.key, "records")]
@@ -92,11 +88,9 @@ class SentimentWindows:
     def __init__(self, spark: SparkSession, root: str):
         self._table = _running_totals(spark, root, self.LAYOUT)
 
-    def follow(
-        self, scored: DataFrame, run: StreamRun, max_lateness: str | None = None
-    ) -> StreamingQuery:
+    def follow(self, scored: DataFrame, run: StreamRun) -> StreamingQuery:
         totals = (
-            _forgetting_after(_keyed(scored), max_lateness)
+            _keyed(scored)
             .groupBy("keyword", F.window("event_time", WINDOW_LENGTH, WINDOW_STEP))
             .agg(F.count("*").alias("records"), *label_counts(*LABELS))
             .withColumn("window_start", F.col("window.start"))
@@ -128,13 +122,10 @@ class TrendingKeywords:
         order = [F.desc("votes"), "term"]
         return top_per_group(votes, ["hour_start"], order, CHART_LENGTH, "term_rank")
 
-    def follow(
-        self, annotated: DataFrame, run: StreamRun, max_lateness: str | None = None
-    ) -> StreamingQuery:
+    def follow(self, annotated: DataFrame, run: StreamRun) -> StreamingQuery:
         """Count a vote for each of the `keywords` of every message."""
-        votes = annotated.select("event_time", F.explode("keywords").alias("term"))
         totals = (
-            _forgetting_after(votes, max_lateness)
+            annotated.select("event_time", F.explode("keywords").alias("term"))
             .groupBy(F.window("event_time", "1 hour"), "term")
             .agg(F.count("*").alias("votes"))
             .withColumn("hour_start", F.col("window.start"))

@@ -14,6 +14,8 @@ MIDNIGHT = datetime(2025, 3, 20, tzinfo=UTC)
 HOT_PARTITION = 40
 KEYWORDS = ["Acme", "ACME", "Acme Rocket", "Zeta-9", "", "*", "岚", "￮", "😀"]
 
+DATES = ["2025-03-01T09:30:00Z", "2025-02-30T09:30:00Z", "2025-03-01", "2025-3-1T9:30:00Z", None]
+
 TEXTS = [
     None,
     "",
@@ -139,9 +141,7 @@ def _article(rng: random.Random) -> dict | None:
         "title": rng.choice([headline, f" {headline.upper()}\n", headline, None, " "]),
         "description": rng.choice(TEXTS[:20]),
         "url": rng.choice([*[f"https://odd.example/{number}"] * 5, "", None]),
-        "publishedAt": rng.choice(
-            ["2025-03-01T09:30:00Z", "2025-02-30T09:30:00Z", "2025-03-01", "2025-3-1T9:30:00Z", None]
-        ),
+        "publishedAt": rng.choice(DATES),
     }
     return rng.choice([*[article] * 8, {}, None])
 

@@ -69,7 +69,8 @@ def test_latency_percentiles(spark, medium_dir):
         if reply["latency_ms"] is not None:
             latencies[reply["called_at"].date(), reply["outcome"]].append(reply["latency_ms"])
     estimates = scorer_latency_approx(spark, medium_dir).collect()
-    assert sorted(row[:3] for row in estimates) == sorted((*k, len(v)) for k, v in latencies.items())
+    sizes = [(*group, len(values)) for group, values in latencies.items()]
+    assert sorted(row[:3] for row in estimates) == sorted(sizes)
     for row in estimates:
         ordered = sorted(latencies[row[:2]])
         for share, estimate in zip((0.5, 0.9, 0.99), row[3:], strict=True):
@@ -95,6 +96,7 @@ def test_unknown_terms_among_more_rare_words_than_the_sketches_hold(spark):
     no_terms = spark.createDataFrame([], "term string")
     reported = frequent_unknown_terms(common.union(rare), no_terms, no_terms).collect()
     assert_heavy_hitters(reported, exact)
+    assert frequent_unknown_terms(rare.where("body = 'none'"), no_terms, no_terms).collect() == []
 
 
 def test_keyword_ranks(spark, awkward_dir):

@@ -42,7 +42,8 @@ def test_runs_do_not_depend_on_where_slices_end(spark, slice_seconds):
 def test_top_rows_of_a_hot_group(spark, limit):
     rows = spark.range(4000).select("id", (F.col("id") < 2).alias("rare"))
     top = top_per_group(rows, ["rare"], [F.desc("id")], limit, "place").collect()
-    expected = [(3999 - n, False, n + 1) for n in range(limit)] + [(1, True, 1), (0, True, 2)][:limit]
+    expected = [(3999 - n, False, n + 1) for n in range(limit)]
+    expected += [(1, True, 1), (0, True, 2)][:limit]
     assert sorted(top) == sorted(expected)
 
 

@@ -37,7 +37,7 @@ def test_enrichment_is_one_pass_without_a_shuffle(inputs, final_plan):
     assert "Exchange" not in plan
     assert "BatchEvalPython" not in plan
     assert plan.count("ArrowEvalPython") == plan.count("weigh_terms") == 1
-    assert plan.count("regexp_extract_all") == 2
+    assert plan.count("regexp_extract_all") == 1
 
 
 def test_search_is_an_equi_join(inputs, final_plan):

@@ -76,8 +76,9 @@ def test_training_takes_exactly_two_locations(arguments):
 def test_ingesting_and_processing_again_adds_nothing(spark, inputs, tmp_path):
     topic, quarantine, results, progress = (str(tmp_path / name) for name in "abcd")
     scorer = ["--lexicon", inputs.path(schemas.SENTIMENT_LEXICON)]
-    for _ in range(2):
-        main(["ingest", inputs.root, topic, quarantine])
+    follow = ["follow", inputs.root, topic, quarantine, str(tmp_path / "followed")]
+    for publish in (follow, ["ingest", inputs.root, topic, quarantine]):
+        main(publish)
         main(["search", *map(inputs.path, (schemas.FEED_CONFIGS, schemas.POST_ARCHIVE)), topic])
         main(["process", inputs.root, topic, results, progress, "--published", *scorer])
 
@@ -177,8 +178,9 @@ def test_polling_searches_and_then_fetches_each_video_once(spark, tmp_path):
             StreamRun(str(tmp_path / "progress")),
         ).awaitTermination()
 
-    news, videos, comments = (table.toArrow().to_pydict() for table in output.read(spark))
-    asked = [json.loads(body)["asked"] for rows in (news, videos, comments) for body in rows["body"]]
+    stored = [table.toArrow().to_pydict() for table in output.read(spark).values()]
+    news, videos, comments = stored
+    asked = [json.loads(body)["asked"] for rows in stored for body in rows["body"]]
     assert asked[::2] == asked[1::2]
     assert asked[::2] == [
         "everything?q=Caf%C3%A9+%26+Co&from=2025-02-05T00%3A00%3A00Z&to=2025-02-15T00%3A00%3A00Z"

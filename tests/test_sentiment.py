@@ -7,6 +7,7 @@ import subprocess
 import sys
 import urllib.error
 import urllib.request
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark import cloudpickle
@@ -67,7 +68,8 @@ def test_processing_calls_once_per_text_and_logs_each_batch(spark, awkward_dir,
         return 200, '[{"label":"negative","score":0.5}]'
 
     values = [*(f"post {n} ".ljust(300, "x").encode() for n in range(12)), b" ", None]
-    records = [(0, n, "topic", b"key", value, datetime(2025, 3, 1)) for n, value in enumerate(values)]
+    sent = datetime(2025, 3, 1)
+    records = [(0, offset, "topic", b"key", value, sent) for offset, value in enumerate(values)]
     enricher = Enricher(Inputs(spark, awkward_dir).topic_model(), EndpointScorer(endpoint))
     results = result_folder(spark, str(tmp_path / "results"), enricher)
     process = BatchProcessor(enricher, results)
@@ -83,6 +85,17 @@ def test_processing_calls_once_per_text_and_logs_each_batch(spark, awkward_dir,
     assert values[0].decode() in caplog.text
 
 
+def test_source_tag_is_analysed_unless_it_is_stripped(spark, awkward_dir):
+    record = (0, 0, "topic", b"key", b"[YTB dreadful tailword] rocket", datetime(2025, 3, 1))
+    records = spark.createDataFrame([record], MESSAGE_LOG.schema)
+    enricher = Inputs(spark, awkward_dir).enricher()
+    whole = enricher.enrich(records).first()
+    stripped = replace(enricher, strip_tag=True).enrich(records).first()
+    assert (whole.sentiment_label, whole.keywords[0]) == ("negative", "tailword")
+    assert (stripped.sentiment_label, stripped.keywords) == ("neutral", ["rocket"])
+    assert (stripped.id, stripped.text) == (whole.id, whole.text)
+
+
 def test_services_send_credentials_and_return_refusals(monkeypatch):
     sent = []
 

@@ -120,8 +120,9 @@ def test_database_keeps_texts_whole_and_each_id_once(spark):
     url = f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true"
     database = ResultDatabase(spark, url, "app", "made-up", connections=3)
     texts = [None, "", "trailing  ", "😀\n" * 40_000]
+    words = ['a"', "b"]
     rows = [
-        (f"{5 * n:x}" * 64, datetime(2025, 3, 1 + n), text, "neutral", 0.5, "games", ['a"', "b"][:n])
+        (f"{5 * n:x}" * 64, datetime(2025, 3, 1 + n), text, "neutral", 0.5, "games", words[:n])
         for n, text in enumerate(texts)
     ]
     schema = (

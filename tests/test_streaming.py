@@ -1,23 +1,26 @@
 """Every streaming job gives its batch result despite disorder, restarts and a replayed batch."""
 
 from contextlib import nullcontext
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from chattergauge.cli import main
 from chattergauge.functions.text import from_utf8
 from chattergauge.models.term_weights import KEYWORDS
 from chattergauge.operators.messages import decode_records
-from chattergauge.plans.ingest import response_origin
+from chattergauge.operators.responses import COMMENT_PAGE, NEWS_PAGE, VIDEO_PAGE
 from chattergauge.queries.inputs import Inputs
 from chattergauge.queries.messages.enrichment import micro_batch_progress
 from chattergauge.sinks.quarantine import quarantine_table
-from chattergauge.sinks.topic import topic_folder
+from chattergauge.sinks.topic import response_origin, topic_folder
 from chattergauge.sources import schemas
-from chattergauge.streaming import fetchers, monitors
+from chattergauge.streaming import monitors
 from chattergauge.streaming.comments import LiveComments
+from chattergauge.streaming.fetchers import Fetcher
 from chattergauge.streaming.processing import result_folder, start_processing
 from chattergauge.streaming.replies import ReplyMatcher
 from chattergauge.streaming.repolls import RepollFilter
@@ -91,7 +94,7 @@ def test_processing(spark, inputs, deliver, output):
 def test_news_fetcher(spark, inputs, deliver, output):
     topic, quarantine = f"{output}/topic", f"{output}/quarantine"
     deliver(
-        lambda news, run: fetchers.start_news_fetcher(news, topic, quarantine, run),
+        lambda news, run: Fetcher(spark, topic, quarantine, run).follow({NEWS_PAGE: news}),
         schemas.NEWS_RESPONSES,
     )
     assert_as_stated(published(spark, topic).drop("video_id"), "ingest_news_stream", inputs.root)
@@ -102,7 +105,8 @@ def test_comment_fetcher(spark, inputs, deliver, output):
     topic, quarantine = f"{output}/topic", f"{output}/quarantine"
 
     def start(videos, comments, run):
-        return fetchers.start_comment_fetcher(videos, comments, topic, quarantine, run)
+        streams = {VIDEO_PAGE: videos, COMMENT_PAGE: comments}
+        return Fetcher(spark, topic, quarantine, run).follow(streams)
 
     deliver(start, schemas.VIDEO_RESPONSES, schemas.COMMENT_RESPONSES)
     assert_as_stated(published(spark, topic), "ingest_comments_stream", inputs.root)
@@ -153,9 +157,9 @@ def test_repoll_filter_passes_on_one_copy_of_every_daily_post(spark, inputs, del
         schemas.MESSAGE_LOG,
     )
     posts = {
-        (m["record_partition"], m["record_offset"]): (m["keyword"], m["event_time"].date(), m["body"])
-        for m in stated_result("message_decode", inputs.root).to_pylist()
-        if None not in (m["keyword"], m["body"])
+        (row["record_partition"], row["record_offset"]): (key, row["event_time"].date(), body)
+        for row in stated_result("message_decode", inputs.root).to_pylist()
+        if (key := row["keyword"]) is not None and (body := row["body"]) is not None
     }
     passed = RepollFilter(spark, output).read().collect()
     assert sorted(row[:3] for row in passed) == sorted(set(posts.values()))
@@ -173,3 +177,15 @@ def test_batch_log_accounts_for_every_record(spark, inputs):
         assert row.records <= min(row.last_offset - row.first_offset + 1, row.batch_records)
         assert row.duration_ms > 0
     assert set(waiting.values()) == {0}
+
+
+def test_watermark_closes_windows_but_leaves_them_in_the_table(spark, inputs, output, tmp_path):
+    source, scorer = str(tmp_path / "source"), ["--lexicon", inputs.path(schemas.SENTIMENT_LEXICON)]
+    for offset, day in enumerate((1, 9, 1)):
+        record = (0, offset, "topic", b"Acme", b"splendid", datetime(2025, 3, day))
+        arrival = spark.createDataFrame([record], schemas.MESSAGE_LOG.schema)
+        arrival.write.parquet(source, mode="append")
+        options = ["--table", "windows", "--max-lateness", "3 days", *scorer]
+        main(["monitor", source, output, str(tmp_path / "progress"), *options])
+    windows = monitors.SentimentWindows(spark, output).read()
+    assert windows.select("records", "positive").collect() == [(1, 1)] * 8
