@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from chattergauge.storage import cut_lineage, persisted
 
 STEPS_PER_CHECKPOINT = 8
+MAX_BROADCAST_NODES = 500_000
+MIN_LINKS_PER_TASK = 50_000
 
 
 def both_directions(links: DataFrame) -> DataFrame:
@@ -65,29 +67,43 @@ def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
     return _distinct_links(links)
 
 
-def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+def page_rank(
+    links: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-3,
+    max_broadcast_nodes: int = MAX_BROADCAST_NODES,
+) -> DataFrame:
     """Each `node` of distinct links with a `weight`: its `neighbours`, `strength` and `score`.
 
     Every single score is within the relative `tolerance` of the exact solution. The links are
-    partitioned once; each step shuffles only partial sums per node.
+    partitioned once and stay in place. If the nodes are few enough their scores are broadcast to
+    the links; otherwise each step shuffles partial sums per node.
     """
     edges = both_directions(cut_lineage(links))
-    nodes = cut_lineage(
-        edges.groupBy("node").agg(
-            F.count("*").alias("neighbours"), F.sum("weight").alias("strength")
-        )
-    )
-    size, total_strength = nodes.agg(F.count("*"), F.sum("strength")).first()
+    totals = [F.count("*").alias("neighbours"), F.sum("weight").alias("strength")]
+    nodes = cut_lineage(edges.groupBy("node").agg(*totals))
+    size, ends, strength = nodes.agg(F.count("*"), F.sum("neighbours"), F.sum("strength")).first()
     if size == 0:
         return nodes.withColumn("score", F.lit(0.0))
+
+    moves = _transitions(edges, nodes)
+    if size <= max_broadcast_nodes:
+        cores = links.sparkSession.sparkContext.defaultParallelism
+        tasks = min(ends // MIN_LINKS_PER_TASK + 1, cores)
+        moves, join = moves.repartition(tasks, "neighbour"), "broadcast"
+    else:
+        moves, join = moves.repartition("node"), "shuffle_hash"
+
     teleport = (1 - damping) / size
-    with persisted(_transitions(edges, nodes).repartition("node")) as moves:
-        guess = teleport + damping * F.col("strength") / total_strength
-        state = nodes.select("node", guess.alias("guess"), guess.alias("previous"))
-        momenta = _chebyshev_momenta(damping)
+    guess = teleport + damping * F.col("strength") / strength
+    state = nodes.select("node", guess.alias("guess"), guess.alias("previous"))
+    momenta = _chebyshev_momenta(damping)
+    with persisted(moves):
+        # Spark knows how a cached table is partitioned only once it has been filled.
+        moves.count()
         while True:
             for momentum in islice(momenta, STEPS_PER_CHECKPOINT):
-                state = _rank_step(moves, state, damping, teleport, momentum)
+                state = _rank_step(moves, state.hint(join), damping, teleport, momentum)
             state = cut_lineage(state)
             ranked = nodes.join(state, "node")
             if _is_accurate(ranked, damping, teleport, tolerance):
@@ -133,7 +149,7 @@ def _rank_step(
 ) -> DataFrame:
     own = F.col("node") == F.col("neighbour")
     return (
-        moves.join(state.hint("shuffle_hash"), "node")
+        moves.join(state, "node")
         .groupBy("neighbour")
         .agg(
             (teleport + damping * F.sum(F.col("guess") * F.col("share"))).alias("score"),

@@ -8,10 +8,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from chattergauge.session import temporary_settings
 from chattergauge.sinks.merge_table import MergeTable
 
 BATCH_INTERVAL_SECONDS = 10
 
+# A stream keeps the settings that it was started with.
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+FIT_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -34,10 +39,14 @@ class StreamRun:
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
         """After a crash `handle` is given the last batch again, and must cope with that."""
-        return self.start(stream.writeStream.outputMode(mode).foreachBatch(handle))
+        with temporary_settings(stream.sparkSession, FIT_CACHED_PARTITIONS):
+            return self.start(stream.writeStream.outputMode(mode).foreachBatch(handle))
 
     def upsert_totals(self, totals: DataFrame, table: MergeTable) -> StreamingQuery:
-        """Merge the rows of a streaming aggregation into `table` whenever they change."""
+        """Merge the rows of a streaming aggregation into `table` whenever they change.
+
+        Every partition of the state is saved with every batch, so there are no more than cores.
+        """
 
         def upsert(changed: DataFrame, batch_id: int) -> None:
             if batch_id == table.last_load:
@@ -45,4 +54,7 @@ class StreamRun:
                 changed.write.format("noop").mode("append").save()
             table.merge(changed, batch_id)
 
-        return self.for_each_batch(totals, upsert, mode="update")
+        spark = totals.sparkSession
+        stores = min(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
+        with temporary_settings(spark, {SHUFFLE_PARTITIONS: str(stores)}):
+            return self.for_each_batch(totals, upsert, mode="update")

@@ -69,7 +69,8 @@ def test_graphs_without_links(spark):
     assert page_rank(links).collect() == []
 
 
-def test_every_page_rank_is_within_a_thousandth(spark):
+@pytest.mark.parametrize("limit", [0, 1000], ids=["shuffled", "broadcast"])
+def test_every_page_rank_is_within_a_thousandth(spark, limit):
     """A heavy star and a chain are bipartite, which is the slowest case for the iteration."""
     links = [(0, leaf, 1 + leaf**2) for leaf in range(1, 80)]
     links += [(a, b, 1) for a, b in pairwise(range(79, 118))] + [(118, 119, 7)]
@@ -78,7 +79,8 @@ def test_every_page_rank_is_within_a_thousandth(spark):
         weights[a, b] = weights[b, a] = weight
     exact = np.linalg.solve(np.eye(120) - 0.85 * weights / weights.sum(0), np.full(120, 0.15 / 120))
 
-    ranked = page_rank(spark.createDataFrame(links, "a int, b int, weight bigint"))
+    graph = spark.createDataFrame(links, "a int, b int, weight bigint")
+    ranked = page_rank(graph, max_broadcast_nodes=limit)
     _, neighbours, strength, score = zip(*sorted(ranked.collect()), strict=True)
     assert list(neighbours) == (weights > 0).sum(0).tolist()
     assert list(strength) == weights.sum(0).tolist()
