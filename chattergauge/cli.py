@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chattergauge.models.bundle import load_topic_model
 from chattergauge.models.enrichment import Enricher
+from chattergauge.models.evaluation import confusion_counts, label_metrics
 from chattergauge.models.scorers import ClassifierScorer, EndpointScorer, Lexicon, SentimentScorer
 from chattergauge.operators.messages import decode_records
 from chattergauge.plans import backfill, end_to_end, ingest, poll, train
@@ -19,6 +20,7 @@ from chattergauge.queries.catalog import all_queries
 from chattergauge.session import build_session
 from chattergauge.sinks.database import ResultDatabase
 from chattergauge.sources import kafka, schemas
+from chattergauge.sources.corpus import read_corpus, read_stop_words
 from chattergauge.sources.http import JsonService, SearchService
 from chattergauge.streaming import fetchers, monitors
 from chattergauge.streaming.batch_log import BatchLog
@@ -26,7 +28,6 @@ from chattergauge.streaming.processing import result_folder, start_processing
 from chattergauge.streaming.runner import StreamRun
 
 KAFKA_PREFIX = "kafka://"
-DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 SENTIMENT_MONITORS = {
     "scoreboard": monitors.KeywordScoreboard,
@@ -79,14 +80,6 @@ def _record_stream(spark: SparkSession, source: str) -> DataFrame:
     return schemas.MESSAGE_LOG.stream(spark, source)
 
 
-def _monitored_messages(spark: SparkSession, args: Namespace) -> DataFrame:
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", DISK_STATE_STORE)
-    messages = decode_records(_record_stream(spark, args.source))
-    if args.max_lateness:
-        return messages.withWatermark("event_time", args.max_lateness)
-    return messages
-
-
 def _poll(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Run the feed configs' searches at the providers and store the answers."""
     providers = poll.Providers(
@@ -125,6 +118,27 @@ def _train(spark: SparkSession, args: Namespace) -> None:
     train.train_topics(spark, args.corpus, args.model, args.stop_words)
 
 
+def _evaluate(spark: SparkSession, args: Namespace) -> None:
+    """Write a report on how the topic model does on documents that it was not trained on."""
+    stop_words = read_stop_words(spark, args.stop_words)
+    train.evaluate_topics(read_corpus(spark, args.corpus), stop_words, args.output)
+
+
+def _tune(spark: SparkSession, args: Namespace) -> None:
+    """Choose the topic model's penalty by cross-validation and save the best model."""
+    stop_words = read_stop_words(spark, args.stop_words)
+    train.tune_topics(read_corpus(spark, args.corpus), stop_words, args.model).show()
+
+
+def _train_sentiment(spark: SparkSession, args: Namespace) -> None:
+    """Fit a local sentiment model on the remote scorer's logged verdicts and save it."""
+    messages = decode_records(schemas.MESSAGE_LOG.read_spread(spark, args.records))
+    calls = schemas.SCORER_CALLS.read_spread(spark, args.calls)
+    stop_words = read_stop_words(spark, args.stop_words)
+    held_out = train.train_sentiment(messages, calls, stop_words, args.output)
+    label_metrics(confusion_counts(held_out)).show()
+
+
 def _process(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Give every streamed message a sentiment, a topic and keywords, and store it."""
     if args.published:
@@ -155,14 +169,18 @@ def _end_to_end(spark: SparkSession, args: Namespace) -> None:
 
 def _monitor(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep a live table of sentiment per keyword."""
-    scored = _scorer(spark, args).score(_monitored_messages(spark, args))
+    messages = decode_records(_record_stream(spark, args.source))
+    if args.max_lateness:
+        messages = messages.withWatermark("event_time", args.max_lateness)
+    scored = _scorer(spark, args).score(messages)
     return SENTIMENT_MONITORS[args.table](spark, args.output).follow(scored, _run(args))
 
 
 def _trending(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep a live chart of each hour's most frequent extracted keywords."""
-    annotated = load_topic_model(spark, args.model).annotate(_monitored_messages(spark, args))
-    return monitors.TrendingKeywords(spark, args.output).follow(annotated, _run(args))
+    messages = decode_records(_record_stream(spark, args.source))
+    weights = load_topic_model(spark, args.model).weights
+    return monitors.TrendingKeywords(spark, args.output).follow(messages, weights, _run(args))
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -194,8 +212,6 @@ def build_parser() -> ArgumentParser:
             added.add_argument(location, help=LOCATIONS[location])
         if "progress" in locations:
             added.add_argument("--live", action="store_true", help="go on every ten seconds")
-        if "corpus" in locations:
-            added.add_argument("--stop-words", help="table of stop words; default: Spark's English")
         return added
 
     polling = command(_poll, "configs", "responses", "progress")
@@ -205,7 +221,16 @@ def build_parser() -> ArgumentParser:
     command(_follow, "responses", "topic", "quarantine", "progress")
     command(_search, "configs", "archive", "topic")
     command(_relay, "topic", "servers", "progress")
-    command(_train, "corpus", "model")
+
+    trainers = (
+        command(_train, "corpus", "model"),
+        command(_evaluate, "corpus", "output"),
+        command(_tune, "corpus", "model"),
+        command(_train_sentiment, "records", "calls", "output"),
+        _add_scorer_choice(command(_end_to_end, "responses", "corpus", "output")),
+    )
+    for trainer in trainers:
+        trainer.add_argument("--stop-words", help="table of stop words; default: Spark's English")
 
     process = _add_scorer_choice(command(_process, "model", "source", "results", "progress"))
     process.add_argument("--strip-tag", action="store_true", help="analyse texts without the tag")
@@ -213,13 +238,11 @@ def build_parser() -> ArgumentParser:
     extras.add_argument("--published", action="store_true", help="the source is a topic folder")
     extras.add_argument("--batch-log", help="folder for the offsets and duration of every batch")
     command(_backfill, "model", "records", "calls", "output")
-    _add_scorer_choice(command(_end_to_end, "responses", "corpus", "output"))
 
     monitor = _add_scorer_choice(command(_monitor, "source", "output", "progress"))
     monitor.add_argument("--table", choices=SENTIMENT_MONITORS, required=True)
-    trending = command(_trending, "model", "source", "output", "progress")
-    for windowed in (monitor, trending):
-        windowed.add_argument("--max-lateness", help="close windows after this time, e.g. '3 days'")
+    monitor.add_argument("--max-lateness", help="close windows after this time, such as '3 days'")
+    command(_trending, "model", "source", "output", "progress")
 
     queries = all_queries()
     listing = "\n".join(f"{name}\n    {query.__doc__}" for name, query in queries.items())

@@ -16,7 +16,7 @@ from chattergauge.models.bundle import ModelBundle
 from chattergauge.models.topics import MAX_CLASSES
 from chattergauge.models.vocabulary import fit_vocabulary
 from chattergauge.operators.word_lists import collect_if_small
-from chattergauge.session import in_parallel
+from chattergauge.session import in_parallel, run_together
 from chattergauge.storage import persisted
 
 # The classifier's stopping rule.
@@ -97,8 +97,11 @@ def train_classifiers(
     """One logistic regression for each L2 penalty, all on the same features."""
     spark = documents.sparkSession
     documents = documents.select("label", "text").dropna()
-    label_index = label_index_of(label_frequencies(documents))
-    counter, counted, entries = count_terms(documents, fit_vocabulary(documents, stop_words))
+    label_index, (counter, counted, entries) = run_together(
+        spark,
+        lambda: label_index_of(label_frequencies(documents)),
+        lambda: count_terms(documents, fit_vocabulary(documents, stop_words)),
+    )
     if entries == 0:
         raise ValueError("no term occurs in enough documents to make a vocabulary")
 

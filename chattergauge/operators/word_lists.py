@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from chattergauge.functions.text import TOKEN_PATTERN, digest, lower_case, tokens
 
 # Lists up to this length travel inside the plan as a hash set. Longer ones are joined.
-MAX_INLINE_WORDS = 10_000
+MAX_INLINE_WORDS = 50_000
 
 
 def collect_if_small(table: DataFrame, limit: int) -> list[Row] | None:
@@ -27,6 +27,8 @@ def join_matches(rows: DataFrame, column: str, table: DataFrame) -> DataFrame:
     This is the way for tables too large to send to every task. A list is never longer than the
     row's own tokens. The join key covers the whole row, so copies of a text do not pile up.
     """
+    if rows.isStreaming:
+        raise ValueError("a list too long to send to the tasks must be applied batch by batch")
     fingerprint = F.concat_ws(" ", F.xxhash64(*rows.columns).cast("string"), column)
     keyed = rows.withColumn("row_key", digest(fingerprint))
     matches = (

@@ -24,6 +24,7 @@ from chattergauge.operators.responses import (
 )
 from chattergauge.operators.search import archive_messages
 from chattergauge.session import run_together
+from chattergauge.sinks.day_table import gathered_by_day
 from chattergauge.sinks.quarantine import quarantine_table
 from chattergauge.sinks.topic import sighting_records, to_records, topic_folder
 from chattergauge.sources.schemas import (
@@ -84,11 +85,17 @@ def publish_responses(
 
 
 def publish_archive_search(spark: SparkSession, configs: str, archive: str, topic: str) -> None:
-    """Run every feed config against the archive and publish what it finds, dated by its `as_of`."""
+    """Run every feed config against the archive and publish what it finds, dated by its `as_of`.
+
+    A config publishes a post once, even if its window has moved on since and finds it again.
+    """
     messages = archive_messages(
         FEED_CONFIGS.read(spark, configs), POST_ARCHIVE.read_spread(spark, archive)
     )
     started = midnight_before("as_of", F.lit(0))
     ids = ("config_id", "post_id")
     records = to_records(messages, ARCHIVE_ORIGIN, ids, F.col("text"), started)
-    topic_folder(spark, topic).append_new(records)
+    published = topic_folder(spark, topic)
+    earlier = published.read().where(F.col("origin") == ARCHIVE_ORIGIN)
+    new = records.join(earlier, list(published.layout.key), "left_anti")
+    published.append(gathered_by_day(new, published.time))

@@ -4,43 +4,38 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chattergauge.models.term_weights import KEYWORDS
 from chattergauge.queries.inputs import Inputs
 from chattergauge.storage import scratch_folder
 from chattergauge.streaming import monitors
 from chattergauge.streaming.runner import StreamRun
 
 
-def _caught_up(monitor_type: type, messages: DataFrame) -> DataFrame:
-    spark = messages.sparkSession
-    folder = scratch_folder(spark, "monitor")
-    monitor = monitor_type(spark, f"{folder}/table")
-    monitor.follow(messages, StreamRun(f"{folder}/progress")).awaitTermination()
+def _caught_up(monitor_type: type, inputs: Inputs) -> DataFrame:
+    folder = scratch_folder(inputs.spark, "monitor")
+    monitor = monitor_type(inputs.spark, f"{folder}/table")
+    scored = inputs.lexicon().score(inputs.message_stream())
+    monitor.follow(scored, StreamRun(f"{folder}/progress")).awaitTermination()
     return monitor.read()
 
 
-def _scored_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    inputs = Inputs(spark, data_dir)
-    return inputs.lexicon().score(inputs.message_stream())
-
-
 def stream_keyword_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per keyword, with running sentiment totals and its latest message."""
-    return _caught_up(monitors.KeywordScoreboard, _scored_stream(spark, data_dir))
+    return _caught_up(monitors.KeywordScoreboard, Inputs(spark, data_dir))
 
 
 def stream_sentiment_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each keyword's sentiment mix over an hour, every fifteen minutes."""
-    return _caught_up(monitors.SentimentWindows, _scored_stream(spark, data_dir))
+    return _caught_up(monitors.SentimentWindows, Inputs(spark, data_dir))
 
 
 def stream_mention_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each keyword's bursts of activity, with their length and negativity."""
-    return _caught_up(monitors.MentionBursts, _scored_stream(spark, data_dir))
+    return _caught_up(monitors.MentionBursts, Inputs(spark, data_dir))
 
 
 def stream_trending_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's five most frequent extracted keywords."""
-    inputs = Inputs(spark, data_dir)
-    annotated = inputs.term_weights().apply(inputs.message_stream(), [KEYWORDS])
-    return _caught_up(monitors.TrendingKeywords, annotated)
+    inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "trending")
+    chart, run = monitors.TrendingKeywords(spark, folder), StreamRun(f"{folder}/progress")
+    chart.follow(inputs.message_stream(), inputs.term_weights(), run).awaitTermination()
+    return chart.read()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chattergauge.sources.schemas import CORPUS_FILES, STOP_WORDS
-from chattergauge.storage import Folder
+from chattergauge.storage import Folder, materialize
 
 # <label>/<name>.txt, where the name is not that of a hidden file.
 DOCUMENT_PATH = r"\A([^/]+)/[^/._][^/]*\.txt\z"
@@ -46,7 +46,8 @@ def read_corpus(spark: SparkSession, location: str) -> DataFrame:
     if location.rstrip("/").endswith(".parquet"):
         files = CORPUS_FILES.read_spread(spark, location)
     else:
-        files = read_corpus_files(spark, location)
+        # Training makes several passes, and small files are slow to open.
+        files = materialize(read_corpus_files(spark, location))
     return labelled_documents(files).select("file_path", "label", "text")
 
 

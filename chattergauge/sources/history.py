@@ -1,17 +1,27 @@
-"""Stored history taken in successive loads, for jobs that catch up step by step."""
+"""Taking stored history by spans of time, in a form that scans can skip the rest by."""
 
 from __future__ import annotations
 
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _first_and_last_micros(rows: DataFrame, time: str) -> tuple[int | None, int | None]:
+    micros = F.unix_micros(time)
+    return rows.agg(F.min(micros), F.max(micros)).first()
+
+
+def within_span_of(rows: DataFrame, time: str) -> Column:
+    """Whether `time` lies between its least and greatest value in `rows`."""
+    ends = _first_and_last_micros(rows, time)
+    return F.col(time).between(*(F.timestamp_micros(F.lit(end)) for end in ends))
+
+
 def successive_loads(rows: DataFrame, time: str, loads: int) -> list[DataFrame]:
     """Divide all rows into `loads` equal spans of their non-null `time`, oldest first."""
-    micros = F.unix_micros(time)
-    first, last = rows.agg(F.min(micros), F.max(micros)).first()
+    first, last = _first_and_last_micros(rows, time)
     if first is None:
         return [rows] * loads
     edges = [first + (last + 1 - first) * step // loads for step in range(loads + 1)]

@@ -1,8 +1,7 @@
 """Live tables for a dashboard, kept from a stream of decoded messages.
 
-Their state grows with keywords, terms and hours, never with the number of messages, and every task
-adds up its own rows before the shuffle. No message is too late to count, unless the caller sets a
-watermark on `event_time`; Spark then forgets closed windows, which stay in the table.
+What they keep grows with keywords, terms and hours, never with the number of messages, and every
+task adds up its own rows before the shuffle. No message is too late to count.
 """
 
 from __future__ import annotations
@@ -12,11 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chattergauge.functions.sentiment import LABELS, NEGATIVE, POSITIVE, label_counts, net_sentiment
-from chattergauge.functions.times import MINUTE, period_number, shifted
+from chattergauge.functions.times import MINUTE, period_number, shifted, utc_hour
+from chattergauge.models.term_weights import KEYWORDS, TermWeights
 from chattergauge.operators.groups import latest_per_group, top_per_group
 from chattergauge.operators.messages import RECORD_ORDER
 from chattergauge.sinks.merge_table import MergeTable
+from chattergauge.sources.history import within_span_of
 from chattergauge.sources.tables import Table
+from chattergauge.storage import persisted
 from chattergauge.streaming.runner import StreamRun
 
 WINDOW_LENGTH = "1 hour"
@@ -73,7 +75,11 @@ class KeywordScoreboard:
 
 
 class SentimentWindows:
-    """Each keyword's sentiment mix over the last hour, renewed every quarter of an hour."""
+    """Each keyword's sentiment mix over the last hour, renewed every quarter of an hour.
+
+    If the stream has a watermark on `event_time`, Spark forgets closed windows and drops messages
+    for them. The windows stay in the table.
+    """
 
     LAYOUT = Table(
         "sentiment_windows",
@@ -104,37 +110,52 @@ class SentimentWindows:
 class TrendingKeywords:
     """Each hour's chart of the most frequent extracted keywords.
 
-    Votes only grow, so the new chart is the best of the old chart and the terms that changed.
+    The votes of all terms and hours are too many for Spark's state and are kept in a table. Votes
+    only grow, so the new chart is the best of the old chart and the totals that a batch changed.
     """
 
-    LAYOUT = Table(
-        "trending_keywords",
-        {"hour_start": "timestamp", "term_rank": "int", "term": "string", "votes": "bigint"},
+    VOTES = Table(
+        "votes",
+        {"hour_start": "timestamp", "term": "string", "votes": "bigint"},
         ("hour_start", "term"),
     )
+    CHART = Table(
+        "chart",
+        {"hour_start": "timestamp", "term_rank": "int", "term": "string", "votes": "bigint"},
+        VOTES.key,
+    )
 
     def __init__(self, spark: SparkSession, root: str):
-        self._table = MergeTable(spark, root, self.LAYOUT, self._chart)
+        self._votes = MergeTable(spark, f"{root}/{self.VOTES.name}", self.VOTES, self._add_up)
+        self._chart = MergeTable(spark, f"{root}/{self.CHART.name}", self.CHART, self._best)
 
-    @staticmethod
-    def _chart(candidates: DataFrame) -> DataFrame:
-        votes = candidates.groupBy("hour_start", "term").agg(F.max("votes").alias("votes"))
+    def _add_up(self, votes: DataFrame) -> DataFrame:
+        return votes.groupBy(*self.VOTES.key).agg(F.sum("votes").alias("votes"))
+
+    def _best(self, candidates: DataFrame) -> DataFrame:
+        totals = candidates.groupBy(*self.VOTES.key).agg(F.max("votes").alias("votes"))
         order = [F.desc("votes"), "term"]
-        return top_per_group(votes, ["hour_start"], order, CHART_LENGTH, "term_rank")
+        return top_per_group(totals, ["hour_start"], order, CHART_LENGTH, "term_rank")
 
-    def follow(self, annotated: DataFrame, run: StreamRun) -> StreamingQuery:
-        """Count a vote for each of the `keywords` of every message."""
-        totals = (
-            annotated.select("event_time", F.explode("keywords").alias("term"))
-            .groupBy(F.window("event_time", "1 hour"), "term")
-            .agg(F.count("*").alias("votes"))
-            .withColumn("hour_start", F.col("window.start"))
-            .withColumn("term_rank", F.lit(None).cast("int"))
-        )
-        return run.upsert_totals(totals, self._table)
+    def follow(self, messages: DataFrame, weights: TermWeights, run: StreamRun) -> StreamingQuery:
+        """Count a vote for each keyword that `weights` extracts from a message."""
+
+        def count(batch: DataFrame, batch_id: int) -> None:
+            ballots = weights.apply(batch, [KEYWORDS]).select(
+                utc_hour("event_time").alias("hour_start"),
+                F.explode("keywords").alias("term"),
+                F.lit(1).alias("votes"),
+            )
+            with persisted(self._add_up(ballots)) as changes:
+                self._votes.merge(changes, batch_id)
+                recent = self._votes.read().where(within_span_of(changes, "hour_start"))
+                totals = recent.join(changes, list(self.VOTES.key), "left_semi")
+                self._chart.merge(totals.withColumn("term_rank", F.lit(None)), batch_id)
+
+        return run.for_each_batch(messages.select("event_time", "text"), count)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._chart.read()
 
 
 class MentionBursts:

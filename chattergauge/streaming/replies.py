@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from chattergauge.functions.times import MINUTE, millis_between, period_number, shifted
 from chattergauge.operators.scorer_log import VERDICT, is_ok, read_replies
 from chattergauge.session import run_together
-from chattergauge.sinks.day_table import DayTable, time_spans
+from chattergauge.sinks.day_table import DayTable, gathered_by_day, time_spans
 from chattergauge.sinks.merge_table import MergeTable
 from chattergauge.sources.schemas import MESSAGE_LOG, RECORD_KEY
 from chattergauge.sources.tables import Table
@@ -87,7 +87,7 @@ class ReplyMatcher:
             run_together(
                 self._spark,
                 lambda: self._pairs.merge(changes, batch_id),
-                lambda: self._events.append(batch),
+                lambda: self._events.append(gathered_by_day(batch, "at")),
             )
 
     def read(self) -> DataFrame:

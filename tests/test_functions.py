@@ -7,15 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from chattergauge.functions import numbers, sentiment, strict_json, tags, text, times
+from chattergauge.session import temporary_settings
 
 
-@pytest.fixture
-def evaluate(spark):
+@pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])
+def evaluate(spark, request):
     def evaluate_on(expression, values, kind="string"):
         rows = spark.createDataFrame([(value,) for value in values], f"value {kind}")
         return [row[0] for row in rows.select(expression(F.col("value"))).collect()]
 
-    return evaluate_on
+    with temporary_settings(spark, {"spark.sql.ansi.enabled": request.param}):
+        yield evaluate_on
 
 
 @pytest.fixture

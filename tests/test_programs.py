@@ -90,6 +90,19 @@ def test_ingesting_and_processing_again_adds_nothing(spark, inputs, tmp_path):
     assert stored == [polled + searched, polled + searched, rejected]
 
 
+def test_moving_a_window_does_not_publish_its_posts_again(spark, tmp_path):
+    archive, topic = str(tmp_path / "archive"), str(tmp_path / "topic")
+    written = datetime(2025, 3, 10, tzinfo=UTC)
+    post = (1, "NEWS", "article", None, written, written, "Acme", None)
+    spark.createDataFrame([post], schemas.POST_ARCHIVE.schema).write.parquet(archive)
+    for day in (11, 12):
+        config = (1, "NEWS", "a", "acme", date(2025, 3, day), 5, 0, 3)
+        configs = str(tmp_path / f"configs-{day}")
+        spark.createDataFrame([config], schemas.FEED_CONFIGS.schema).write.parquet(configs)
+        main(["search", configs, archive, topic])
+    assert spark.read.parquet(topic).count() == 1
+
+
 def test_named_query_from_the_command_line(spark, inputs, tmp_path):
     output = str(tmp_path / "result")
     main(["query", "share_of_voice", inputs.root, "--output", output])

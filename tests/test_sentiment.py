@@ -84,6 +84,10 @@ def test_processing_calls_once_per_text_and_logs_each_batch(spark, awkward_dir,
     assert len(caplog.messages) == 12
     assert values[0].decode() in caplog.text
 
+    process(spark.createDataFrame(records, MESSAGE_LOG.schema), 1)
+    assert len(calls.read_bytes().splitlines()) == 2 * 12
+    assert results.read().count() == len(records)
+
 
 def test_source_tag_is_analysed_unless_it_is_stripped(spark, awkward_dir):
     record = (0, 0, "topic", b"key", b"[YTB dreadful tailword] rocket", datetime(2025, 3, 1))

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from chattergauge.cli import main
 from chattergauge.functions.text import from_utf8
-from chattergauge.models.term_weights import KEYWORDS
+from chattergauge.models.term_weights import load_term_weights
 from chattergauge.operators.messages import decode_records
 from chattergauge.operators.responses import COMMENT_PAGE, NEWS_PAGE, VIDEO_PAGE
+from chattergauge.operators.word_lists import without_stop_words
 from chattergauge.queries.inputs import Inputs
 from chattergauge.queries.messages.enrichment import micro_batch_progress
+from chattergauge.queries.messages.records import stream_repoll_filter
 from chattergauge.sinks.quarantine import quarantine_table
 from chattergauge.sinks.topic import response_origin, topic_folder
 from chattergauge.sources import schemas
@@ -137,20 +139,32 @@ def test_reply_matcher(spark, inputs, deliver, output):
         (monitors.KeywordScoreboard, "stream_keyword_scoreboard"),
         (monitors.SentimentWindows, "stream_sentiment_windows"),
         (monitors.MentionBursts, "stream_mention_bursts"),
-        (monitors.TrendingKeywords, "stream_trending_keywords"),
     ],
 )
 def test_monitor(spark, inputs, deliver, output, monitor_type, statement):
-    lexicon, weights = inputs.lexicon(), inputs.term_weights()
+    lexicon = inputs.lexicon()
 
     def start(records, run):
-        messages = weights.apply(lexicon.score(decode_records(records)), [KEYWORDS])
-        return monitor_type(spark, output).follow(messages, run)
+        return monitor_type(spark, output).follow(lexicon.score(decode_records(records)), run)
 
     deliver(start, schemas.MESSAGE_LOG)
     assert_as_stated(monitor_type(spark, output).read(), statement, inputs.root)
 
 
+@pytest.mark.parametrize("limit", [5, 10**5], ids=["joined", "broadcast"])
+def test_trending_keywords(spark, inputs, deliver, output, limit):
+    terms = without_stop_words(inputs.model_terms(), inputs.stop_words())
+    weights = load_term_weights(terms, max_terms=limit)
+
+    def start(records, run):
+        chart = monitors.TrendingKeywords(spark, output)
+        return chart.follow(decode_records(records), weights, run)
+
+    deliver(start, schemas.MESSAGE_LOG)
+    final = monitors.TrendingKeywords(spark, output).read()
+    assert_as_stated(final, "stream_trending_keywords", inputs.root)
+
+
 def test_repoll_filter_passes_on_one_copy_of_every_daily_post(spark, inputs, deliver, output):
     deliver(
         lambda records, run: RepollFilter(spark, output).follow(decode_records(records), run),
@@ -161,9 +175,10 @@ def test_repoll_filter_passes_on_one_copy_of_every_daily_post(spark, inputs, del
         for row in stated_result("message_decode", inputs.root).to_pylist()
         if (key := row["keyword"]) is not None and (body := row["body"]) is not None
     }
-    passed = RepollFilter(spark, output).read().collect()
-    assert sorted(row[:3] for row in passed) == sorted(set(posts.values()))
-    assert all(posts[row[3:]] == row[:3] for row in passed)
+    for result in (RepollFilter(spark, output).read(), stream_repoll_filter(spark, inputs.root)):
+        passed = result.collect()
+        assert sorted(row[:3] for row in passed) == sorted(set(posts.values()))
+        assert all(posts[row[3:]] == row[:3] for row in passed)
 
 
 def test_batch_log_accounts_for_every_record(spark, inputs):
