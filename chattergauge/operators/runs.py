@@ -7,15 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chattergauge.functions.times import MINUTE, period_number
+from chattergauge.storage import materialize
 
 
 def find_runs(
-    events: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    value: str,
-    slice_seconds: int = MINUTE,
+    events: DataFrame, keys: Sequence[str], order: Sequence[str], value: str
 ) -> DataFrame:
     """One row per longest run of a key's consecutive events with the same non-null `value`.
 
@@ -23,11 +19,14 @@ def find_runs(
     has `run` (from 1), `first` (the `order` columns of its first event), `last_at`, `events` and
     `next_at` (when the following run began, null for the last one).
 
-    Events are sorted only within a slice of time, which gives pieces of runs. A window over one
-    summary row per slice then numbers the pieces so that those of one run share a number.
+    The timelines are cut into slices of about equal size, even where many events share an instant.
+    Sorting within a slice gives pieces of runs. A window over one summary row per slice then
+    numbers the pieces so that those of one run share a number.
     """
     time = order[0]
-    sliced = events.select(*keys, *order, value, period_number(time, slice_seconds).alias("slice"))
+    ranges = events.select(*keys, *order, value).repartitionByRange(*keys, *order)
+    # The ranges come from a sample, so they are stored before anything depends on them twice.
+    sliced = materialize(ranges.withColumn("slice", F.spark_partition_id()))
     pieces = _pieces(sliced, [*keys, "slice"], order, value)
     return (
         pieces.join(_slice_positions(pieces, keys, time, value), [*keys, "slice"])

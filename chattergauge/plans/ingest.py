@@ -18,7 +18,6 @@ from chattergauge.operators.responses import (
     article_sightings,
     comment_sightings,
     of_listed_videos,
-    once_each,
     rejected_responses,
     video_sightings,
 )
@@ -34,6 +33,7 @@ from chattergauge.sources.schemas import (
     POST_ARCHIVE,
     VIDEO_RESPONSES,
 )
+from chattergauge.storage import materialize
 
 ARCHIVE_ORIGIN = "ARCHIVE"
 RESPONSE_TABLES = {
@@ -73,15 +73,18 @@ def publish_responses(
     """
     pages = responses.read(spark)
     news, videos, comments = pages.values()
-    listed = once_each(video_sightings(videos)).select(*POLLED_VIDEO)
-    records = sighting_records(article_sightings(news), NEWS).union(
-        sighting_records(of_listed_videos(comment_sightings(comments), listed), VIDEO)
-    )
-    run_together(
-        spark,
-        lambda: topic_folder(spark, topic).append_new(records),
-        lambda: quarantine_table(spark, quarantine).append_new(rejected_responses(pages)),
-    )
+
+    def publish() -> None:
+        # Stored, because Spark does not split a hot key in a join with a fresh aggregate.
+        listed = materialize(video_sightings(videos).select(*POLLED_VIDEO).distinct())
+        articles = sighting_records(article_sightings(news), NEWS)
+        threads = sighting_records(of_listed_videos(comment_sightings(comments), listed), VIDEO)
+        topic_folder(spark, topic).append_new(articles.union(threads))
+
+    def set_aside() -> None:
+        quarantine_table(spark, quarantine).append_new(rejected_responses(pages))
+
+    run_together(spark, publish, set_aside)
 
 
 def publish_archive_search(spark: SparkSession, configs: str, archive: str, topic: str) -> None:

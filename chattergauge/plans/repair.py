@@ -13,6 +13,7 @@ from chattergauge.sinks.day_table import DayTable
 from chattergauge.sinks.merge_table import MergeTable
 from chattergauge.sources.schemas import MESSAGE_LOG, RECORD_KEY
 from chattergauge.sources.tables import Table
+from chattergauge.storage import materialize
 
 _REPLY = {"outcome": "string", "sentiment_label": "string", "sentiment_score": "double"}
 _CALL = {**MESSAGE_LOG.key_columns, "call_id": "bigint", **_REPLY}
@@ -48,11 +49,14 @@ class VerdictStore:
         stored = self.read()
         key = list(RECORD_KEY)
         repairs = _first_replies(replies.where(is_ok())).join(stored.where(~is_ok()), key, "semi")
-        run_together(
-            self._spark,
-            lambda: self._verdicts.merge(repairs.withColumn("repaired", F.lit(True))),
-            lambda: self.orphans.append_new(replies.join(stored, key, "anti")),
-        )
+
+        def set_aside_orphans() -> None:
+            # Finding the few unknown records first spares the calls themselves a shuffle.
+            unknown = materialize(replies.select(*key).distinct().join(stored, key, "anti"))
+            self.orphans.append_new(replies.join(unknown, key, "semi"))
+
+        repaired = repairs.withColumn("repaired", F.lit(True))
+        run_together(self._spark, lambda: self._verdicts.merge(repaired), set_aside_orphans)
 
     def read(self) -> DataFrame:
         return self._verdicts.read()

@@ -104,6 +104,7 @@ def frequent_unknown_terms(
         unknown.withColumn("group", F.spark_partition_id() % SKETCH_GROUPS)
         .groupBy("group")
         .agg(filled.alias("sketch"), F.count("*").alias("seen"))
+        # Grouped by a constant, so that without unknown terms there is no row to estimate from.
         .groupBy(F.lit(True))
         .agg(merged.alias("sketch"), F.sum("seen").alias("total_unknown"))
         .select(F.inline(frequent).alias("term", "occurrences"), "total_unknown")

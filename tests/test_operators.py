@@ -14,15 +14,16 @@ from chattergauge.operators.runs import find_runs
 from chattergauge.operators.word_lists import WordList
 from chattergauge.queries.inputs import Inputs
 from chattergauge.reports.offsets import audit_offsets
+from chattergauge.session import temporary_settings
 from chattergauge.sources.schemas import MESSAGE_LOG
 from tests.comparison import assert_as_stated
 
 
-@pytest.mark.parametrize("slice_seconds", [1, 60, 10**9])
-def test_runs_do_not_depend_on_where_slices_end(spark, slice_seconds):
+@pytest.mark.parametrize("slices", ["1", "7", "60"])
+def test_runs_do_not_depend_on_where_slices_end(spark, slices):
     rng, start = random.Random(1), datetime(2025, 1, 1)
     events = sorted(
-        (rng.choice("aaab"), start + timedelta(seconds=rng.randrange(900)), n, rng.choice("xxxy"))
+        (rng.choice("aaab"), start + timedelta(seconds=rng.randrange(9)), n, rng.choice("xxxy"))
         for n in range(400)
     )
     expected = set()
@@ -33,7 +34,9 @@ def test_runs_do_not_depend_on_where_slices_end(spark, slice_seconds):
             expected.add((key, number, run[0][3], run[0][1:3], run[-1][1], len(run), next_at))
 
     rows = spark.createDataFrame(events, "key string, at timestamp, n int, value string")
-    found = find_runs(rows, ["key"], ["at", "n"], "value", slice_seconds).collect()
+    fixed = {"spark.sql.shuffle.partitions": slices, "spark.sql.adaptive.enabled": "false"}
+    with temporary_settings(spark, fixed):
+        found = find_runs(rows, ["key"], ["at", "n"], "value").collect()
     assert len(found) == len(expected)
     assert set(found) == expected
 

@@ -11,7 +11,7 @@ from chattergauge.operators.responses import comment_sightings
 from chattergauge.operators.scorer_log import latest_verdicts
 from chattergauge.operators.search import keyword_matches
 from chattergauge.queries.inputs import Inputs
-from chattergauge.reports.audience import edit_history
+from chattergauge.reports.audience import commenter_reach
 from chattergauge.reports.offsets import audit_offsets
 from chattergauge.reports.reputation import daily_shares
 from chattergauge.sources import schemas
@@ -46,8 +46,8 @@ def test_search_is_an_equi_join(inputs, final_plan):
 
 
 def test_bodies_are_parsed_once(inputs, final_plan):
-    history = edit_history(comment_sightings(inputs.read(schemas.COMMENT_RESPONSES)))
-    assert final_plan(history).count("from_json") == 1
+    reach = commenter_reach(comment_sightings(inputs.read(schemas.COMMENT_RESPONSES)))
+    assert final_plan(reach).count("from_json") == 1
     assert final_plan(latest_verdicts(inputs.read(schemas.SCORER_CALLS))).count("parseJson") == 1
 
 
