@@ -1,5 +1,5 @@
 """Run with `python -m chattergauge`, or give this file to `spark-submit`."""
 
-from chattergauge.cli import main
+from chattergauge.cli.main import main
 
 main()

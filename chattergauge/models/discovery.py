@@ -16,6 +16,7 @@ from chattergauge.models.k_means import k_means
 from chattergauge.models.term_weights import FEATURES, term_weights_from_arrays
 from chattergauge.models.training import count_terms, sized_for_iteration
 from chattergauge.models.vocabulary import fit_vocabulary
+from chattergauge.sources.tables import Table
 from chattergauge.storage import materialize
 
 TOP_TERMS = 10
@@ -30,6 +31,19 @@ THEME_SEED = 7
 THEME_ITERATIONS = 20
 THEME_BATCH_SHARE = 0.15
 
+THEME_SHARES = Table(
+    "theme_shares",
+    {
+        "keyword": "string",
+        "day": "date",
+        "theme": "int",
+        "mentions": "bigint",
+        "share": "double",
+        "top_terms": "array<string>",
+    },
+    ("keyword", "day", "theme"),
+)
+
 
 class Clustering(NamedTuple):
     """`members` has a row per post, and `clusters` each cluster's size and heaviest terms."""
@@ -90,7 +104,7 @@ def theme_shares(mentions: DataFrame, stop_words: DataFrame, themes: int = THEME
     )
     counter, counted, entries = count_terms(documents, fit_vocabulary(documents, stop_words))
     if entries == 0:
-        raise ValueError("no term occurs in enough posts to find themes")
+        return THEME_SHARES.empty(mentions.sparkSession)
     counted = materialize(counted).where(F.size(F.unwrap_udt("counts")["values"]) > 0)
     model = LDA(
         k=themes,

@@ -15,21 +15,23 @@ from pyspark.sql.streaming import StreamingQuery
 from chattergauge.functions.tags import NEWS, VIDEO
 from chattergauge.operators.responses import POLLED_VIDEO, video_sightings
 from chattergauge.plans.ingest import ResponsePaths
-from chattergauge.sources.http import Endpoint, reply_from
+from chattergauge.sources.http import Endpoint, SearchService, reply_from
 from chattergauge.sources.schemas import COMMENT_RESPONSES, NEWS_RESPONSES, VIDEO_RESPONSES
 from chattergauge.sources.tables import Table, over_all_cores
 from chattergauge.storage import persisted
 from chattergauge.streaming.runner import StreamRun
 
-# The parameters in which the two providers expect the API key.
-NEWS_KEY_PARAMETER = "apiKey"
-VIDEO_KEY_PARAMETER = "key"
-
 
 class Providers(NamedTuple):
     news: Endpoint
     video: Endpoint
 
+    @classmethod
+    def at(cls, news_url: str, news_key: str, video_url: str, video_key: str) -> Providers:
+        """The two web APIs, each of which has its own name for the key's parameter."""
+        news = SearchService(news_url, "apiKey", news_key)
+        return cls(news, SearchService(video_url, "key", video_key))
+
 
 def _query(path: str, parameters: dict[str, Column]) -> Column:
     pairs = [

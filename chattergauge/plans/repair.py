@@ -13,7 +13,7 @@ from chattergauge.sinks.day_table import DayTable
 from chattergauge.sinks.merge_table import MergeTable
 from chattergauge.sources.schemas import MESSAGE_LOG, RECORD_KEY
 from chattergauge.sources.tables import Table
-from chattergauge.storage import materialize
+from chattergauge.storage import materialize, persisted
 
 _REPLY = {"outcome": "string", "sentiment_label": "string", "sentiment_score": "double"}
 _CALL = {**MESSAGE_LOG.key_columns, "call_id": "bigint", **_REPLY}
@@ -58,5 +58,11 @@ class VerdictStore:
         repaired = repairs.withColumn("repaired", F.lit(True))
         run_together(self._spark, lambda: self._verdicts.merge(repaired), set_aside_orphans)
 
+    def update(self, records: DataFrame, replies: DataFrame) -> None:
+        """Store the records' first verdicts, then repair them from the same replies."""
+        with persisted(replies):
+            self.store_first_verdicts(records, replies)
+            self.repair(replies)
+
     def read(self) -> DataFrame:
         return self._verdicts.read()

@@ -9,7 +9,7 @@ from chattergauge.plans.repair import VerdictStore
 from chattergauge.queries.inputs import Inputs
 from chattergauge.reports import scorer
 from chattergauge.sources.schemas import MESSAGE_LOG, RECORD_KEY, SCORER_CALLS
-from chattergauge.storage import persisted, scratch_folder
+from chattergauge.storage import scratch_folder
 from chattergauge.streaming.replies import ReplyMatcher
 from chattergauge.streaming.runner import StreamRun
 
@@ -46,9 +46,7 @@ def sentiment_repair_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each record's first verdict, then repair failed ones from later calls."""
     inputs = Inputs(spark, data_dir)
     store = VerdictStore(spark, scratch_folder(spark, "verdicts"))
-    with persisted(scorer_log.read_replies(inputs.calls())) as replies:
-        store.store_first_verdicts(inputs.read(MESSAGE_LOG), replies)
-        store.repair(replies)
+    store.update(inputs.read(MESSAGE_LOG), scorer_log.read_replies(inputs.calls()))
     return store.read()
 
 

@@ -35,14 +35,17 @@ def vocabulary_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "vectorizer")
     documents = inputs.corpus()
     vocabulary = materialize(fit_vocabulary(documents, inputs.stop_words()))
-    counter, counted, _ = training.count_terms(documents, vocabulary)
+    columns = ("term", F.col("term_idx").cast("int"), "total_count", "doc_freq", "idf")
+    counter, counted, entries = training.count_terms(documents, vocabulary)
+    if entries == 0:
+        return vocabulary.select(*columns)
     vectorizer = training.fit_vectorizer(counter, counted)
     bundle.save_models(spark, folder, {bundle.VECTORIZER: vectorizer})
     saved = bundle.vocabulary_table(PipelineModel.load(f"{folder}/{bundle.VECTORIZER}"))
     return (
         spark.createDataFrame(saved)
         .join(vocabulary.select("term", "total_count", "doc_freq"), "term")
-        .select("term", F.col("term_idx").cast("int"), "total_count", "doc_freq", "idf")
+        .select(*columns)
     )
 
 
@@ -86,6 +89,8 @@ def label_index_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus's labels and their sizes, numbered by the label index as saved and loaded."""
     documents = labelled_documents(Inputs(spark, data_dir).read(CORPUS_FILES))
     frequencies = materialize(training.label_frequencies(documents))
+    if frequencies.isEmpty():
+        return frequencies
     folder = scratch_folder(spark, "label-index")
     bundle.save_models(spark, folder, {bundle.LABEL_INDEX: training.label_index_of(frequencies)})
     saved = StringIndexerModel.load(f"{folder}/{bundle.LABEL_INDEX}")

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 
 MIDNIGHT = datetime(2025, 3, 20, tzinfo=UTC)
 HOT_PARTITION = 40
-KEYWORDS = ["Acme", "ACME", "Acme Rocket", "Zeta-9", "", "*", "岚", "￮", "😀"]
+KEYWORDS = ["Acme", "ACME", "Acme Rocket", "Zeta-9", "", "*", "岚", "\uffee", "😀"]
 
 DATES = ["2025-03-01T09:30:00Z", "2025-02-30T09:30:00Z", "2025-03-01", "2025-3-1T9:30:00Z", None]
 
@@ -20,8 +20,8 @@ TEXTS = [
     None,
     "",
     " \t\r\n",
-    " ",
-    " ",
+    "\u2003",
+    "\u00a0",
     "\x01",
     "[YTB a] ",
     "[NEWS a] ",
@@ -32,9 +32,9 @@ TEXTS = [
     "[YTB a] Acme sells DREADFUL rocket fuel",
     "[NEWS b] Acme sells DREADFUL rocket fuel",
     "[NEWS b] Zeta 9 and acme: splendid, splendid, dreadful \n rocket",
-    'quote " backslash \\ \\u001F \x1f \x0b \x08 \x7f   end',
-    "Didn't café_x £4.5m 情感 😀 Kelvin İstanbul",
-    "line one\r\nline two\n\n﻿line three\n",
+    'quote " backslash \\ \\u001F \x1f \x0b \x08 \x7f \u2028 end',
+    "Didn't café_x £4.5m 情感 😀 \u212aelvin İstanbul",
+    "line one\r\nline two\n\n\ufeffline three\n",
     "😀" * 503 + " splendidly",
     " " * 600 + "splendid",
     "rocket " * 3000 + "dreadful tailword",
@@ -176,7 +176,7 @@ def _responses(rng: random.Random, list_field: str, item) -> list[dict]:
         {
             "response_id": response_id,
             "feed": "odd",
-            "keyword": rng.choice(["Acme", "Acme", "￮", "😀"]),
+            "keyword": rng.choice(["Acme", "Acme", "\uffee", "😀"]),
             "polled_at": _at(rng.choice([-1, 0, 10, 59.999999, 60, 130, 4000, 86400])),
             "video_id": rng.choice(["v1", "v1", "v2", "v3", ""]),
             "http_status": rng.choice([200, 500, None]),
@@ -227,7 +227,7 @@ def _configs(rng: random.Random) -> list[dict]:
 
 def _corpus() -> list[dict]:
     files = {
-        "c++ & café/1.txt": "﻿Rocket fuel\r\n\r\nrocket tiea tieb",
+        "c++ & café/1.txt": "\ufeffRocket fuel\r\n\r\nrocket tiea tieb",
         "c++ & café/50% a:b.txt": "Rocket fuel tiea tieb",
         "c++ & café/empty.txt": "",
         "_private/[1].txt": "the label may start with an underscore",

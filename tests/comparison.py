@@ -1,8 +1,10 @@
-"""Comparing a Spark result with the result of a DuckDB statement."""
+"""Comparing Spark results with those of DuckDB statements and of plain Python."""
 
 from __future__ import annotations
 
+import hashlib
 import math
+import re
 from functools import cache
 from pathlib import Path
 
@@ -55,5 +57,13 @@ def stated_result(name: str, data_dir: str) -> pa.Table:
     return run_statement(load_statements()[name], data_dir)
 
 
+def plain_tokens(text: str | None) -> list[str]:
+    return re.findall("[a-z0-9_]+", (text or "").lower())
+
+
+def first_hash_byte(text: str) -> int:
+    return hashlib.sha256(text.encode()).digest()[0]
+
+
 def assert_as_stated(actual: DataFrame, name: str, data_dir: str) -> None:
     assert_same_rows(actual.toArrow(), stated_result(name, data_dir))

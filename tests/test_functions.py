@@ -31,7 +31,7 @@ def check(evaluate):
 def test_tokens_are_lower_case_ascii_runs(check):
     cases = {
         "[YTB a] Didn't café_x £4.5m 情感": ["ytb", "a", "didn", "t", "caf", "_x", "4", "5m"],
-        "KELVIN İzmir": ["kelvin", "i", "zmir"],
+        "\u212aELVIN İzmir": ["kelvin", "i", "zmir"],
         " ": [],
         None: [],
     }
@@ -39,13 +39,13 @@ def test_tokens_are_lower_case_ascii_runs(check):
 
 
 def test_invalid_bytes_become_replacement_characters(check):
-    cases = {b"ok \xff\xc3": "ok ��", "é".encode(): "é", None: None}
+    cases = {b"ok \xff\xc3": "ok \ufffd\ufffd", "é".encode(): "é", None: None}
     check(text.from_utf8, cases, "binary")
 
 
 def test_no_break_spaces_are_not_blank(check):
-    blank = dict.fromkeys([None, "", "\t\n", "\x1c", "  "], True)
-    check(text.is_blank, blank | dict.fromkeys([" ", " ", "\x01", " a\n"], False))
+    blank = dict.fromkeys([None, "", "\t\n", "\x1c", "\u2003\u2028"], True)
+    check(text.is_blank, blank | dict.fromkeys(["\u00a0", "\u2007", "\x01", " a\n"], False))
 
 
 def test_only_a_whole_leading_tag_is_split_off(check):
@@ -60,7 +60,7 @@ def test_only_a_whole_leading_tag_is_split_off(check):
 
 
 def test_snippet_is_stripped_and_then_cut_by_code_points(check):
-    cases = {"\x01 " + "😀" * 600: "😀" * 512, "\x01": "", " ": None}
+    cases = {"\x01 " + "😀" * 600: "😀" * 512, "\x01": "", "\u2003": None}
     check(sentiment.request_snippet, cases)
 
 

@@ -1,12 +1,13 @@
-"""The batch programs and the command line, above all when they are run again."""
+"""The batch programs, above all when they are run again."""
 
 import json
 from datetime import UTC, date, datetime
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from chattergauge.cli import build_parser, main
+from chattergauge.cli.main import main
 from chattergauge.functions.times import utc_day
 from chattergauge.models.bundle import load_topic_model
 from chattergauge.operators.scorer_log import read_replies
@@ -21,10 +22,10 @@ from chattergauge.sources import schemas
 from chattergauge.sources.corpus import read_corpus
 from chattergauge.sources.history import successive_loads
 from chattergauge.streaming.runner import StreamRun
-from tests.comparison import assert_as_stated, stated_result
+from tests.comparison import assert_as_stated, plain_tokens, stated_result
 
 CORPUS_TREE = {
-    "c++ news/1.txt": "﻿compiler\r\n\r\ntemplate compiler",
+    "c++ news/1.txt": "\ufeffcompiler\r\n\r\ntemplate compiler",
     "c++ news/2.txt": "template compiler",
     "c++ news/empty.txt": "",
     "sport/1.txt": "goal team é",
@@ -67,12 +68,6 @@ def test_training_from_the_command_line(spark, corpus, tmp_path):
     assert load_topic_model(spark, str(model)).annotate(post).first().category == "sport"
 
 
-@pytest.mark.parametrize("arguments", [[], ["corpus"], ["corpus", "model", "more"]])
-def test_training_takes_exactly_two_locations(arguments):
-    with pytest.raises(SystemExit):
-        build_parser().parse_args(["train", *arguments])
-
-
 def test_ingesting_and_processing_again_adds_nothing(spark, inputs, tmp_path):
     topic, quarantine, results, progress = (str(tmp_path / name) for name in "abcd")
     scorer = ["--lexicon", inputs.path(schemas.SENTIMENT_LEXICON)]
@@ -103,12 +98,6 @@ def test_moving_a_window_does_not_publish_its_posts_again(spark, tmp_path):
     assert spark.read.parquet(topic).count() == 1
 
 
-def test_named_query_from_the_command_line(spark, inputs, tmp_path):
-    output = str(tmp_path / "result")
-    main(["query", "share_of_voice", inputs.root, "--output", output])
-    assert_as_stated(spark.read.parquet(output), "share_of_voice", inputs.root)
-
-
 def test_backfill_replaces_only_the_days_that_it_covers(spark, inputs, tmp_path):
     output, corrected = str(tmp_path / "results"), str(tmp_path / "corrected")
     on_the_day = utc_day("record_time") == date(2025, 3, 20)
@@ -171,6 +160,14 @@ def test_all_three_programs_give_one_result_per_published_message(spark, inputs)
     assert len(answers) == len(dict(answers))
     assert {row.category for row in answers} <= set(labels)
 
+    fitted = {row["term"]: row for row in stated_result("vocabulary_fit", inputs.root).to_pylist()}
+    polarity = dict(inputs.read(schemas.SENTIMENT_LEXICON).collect())
+    for row in results.collect():
+        assert row.keywords == heaviest_terms(plain_tokens(row.text), fitted)
+        signs = np.sign([polarity.get(token, 0) for token in plain_tokens(row.text[:512])])
+        assert row.sentiment_label == ("neutral", "positive", "negative")[np.sign(signs.sum())]
+        assert row.sentiment_score == abs(signs.sum()) / max(np.count_nonzero(signs), 1)
+
 
 def test_polling_searches_and_then_fetches_each_video_once(spark, tmp_path):
     # The providers and their answers are made up for the test.

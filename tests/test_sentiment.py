@@ -12,6 +12,7 @@ from datetime import datetime
 
 from pyspark import cloudpickle
 
+from chattergauge.functions.sentiment import LABELS
 from chattergauge.models.bundle import load_topic_model
 from chattergauge.models.enrichment import Enricher
 from chattergauge.models.scorers import ClassifierScorer, EndpointScorer, Lexicon
@@ -20,7 +21,7 @@ from chattergauge.queries.inputs import Inputs
 from chattergauge.sources.http import JsonService, SearchService
 from chattergauge.sources.schemas import MESSAGE_LOG, SENTIMENT_LEXICON
 from chattergauge.streaming.processing import BatchProcessor, result_folder
-from tests.comparison import assert_as_stated, stated_result
+from tests.comparison import assert_as_stated, first_hash_byte, stated_result
 
 
 def texts(spark, values):
@@ -129,8 +130,12 @@ def test_local_classifier_learns_the_logged_verdicts(spark, medium_dir, tmp_path
     held_out = train_sentiment(inputs.messages(), inputs.calls(), inputs.stop_words(), model)
     rows = held_out.collect()
     cache = stated_result("sentiment_reply_cache", medium_dir).to_pylist()
-    logged = {entry["snippet"]: entry["sentiment_label"] for entry in cache}
-    assert all(row.label == logged[row.snippet].lower() for row in rows)
+    assert sorted(row[:2] for row in rows) == sorted(
+        (entry["snippet"], label)
+        for entry in cache
+        if (label := (entry["sentiment_label"] or "").lower()) in LABELS
+        and first_hash_byte(entry["snippet"]) % 5 == 0
+    )
     assert sum(row.label == row.predicted_label for row in rows) >= 0.5 * len(rows)
 
     scorer = ClassifierScorer(load_topic_model(spark, model))

@@ -1,5 +1,8 @@
 """Every query that has a DuckDB statement returns exactly the rows of that statement."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from chattergauge.queries.catalog import all_queries
@@ -11,3 +14,31 @@ from tests.comparison import assert_as_stated, stated_result
 def test_query_agrees_with_its_statement(spark, awkward_dir, name):
     assert len(stated_result(name, awkward_dir)) > 0
     assert_as_stated(all_queries()[name](spark, awkward_dir), name, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def idle_dir(awkward_dir, tmp_path_factory):
+    """A deployment that has its model and configs, but has not seen a post or document yet."""
+    folder = tmp_path_factory.mktemp("idle")
+    fixed = ("feed_configs", "model_terms", "model_classes", "sentiment_lexicon", "stop_words")
+    for file in Path(awkward_dir).iterdir():
+        table = pq.read_table(file)
+        pq.write_table(table if file.stem in fixed else table.slice(0, 0), folder / file.name)
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "ingest_feeds",
+        "enrich_message_stream",
+        "news_comment_lag",
+        "story_spread",
+        "vocabulary_fit",
+        "label_index_fit",
+        "message_clusters",
+        "latent_themes",
+    ],
+)
+def test_empty_tables_give_no_rows(spark, idle_dir, name):
+    assert all_queries()[name](spark, idle_dir).collect() == []

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from chattergauge.cli import main
+from chattergauge.cli.main import main
 from chattergauge.functions.text import from_utf8
 from chattergauge.models.term_weights import load_term_weights
 from chattergauge.operators.messages import decode_records
@@ -200,7 +200,7 @@ def test_watermark_closes_windows_but_leaves_them_in_the_table(spark, inputs, ou
         record = (0, offset, "topic", b"Acme", b"splendid", datetime(2025, 3, day))
         arrival = spark.createDataFrame([record], schemas.MESSAGE_LOG.schema)
         arrival.write.parquet(source, mode="append")
-        options = ["--table", "windows", "--max-lateness", "3 days", *scorer]
-        main(["monitor", source, output, str(tmp_path / "progress"), *options])
+        options = ["--max-lateness", "3 days", *scorer]
+        main(["windows", source, output, str(tmp_path / "progress"), *options])
     windows = monitors.SentimentWindows(spark, output).read()
     assert windows.select("records", "positive").collect() == [(1, 1)] * 8

@@ -1,13 +1,16 @@
 """Fitting, saving and serving topic models."""
 
-import hashlib
 import math
+from collections import Counter
 from dataclasses import replace
+from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexerModel
+from pyspark.sql import functions as F
 
 from chattergauge.models.bundle import ModelBundle, load_topic_model
 from chattergauge.models.evaluation import Trial, best_setting
@@ -15,13 +18,14 @@ from chattergauge.models.term_weights import FEATURES, KEYWORDS, JoinedTermWeigh
 from chattergauge.models.topics import TopicModel
 from chattergauge.models.training import train_classifier
 from chattergauge.models.vocabulary import choose_vocabulary, term_statistics
+from chattergauge.plans.rescore import TopicStore
 from chattergauge.plans.train import evaluate_topics, tune_topics
 from chattergauge.queries.inputs import Inputs
 from chattergauge.queries.topics.fitting import train_topic_model
 from chattergauge.sources.corpus import read_stop_words
 from chattergauge.sources.schemas import MODEL_CLASSES, MODEL_TERMS
 from chattergauge.storage import materialize
-from tests.comparison import assert_as_stated, stated_result
+from tests.comparison import assert_as_stated, first_hash_byte, plain_tokens, stated_result
 
 CORPUS = [
     ("business", "news market market profit shares"),
@@ -37,8 +41,10 @@ def documents(spark, rows):
     return spark.createDataFrame(rows, "label string, text string")
 
 
-def first_hash_byte(text):
-    return hashlib.sha256(text.encode()).digest()[0]
+def plain_vocabulary(inputs, corpus):
+    holders = Counter(term for row in corpus for term in set(plain_tokens(row.text)))
+    stopped = {row.term.lower() for row in inputs.stop_words().collect()}
+    return {term for term, count in holders.items() if count >= 2} - stopped
 
 
 def share_right(predictions):
@@ -95,6 +101,25 @@ def test_saving_replaces_an_older_model(spark, tmp_path, two_topics, three_topic
     assert ModelBundle.load(spark, str(tmp_path)).label_index.labels == ["sport", "business"]
 
 
+def test_rescoring_may_fail_or_be_repeated(spark, tmp_path, two_topics, three_topics):
+    schema = "record_partition bigint, record_offset bigint, text string"
+    messages = spark.createDataFrame([(0, 1, "rain wind rain"), (0, 2, "market profit")], schema)
+    store, retrained = TopicStore(spark, str(tmp_path)), three_topics.for_serving(spark)
+    store.store(messages, two_topics.for_serving(spark))
+    before = sorted(store.read().collect())
+
+    failing = F.raise_error("broken model").cast("string")
+    with pytest.raises(SparkRuntimeException, match="broken model"):
+        store.rescore(SimpleNamespace(annotate=lambda rows: rows.withColumn("category", failing)))
+    assert sorted(store.read().collect()) == before
+
+    store.rescore(retrained)
+    once = sorted(store.read().collect())
+    store.rescore(retrained)
+    assert sorted(store.read().collect()) == once
+    assert [(row.category, row.changed) for row in once] == [("weather", True), ("business", False)]
+
+
 def test_single_label_is_always_predicted(spark):
     sport = documents(spark, CORPUS[2:])
     model = train_classifier(sport, read_stop_words(spark)).for_serving(spark)
@@ -160,22 +185,29 @@ def test_training_fits_the_corpus(spark, medium_dir):
 def test_held_out_accuracy_and_its_report(spark, medium_dir, tmp_path):
     inputs = Inputs(spark, medium_dir)
     predictions = evaluate_topics(inputs.corpus(), inputs.stop_words(), str(tmp_path)).collect()
-    held_out = [row for row in inputs.corpus().collect() if first_hash_byte(row.text) % 5 == 0]
-    assert sorted(row.file_path for row in predictions) == sorted(row.file_path for row in held_out)
+    corpus = inputs.corpus().collect()
+    vocabulary = plain_vocabulary(inputs, [row for row in corpus if first_hash_byte(row.text) % 5])
+    assert sorted(row[:3] for row in predictions) == sorted(
+        (row.file_path, row.label, len(vocabulary & set(plain_tokens(row.text))))
+        for row in corpus
+        if first_hash_byte(row.text) % 5 == 0
+    )
     assert share_right(predictions) >= 0.7
 
     report = {name: spark.read.parquet(str(tmp_path / name)) for name in ("accuracy", "labels")}
     assert report["accuracy"].first().accuracy == pytest.approx(share_right(predictions))
-    assert sum(row.predicted for row in report["labels"].collect()) == len(held_out)
+    assert sum(row.predicted for row in report["labels"].collect()) == len(predictions)
 
 
 def test_tuning_saves_the_setting_with_the_best_mean_accuracy(spark, medium_dir, tmp_path):
     inputs = Inputs(spark, medium_dir)
     trials = tune_topics(inputs.corpus(), inputs.stop_words(), str(tmp_path)).collect()
-    folds = [first_hash_byte(row.text) % 3 for row in inputs.corpus().collect()]
+    corpus = inputs.corpus().collect()
     assert sorted(row[:2] for row in trials) == [(s, f) for s in range(3) for f in range(3)]
     for row in trials:
-        assert row.test_docs == folds.count(row.fold) == len(folds) - row.train_docs
+        others = [document for document in corpus if first_hash_byte(document.text) % 3 != row.fold]
+        assert row.train_docs == len(others) == len(corpus) - row.test_docs
+        assert row.vocabulary_size == len(plain_vocabulary(inputs, others))
 
     means = [sum(row.accuracy for row in trials if row.setting == s) / 3 for s in range(3)]
     ((setting, penalty),) = {(row.setting, row.penalty) for row in trials if row.chosen}
