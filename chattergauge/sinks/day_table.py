@@ -71,7 +71,7 @@ class DayTable:
     time: str
 
     def is_empty(self) -> bool:
-        return not Folder(self.spark, self.root).names()
+        return Folder(self.spark, self.root).is_empty()
 
     def read(self) -> DataFrame:
         if self.is_empty():
@@ -80,16 +80,15 @@ class DayTable:
 
     def read_during(self, spans: Sequence[Span]) -> DataFrame:
         """The rows within `spans`. Other days are not listed, and other row groups are skipped."""
-        stored = set(Folder(self.spark, self.root).names())
-        wanted = {name: span for span in spans if (name := f"{DAY_COLUMN}={span.day}") in stored}
+        days = {f"{self.root}/{DAY_COLUMN}={span.day}": span for span in spans}
+        wanted = {path: span for path, span in days.items() if Folder(self.spark, path).exists()}
         if not wanted:
             return self.layout.empty(self.spark)
         within = " OR ".join(
             f"`{self.time}` BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
             for _, first, last in wanted.values()
         )
-        folders = (f"{self.root}/{name}" for name in wanted)
-        return self.layout.read(self.spark, *folders).where(within)
+        return self.layout.read(self.spark, *wanted).where(within)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as they are, without a shuffle."""

@@ -36,16 +36,17 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def _visible_names(self) -> Iterator[str]:
+        entries = self._files.listStatus(self._path) if self.exists() else ()
+        names = (entry.getPath().getName() for entry in entries)
+        return (name for name in names if not name.startswith((".", "_")))
+
     def names(self) -> list[str]:
         """The names directly inside, without hidden ones; none if the folder is missing."""
-        if not self.exists():
-            return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        return sorted(self._visible_names())
 
-    def create(self) -> Folder:
-        self._files.mkdirs(self._path)
-        return self
+    def is_empty(self) -> bool:
+        return not any(self._visible_names())
 
     def move_to(self, target: Folder) -> None:
         self._files.mkdirs(target._path.getParent())
@@ -59,7 +60,7 @@ class OwnedFolder(Folder):
     def __init__(self, parent: Folder, prefix: str):
         self.name = f"{prefix}-{uuid.uuid4().hex[:12]}"
         super().__init__(parent.spark, f"{parent.path}/{self.name}")
-        self.create()
+        self._files.mkdirs(self._path)
 
     def remove(self) -> None:
         self._files.delete(self._path, True)
