@@ -77,3 +77,21 @@ def with_group_totals(
     group = Window.partitionBy(key)
     merged = (merge(part).over(group).alias(name) for name, (part, merge) in totals.items())
     return salted.join(salted.groupBy(*bucket).agg(*merged), bucket).drop("bucket")
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[Column | str],
+    how: str = "inner",
+) -> DataFrame:
+    """An inner, left, semi or anti join in which any one key may hold most of `rows`.
+
+    Each key's rows are dealt into buckets by `spread_by`. A row of `lookup` is copied only to the
+    buckets that its key really fills, so a rare key costs one copy.
+    """
+    bucket = [*keys, "join_bucket"]
+    salted = rows.withColumn("join_bucket", salt(*spread_by))
+    copies = salted.select(*bucket).distinct().join(lookup, list(keys))
+    return salted.join(copies, bucket, how).drop("join_bucket")

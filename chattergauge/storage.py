@@ -36,6 +36,10 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def _visible_names(self) -> Iterator[str]:
         entries = self._files.listStatus(self._path) if self.exists() else ()
         names = (entry.getPath().getName() for entry in entries)
