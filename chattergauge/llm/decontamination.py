@@ -50,8 +50,8 @@ def with_overlaps(
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that overlap no benchmark item, unchanged."""
-    checked = with_overlaps(wrap(docs, F.col("doc_id"), F.col("text")), benchmark)
-    return checked.where(~F.col("contaminated")).select("row.*")
+    checked = with_overlaps(wrap(docs, "doc_id", "text"), benchmark)
+    return unwrap(checked.where(~F.col("contaminated")))
 
 
 def _blocks(benchmark: DataFrame, max_bytes: int) -> list[DataFrame]:

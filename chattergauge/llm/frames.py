@@ -13,6 +13,7 @@ from chattergauge.storage import Folder, scratch_folder
 WORD = r"[^\x20\x09-\x0D]+"
 KEY = ("doc", "version")
 MIN_SPLIT_BYTES = 4 * 2**20
+_ASIDE = "given_"
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -41,16 +42,24 @@ def document_key(*also: str) -> list[Column]:
     ]
 
 
-def wrap(docs: DataFrame, *working: Column) -> DataFrame:
-    """Set the caller's columns aside in `row`, where they cannot clash with working columns."""
-    return docs.select(F.struct("*").alias("row"), *working)
+def _column(name: str) -> Column:
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
+def wrap(docs: DataFrame, *working: Column | str) -> DataFrame:
+    """Set the caller's columns aside, under names that cannot clash with `working` columns."""
+    return docs.select(*(_column(name).alias(_ASIDE + name) for name in docs.columns), *working)
+
+
+def given(name: str) -> Column:
+    """One of the columns that `wrap` set aside."""
+    return _column(_ASIDE + name)
 
 
 def unwrap(rows: DataFrame, *names: str, **computed: Column) -> DataFrame:
-    """The caller's columns again, with working columns and `computed` ones as results."""
-    columns = {
-        name.lower(): F.col("row")[name].alias(name) for name in rows.schema["row"].dataType.names
-    }
+    """The caller's columns again, with some working columns and `computed` ones as results."""
+    aside = [name.removeprefix(_ASIDE) for name in rows.columns if name.startswith(_ASIDE)]
+    columns = {name.lower(): given(name).alias(name) for name in aside}
     results = {name: F.col(name) for name in names} | computed
     columns |= {name: value.alias(name) for name, value in results.items()}
     return rows.select(*columns.values())

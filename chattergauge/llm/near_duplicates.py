@@ -69,8 +69,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMIL
     """One unchanged row of each component: the one with the least id, chosen repeatably on a tie."""
     classes = _classify(docs, similarity, SHINGLES_PER_TILE)
     leaders = classes.where(F.struct(*KEY, "doc_id") == F.col("leader")).select(*KEY)
-    rows = top_per_group(joined(docs, leaders, "semi"), KEY, [F.to_json("row")], 1, "copy")
-    return rows.select("row.*")
+    details = F.to_json(F.struct(*(given(name) for name in docs.columns if name != "text")))
+    return unwrap(top_per_group(joined(docs, leaders, "semi"), KEY, [details], 1, "copy"))
 
 
 def _classify(docs: DataFrame, similarity: Similarity, tile_size: int) -> DataFrame:

@@ -70,4 +70,4 @@ def with_quality(docs: DataFrame, rules: DecisionList) -> DataFrame:
 
 def drop_junk(docs: DataFrame, rules: DecisionList) -> DataFrame:
     """The documents that no rule rejects, unchanged."""
-    return with_quality(wrap(docs, F.col("text")), rules).where("kept").select("row.*")
+    return unwrap(with_quality(wrap(docs, "text"), rules).where("kept"))

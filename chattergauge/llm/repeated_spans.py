@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from chattergauge.functions.planning import computed_once
-from chattergauge.llm.frames import document_key, joined, unwrap, whole_text
+from chattergauge.llm.frames import document_key, given, joined, unwrap, whole_text
 from chattergauge.llm.kernels.sentences import SpanRule, Spans
 
 DEFAULT_RULE = SpanRule()
@@ -56,10 +56,10 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = DEFAULT_RULE) -> Dat
 
     owners = span_owners(docs, rule).repartition("doc")
     owned = owners.groupBy("doc").agg(F.collect_list("span").alias("owned"))
-    text, rest = F.col("row.text"), F.col("cut.text")
+    text, rest = given("text"), F.col("cut.text")
     result = cut_repeats(F.coalesce(text, F.lit("")), F.coalesce("owned", F.array()))
     return unwrap(
-        joined(docs, owned, "left").select("row", computed_once(result).alias("cut")),
+        joined(docs, owned, "left").withColumn("cut", computed_once(result)),
         text=F.coalesce(rest, text),
         n_sentences=F.col("cut.sentences"),
         n_removed_sentences=F.col("cut.removed"),

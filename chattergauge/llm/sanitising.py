@@ -20,7 +20,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from chattergauge.functions.planning import computed_once
-from chattergauge.llm.frames import KEY, document_key, joined, stored, unwrap, whole_text, wrap
+from chattergauge.llm.frames import (
+    KEY,
+    document_key,
+    given,
+    joined,
+    stored,
+    unwrap,
+    whole_text,
+    wrap,
+)
 from chattergauge.llm.kernels.arrays import text_blocks
 from chattergauge.llm.kernels.personal import Mentions, distinct_terms, in_order, replace_spans
 from chattergauge.operators.groups import salted_join
@@ -143,8 +152,9 @@ def sanitise(
         risky = (frozenset(own) if own else sent.value for own in own_terms.to_pylist())
         return pa.array(list(map(mask, (text.as_py() or "" for text in texts), risky)), _MASKED)
 
-    masked = rows.select("row", computed_once(mask_texts("row.text", "terms")).alias("masked"))
-    return unwrap(masked, text=F.coalesce("masked.text", "row.text"), spans=F.col("masked.spans"))
+    masked = rows.withColumn("masked", computed_once(mask_texts(given("text"), "terms")))
+    text = F.coalesce("masked.text", given("text"))
+    return unwrap(masked, text=text, spans=F.col("masked.spans"))
 
 
 def _revealing_by_document(docs: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:

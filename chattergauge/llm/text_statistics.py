@@ -44,7 +44,7 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
         .withColumn("parts", computed_once(parts))
         .withColumn("hashes", computed_once(_window_hashes(words)))
         .withColumn("windows", computed_once(_sorted_if_repeated(F.col("hashes"))))
-        .select("row", F.inline(F.array(measured)))
+        .select("*", F.inline(F.array(measured)))
     )
     return unwrap(rows, *counts)
 
