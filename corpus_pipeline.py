@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chattergauge.llm.decontamination import decontaminate
-from chattergauge.llm.frames import read_table, read_texts, stored, unwrap, wrap
+from chattergauge.llm.frames import given, read_table, read_texts, stored, unwrap, wrap
 from chattergauge.llm.mixing import plan_mix
 from chattergauge.llm.near_duplicates import drop_near_duplicates
 from chattergauge.llm.quality import drop_junk, learn_quality_rules
@@ -36,8 +36,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask personal data and revealing terms, and bring `n_chars` of changed texts up to date."""
-    masked = sanitise(wrap(docs, F.col("doc_id"), F.col("text")))
-    length = F.when(F.size("spans") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
+    masked = sanitise(wrap(docs, "doc_id", "text"))
+    length = F.when(F.size("spans") > 0, F.length("text")).otherwise(given("n_chars"))
     return unwrap(masked, "text", n_chars=length)
 
 
