@@ -24,6 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from chattergauge.llm.frames import (
     KEY,
     document_key,
+    given,
     joined,
     most_frequent,
     shard_count,
