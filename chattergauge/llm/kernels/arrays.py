@@ -31,7 +31,7 @@ def hash_words(words: Sequence[bytes] | Sequence[str]) -> np.ndarray:
 
 def combine(first: np.ndarray, second: np.ndarray | int) -> np.ndarray:
     """A well-mixed hash of each pair of 64-bit integers."""
-    mixed = first * GOLDEN + second
+    mixed = (first ^ GOLDEN) * GOLDEN + second
     bits = mixed.view(np.uint64)
     for shift, factor in ((30, _FIRST_MIXER), (27, _SECOND_MIXER)):
         bits ^= bits >> np.uint64(shift)
