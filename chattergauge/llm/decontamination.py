@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from chattergauge.functions.planning import computed_once, salt
-from chattergauge.llm.frames import KEY, document_key, joined, stored, unwrap, whole_text, wrap
+from chattergauge.llm.frames import KEY, document_key, joined, limit_arrow_batches, stored, unwrap, whole_text, wrap
 from chattergauge.llm.kernels.arrays import cuts
 from chattergauge.llm.kernels.seeds import build_index, find_overlaps
 
@@ -37,6 +37,7 @@ def with_overlaps(
     seed is shuffled. A benchmark of more than `max_block_bytes` is joined block by block, with the
     same result. Null and empty texts overlap nothing, on either side; repeated items count once.
     """
+    limit_arrow_batches(docs)
     blocks = _blocks(benchmark, max_block_bytes)
     if len(blocks) == 1:
         found = wrap(docs, computed_once(_probe(_index(blocks[0]))).alias("found"))

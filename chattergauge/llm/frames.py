@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chattergauge.llm.kernels import BLOCK_BYTES
 from chattergauge.session import temporary_settings
 from chattergauge.storage import Folder, scratch_folder
 
@@ -29,6 +30,15 @@ def read_texts(spark: SparkSession, folder: str, name: str = "documents") -> Dat
     return rows.repartition(cores, rows.columns[0]) if small else rows
 
 
+def limit_arrow_batches(rows: DataFrame) -> None:
+    """Keep this session's Arrow batches to one block of text.
+
+    A batch exists several times outside the heap of each task, in the JVM and in Python, and by
+    default holds ten thousand documents. The setting has to stay, as results are computed lazily.
+    """
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BLOCK_BYTES)
+
+
 def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 

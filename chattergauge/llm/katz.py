@@ -27,6 +27,7 @@ from chattergauge.llm.frames import (
     KEY,
     document_key,
     joined,
+    limit_arrow_batches,
     most_frequent,
     shard_count,
     stored,
@@ -86,6 +87,7 @@ def fit_katz(
     """
     if order < 2:
         raise ValueError("a backoff model needs an order of at least 2")
+    limit_arrow_batches(docs)
     spark = docs.sparkSession
     model = KatzModel(spark, folder or scratch_folder(spark, "katz"))
     texts = docs.select(whole_text().alias("text"))
@@ -182,6 +184,7 @@ class KatzModel:
         model of single words, and `perplexity`. A null or empty text is one end token. To a model
         that learned from nothing all words are unknown, and every score is 0.
         """
+        limit_arrow_batches(docs)
         settings = self.table("settings").first()
         partial = stored(self._partial_scores(docs, settings))
         waiting = partial.select(*KEY, F.inline("deferred")).join(self.table("histories"), "history")

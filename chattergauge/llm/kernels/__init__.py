@@ -6,3 +6,6 @@ from pyspark import cloudpickle
 
 # Tasks receive this package's code with the job, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# How much text a task works on at a time.
+BLOCK_BYTES = 6 * 2**20

@@ -13,7 +13,8 @@ import pyarrow.compute as pc
 import xxhash
 import zstandard
 
-BLOCK_BYTES = 6 * 2**20
+from chattergauge.llm.kernels import BLOCK_BYTES
+
 # A run of letters and digits, or one character of the scripts that are written without spaces.
 TERM = re.compile(r"[^\W぀-ヿ㐀-鿿]+|\w")
 # The seed of Spark's xxhash64, so that a word has one hash in SQL and in Python.

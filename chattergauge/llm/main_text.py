@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chattergauge.functions.planning import computed_once
-from chattergauge.llm.frames import bounded_sample, unwrap, wrap
+from chattergauge.llm.frames import bounded_sample, limit_arrow_batches, unwrap, wrap
 from chattergauge.llm.kernels.markup import Page, best_region
 
 MAX_TRAINING_PAGES = 2_000
@@ -104,4 +104,5 @@ def with_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
     def extract_main_text(documents: pa.Array) -> pa.Array:
         return pa.array([extract(html.as_py() or "") for html in documents], pa.string())
 
+    limit_arrow_batches(pages)
     return unwrap(wrap(pages, computed_once(extract_main_text("html")).alias("text")), "text")

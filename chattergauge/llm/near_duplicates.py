@@ -26,6 +26,7 @@ from chattergauge.llm.frames import (
     document_key,
     given,
     joined,
+    limit_arrow_batches,
     most_frequent,
     shard_count,
     stored,
@@ -76,6 +77,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMIL
 
 def _classify(docs: DataFrame, similarity: Similarity, tile_size: int) -> DataFrame:
     """Each distinct document with its `size`, and its component's `leader` and `members`."""
+    limit_arrow_batches(docs)
     texts = docs.select(*document_key(), F.col("doc_id").cast("long"), whole_text().alias("text"))
     described = stored(
         texts.mapInArrow(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from chattergauge.functions.planning import computed_once
-from chattergauge.llm.frames import document_key, given, joined, unwrap, whole_text
+from chattergauge.llm.frames import document_key, given, joined, limit_arrow_batches, unwrap, whole_text
 from chattergauge.llm.kernels.sentences import SpanRule, Spans
 
 DEFAULT_RULE = SpanRule()
@@ -26,6 +26,7 @@ def span_owners(docs: DataFrame, rule: SpanRule = DEFAULT_RULE) -> DataFrame:
     def span_hashes(texts: pa.Array) -> pa.Array:
         return pa.array([Spans(text.as_py(), rule).hashes for text in texts], pa.list_(pa.int64()))
 
+    limit_arrow_batches(docs)
     spans = docs.select(*document_key(), whole_text().alias("text")).select(
         "doc", F.explode_outer(span_hashes("text")).alias("span")
     )

@@ -25,6 +25,7 @@ from chattergauge.llm.frames import (
     document_key,
     given,
     joined,
+    limit_arrow_batches,
     stored,
     unwrap,
     whole_text,
@@ -92,6 +93,7 @@ def revealing_terms(docs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
             if counts:
                 yield pa.record_batch({"term": list(counts), "docs": list(counts.values())})
 
+    limit_arrow_batches(docs)
     texts = docs.select(whole_text().alias("text"))
     contexts = texts.select(F.xxhash64("text").alias("version"), F.inline(entity_contexts("text")))
     contexts = stored(contexts.withColumn("entity", F.xxhash64("entity")))
