@@ -8,7 +8,7 @@ counted and kept. The mass that the discounts take from single words goes to one
 words, so that after any history the vocabulary and that class add up to exactly one.
 
 A model is a folder of Parquet tables: `vocabulary`, `ngrams` in hash shards of bounded size,
-`histories` with totals and backoff weights, and one row of `settings`.
+`histories` with totals and backoff weights, and one row of `settings`. Words are 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -92,7 +92,7 @@ def fit_katz(
     model = KatzModel(spark, folder or scratch_folder(spark, "katz"))
     texts = docs.select(whole_text().alias("text"))
 
-    words = texts.mapInArrow(ngrams.count_words, "word string, count long")
+    words = texts.mapInArrow(ngrams.count_words, "word long, count long")
     words = words.groupBy("word").agg(F.sum("count").alias("count"))
     vocabulary = stored(words, model.path("vocabulary"))
     types, tokens = vocabulary.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
@@ -117,10 +117,9 @@ def fit_katz(
 
 
 def _layout(vocabulary: DataFrame, order: int, shards: int, head_size: int) -> Broadcast:
-    frequent = most_frequent(vocabulary, "count", head_size)
-    words = frequent.select(F.xxhash64("word").alias("key"), "count").toArrow()
-    words = words.sort_by([("count", "descending"), ("key", "ascending")])
-    ranked = {"word_keys": words["key"].to_numpy(), "word_counts": words["count"].to_numpy()}
+    words = most_frequent(vocabulary, "count", head_size).toArrow()
+    words = words.sort_by([("count", "descending"), ("word", "ascending")])
+    ranked = {"word_keys": words["word"].to_numpy(), "word_counts": words["count"].to_numpy()}
     context = vocabulary.sparkSession.sparkContext
     return context.broadcast({"order": order, "shards": shards, **ranked})
 

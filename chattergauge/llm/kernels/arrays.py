@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise, repeat
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -17,17 +17,14 @@ from chattergauge.llm.kernels import BLOCK_BYTES
 
 # A run of letters and digits, or one character of the scripts that are written without spaces.
 TERM = re.compile(r"[^\W぀-ヿ㐀-鿿]+|\w")
-# The seed of Spark's xxhash64, so that a word has one hash in SQL and in Python.
-SPARK_SEED = 42
 # The constants of the SplitMix64 generator.
 GOLDEN, _FIRST_MIXER, _SECOND_MIXER = np.array(
     [0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64
 ).view(np.int64)
 
 
-def hash_words(words: Sequence[bytes] | Sequence[str]) -> np.ndarray:
-    hashes = map(xxhash.xxh64_intdigest, words, repeat(SPARK_SEED))
-    return np.fromiter(hashes, np.uint64, len(words)).view(np.int64)
+def hash_each(values: Sequence[bytes] | Sequence[str]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values)).view(np.int64)
 
 
 def combine(first: np.ndarray, second: np.ndarray | int) -> np.ndarray:
@@ -55,9 +52,31 @@ def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[rows]
 
 
-def lower_words(texts: pa.Array) -> Iterator[list[bytes]]:
-    """Each text split at ASCII white space, with A to Z in lower case."""
-    return (text.lower().split() for text in texts.cast(pa.large_binary()).to_pylist())
+def word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word of all texts, and how many words each text has.
+
+    Words end at ASCII white space, and A to Z count as lower case. They are hashed eight bytes at a
+    time where they lie, without ever becoming Python objects.
+    """
+    raw = texts.cast(pa.large_binary()).to_pylist()
+    whole = b" ".join([b"", *raw, b" " * 8]).lower()
+    codes = np.frombuffer(whole, np.uint8)
+    blank = (codes == 0x20) | (codes - np.uint8(0x09) <= 0x0D - 0x09)
+    edges = np.flatnonzero(blank[1:] != blank[:-1]) + 1
+    starts, sizes = edges[::2], edges[1::2] - edges[::2]
+    octets = np.ndarray(len(whole) - 7, "<i8", whole, strides=(1,))
+
+    def hash_octets(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return combine(octets[at] << 8 * (8 - np.minimum(left, 8)), left)
+
+    keys = hash_octets(starts, sizes)
+    long = np.flatnonzero(sizes > 8)
+    further = (sizes[long] - 1) // 8
+    owners, steps = np.repeat(long, further), 8 * ranges(np.ones_like(long), further)
+    rests = hash_octets(starts[owners] + steps, sizes[owners] - steps)
+    keys[long] = combine(keys[long], np.add.reduceat(rests, np.cumsum(further) - further))
+    text_ends = np.cumsum([len(text) + 1 for text in raw])
+    return keys, np.diff(np.searchsorted(starts, text_ends), prepend=0)
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -91,7 +110,7 @@ def pack(*columns: np.ndarray) -> bytes:
     """Integer columns as one compressed value, which is several times smaller than their rows."""
     matrix = np.stack(columns, dtype="<i8")
     planes = matrix.view(np.uint8).reshape(*matrix.shape, 8).transpose(0, 2, 1)
-    return bytes([len(columns)]) + zstandard.compress(planes.tobytes(), 1)
+    return bytes([len(columns)]) + zstandard.compress(np.ascontiguousarray(planes), 1)
 
 
 def unpack(packed: bytes) -> np.ndarray:

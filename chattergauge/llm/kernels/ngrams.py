@@ -6,7 +6,6 @@ and so on. A frequent word is coded by its rank, which packs well, and any other
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from itertools import accumulate
 
@@ -19,17 +18,14 @@ from chattergauge.llm.kernels.arrays import (
     combine,
     deal,
     groups,
-    hash_words,
-    lower_words,
     pack,
     run_lengths,
     text_blocks,
     unpack,
+    word_keys,
 )
 
-# The end of a text is spelled as the empty word, which no text can contain.
-END = b""
-BEGIN, NO_HISTORY = -1, -2
+BEGIN, NO_HISTORY, END = -1, -2, -3
 MERGE_ENTRIES = 2**21
 OUTPUT_ROWS = 2**16
 
@@ -38,11 +34,8 @@ Batches = Iterable[pa.RecordBatch]
 
 def count_words(batches: Batches) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
-        counts = Counter({END: len(block)})
-        for words in lower_words(block["text"]):
-            counts.update(words)
-        words = pa.array(list(counts), pa.binary()).cast(pa.string())
-        yield pa.record_batch({"word": words, "count": list(counts.values())})
+        keys, counts = np.unique(word_keys(block["text"])[0], return_counts=True)
+        yield pa.record_batch({"word": np.append(keys, END), "count": np.append(counts, len(block))})
 
 
 def histories_of(grams: np.ndarray) -> list[np.ndarray]:
@@ -66,9 +59,8 @@ class Coder:
 
     def grams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The n-gram that ends at each token, and the number of its text."""
-        hashes = [hash_words([*words, END]) for words in lower_words(texts)]
-        lengths = np.fromiter(map(len, hashes), np.int64)
-        keys = np.concatenate(hashes)
+        keys, words = word_keys(texts)
+        keys, lengths = np.insert(keys, np.cumsum(words), END), words + 1
         ranks = self.ranks.get_indexer(keys)
         grams = np.empty((self.order, len(keys)), np.int64)
         grams[0] = np.where(ranks < 0, keys, ranks)

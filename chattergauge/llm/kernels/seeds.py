@@ -6,7 +6,7 @@ from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 
-from chattergauge.llm.kernels.arrays import TERM, combine, cuts, hash_words, ranges
+from chattergauge.llm.kernels.arrays import TERM, combine, cuts, hash_each, ranges
 
 WINDOW = 16
 MIN_ITEM_WORDS = 8
@@ -22,7 +22,7 @@ _ITEM_GAP, _TEXT_GAP = 0, 1
 
 def _lay_out(texts: Sequence[str], gap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The word hashes with a window's width of `gap` around each text; its start; its length."""
-    hashes = [hash_words(TERM.findall(text.casefold())) for text in texts]
+    hashes = [hash_each(TERM.findall(text.casefold())) for text in texts]
     lengths = np.fromiter(map(len, hashes), np.int64, len(hashes))
     padding = np.full(WINDOW, gap)
     words = np.concatenate([padding, *(part for text in hashes for part in (text, padding))])

@@ -8,7 +8,7 @@ from itertools import accumulate, pairwise
 
 import numpy as np
 
-from chattergauge.llm.kernels.arrays import hash_words
+from chattergauge.llm.kernels.arrays import hash_each
 
 _SENTENCE_END = re.compile(r"""[.!?\n。！？](?:(?<=[\n。！？])|["'”’)\]]*+(?=\s))\s*""")
 
@@ -58,7 +58,7 @@ class Spans:
         plain = [f"{' '.join(sentence)} ".encode() for sentence in words]
         at, whole = [0, *accumulate(map(len, plain))], b"".join(plain)
         bounds = zip(self.starts.tolist(), self.ends.tolist(), strict=True)
-        self.hashes = hash_words([whole[at[start] : at[end]] for start, end in bounds])
+        self.hashes = hash_each([whole[at[start] : at[end]] for start, end in bounds])
 
     def repeated_sentences(self, owned: np.ndarray) -> np.ndarray:
         """Which sentences lie in a span that is not the first place of one of the `owned` hashes."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -14,13 +15,13 @@ from chattergauge.llm.kernels.arrays import (
     Lookup,
     combine,
     deal,
-    hash_words,
-    lower_words,
+    hash_each,
     pack,
     ranges,
     run_lengths,
     text_blocks,
     unpack,
+    word_keys,
 )
 
 # A shingle is reported as common if this many texts of one block have it.
@@ -37,16 +38,6 @@ class Similarity:
     percent: int = 75
     orders: int = 3
 
-    def shingles(self, words: list[bytes]) -> np.ndarray:
-        """The sorted, distinct 64-bit hashes. Fewer words than the width are one shingle."""
-        hashes = hash_words(words)
-        count = max(len(hashes) - self.width + 1, 1)
-        shingles = hashes[:count]
-        for step in range(1, min(self.width, len(hashes))):
-            shingles = shingles * GOLDEN + hashes[step : step + count]
-        shingles = np.sort(shingles)
-        return np.append(shingles[:1], shingles[1:][shingles[1:] != shingles[:-1]])
-
     def prefix(self, size: int, shared: np.ndarray, counts: np.ndarray, order: int) -> np.ndarray:
         """The places of the `shared` shingles in the prefix of a set, under one global order.
 
@@ -60,9 +51,23 @@ class Similarity:
 
 
 def _sets(texts: pa.Array, similarity: Similarity) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's set id and size, and all their shingles. Equal sets have equal ids."""
-    sets = [similarity.shingles(words) for words in lower_words(texts)]
-    ids = hash_words([shingles.tobytes() for shingles in sets])
+    """Each text's set id and size, and the 64-bit hashes in all sets. Equal sets have equal ids.
+
+    A text with fewer words than the width is filled up with zeros, and so is one shingle.
+    """
+    width = similarity.width
+    keys, words = word_keys(texts)
+    missing = np.where(words > 0, np.maximum(width - words, 0), 0)
+    keys, words = np.insert(keys, np.repeat(np.cumsum(words), missing), 0), words + missing
+    windows = keys
+    for step in range(1, width):
+        windows = windows[:-1] * GOLDEN + keys[step:]
+    sets = []
+    for start, end in pairwise([0, *np.cumsum(words).tolist()]):
+        own = np.sort(windows[start : max(end - width + 1, start)])
+        repeated = np.flatnonzero(own[1:] == own[:-1])
+        sets.append(np.delete(own, repeated) if len(repeated) else own)
+    ids = hash_each([shingles.tobytes() for shingles in sets])
     return ids, np.fromiter(map(len, sets), np.int64), np.concatenate(sets)
 
 

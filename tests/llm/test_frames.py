@@ -1,15 +1,18 @@
 """The helpers that bound what is sampled, broadcast and shuffled."""
 
+import random
 import subprocess
 import sys
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from chattergauge.llm.frames import bounded_sample, most_frequent
-from chattergauge.llm.kernels.arrays import cuts, hash_words, pack, unpack
+from chattergauge.llm.kernels.arrays import cuts, pack, unpack, word_keys
 from chattergauge.llm.kernels.shingles import link_tile
+from tests.llm.samples import lower_words
 
 
 def test_sample_is_bounded_and_ignores_the_layout(spark):
@@ -22,10 +25,15 @@ def test_most_frequent_leaves_out_a_tie_that_would_pass_the_limit(spark):
     assert [most_frequent(rows, "count", limit).count() for limit in (2, 8, 9)] == [0, 6, 9]
 
 
-def test_words_hash_as_in_spark(spark):
-    words = ["", "é😀", "x" * 100]
-    in_spark = spark.range(1).select(*(F.xxhash64(F.lit(word)) for word in words)).first()
-    assert hash_words(words).tolist() == list(in_spark)
+def test_words_have_equal_keys_exactly_if_they_are_equal():
+    rng = random.Random(0)
+    pieces = [*"aAbé\x00\x08\x0e\x1f \t\r\n", "12345678", "abcdefgh"]
+    texts = ["", *("".join(rng.choices(pieces, k=rng.randrange(30))) for _ in range(500))]
+    keys, counts = word_keys(pa.array(texts))
+    words = [word for text in texts for word in lower_words(text)]
+    assert counts.tolist() == [len(lower_words(text)) for text in texts]
+    assert len(set(words)) == len(set(keys)) == len(set(zip(words, keys, strict=True)))
+    assert word_keys(pa.array([" "]))[1].tolist() == [0]
 
 
 def test_packed_integers_come_back():
