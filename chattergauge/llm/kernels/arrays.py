@@ -67,7 +67,8 @@ def word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     octets = np.ndarray(len(whole) - 7, "<i8", whole, strides=(1,))
 
     def hash_octets(at: np.ndarray, left: np.ndarray) -> np.ndarray:
-        return combine(octets[at] << 8 * (8 - np.minimum(left, 8)), left)
+        # The mixer keeps a word of zero bytes from hashing like a pair of small numbers.
+        return combine(octets[at] << 8 * (8 - np.minimum(left, 8)), left ^ _FIRST_MIXER)
 
     keys = hash_octets(starts, sizes)
     long = np.flatnonzero(sizes > 8)
