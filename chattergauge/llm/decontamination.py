@@ -17,7 +17,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from chattergauge.functions.planning import computed_once, salt
-from chattergauge.llm.frames import KEY, document_key, joined, limit_arrow_batches, stored, unwrap, whole_text, wrap
+from chattergauge.llm.frames import (
+    KEY,
+    document_key,
+    joined,
+    limit_arrow_batches,
+    stored,
+    unwrap,
+    whole_text,
+    wrap,
+)
 from chattergauge.llm.kernels.arrays import cuts
 from chattergauge.llm.kernels.seeds import build_index, find_overlaps
 

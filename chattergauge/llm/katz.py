@@ -99,10 +99,11 @@ def fit_katz(
     shards = shard_count(spark, tokens, tokens_per_shard)
     layout = _layout(vocabulary, order, shards, head_size)
 
-    counts = (
-        texts.mapInArrow(lambda rows: ngrams.deal_counts(rows, ngrams.Coder(layout.value)), _PARCELS)
-        .repartitionById(shards, F.col("shard").cast("int"))
-        .mapInArrow(lambda rows: ngrams.sum_counts(rows, ngrams.Coder(layout.value)), _NGRAMS)
+    parcels = texts.mapInArrow(
+        lambda rows: ngrams.deal_counts(rows, ngrams.Coder(layout.value)), _PARCELS
+    )
+    counts = parcels.repartitionById(shards, F.col("shard").cast("int")).mapInArrow(
+        lambda rows: ngrams.sum_counts(rows, ngrams.Coder(layout.value)), _NGRAMS
     )
     counts = _with_all_words(stored(counts, model.path("ngrams")), vocabulary)
     layout.destroy()
@@ -186,7 +187,8 @@ class KatzModel:
         limit_arrow_batches(docs)
         settings = self.table("settings").first()
         partial = stored(self._partial_scores(docs, settings))
-        waiting = partial.select(*KEY, F.inline("deferred")).join(self.table("histories"), "history")
+        waiting = partial.select(*KEY, F.inline("deferred"))
+        waiting = waiting.join(self.table("histories"), "history")
         factor = F.when(F.col("seen"), -F.log10("total")).otherwise(F.log10("backoff"))
         addends = partial.drop("deferred").unionByName(
             waiting.select(*KEY, factor.alias("score")), allowMissingColumns=True

@@ -148,7 +148,8 @@ def _principal_landmark(tokens: list[Token], sizes: list[int]) -> tuple[int, int
             for landmark in (None, *place.landmarks):
                 words[landmark] += size
             titled.update(place.landmarks if place.setting == "title" else ())
-    credible = [mark for mark in words if mark and (mark in titled or 3 * words[mark] >= words[None])]
+    total = words.pop(None, 0)
+    credible = [mark for mark in words if mark in titled or 3 * words[mark] >= total]
     return max(credible, key=lambda mark: (mark[0], mark in titled, words[mark]), default=None)
 
 
@@ -156,7 +157,7 @@ class Page:
     """The tokens of a page, how many words or tags each stands for, and its zone.
 
     The zone is `furniture`; or `marked` or `beside`, in and around the element that the page marks
-    as its content; or `plain` if it marks none. Furniture inside that element does not interrupt it.
+    as its content; or `plain` if it marks none. Furniture inside that element weighs nothing.
     """
 
     def __init__(self, html: str):

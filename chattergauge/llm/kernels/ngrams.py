@@ -35,7 +35,8 @@ Batches = Iterable[pa.RecordBatch]
 def count_words(batches: Batches) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
         keys, counts = np.unique(word_keys(block["text"])[0], return_counts=True)
-        yield pa.record_batch({"word": np.append(keys, END), "count": np.append(counts, len(block))})
+        keys, counts = np.append(keys, END), np.append(counts, len(block))
+        yield pa.record_batch({"word": keys, "count": counts})
 
 
 def histories_of(grams: np.ndarray) -> list[np.ndarray]:

@@ -42,7 +42,7 @@ def _slots(seeds: np.ndarray, table: np.ndarray) -> np.ndarray:
 
 
 def build_index(item_ids: Sequence[int | None], texts: Sequence[str]) -> dict:
-    """The items' words, and their seeds in sorted order behind a table that rules most seeds out."""
+    """The items' words, and their sorted seeds behind a table that rules most seeds out."""
     words, starts, lengths = _lay_out(texts, _ITEM_GAP)
     usable = lengths >= MIN_ITEM_WORDS
     places = [ranges(starts[usable], lengths[usable] - len(mask) + 1) for mask in MASKS]

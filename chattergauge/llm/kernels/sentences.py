@@ -61,7 +61,7 @@ class Spans:
         self.hashes = hash_each([whole[at[start] : at[end]] for start, end in bounds])
 
     def repeated_sentences(self, owned: np.ndarray) -> np.ndarray:
-        """Which sentences lie in a span that is not the first place of one of the `owned` hashes."""
+        """Which sentences lie in a span that is not the first place of an `owned` hash."""
         if len(owned) == len(self.hashes) and np.array_equal(np.sort(owned), np.sort(self.hashes)):
             return np.zeros(len(self.sentences), bool)
         distinct, firsts = np.unique(self.hashes, return_index=True)

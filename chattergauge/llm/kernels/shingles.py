@@ -77,11 +77,11 @@ def describe_sets(batches: Batches, similarity: Similarity) -> Iterator[pa.Recor
         ids, sizes, shingles = _sets(block["text"], similarity)
         distinct, counts = np.unique(shingles, return_counts=True)
         common = counts >= COMMON_IN_BLOCK
-        listed = pa.StructArray.from_arrays([distinct[common], counts[common]], ["shingle", "count"])
+        listed = pa.record_batch({"shingle": distinct[common], "count": counts[common]})
         offsets = np.append(0, np.full(len(block), len(listed))).astype(np.int32)
         columns = {name: block[name] for name in block.schema.names if name != "text"}
-        described = {"set_id": ids, "size": sizes, "common": pa.ListArray.from_arrays(offsets, listed)}
-        yield pa.record_batch(columns | described)
+        lists = pa.ListArray.from_arrays(offsets, listed.to_struct_array())
+        yield pa.record_batch(columns | {"set_id": ids, "size": sizes, "common": lists})
 
 
 def deal_shingles(
@@ -153,7 +153,8 @@ def link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     lists = tile["shingles"].combine_chunks()
     lengths = lists.value_lengths().to_numpy().astype(np.int64)
     starts = np.cumsum(lengths) - lengths
-    shingles, counts = lists.flatten().to_numpy(), tile["counts"].combine_chunks().flatten().to_numpy()
+    shingles = lists.flatten().to_numpy()
+    counts = tile["counts"].combine_chunks().flatten().to_numpy()
     tokens, distinct = pd.factorize(shingles)
     own = [slice(start, start + length) for start, length in zip(starts, lengths, strict=True)]
     indexes = [

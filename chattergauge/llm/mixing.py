@@ -81,9 +81,9 @@ def plan_mix(
     without words and sources without a positive weight are never picked. Repeated rows are served
     together, and equal finish times go in hashed order, so reruns with one `seed` agree.
     """
-    size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
+    size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size")
     # Inside an array a null source is equal to itself, and so can be joined on.
-    sized = docs.select(*document_key("source"), F.array("source").alias("lane"), size.alias("size"))
+    sized = docs.select(*document_key("source"), F.array("source").alias("lane"), size)
     ledger = stored(sized.groupBy(*KEY, "lane", "size").agg(F.sum("size").alias("words")))
     rows, words = ledger.agg(F.count("*"), F.sum("words")).first()
     budget = (words or 0) if budget is None else budget

@@ -68,7 +68,7 @@ def with_components(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) -> DataFrame:
-    """One unchanged row of each component: the one with the least id, chosen repeatably on a tie."""
+    """One unchanged row of each component: that with the least id, chosen repeatably on a tie."""
     classes = _classify(docs, similarity, SHINGLES_PER_TILE)
     leaders = classes.where(F.struct(*KEY, "doc_id") == F.col("leader")).select(*KEY)
     details = F.to_json(F.struct(*(given(name) for name in docs.columns if name != "text")))
@@ -145,8 +145,8 @@ def _components(sets: DataFrame, similarity: Similarity, tile_size: int) -> Data
     """The `label` of each set that may have links. Connected sets, and only they, share one."""
     postings = sets.select("set_id", "weight", "rarity", F.explode("prefix").alias("token"))
     clusters = stored(_clusters(postings, tile_size))
-    seats = clusters.select("tile", F.explode(F.array("set_id", "pivot")).alias("set_id")).distinct()
-    tiles = seats.withColumn("label", F.col("set_id")).join(sets, "set_id")
+    seats = clusters.select("tile", F.explode(F.array("set_id", "pivot")).alias("set_id"))
+    tiles = seats.distinct().withColumn("label", F.col("set_id")).join(sets, "set_id")
     labelled = stored(_merge(clusters.withColumn("label", F.col("set_id")), tiles, similarity))
 
     regrouped = stored(_regroup(labelled, tile_size))

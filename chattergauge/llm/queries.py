@@ -74,8 +74,8 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every web page."""
     pages = read_texts(spark, sf_dir, "pages")
-    extracted = with_main_text(pages, learn_weights(pages))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    length = F.length("text").cast("long").alias("n_chars")
+    return with_main_text(pages, learn_weights(pages)).select("page_id", "url", "text", length)
 
 
 def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:

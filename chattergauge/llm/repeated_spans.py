@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from chattergauge.functions.planning import computed_once
-from chattergauge.llm.frames import document_key, given, joined, limit_arrow_batches, unwrap, whole_text
+from chattergauge.llm.frames import (
+    document_key,
+    given,
+    joined,
+    limit_arrow_batches,
+    unwrap,
+    whole_text,
+)
 from chattergauge.llm.kernels.sentences import SpanRule, Spans
 
 DEFAULT_RULE = SpanRule()

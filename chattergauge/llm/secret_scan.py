@@ -33,7 +33,9 @@ CANDIDATE = (
 )
 # Words that announce a credential, words that announce a harmless code, and words of paths.
 SECRET_WORDS = "auth|bearer|credential|key|pass|pwd|secret|token"
-HARMLESS_WORDS = "build|checksum|commit|digest|etag|hash|md5|request|revision|sha|trace|uuid|version"
+HARMLESS_WORDS = (
+    "build|checksum|commit|digest|etag|hash|md5|request|revision|sha|trace|uuid|version"
+)
 PLACEHOLDER_WORDS = r"changeme|dummy|example|placeholder|redacted|sample|your|xxxx|\*\*\*\*|^[$<{%]"
 SAMPLE_PATHS = "doc|example|fixture|lock|readme|sample|test"
 SETTINGS_PATHS = "conf|credential|env|properties|secret|settings"

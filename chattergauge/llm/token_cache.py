@@ -9,7 +9,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chattergauge.llm.frames import KEY, document_key, joined, limit_arrow_batches, stored, unwrap, whole_text
+from chattergauge.llm.frames import (
+    KEY,
+    document_key,
+    joined,
+    limit_arrow_batches,
+    stored,
+    unwrap,
+    whole_text,
+)
 from chattergauge.llm.kernels.tokenizer import TokenizerFile
 from chattergauge.operators.groups import salted_join
 from chattergauge.sources.tables import Table

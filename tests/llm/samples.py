@@ -20,7 +20,7 @@ def prose(seed: object, words: int, vocabulary: int = 5000) -> str:
     """Random words in sentences of eight."""
     rng = random.Random(str(seed))
     drawn = (random.Random(rng.randrange(vocabulary)) for _ in range(words))
-    spelled = ("".join(word.choices(string.ascii_lowercase, k=word.randint(3, 8))) for word in drawn)
+    spelled = ("".join(own.choices(string.ascii_lowercase, k=own.randint(3, 8))) for own in drawn)
     return " ".join(word + "." * (n % 8 == 7) for n, word in enumerate(spelled))
 
 

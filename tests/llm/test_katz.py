@@ -99,4 +99,5 @@ def test_model_of_an_empty_table(spark):
     model = fit_katz(documents(spark, []))
     assert collected(model.score(documents(spark, []))) == []
     (row,) = collected(model.score(documents(spark, [(1, "any words")])))
-    assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score, row.score) == (3, 0, 0, 0, 0)
+    assert (row.n_tokens, row.n_known, row.train_tokens) == (3, 0, 0)
+    assert row.base_score == row.score == 0

@@ -10,7 +10,15 @@ from chattergauge.llm.kernels.shingles import Similarity
 from chattergauge.llm.near_duplicates import drop_near_duplicates, with_components
 from chattergauge.llm.queries import near_duplicate_groups
 from tests.comparison import assert_same_rows, run_statement
-from tests.llm.samples import ODD_ROWS, collected, documents, lower_words, prose, replaced, statement
+from tests.llm.samples import (
+    ODD_ROWS,
+    collected,
+    documents,
+    lower_words,
+    prose,
+    replaced,
+    statement,
+)
 
 
 def shingles_of(text):

@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from chattergauge.llm.decision_list import Condition, DecisionList, Rule, learn_decision_list
+from chattergauge.llm.frames import read_table
 from chattergauge.llm.quality import drop_junk, learn_quality_rules, with_quality
 from chattergauge.llm.queries import quality_verdicts
 from tests.comparison import assert_same_rows, run_statement
@@ -43,7 +44,8 @@ def test_statistics_and_verdicts_of_hand_worked_texts(spark):
     assert len(result) == len(rows)
     assert {text: tuple(by_text[text][name] for name in COUNTS) for text in cases} == cases
     for text, expected in verdicts.items():
-        assert (by_text[text].base_failed, by_text[text].kept, by_text[text].rejected_by) == expected
+        row = by_text[text]
+        assert (row.base_failed, row.kept, row.rejected_by) == expected
 
 
 def test_covering_recovers_planted_rules_despite_wrong_labels():
@@ -75,7 +77,7 @@ def test_query_agrees_with_its_statement_and_runs_no_python(spark, medium_dir, c
 
 
 def test_rules_hold_for_labels_that_they_were_not_learned_from(spark, medium_dir):
-    docs, labels = (spark.read.parquet(f"{medium_dir}/{n}.parquet") for n in ("documents", "labels"))
+    docs, labels = (read_table(spark, medium_dir, name) for name in ("documents", "labels"))
     rules = learn_quality_rules(docs, labels.where("doc_id % 3 > 0"))
     judged = with_quality(docs.join(labels.where("doc_id % 3 = 0"), "doc_id"), rules).collect()
     assert np.mean([(row.rejected_by is None) == row.quality for row in judged]) >= 0.95

@@ -88,7 +88,7 @@ def test_entities_and_revealing_terms_are_masked_and_nothing_else(spark, limit):
     result = collected(sanitise(documents(spark, ROWS), POLICY, limit))
     expected = [(doc_id, MASKED.get(text, text)) for doc_id, text in ROWS]
     assert sorted((row[:2] for row in result), key=str) == sorted(expected, key=str)
-    assert [row.spans for row in result if row.doc_id == 1] == [[("email", 2, 15), ("term", 19, 26)]]
+    assert {row.doc_id: row.spans for row in result}[1] == [("email", 2, 15), ("term", 19, 26)]
 
 
 def test_query_lists_the_spans_of_the_plain_patterns(spark, medium_dir):
