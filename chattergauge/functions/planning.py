@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 SALT_BUCKETS = 1024
 
 
-def computed_once(value: Column) -> Column:
+def computed_once(value: Column | str) -> Column:
     """Select `value` so that later filters read it instead of computing it again.
 
     Spark pushes a filter below a projection by copying the projected expression into it, which

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chattergauge.functions.strict_json import value_at
+from chattergauge.functions.strict_json import is_valid, value_at
 from chattergauge.functions.text import is_blank, strip_edges
 
 POSITIVE = "positive"
@@ -22,6 +22,7 @@ HTTP_ERROR = "http_error"
 BAD_BODY = "bad_body"
 BLANK = "blank"
 UNSCORED = "unscored"
+FAILED = "failed"
 
 # The longest input that the remote model accepts, in code points.
 SCORER_INPUT_LENGTH = 512
@@ -58,10 +59,24 @@ def is_success(http_status: Column) -> Column:
     return F.coalesce(http_status.between(200, 299), F.lit(False))
 
 
-def first_candidate(reply: Column) -> Column:
-    """The first object of a parsed `[[{...}]]` or `[{...}]`, even if a later one scores higher."""
+def first_candidate(body: Column, document: Column) -> Column:
+    """The first object of `[[{...}]]` or `[{...}]`, even if a later one scores higher.
+
+    `document` is the parsed `body`. A body with a repeated key has none, and is peeled instead.
+    """
+
+    def first_element(text: Column) -> Column:
+        return F.get(F.from_json(text, "array<string>"), 0)
+
     fields = "struct<label:variant,score:variant>"
-    return F.coalesce(value_at(reply, "$[0][0]", fields), value_at(reply, "$[0]", fields))
+    peeled = F.when(body.rlike(r"\A\s*\[\s*\{"), first_element(body)).when(
+        body.rlike(r"\A\s*\[\s*\[\s*\{"), first_element(first_element(body))
+    )
+    return F.coalesce(
+        value_at(document, "$[0][0]", fields),
+        value_at(document, "$[0]", fields),
+        F.when(document.isNull() & is_valid(body), F.from_json(peeled, fields)),
+    )
 
 
 def verdict_of(candidate: Column) -> dict[str, Column]:

@@ -1,12 +1,18 @@
 """JSON parsing that accepts a text only if all of it is one valid JSON value.
 
 Spark's parsers stop after the first value and ignore whatever follows, so a complete page followed
-by a proxy's error text would pass. Here the text is parsed inside an envelope that ends in a
-marker, and counts only if the parser reaches that marker.
+by a proxy's error text would pass. Here the text is parsed as the middle of a list of three, and
+counts only if both of its neighbours are a seal that no text can guess. A text that closes the list
+itself, or opens another, loses one of the two.
+
+A key may be repeated within an object. Its last value counts.
 """
 
 from __future__ import annotations
 
+import secrets
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,37 +21,62 @@ _STRICT_OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "rejected",
 }
+_SEAL = secrets.token_hex(8)
+_SEALED = f'{{"seal":"{_SEAL}"}}'
 
 
 def _enveloped(text: Column | str) -> Column:
-    return F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
+    return F.concat(F.lit(f'{{"values":[{_SEALED},'), text, F.lit(f",{_SEALED}]}}"))
+
+
+def _typed(text: Column | str, kind: str) -> Column:
+    """The envelope's list of `kind`, or null if any syntax or type is wrong.
+
+    It comes as the only element of an array, so that a lambda can use it without parsing again.
+    """
+    schema = f"values array<{kind}>, rejected string"
+    parsed = F.from_json(_enveloped(text), schema, _STRICT_OPTIONS)
+    return F.transform(F.array(parsed), lambda it: F.when(it["rejected"].isNull(), it["values"]))
+
+
+def is_valid(text: Column | str) -> Column:
+    def is_sealed(values: Column) -> Column:
+        ends = F.get(values, 0).contains(_SEAL) & F.get(values, 2).contains(_SEAL)
+        return F.coalesce((F.size(values) == 3) & ends, F.lit(False))
+
+    return F.exists(_typed(text, "string"), is_sealed)
+
+
+def string_at(text: Column | str, *path: str) -> Column:
+    """The string under a path of keys in a valid text; null if there is anything else."""
+    schema = reduce(lambda inner, key: f"struct<{key}:{inner}>", reversed(path), "variant")
+    value = reduce(lambda outer, key: outer[key], path, F.from_json(text, schema))
+    # Of all JSON values, only a string can be cast to binary.
+    return value.try_cast("binary").cast("string")
 
 
 def parse_document(text: Column | str) -> Column:
-    """A text of any shape, parsed for `value_at`."""
+    """A text of any shape, parsed for `value_at`. This parser gives null for a repeated key."""
     return F.try_parse_json(_enveloped(text))
 
 
 def value_at(document: Column, path: str, kind: str) -> Column:
     """What a parsed document has at `path`, as `kind`; null if it is not valid or has no such."""
-    complete = F.try_variant_get(document, "$.complete", "boolean")
-    single = F.try_variant_get(document, "$.values[1]", "variant").isNull()
-    value = F.try_variant_get(document, path.replace("$", "$.values[0]", 1), kind)
-    return F.when(complete & single, value)
+    first, last = (F.try_variant_get(document, f"$.values[{n}].seal", "string") for n in (0, 2))
+    value = F.try_variant_get(document, path.replace("$", "$.values[1]", 1), kind)
+    return F.when((first == _SEAL) & (last == _SEAL), value)
 
 
-def parse_as(text: Column | str, schema: str) -> Column:
-    """The JSON value as `schema`, with null for parts that do not fit; null if it is not valid.
+def parse_field(text: Column | str, name: str, kind: str) -> Column:
+    """A field of a JSON object as `kind`, with null for parts that do not fit; null if not valid.
 
     The typed parser skips unwanted fields and allows repeated keys, but it cannot tell a wrong type
     from broken syntax. The few texts that it rejects get a second look as documents.
     """
 
-    def only_value(envelope: Column) -> Column:
-        whole = envelope["complete"] & (F.size(envelope["values"]) == 1)
-        return F.when(whole & envelope["rejected"].isNull(), F.get(envelope["values"], 0))
+    def field_if_sealed(values: Column) -> Column:
+        first, value, last = (F.get(values, place) for place in range(3))
+        return F.when((first["seal"] == _SEAL) & (last["seal"] == _SEAL), value[name])
 
-    envelope_schema = f"values array<{schema}>, complete boolean, rejected string"
-    parsed = F.from_json(_enveloped(text), envelope_schema, _STRICT_OPTIONS)
-    typed = F.transform(F.array(parsed), only_value)[0]
-    return F.coalesce(typed, value_at(parse_document(text), "$", schema))
+    typed = F.transform(_typed(text, f"struct<{name}:{kind}, seal:string>"), field_if_sealed)[0]
+    return F.coalesce(typed, value_at(parse_document(text), f"$.{name}", kind))

@@ -82,10 +82,15 @@ def test_first_candidate_wins_and_other_shapes_have_none(check):
         '{"label":"P","score":0.5}': None,
         "[[]]": None,
         "oops": None,
+        '[{"label":"negative","score":0.9}]],"x":[1': None,
+        '[{"label":"negative","score":0.9},{"x":1,"x":2}]': ("negative", 0.9),
+        '[[{"label":"P","label":"N","score":"1"}],3]': ("N", 0.0),
+        '[{"x":1,"x":2}] and more': None,
+        '["{}",{"x":1,"x":2}]': None,
     }
 
     def verdict(body):
-        candidate = sentiment.first_candidate(strict_json.parse_document(body))
+        candidate = sentiment.first_candidate(body, strict_json.parse_document(body))
         return F.when(candidate.isNotNull(), F.struct(*sentiment.verdict_of(candidate).values()))
 
     check(verdict, cases)
@@ -94,9 +99,12 @@ def test_first_candidate_wins_and_other_shapes_have_none(check):
 def test_json_must_be_valid_as_a_whole(check):
     invalid = ['{"a":[1]} x', '{"a":[1]}}', '{"a":[1]},{}', '{"a":[1],"b":', "{'a':[1]}"]
     invalid += ['{"b":NaN,"a":[1]}', '{"b":tru,"a":[1]}', '{"b":"\n","a":[1]}', ""]
+    invalid += ['{"a":[1]}],"x":[1', '{}],"values":[{},{"a":[1]}', '{"a":[1]},{}]}', None]
     valid = {' {"a":[1]}\n': [1], '{"b":1,"b":2,"a":[]}': [], '{"a":[1,{}]}': [1, None]}
     cases = dict.fromkeys(invalid) | valid
-    check(lambda value: strict_json.parse_as(value, "struct<a:array<int>>")["a"], cases)
+    check(lambda value: strict_json.parse_field(value, "a", "array<int>"), cases)
+    scalars = dict.fromkeys(["null", '"x"', "1.5", "[]"], True)
+    check(strict_json.is_valid, {body: body in valid for body in cases} | scalars)
 
 
 def test_days_are_utc_also_before_the_epoch(check):
