@@ -28,14 +28,17 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    previous = {name: spark.conf.get(name) for name in settings}
+    previous = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in previous.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def in_parallel[T, R](spark: SparkSession, job: Callable[[T], R], items: Collection[T]) -> list[R]:

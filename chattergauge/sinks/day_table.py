@@ -3,17 +3,25 @@
 from __future__ import annotations
 
 import secrets
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import NamedTuple
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from chattergauge.functions.times import shifted, utc_day
+from chattergauge.functions.times import utc_day
+from chattergauge.sources.history import Span, time_spans, within
 from chattergauge.sources.tables import Table
-from chattergauge.storage import Folder, persisted
+from chattergauge.storage import (
+    Folder,
+    current_entries,
+    finish_replacing,
+    pending_entries,
+    persisted,
+    replacing_entries,
+    write_times_with_statistics,
+)
 
 DAY_COLUMN = "day"
 
@@ -22,27 +30,8 @@ DAY_COLUMN = "day"
 WRITE_ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
 
 
-class Span(NamedTuple):
-    """The stretch of a UTC day that is of interest, in microseconds since the epoch."""
-
-    day: str
-    first: int
-    last: int
-
-
-def time_spans(rows: DataFrame, time: str, margin_seconds: int = 0) -> list[Span]:
-    """Spans that cover each row's `time` and a margin of under half a day, one for each day."""
-    ends = [shifted(time, margin) for margin in (-margin_seconds, margin_seconds)]
-    earliest, latest = map(F.unix_micros, ends)
-    spans = (
-        rows.withColumn(DAY_COLUMN, F.explode(F.array(*map(utc_day, ends))))
-        .groupBy(F.col(DAY_COLUMN).cast("string"))
-        .agg(F.min(earliest), F.max(latest))
-    )
-    return [Span(*span) for span in spans.collect()]
-
-
 def write_by_day(rows: DataFrame, time: str, path: str) -> None:
+    write_times_with_statistics(rows.sparkSession)
     (
         rows.withColumn(DAY_COLUMN, utc_day(time))
         .write.option(WRITE_ATTEMPT_OPTION, secrets.randbelow(2**31))
@@ -70,44 +59,60 @@ class DayTable:
     layout: Table
     time: str
 
+    @property
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.root)
+
     def is_empty(self) -> bool:
-        return Folder(self.spark, self.root).is_empty()
+        return self._folder.is_empty() and not pending_entries(self._folder)
 
     def read(self) -> DataFrame:
-        if self.is_empty():
-            return self.layout.empty(self.spark)
-        return self.layout.read(self.spark, self.root)
+        if pending_entries(self._folder):
+            return self._rows(list(current_entries(self._folder).values()))
+        return self._rows([] if self._folder.is_empty() else [self._folder])
+
+    def read_days(self, days: Iterable[date]) -> DataFrame:
+        """The rows of some days. Other days are not even listed."""
+        root, pending = self._folder, pending_entries(self._folder)
+        names = sorted({f"{DAY_COLUMN}={day}" for day in days})
+        folders = (pending.get(name) or root / name for name in names)
+        return self._rows([folder for folder in folders if folder.exists()])
 
     def read_during(self, spans: Sequence[Span]) -> DataFrame:
-        """The rows within `spans`. Other days are not listed, and other row groups are skipped."""
-        days = {f"{self.root}/{DAY_COLUMN}={span.day}": span for span in spans}
-        wanted = {path: span for path, span in days.items() if Folder(self.spark, path).exists()}
-        if not wanted:
+        """At least the rows within `spans`. Files and pages with other times are skipped."""
+        days = (day for span in spans for day in span.days())
+        return self.read_days(days).where(within(spans, self.time))
+
+    def _rows(self, folders: Sequence[Folder]) -> DataFrame:
+        if not folders:
             return self.layout.empty(self.spark)
-        within = " OR ".join(
-            f"`{self.time}` BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
-            for _, first, last in wanted.values()
-        )
-        return self.layout.read(self.spark, *wanted).where(within)
+        return self.layout.read(self.spark, *(folder.path for folder in folders))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as they are, without a shuffle."""
+        finish_replacing(self._folder)
         write_by_day(rows.select(*self.layout.columns), self.time, self.root)
 
-    def append_missing(self, rows: DataFrame) -> None:
+    def append_missing(self, rows: DataFrame, gather: bool = False) -> None:
         """Add those of these distinct rows that the table lacks, completing a broken write."""
         with self._missing(rows) as missing:
-            self.append(missing)
+            self.append(gathered_by_day(missing, self.time) if gather else missing)
 
     def append_new(self, rows: DataFrame) -> None:
         """Like `append_missing`, for rows that may repeat a key among themselves."""
         distinct = rows.select(*self.layout.columns).dropDuplicates(list(self.layout.key))
-        with self._missing(distinct) as missing:
-            self.append(gathered_by_day(missing, self.time))
+        self.append_missing(distinct, gather=True)
+
+    def replace_days(self, rows: DataFrame) -> None:
+        """Make `rows` the whole content of the days that they cover, for all days or for none."""
+        with replacing_entries(self.spark, self.root) as staging:
+            whole_days = gathered_by_day(rows.select(*self.layout.columns), self.time)
+            write_by_day(whole_days, self.time, staging)
 
     @contextmanager
     def _missing(self, rows: DataFrame) -> Iterator[DataFrame]:
         """The semi-join lets Spark sift the stored keys in place whenever the batch is small."""
+        finish_replacing(self._folder)
         if self.is_empty():
             yield rows
             return

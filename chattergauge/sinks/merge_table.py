@@ -5,17 +5,20 @@ from __future__ import annotations
 import re
 from collections import deque
 from collections.abc import Callable, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chattergauge.sources.tables import Table
-from chattergauge.storage import Folder, OwnedFolder
+from chattergauge.storage import Folder, OwnedFolder, write_times_with_statistics
 
 Combine = Callable[[DataFrame], DataFrame]
 
 # A replaced part stays for this many further loads, so that running reads can finish.
 RETAINED_LOADS = 360
+# A part with this many loads is left to `compact`, which bounds what any one load has to rewrite.
+SEALED_LOADS = 64
 
 _PART_NAME = re.compile(r"loads-(\d+)-(\d+)-\w+")
 
@@ -27,6 +30,10 @@ class Part(NamedTuple):
     last: int
     folder: Folder
 
+    @property
+    def loads(self) -> int:
+        return self.last - self.first + 1
+
 
 class MergeTable:
     """Numbered loads of changes, which `combine` reduces to the current rows.
@@ -34,8 +41,8 @@ class MergeTable:
     `combine` maps rows of `layout` to rows of `layout`, and must not depend on how they were split
     into loads. A load is written to a new folder and counts once Spark has marked it a success, so
     a failed load leaves the table as it was. It absorbs the newest parts that hold no more loads
-    than it does; n loads thus lie in about log n parts, and no row is rewritten more often than
-    that. One writer at a time is assumed.
+    than it does, until they are sealed. Files are sorted by time, for reads of a few spans. One
+    writer at a time is assumed.
     """
 
     def __init__(self, spark: SparkSession, root: str, layout: Table, combine: Combine):
@@ -51,9 +58,10 @@ class MergeTable:
         """The number of the last load that this table is known to hold, or -1."""
         return self._parts[-1].last if self._parts else -1
 
-    def read(self) -> DataFrame:
+    def read(self, only: Combine | None = None) -> DataFrame:
+        """The current rows. `only` may narrow the parts to whole keys before they are combined."""
         parts = self._current_parts()
-        rows = self._rows(parts)
+        rows = only(self._rows(parts)) if only else self._rows(parts)
         return self._combined(rows) if len(parts) > 1 else rows
 
     def merge(self, changes: DataFrame, load: int | None = None) -> None:
@@ -67,7 +75,7 @@ class MergeTable:
                 "another checkpoint than the one that filled it"
             )
         kept, first = list(self._parts), self.last_load + 1
-        while kept and kept[-1].last - kept[-1].first <= load - first:
+        while kept and kept[-1].loads <= min(load - first + 1, SEALED_LOADS - 1):
             first = kept.pop().first
         rows = changes.select(*self.layout.columns).union(self._rows(self._parts[len(kept) :]))
         self._commit(self._combined(rows), kept, first, load)
@@ -76,6 +84,12 @@ class MergeTable:
         """Make `rows`, which may be derived from the table, its whole content."""
         self._commit(rows.select(*self.layout.columns), [], 0, self.last_load + 1)
 
+    def compact(self) -> None:
+        """Combine the sealed parts into one. This may run beside the job that fills the table."""
+        sealed = list(takewhile(lambda part: part.loads >= SEALED_LOADS, self._current_parts()))
+        if len(sealed) > 1:
+            self._write(self._combined(self._rows(sealed)), sealed[0].first, sealed[-1].last)
+
     def _combined(self, rows: DataFrame) -> DataFrame:
         return self._combine(rows).select(*self.layout.columns)
 
@@ -84,12 +98,19 @@ class MergeTable:
             return self.layout.empty(self.spark)
         return self.layout.read(self.spark, *(part.folder.path for part in parts))
 
-    def _commit(self, rows: DataFrame, kept: list[Part], first: int, last: int) -> None:
+    def _write(self, rows: DataFrame, first: int, last: int) -> Part:
         folder = OwnedFolder(self._root, f"loads-{first}-{last}")
+        if times := [name for name, kind in self.layout.columns.items() if kind == "timestamp"]:
+            write_times_with_statistics(rows.sparkSession)
+            rows = rows.sortWithinPartitions(times[0])
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(folder.path, mode="append")
+        return Part(first, last, folder)
+
+    def _commit(self, rows: DataFrame, kept: list[Part], first: int, last: int) -> None:
+        part = self._write(rows, first, last)
         self._replaced.append(self._parts[len(kept) :])
-        self._parts = [*kept, Part(first, last, folder)]
+        self._parts = [*kept, part]
         if len(self._replaced) > RETAINED_LOADS:
             for part in self._replaced.popleft():
                 if isinstance(part.folder, OwnedFolder):
@@ -99,7 +120,7 @@ class MergeTable:
         """The finished parts that together hold every load once, oldest first."""
         names = filter(None, map(_PART_NAME.fullmatch, self._root.names()))
         parts: list[Part] = []
-        for name in sorted(names, key=lambda found: int(found[2]), reverse=True):
+        for name in sorted(names, key=lambda found: (-int(found[2]), int(found[1]))):
             first, last = int(name[1]), int(name[2])
             needed = not parts or last < parts[0].first
             if needed and (self._root / f"{name[0]}/_SUCCESS").exists():

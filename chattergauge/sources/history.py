@@ -2,26 +2,61 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date, timedelta
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chattergauge.functions.times import DAY, MINUTE, period_number
 
-def _first_and_last_micros(rows: DataFrame, time: str) -> tuple[int | None, int | None]:
-    micros = F.unix_micros(time)
-    return rows.agg(F.min(micros), F.max(micros)).first()
+MICROS = 1_000_000
+# Beyond this many spans the narrowest gaps are bridged, which keeps the scans' filter short.
+MAX_SPANS = 64
 
 
-def within_span_of(rows: DataFrame, time: str) -> Column:
-    """Whether `time` lies between its least and greatest value in `rows`."""
-    ends = _first_and_last_micros(rows, time)
-    return F.col(time).between(*(F.timestamp_micros(F.lit(end)) for end in ends))
+class Span(NamedTuple):
+    """A stretch of time with both of its ends, in microseconds since the epoch."""
+
+    first: int
+    last: int
+
+    def days(self) -> list[date]:
+        numbers = range(self.first // (DAY * MICROS), self.last // (DAY * MICROS) + 1)
+        return [date(1970, 1, 1) + timedelta(days) for days in numbers]
+
+
+def time_spans(rows: DataFrame, time: str, margin_seconds: int = 0) -> list[Span]:
+    """Ordered spans that cover each row's `time` and a margin. A late row gets its own."""
+    micros, margin = F.unix_micros(time), margin_seconds * MICROS
+    minutes = rows.groupBy(period_number(time, MINUTE)).agg(F.min(micros), F.max(micros))
+    spans: list[Span] = []
+    for _, first, last in sorted(minutes.collect()):
+        adjoins = spans and first - margin <= spans[-1].last + MINUTE * MICROS
+        spans.append(Span(spans.pop().first if adjoins else first - margin, last + margin))
+    return spans
+
+
+def within(spans: Sequence[Span], time: str) -> Column:
+    """A filter that scans can skip data by, and that passes every `time` in the ordered `spans`."""
+    if not spans:
+        return F.lit(False)
+    gaps = [(before.last, after.first) for before, after in pairwise(spans)]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_SPANS - 1])
+    ends = [spans[0].first, *(end for gap in widest for end in gap), spans[-1].last]
+    return F.expr(
+        " OR ".join(
+            f"`{time}` BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
+            for first, last in zip(ends[::2], ends[1::2], strict=True)
+        )
+    )
 
 
 def successive_loads(rows: DataFrame, time: str, loads: int) -> list[DataFrame]:
     """Divide all rows into `loads` equal spans of their non-null `time`, oldest first."""
-    first, last = _first_and_last_micros(rows, time)
+    first, last = rows.agg(F.min(F.unix_micros(time)), F.max(F.unix_micros(time))).first()
     if first is None:
         return [rows] * loads
     edges = [first + (last + 1 - first) * step // loads for step in range(loads + 1)]

@@ -8,10 +8,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
+from py4j.java_gateway import JavaObject
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_PENDING = "_pending"
 
 
 class Folder:
@@ -40,17 +42,20 @@ class Folder:
         """The bytes in this file, or in all files below this folder."""
         return self._files.getContentSummary(self._path).getLength()
 
-    def _visible_names(self) -> Iterator[str]:
+    def _visible_entries(self) -> Iterator[tuple[str, JavaObject]]:
         entries = self._files.listStatus(self._path) if self.exists() else ()
-        names = (entry.getPath().getName() for entry in entries)
-        return (name for name in names if not name.startswith((".", "_")))
+        named = ((entry.getPath().getName(), entry) for entry in entries)
+        return ((name, entry) for name, entry in named if not name.startswith((".", "_")))
 
     def names(self) -> list[str]:
         """The names directly inside, without hidden ones; none if the folder is missing."""
-        return sorted(self._visible_names())
+        return sorted(name for name, _ in self._visible_entries())
+
+    def file_sizes(self) -> list[int]:
+        return [entry.getLen() for _, entry in self._visible_entries()]
 
     def is_empty(self) -> bool:
-        return not any(self._visible_names())
+        return not any(self._visible_entries())
 
     def move_to(self, target: Folder) -> None:
         self._files.mkdirs(target._path.getParent())
@@ -94,6 +99,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder.path
 
 
+def write_times_with_statistics(spark: SparkSession) -> None:
+    """Have this session write Parquet's standard timestamps.
+
+    Spark's default is an obsolete type without statistics, so no filter on time could skip data.
+    """
+    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a table on shared storage, for plans that use them several times.
 
@@ -128,17 +141,37 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
 def replacing_entries(spark: SparkSession, root: str) -> Iterator[str]:
     """Yield a staging folder whose entries afterwards take the place of their namesakes in `root`.
 
-    Nothing changes unless the whole write succeeds, and other entries are left alone. What is
-    replaced is kept under `_replaced/<time>`, so that a bad model or rebuild can be rolled back.
+    One rename commits them all, and nothing changes before it. If the run dies while it moves them
+    into place, `pending_entries` shows readers the rest and the next writer finishes the moves.
+    Other entries are left alone. What is replaced is kept under `_replaced/<time>`, so that a bad
+    model or rebuild can be rolled back.
     """
     target = Folder(spark, root)
+    finish_replacing(target)
     staging = OwnedFolder(target / "_staging", f"{datetime.now(UTC):%Y%m%dT%H%M%S}")
     try:
         yield staging.path
-        for name in staging.names():
-            current = target / name
-            if current.exists():
-                current.move_to(target / f"_replaced/{staging.name}/{name}")
-            (staging / name).move_to(current)
+        staging.move_to(target / f"{_PENDING}/{staging.name}")
     finally:
         staging.remove()
+    finish_replacing(target)
+
+
+def pending_entries(root: Folder) -> dict[str, Folder]:
+    """Entries that were committed but are not in place yet. They stand for their namesakes."""
+    commits = (root / f"{_PENDING}/{commit}" for commit in (root / _PENDING).names())
+    return {name: commit / name for commit in commits for name in commit.names()}
+
+
+def current_entries(root: Folder) -> dict[str, Folder]:
+    return {name: root / name for name in root.names()} | pending_entries(root)
+
+
+def finish_replacing(root: Folder) -> None:
+    for commit in (root / _PENDING).names():
+        pending, replaced = root / f"{_PENDING}/{commit}", root / f"_replaced/{commit}"
+        for name in pending.names():
+            if (root / name).exists():
+                (root / name).move_to(replaced / name)
+            (pending / name).move_to(root / name)
+        pending.move_to(replaced / "_finished")
