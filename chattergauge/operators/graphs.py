@@ -8,6 +8,7 @@ from itertools import islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chattergauge.operators.groups import salted_join
 from chattergauge.storage import cut_lineage, persisted
 
 STEPS_PER_CHECKPOINT = 8
@@ -32,17 +33,27 @@ def connected_components(links: DataFrame) -> DataFrame:
     merges = []
     links = cut_lineage(_distinct_links(links))
     components = links.select(F.col("a").alias("node"), F.col("a").alias("component")).limit(0)
-    while not links.isEmpty():
-        merges.append(cut_lineage(_choose_leaders(links, step=len(merges))))
-        links = cut_lineage(_contract(links, merges[-1]))
-    for leaders in reversed(merges):
-        later = components.withColumnRenamed("node", "leader")
-        components = leaders.join(later, "leader", "left").select(
+    while size := links.count():
+        leaders = cut_lineage(_choose_leaders(links, step=len(merges)))
+        merges.append((leaders, size))
+        links = cut_lineage(_contract(links, leaders, size))
+    for leaders, size in reversed(merges):
+        components = _look_up(leaders, components, "leader", size, "left").select(
             "node", F.coalesce("component", "leader").alias("component")
         )
     return components
 
 
+def _look_up(
+    rows: DataFrame, nodes: DataFrame, end: str, links: int, how: str = "inner"
+) -> DataFrame:
+    """Join `nodes` to one `end` of rows, with salt if there are `links` enough for a large hub."""
+    nodes = nodes.withColumnRenamed("node", end)
+    if links <= MIN_LINKS_PER_TASK:
+        return rows.join(nodes, end, how)
+    return salted_join(rows, nodes, [end], rows.columns, how)
+
+
 def _distinct_links(links: DataFrame) -> DataFrame:
     ordered = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
     return links.where(F.col("a") != F.col("b")).select(*ordered).distinct()
@@ -60,9 +71,9 @@ def _choose_leaders(links: DataFrame, step: int) -> DataFrame:
     return both_directions(links).groupBy("node").agg(leader.alias("leader"))
 
 
-def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
+def _contract(links: DataFrame, leaders: DataFrame, size: int) -> DataFrame:
     for end in "ab":
-        joined = links.join(leaders.withColumnRenamed("node", end), end)
+        joined = _look_up(links, leaders, end, size)
         links = joined.drop(end).withColumnRenamed("leader", end)
     return _distinct_links(links)
 
@@ -86,7 +97,7 @@ def page_rank(
     if size == 0:
         return nodes.withColumn("score", F.lit(0.0))
 
-    moves = _transitions(edges, nodes)
+    moves = _transitions(edges, nodes, ends)
     if size <= max_broadcast_nodes:
         cores = links.sparkSession.sparkContext.defaultParallelism
         tasks = min(ends // MIN_LINKS_PER_TASK + 1, cores)
@@ -122,9 +133,9 @@ def _is_accurate(ranked: DataFrame, damping: float, teleport: float, tolerance:
     return ranked.agg(bound / (1 - damping) <= half).first()[0]
 
 
-def _transitions(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+def _transitions(edges: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
     """The share of its score that a node passes on, and a weightless loop that keeps its state."""
-    passed = edges.join(nodes, "node").select(
+    passed = _look_up(edges, nodes, "node", size).select(
         "node", "neighbour", (F.col("weight") / F.col("strength")).alias("share")
     )
     loops = nodes.select("node", F.col("node").alias("neighbour"), F.lit(0.0).alias("share"))

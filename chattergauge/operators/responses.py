@@ -2,7 +2,8 @@
 
 The `*_sightings` functions work row by row and keep repeated responses, which does no harm to
 callers that take a first, a last or a set. Callers that count apply `once_each`. That comes after
-parsing, so the shuffle carries only the columns in use and never a raw body.
+parsing, so the shuffle carries only the columns in use and never a raw body. Jobs that need both
+the items and the rejects keep `parse_pages` of the responses and pass that in their place.
 """
 
 from __future__ import annotations
@@ -15,10 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chattergauge.functions.planning import computed_once
-from chattergauge.functions.strict_json import parse_as, parse_document, value_at
+from chattergauge.functions.strict_json import is_valid, parse_field, string_at
 from chattergauge.functions.tags import article_text
 from chattergauge.functions.text import or_empty
 from chattergauge.functions.times import parse_utc_instant
+from chattergauge.operators.groups import salted_join
 
 # What identifies a poll, a video within a poll, and an item within a response.
 POLL = ("feed", "keyword", "polled_at")
@@ -37,32 +39,32 @@ class PageFormat:
     source: str
     list_field: str
     item_schema: str
-    refusal_path: str
+    refusal_path: tuple[str, ...]
 
     def items(self) -> Column:
         """The list in a response's `body`; null if the response is not usable."""
-        schema = f"struct<{self.list_field}:array<struct<{self.item_schema}>>>"
-        return parse_as("body", schema)[self.list_field]
+        return parse_field("body", self.list_field, f"array<struct<{self.item_schema}>>")
 
 
 NEWS_PAGE = PageFormat(
     "news",
     "articles",
     "source:struct<name:string>, title:string, description:string, url:string, publishedAt:string",
-    "$.message",
+    ("message",),
 )
 VIDEO_PAGE = PageFormat(
     "video",
     "items",
-    "id:struct<kind:string, videoId:string>, snippet:struct<title:string, channelId:string>",
-    "$.error.message",
+    "id:struct<kind:string, videoId:string>, "
+    "snippet:struct<title:string, channelId:string, publishedAt:string>",
+    ("error", "message"),
 )
 COMMENT_PAGE = PageFormat(
     "comment",
     "items",
     "id:string, snippet:struct<topLevelComment:struct<snippet:struct<"
     "textOriginal:string, authorChannelId:struct<value:string>, likeCount:bigint>>>",
-    "$.error.message",
+    ("error", "message"),
 )
 
 
@@ -79,8 +81,17 @@ def has_comment_text(item: Column) -> Column:
     return top_level_comment(item)["textOriginal"] != ""
 
 
+def parse_pages(responses: DataFrame, page: PageFormat) -> DataFrame:
+    """Add each response's `items`. Only one without a usable list keeps its `body`."""
+    if "items" in responses.columns:
+        return responses
+    parsed = responses.withColumn("items", computed_once(page.items()))
+    return parsed.withColumn("body", F.when(F.col("items").isNull(), F.col("body")))
+
+
 def _with_items(responses: DataFrame, page: PageFormat) -> DataFrame:
-    return responses.select("*", F.posexplode(page.items()).alias("item_pos", "item"))
+    items = F.col("items") if "items" in responses.columns else page.items()
+    return responses.select("*", F.posexplode(items).alias("item_pos", "item"))
 
 
 def article_sightings(responses: DataFrame) -> DataFrame:
@@ -127,9 +138,14 @@ def once_each(sightings: DataFrame) -> DataFrame:
     return sightings.dropDuplicates(list(SIGHTING_KEY))
 
 
-def of_listed_videos(comments: DataFrame, listed: DataFrame) -> DataFrame:
-    """The comments whose video was found by a search of the same poll, each once."""
-    return comments.join(listed, list(POLLED_VIDEO), "left_semi")
+def responses_about(listed: DataFrame, threads: DataFrame) -> DataFrame:
+    """The `response_id` of those comment `threads` whose video a search of the same poll listed.
+
+    Only ids take part, so comments never have to be shuffled by their video, which may be hot.
+    """
+    asked = threads.select("response_id", *POLLED_VIDEO).distinct()
+    found = salted_join(asked, listed.distinct(), POLLED_VIDEO, ["response_id"], "semi")
+    return found.select("response_id")
 
 
 def has_url() -> Column:
@@ -142,23 +158,19 @@ def rejected_responses(responses: Mapping[PageFormat, DataFrame]) -> DataFrame:
 
 
 def _rejected(responses: DataFrame, page: PageFormat) -> DataFrame:
-    document = F.col("document")
-    reason = (
-        F.when(or_empty("body") == "", "no_body")
-        .when(value_at(document, "$", "variant").isNull(), "malformed")
-        .otherwise("no_list")
-    )
+    reason = F.when(or_empty("body") == "", "no_body").when(is_valid("body"), "no_list")
+    message = F.when(F.col("reason") == "no_list", string_at("body", *page.refusal_path))
     return (
-        responses.withColumn("unusable", computed_once(page.items().isNull()))
-        .where("unusable")
-        .withColumn("document", parse_document("body"))
+        parse_pages(responses, page)
+        .where(F.col("items").isNull())
+        .withColumn("reason", reason.otherwise("malformed"))
         .select(
             F.lit(page.source).alias("source"),
             "response_id",
             *POLL,
             "http_status",
-            reason.alias("reason"),
-            value_at(document, page.refusal_path, "string").alias("message"),
+            "reason",
+            message.alias("message"),
             "body",
         )
     )

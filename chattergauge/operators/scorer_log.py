@@ -10,6 +10,7 @@ from chattergauge.functions.planning import computed_once
 from chattergauge.functions.sentiment import (
     BAD_BODY,
     BLANK,
+    FAILED,
     HTTP_ERROR,
     NEUTRAL,
     OK,
@@ -19,14 +20,16 @@ from chattergauge.functions.sentiment import (
     request_snippet,
     verdict_of,
 )
-from chattergauge.functions.strict_json import parse_document
+from chattergauge.functions.strict_json import is_valid, parse_document, string_at
 from chattergauge.functions.text import digest, is_blank
-from chattergauge.operators.groups import latest_per_group, with_group_totals
+from chattergauge.operators.groups import latest_per_group, salted_join, with_group_totals
 from chattergauge.sources.schemas import RECORD_KEY
 from chattergauge.storage import materialize
 
 CALL_ORDER = ("called_at", "call_id")
 VERDICT = ("sentiment_label", "sentiment_score")
+# How many code points of an unusable answer are quoted.
+DETAIL_LENGTH = 120
 
 
 def is_ok() -> Column:
@@ -39,12 +42,12 @@ def with_reply(rows: DataFrame, http_status: Column, body: Column, elapsed_ns: C
     A failed call reads as neutral with score 0; only its outcome tells it from a real verdict.
     """
     answered = is_success(http_status)
-    candidate = F.col("candidate")
+    answer, candidate = F.when(answered, body), F.col("candidate")
     outcome = F.when(~answered, HTTP_ERROR).when(candidate.isNull(), BAD_BODY).otherwise(OK)
     latency_ms = F.call_function("div", elapsed_ns, F.lit(1_000_000))
     return (
-        rows.withColumn("document", computed_once(F.when(answered, parse_document(body))))
-        .withColumn("candidate", computed_once(first_candidate(F.col("document"))))
+        rows.withColumn("document", computed_once(parse_document(answer)))
+        .withColumn("candidate", computed_once(first_candidate(answer, F.col("document"))))
         .withColumns({"outcome": outcome, **verdict_of(candidate), "latency_ms": latency_ms})
         .drop("document", "candidate")
     )
@@ -61,6 +64,28 @@ def distinct_replies(calls: DataFrame) -> DataFrame:
     return read_replies(calls).dropDuplicates(["call_id"])
 
 
+def explain_failures(replies: DataFrame) -> DataFrame:
+    """The failed calls, with a `reason` and, in `detail`, what the scorer itself said."""
+    status, error = F.col("http_status"), string_at("body", "error")
+    reason = (
+        F.when(status.isNull(), "no_answer")
+        .when(~is_success(status), "refused")
+        .when(~is_valid("body"), "malformed")
+        .when(error.isNotNull(), "logic_error")
+        .otherwise("unknown_payload")
+    )
+    quoted = F.substring("body", 1, DETAIL_LENGTH)
+    detail = F.when(F.col("reason") == "logic_error", error).otherwise(quoted)
+    return replies.where(~is_ok()).withColumn("reason", reason).withColumn("detail", detail)
+
+
+def failure_trace(calls: DataFrame) -> DataFrame:
+    """Each logged call that failed, once, and why."""
+    replies = with_reply(calls, F.col("http_status"), F.col("body"), F.col("elapsed_ns"))
+    columns = ("call_id", *RECORD_KEY, "called_at", "http_status", "reason", "detail")
+    return explain_failures(replies).select(*columns).dropDuplicates(["call_id"])
+
+
 def latest_verdicts(calls: DataFrame) -> DataFrame:
     """The verdict of the last successful call, for each record that had one."""
     return latest_per_group(read_replies(calls).where(is_ok()), RECORD_KEY, CALL_ORDER, VERDICT)
@@ -80,7 +105,7 @@ def with_logged_sentiment(messages: DataFrame, calls: DataFrame) -> DataFrame:
     status = (
         F.when(is_blank("text"), BLANK)
         .when(F.col("verdict").isNotNull(), OK)
-        .when(F.col("logged_calls") > 0, "failed")
+        .when(F.col("logged_calls") > 0, FAILED)
         .otherwise(UNSCORED)
     )
     verdict = F.when(F.col("sentiment_status") == OK, F.col("verdict"))
@@ -156,11 +181,9 @@ def reply_cache(messages: DataFrame, calls: DataFrame) -> DataFrame:
     A call was avoidable if it came after the first success for the same snippet.
     """
     requests = _requests(messages).withColumn("snippet_key", digest("snippet"))
-    replies = materialize(
-        distinct_replies(calls)
-        .join(requests, list(RECORD_KEY))
-        .select("snippet_key", *CALL_ORDER, "outcome", *VERDICT)
-    )
+    parsed = materialize(distinct_replies(calls).drop("http_status", "latency_ms"))
+    sent = requests.select(*RECORD_KEY, "snippet_key")
+    replies = materialize(salted_join(parsed, sent, RECORD_KEY, ["call_id"]).drop(*RECORD_KEY))
     call = F.struct(*CALL_ORDER)
     first_ok = (F.min(F.when(is_ok(), call)), F.min)
     usage = (

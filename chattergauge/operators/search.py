@@ -12,14 +12,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chattergauge.functions.planning import computed_once
 from chattergauge.functions.tags import NEWS, VIDEO, article_text, tagged
 from chattergauge.functions.text import tokens
 from chattergauge.functions.times import midnight_before
-from chattergauge.operators.groups import latest_per_group, top_per_group
+from chattergauge.operators.groups import salted_join, top_per_group
 from chattergauge.operators.word_lists import WordList
 from chattergauge.storage import materialize
 
 SEARCHED_KINDS = ("article", "video", "channel", "playlist")
+VERSION = ("post_id", "fetched_at")
+MAX_BROADCAST_KEYWORDS = 100_000
 
 
 def with_keyword_tokens(keywords: DataFrame) -> DataFrame:
@@ -43,13 +46,17 @@ def is_subset(part: Column | str, whole: Column | str) -> Column:
 
 
 def join_named_keywords(rows: DataFrame, keywords: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-    """Pair each row with the `keywords` that its `tracked` tokens name and that agree in `on`."""
-    return (
-        rows.withColumn("anchor", F.explode("tracked"))
-        .join(with_keyword_tokens(keywords), ["anchor", *on])
-        .where(is_subset("keyword_tokens", "tracked"))
-        .drop("anchor")
-    )
+    """Pair each row with the `keywords` that its `tracked` tokens name and that agree in `on`.
+
+    A popular anchor is a hot key, so keywords that are too many to broadcast are joined with salt.
+    """
+    anchored, keys = rows.withColumn("anchor", F.explode("tracked")), ["anchor", *on]
+    wanted = with_keyword_tokens(keywords)
+    if keywords.count() <= MAX_BROADCAST_KEYWORDS:
+        pairs = anchored.join(F.broadcast(wanted), keys)
+    else:
+        pairs = salted_join(materialize(anchored), wanted, keys, rows.columns)
+    return pairs.where(is_subset("keyword_tokens", "tracked")).drop("anchor")
 
 
 def search_windows(configs: DataFrame) -> DataFrame:
@@ -62,18 +69,39 @@ def search_windows(configs: DataFrame) -> DataFrame:
     )
 
 
-def keyword_matches(configs: DataFrame, archive: DataFrame) -> DataFrame:
+def _current(versions: DataFrame, archive: DataFrame) -> DataFrame:
+    """Those of some `versions` that are their post's latest, which takes two archive columns."""
+    latest = archive.groupBy("post_id").agg(F.max("fetched_at").alias("latest"))
+    confirmed = versions.distinct().join(latest, "post_id")
+    return confirmed.where(F.col("fetched_at") >= F.col("latest")).drop("latest")
+
+
+def window_matches(configs: DataFrame, archive: DataFrame) -> DataFrame:
+    """The keyword matches within their windows. Texts outside of all windows are not read."""
+    ends = F.min(F.unix_micros("published_after")), F.max(F.unix_micros("published_before"))
+    bounds = search_windows(configs).agg(*ends).first()
+    after, before = (F.timestamp_micros(F.lit(micros)) for micros in bounds)
+    dated = (F.col("published_at") >= after) & (F.col("published_at") < before)
+    return keyword_matches(configs, archive, dated).where("in_window")
+
+
+def keyword_matches(
+    configs: DataFrame, archive: DataFrame, among: Column | None = None
+) -> DataFrame:
     """Each config with the current posts of its platform that name its keyword.
 
-    `in_window` tells whether the post was also published within the config's window.
+    `in_window` tells whether the post was also published within the config's window. `among` may
+    restrict the posts; a post is judged by its latest version even if only an older one passes.
     """
-    searchable = F.when(F.col("kind").isin(*SEARCHED_KINDS), F.concat_ws(" ", "title", "body"))
-    posts = latest_per_group(
-        with_tracked_tokens(archive, searchable, configs),
-        ["post_id"],
-        ["fetched_at"],
-        ["platform", "kind", "published_at", "tracked"],
+    searched = archive.where(F.col("kind").isin(*SEARCHED_KINDS))
+    searched = searched if among is None else searched.where(among)
+    candidates = (
+        with_tracked_tokens(searched, F.concat_ws(" ", "title", "body"), configs)
+        .select(*VERSION, "platform", "kind", "published_at", "tracked")
+        .withColumn("tracked", computed_once("tracked"))
+        .where(F.size("tracked") > 0)
     )
+    posts = _current(candidates, archive)
     published = F.col("published_at")
     inside = (published >= F.col("published_after")) & (published < F.col("published_before"))
     matches = join_named_keywords(posts, search_windows(configs), on=["platform"])
@@ -104,21 +132,20 @@ def archive_messages(configs: DataFrame, archive: DataFrame) -> DataFrame:
     Posts are chosen by their ids and times alone. Text is read for the chosen versions only.
     """
     config = ["config_id", "feed", "keyword", "as_of"]
-    version = ["post_id", "fetched_at"]
     largest_page = largest_page_size(configs)
-    hits = materialize(first_pages(keyword_matches(configs, archive), largest_page))
+    hits = materialize(first_pages(window_matches(configs, archive), largest_page))
     articles = hits.where(F.col("kind") == "article")
     videos = hits.where(F.col("kind") == "video").select(
         *config, "max_results", F.col("post_id").alias("parent_id")
     )
     comments = _newest_comments(archive, videos, largest_page)
-    chosen = articles.select(*config, *version).unionByName(comments.select(*config, *version))
+    chosen = articles.select(*config, *VERSION).unionByName(comments.select(*config, *VERSION))
 
     text = F.when(
         F.col("kind") == "article", tagged(NEWS, "feed", article_text("title", "body"))
     ).when(F.col("body") != "", tagged(VIDEO, "feed", "body"))
     return (
-        archive.join(materialize(chosen), version)
+        archive.join(materialize(chosen), list(VERSION))
         .select("config_id", "post_id", "keyword", "as_of", text.alias("text"))
         .where(F.col("text").isNotNull())
         .distinct()
@@ -127,9 +154,9 @@ def archive_messages(configs: DataFrame, archive: DataFrame) -> DataFrame:
 
 def _newest_comments(archive: DataFrame, videos: DataFrame, largest_page: int) -> DataFrame:
     """Each row of `videos` with the first `max_results` current comments on its `parent_id`."""
-    posts = latest_per_group(
-        archive, ["post_id"], ["fetched_at"], ["kind", "parent_id", "published_at"]
-    )
-    comments = posts.where(F.col("kind") == "comment")
+    comments = archive.where(F.col("kind") == "comment")
+    comments = comments.select(*VERSION, "parent_id", "published_at")
+    parents = videos.select("parent_id").distinct()
+    comments = _current(salted_join(comments, parents, ["parent_id"], ["post_id"]), archive)
     ranked = top_per_group(comments, ["parent_id"], _newest_first(), largest_page, "place")
     return ranked.join(videos, "parent_id").where(F.col("place") <= F.col("max_results"))

@@ -17,15 +17,17 @@ from chattergauge.operators.responses import (
     PageFormat,
     article_sightings,
     comment_sightings,
-    of_listed_videos,
+    parse_pages,
     rejected_responses,
+    responses_about,
     video_sightings,
 )
 from chattergauge.operators.search import archive_messages
-from chattergauge.session import run_together
-from chattergauge.sinks.day_table import gathered_by_day
+from chattergauge.session import in_parallel, run_together
+from chattergauge.sinks.day_table import DayTable, gathered_by_day
 from chattergauge.sinks.quarantine import quarantine_table
 from chattergauge.sinks.topic import sighting_records, to_records, topic_folder
+from chattergauge.sources.history import time_spans
 from chattergauge.sources.schemas import (
     COMMENT_RESPONSES,
     FEED_CONFIGS,
@@ -33,9 +35,11 @@ from chattergauge.sources.schemas import (
     POST_ARCHIVE,
     VIDEO_RESPONSES,
 )
+from chattergauge.sources.tables import Table
 from chattergauge.storage import materialize
 
 ARCHIVE_ORIGIN = "ARCHIVE"
+SEARCH_DATES = Table("dates", {"as_of": "timestamp"}, ("as_of",))
 RESPONSE_TABLES = {
     NEWS_PAGE: NEWS_RESPONSES,
     VIDEO_PAGE: VIDEO_RESPONSES,
@@ -71,15 +75,18 @@ def publish_responses(
     Unusable responses are set aside. A post that is polled again is a new message; the monitoring
     reports collapse such copies.
     """
-    pages = responses.read(spark)
-    news, videos, comments = pages.values()
+    raw = responses.read(spark)
+    parsed = in_parallel(spark, lambda page: materialize(parse_pages(raw[page], page)), raw)
+    pages = dict(zip(raw, parsed, strict=True))
+    news, videos, comments = parsed
 
     def publish() -> None:
-        # Stored, because Spark does not split a hot key in a join with a fresh aggregate.
-        listed = materialize(video_sightings(videos).select(*POLLED_VIDEO).distinct())
-        articles = sighting_records(article_sightings(news), NEWS)
-        threads = sighting_records(of_listed_videos(comment_sightings(comments), listed), VIDEO)
-        topic_folder(spark, topic).append_new(articles.union(threads))
+        wanted = responses_about(video_sightings(videos).select(*POLLED_VIDEO), comments)
+        response = ["response_id"]
+        articles = article_sightings(news.dropDuplicates(response))
+        threads = comment_sightings(comments.dropDuplicates(response).join(wanted, response))
+        records = sighting_records(articles, NEWS).union(sighting_records(threads, VIDEO))
+        topic_folder(spark, topic).append_missing(records, gather=True)
 
     def set_aside() -> None:
         quarantine_table(spark, quarantine).append_new(rejected_responses(pages))
@@ -92,13 +99,15 @@ def publish_archive_search(spark: SparkSession, configs: str, archive: str, topi
 
     A config publishes a post once, even if its window has moved on since and finds it again.
     """
-    messages = archive_messages(
-        FEED_CONFIGS.read(spark, configs), POST_ARCHIVE.read_spread(spark, archive)
-    )
+    searches = FEED_CONFIGS.read(spark, configs)
+    messages = archive_messages(searches, POST_ARCHIVE.read_spread(spark, archive))
     started = midnight_before("as_of", F.lit(0))
-    ids = ("config_id", "post_id")
-    records = to_records(messages, ARCHIVE_ORIGIN, ids, F.col("text"), started)
+    new = to_records(messages, ARCHIVE_ORIGIN, ("config_id", "post_id"), F.col("text"), started)
     published = topic_folder(spark, topic)
-    earlier = published.read().where(F.col("origin") == ARCHIVE_ORIGIN)
-    new = records.join(earlier, list(published.layout.key), "left_anti")
+    # Noted before publishing, so that a later run need look at only these moments of the topic.
+    dates = DayTable(spark, f"{topic}/_searches/{SEARCH_DATES.name}", SEARCH_DATES, "as_of")
+    if not dates.is_empty():
+        earlier = published.read_during(time_spans(dates.read(), dates.time))
+        new = new.join(earlier, list(published.layout.key), "left_anti")
+    dates.append_new(searches.select(started.alias("as_of")))
     published.append(gathered_by_day(new, published.time))

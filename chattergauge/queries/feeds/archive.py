@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chattergauge.operators.search import first_pages, keyword_matches, largest_page_size
+from chattergauge.operators.search import first_pages, largest_page_size, window_matches
 from chattergauge.queries.inputs import Inputs
 from chattergauge.reports.feeds import recall_by_keyword
 
@@ -12,7 +12,7 @@ from chattergauge.reports.feeds import recall_by_keyword
 def keyword_window_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each config with the posts that name its keyword within its date window."""
     inputs = Inputs(spark, data_dir)
-    matches = keyword_matches(inputs.configs(), inputs.archive()).where("in_window")
+    matches = window_matches(inputs.configs(), inputs.archive())
     window = ("published_after", "published_before")
     return matches.select("config_id", "post_id", "keyword", *window, "kind", "published_at")
 
@@ -21,7 +21,7 @@ def per_feed_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each config's matches cut to its page size, newest first."""
     inputs = Inputs(spark, data_dir)
     configs = inputs.configs()
-    hits = first_pages(keyword_matches(configs, inputs.archive()), largest_page_size(configs))
+    hits = first_pages(window_matches(configs, inputs.archive()), largest_page_size(configs))
     return hits.select("config_id", "hit_rank", "post_id", "kind", "published_at")
 
 

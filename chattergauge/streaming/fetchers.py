@@ -8,6 +8,7 @@ A batch reads only the times of its own polls, and the rest of the history costs
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,14 +25,17 @@ from chattergauge.operators.responses import (
     PageFormat,
     article_sightings,
     comment_sightings,
-    of_listed_videos,
+    once_each,
+    parse_pages,
     rejected_responses,
+    responses_about,
     video_sightings,
 )
 from chattergauge.session import run_together
-from chattergauge.sinks.day_table import DayTable, time_spans
+from chattergauge.sinks.day_table import DayTable
 from chattergauge.sinks.quarantine import quarantine_table
 from chattergauge.sinks.topic import as_kafka_rows, sighting_records, topic_folder
+from chattergauge.sources.history import time_spans
 from chattergauge.sources.schemas import PUBLISHED_RECORDS
 from chattergauge.sources.tables import Table
 from chattergauge.storage import persisted
@@ -71,8 +75,11 @@ class Fetcher:
         merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
 
         def handle(batch: DataFrame, _: int) -> None:
-            with persisted(batch):
-                responses = {page: batch.where(F.col("source") == page.source) for page in streams}
+            with ExitStack() as cached:
+                responses = {}
+                for page in streams:
+                    parsed = parse_pages(batch.where(F.col("source") == page.source), page)
+                    responses[page] = cached.enter_context(persisted(parsed))
                 run_together(
                     self._spark,
                     lambda: self._publish(responses),
@@ -93,14 +100,15 @@ class Fetcher:
         Either response may come first, so the videos found, and the comments that came before
         their search, are kept beside the checkpoint.
         """
-        spans = time_spans(searches.union(threads), "polled_at")
+        polls = searches.select("polled_at").union(threads.select("polled_at"))
+        spans = time_spans(polls, "polled_at")
         found = video_sightings(searches).select(*LISTED_VIDEOS.columns).distinct()
-        arrived = comment_sightings(threads).select(*EARLY_COMMENTS.columns)
+        arrived = once_each(comment_sightings(threads).select(*EARLY_COMMENTS.columns))
+        candidates = arrived.unionByName(self._early.read_during(spans))
+        matched = responses_about(found.union(self._listed.read_during(spans)), candidates)
         with persisted(found), persisted(arrived):
-            known = found.union(self._listed.read_during(spans))
-            released = of_listed_videos(self._early.read_during(spans), found)
-            ready = of_listed_videos(arrived, known).unionByName(released)
-            early = arrived.join(known, list(POLLED_VIDEO), "left_anti")
+            ready = candidates.join(matched, "response_id", "left_semi")
+            early = arrived.join(matched, "response_id", "left_anti")
             run_together(
                 self._spark,
                 lambda: self._topic.append_new(sighting_records(ready, VIDEO)),

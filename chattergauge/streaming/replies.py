@@ -1,7 +1,7 @@
 """Pairing the stream of messages with the stream of scorer replies.
 
 A stream-to-stream outer join needs a watermark, which drops late rows and withholds the last ones.
-Here both sides are kept in a table split by day. Each batch is joined with the minutes around it,
+Here both sides are kept in a table sorted by time. Each batch is joined with the minutes around it,
 and a record is reported as unanswered until a reply turns up.
 """
 
@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chattergauge.functions.times import MINUTE, millis_between, period_number, shifted
+from chattergauge.functions.times import MINUTE, millis_between, shifted
+from chattergauge.operators.groups import salted_join
 from chattergauge.operators.scorer_log import VERDICT, is_ok, read_replies
 from chattergauge.session import run_together
-from chattergauge.sinks.day_table import DayTable, gathered_by_day, time_spans
 from chattergauge.sinks.merge_table import MergeTable
+from chattergauge.sources.history import time_spans, within
 from chattergauge.sources.schemas import MESSAGE_LOG, RECORD_KEY
 from chattergauge.sources.tables import Table
 from chattergauge.storage import persisted
@@ -51,14 +52,9 @@ def _replies(events: DataFrame) -> DataFrame:
 
 
 def _timely_pairs(sent: DataFrame, replies: DataFrame) -> DataFrame:
-    """The join key holds a slot of time, which spreads the calls of an endlessly retried record."""
-    slot = period_number("sent_at", DEADLINE_SECONDS)
-    reply_slot = period_number("called_at", DEADLINE_SECONDS)
-    return (
-        sent.withColumn("slot", F.explode(F.array(slot, slot + 1)))
-        .join(replies.withColumn("slot", reply_slot), [*RECORD_KEY, "slot"])
-        .where(F.col("called_at").between(F.col("sent_at"), shifted("sent_at", DEADLINE_SECONDS)))
-    )
+    """The join is salted, as an endlessly retried record may have most of the calls."""
+    in_time = F.col("called_at").between(F.col("sent_at"), shifted("sent_at", DEADLINE_SECONDS))
+    return salted_join(replies, sent, RECORD_KEY, ["call_id"]).where(in_time)
 
 
 class ReplyMatcher:
@@ -66,7 +62,7 @@ class ReplyMatcher:
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
-        self._events = DayTable(spark, f"{root}/{EVENTS.name}", EVENTS, "at")
+        self._events = MergeTable(spark, f"{root}/{EVENTS.name}", EVENTS, DataFrame.distinct)
         self._pairs = MergeTable(spark, f"{root}/{PAIRS.name}", PAIRS, _earliest_answers)
 
     def follow(self, records: DataFrame, calls: DataFrame, run: StreamRun) -> StreamingQuery:
@@ -76,9 +72,9 @@ class ReplyMatcher:
         return run.for_each_batch(events, self._match)
 
     def _match(self, batch: DataFrame, batch_id: int) -> None:
-        """Only the earliest reply counts, so events that a replay stores twice do no harm."""
         with persisted(batch):
-            earlier = self._events.read_during(time_spans(batch, "at", DEADLINE_SECONDS))
+            nearby = within(time_spans(batch, "at", DEADLINE_SECONDS), "at")
+            earlier = self._events.read().where(nearby)
             changes = (
                 _timely_pairs(_sent(batch), _replies(batch.union(earlier)))
                 .union(_timely_pairs(_sent(earlier), _replies(batch)))
@@ -87,7 +83,7 @@ class ReplyMatcher:
             run_together(
                 self._spark,
                 lambda: self._pairs.merge(changes, batch_id),
-                lambda: self._events.append(gathered_by_day(batch, "at")),
+                lambda: self._events.merge(batch, batch_id),
             )
 
     def read(self) -> DataFrame:
@@ -98,3 +94,7 @@ class ReplyMatcher:
             *VERDICT,
             millis_between("sent_at", "called_at").alias("wait_ms"),
         )
+
+    def compact(self) -> None:
+        self._events.compact()
+        self._pairs.compact()
