@@ -18,7 +18,7 @@ from chattergauge.models.topics import TopicClass, TopicModel
 from chattergauge.session import in_parallel
 from chattergauge.sources.schemas import MODEL_CLASSES, MODEL_TERMS, STOP_WORDS
 from chattergauge.sources.tables import DataFolder
-from chattergauge.storage import Folder, replacing_entries
+from chattergauge.storage import Folder, current_entries, pending_entries, replacing_entries
 
 VECTORIZER = "vec"
 CLASSIFIER = "lr"
@@ -26,7 +26,7 @@ LABEL_INDEX = "indexer"
 
 
 def save_models(spark: SparkSession, root: str, models: Mapping[str, MLWritable]) -> None:
-    """Save each model under its name. Older ones are replaced only once all are written."""
+    """Save each model under its name. Readers see all of the older ones or all of the new."""
     with replacing_entries(spark, root) as staging:
         in_parallel(spark, lambda name: models[name].save(f"{staging}/{name}"), models)
 
@@ -67,7 +67,10 @@ class ModelBundle:
             CLASSIFIER: LogisticRegressionModel,
             LABEL_INDEX: StringIndexerModel,
         }
-        return cls(*in_parallel(spark, lambda name: kinds[name].load(f"{root}/{name}"), kinds))
+        parts = current_entries(Folder(spark, root))
+        if missing := kinds.keys() - parts.keys():
+            raise ValueError(f"the model in {root} lacks {', '.join(sorted(missing))}")
+        return cls(*in_parallel(spark, lambda name: kinds[name].load(parts[name].path), kinds))
 
     def for_serving(self, spark: SparkSession) -> TopicModel:
         """The same model in the form that scores tables and streams. Its parts must agree."""
@@ -89,7 +92,8 @@ class ModelBundle:
 
 def load_topic_model(spark: SparkSession, root: str) -> TopicModel:
     """The model in `root`: a saved bundle, or tables of its terms, classes and stop words."""
-    if (Folder(spark, root) / VECTORIZER).exists():
+    folder = Folder(spark, root)
+    if (folder / VECTORIZER).exists() or VECTORIZER in pending_entries(folder):
         return ModelBundle.load(spark, root).for_serving(spark)
     tables = DataFolder(spark, root)
     return TopicModel.from_tables(*map(tables.read, (MODEL_TERMS, MODEL_CLASSES, STOP_WORDS)))

@@ -11,25 +11,24 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chattergauge.functions.text import tokens
 from chattergauge.functions.times import utc_day
 from chattergauge.models.k_means import k_means
 from chattergauge.models.term_weights import FEATURES, term_weights_from_arrays
-from chattergauge.models.training import count_terms, sized_for_iteration
-from chattergauge.models.vocabulary import fit_vocabulary
+from chattergauge.models.training import MIN_ENTRIES_PER_TASK, count_terms
+from chattergauge.models.vocabulary import choose_vocabulary, term_statistics
 from chattergauge.sources.tables import Table
-from chattergauge.storage import materialize
+from chattergauge.storage import cut_lineage, materialize
 
 TOP_TERMS = 10
 
 CLUSTERS = 8
-# Cluster means are dense vectors over the vocabulary that every task holds in memory.
-MAX_CLUSTER_TERMS = 2**20
 
 THEMES = 8
 THEME_SEED = 7
-# Online LDA learns from a share of the posts at a time; these settings make three full passes.
-THEME_ITERATIONS = 20
-THEME_BATCH_SHARE = 0.15
+# Each iteration is one pass over all mentions. The priors are weak, as posts are short.
+THEME_ITERATIONS = 30
+MIXTURE_PRIOR, TERM_PRIOR = 1.1, 1.01
 
 THEME_SHARES = Table(
     "theme_shares",
@@ -38,6 +37,7 @@ THEME_SHARES = Table(
         "day": "date",
         "theme": "int",
         "mentions": "bigint",
+        "without_terms": "bigint",
         "share": "double",
         "top_terms": "array<string>",
     },
@@ -61,13 +61,10 @@ def cluster_posts(posts: DataFrame, vocabulary: DataFrame) -> Clustering:
     """Group each distinct `body` by k-means on its TF-IDF vector, scaled to length 1.
 
     Members have `known_terms`, `cluster` and the squared `distance` to the mean of their cluster.
-    Posts without any weight are left out.
+    Posts without any weight are left out. The means span only the terms that some post uses.
     """
-    usable = vocabulary.where(F.col("term") != "").select("term", "idf")
-    terms = usable.limit(MAX_CLUSTER_TERMS + 1).toArrow().sort_by("term")
-    if len(terms) > MAX_CLUSTER_TERMS:
-        raise ValueError(f"clustering needs a vocabulary of at most {MAX_CLUSTER_TERMS} terms")
-
+    used = posts.select(F.explode(tokens("body")).alias("term")).distinct()
+    terms = vocabulary.join(used, "term", "semi").select("term", "idf").toArrow().sort_by("term")
     members, sizes, means = k_means(_unit_vectors(posts, terms), "body", CLUSTERS, len(terms))
     words = terms["term"].to_pylist()
     summary = [(at, size, _heaviest(words, means[at])) for at, size in enumerate(sizes) if size]
@@ -93,38 +90,49 @@ def _unit_vectors(posts: DataFrame, terms: pa.Table) -> DataFrame:
 
 
 def theme_shares(mentions: DataFrame, stop_words: DataFrame, themes: int = THEMES) -> DataFrame:
-    """Fit overlapping themes by online LDA, and give each one's `share` per keyword and day.
+    """Fit overlapping themes by LDA, and give each one's `share` per keyword and day.
 
-    A mention is a mixture of themes, and the share is the mean over the `mentions` of that keyword
-    and day. Mentions without any vocabulary term say nothing about themes and are not counted.
-    A theme's `top_terms` are those that it uses both often and more than the other themes do.
+    The fit uses every mention and every term that two of them have. A mention is a mixture of
+    themes, and the share is the mean mixture of that keyword and day. Those of its `mentions` that
+    are `without_terms` say nothing about it; if all are, the themes share equally. A theme's
+    `top_terms` are those that it uses both often and more than the other themes do.
     """
     documents = materialize(
         mentions.select("keyword", utc_day("first_seen").alias("day"), F.col("body").alias("text"))
     )
-    counter, counted, entries = count_terms(documents, fit_vocabulary(documents, stop_words))
+    vocabulary = choose_vocabulary(term_statistics(documents), stop_words, max_terms=None)
+    hashed = documents.withColumn("content", F.xxhash64(*documents.columns))
+    counter, counted, entries = count_terms(hashed, vocabulary)
     if entries == 0:
         return THEME_SHARES.empty(mentions.sparkSession)
-    counted = materialize(counted).where(F.size(F.unwrap_udt("counts")["values"]) > 0)
+    # The random start depends on each row's place, so that place must follow from its content.
+    placed = counted.repartition(entries // MIN_ENTRIES_PER_TASK + 1, "content")
+    counted = cut_lineage(placed.sortWithinPartitions("content"))
     model = LDA(
         k=themes,
+        optimizer="em",
         seed=THEME_SEED,
         maxIter=THEME_ITERATIONS,
-        subsamplingRate=THEME_BATCH_SHARE,
-        learningOffset=1.0,
+        docConcentration=[MIXTURE_PRIOR],
+        topicConcentration=TERM_PRIOR,
         featuresCol="counts",
         topicDistributionCol="mixture",
-    ).fit(sized_for_iteration(counted, entries))
+    ).fit(counted)
 
     usage = model.topicsMatrix().toArray()
     usage = usage / usage.sum(axis=0)
     distinctive = usage * np.log(usage / usage.mean(axis=1, keepdims=True))
     words = counter.vocabulary
     top_terms = [" ".join(_heaviest(words, theme)) for theme in distinctive.T]
+    has_terms = F.size(F.unwrap_udt("counts")["values"]) > 0
     return (
         model.transform(counted)
-        .select("keyword", "day", F.posexplode(vector_to_array("mixture")).alias("theme", "part"))
+        .select("*", F.posexplode(vector_to_array("mixture")).alias("theme", "part"))
         .groupBy("keyword", "day", "theme")
-        .agg(F.count("*").alias("mentions"), F.avg("part").alias("share"))
+        .agg(
+            F.count("*").alias("mentions"),
+            F.count_if(~has_terms).alias("without_terms"),
+            F.coalesce(F.avg(F.when(has_terms, F.col("part"))), F.lit(1 / themes)).alias("share"),
+        )
         .withColumn("top_terms", F.split(F.get(F.lit(top_terms), F.col("theme")), " "))
     )

@@ -21,8 +21,8 @@ from chattergauge.storage import persisted
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Iteration ends when no more than this share of the rows is nearer to another cluster's mean.
+# Every step lowers the sum of distances, so that point is always reached.
 UNSETTLED_SHARE = 0.01
-MAX_ITERATIONS = 100
 
 _VECTOR = ("start", "places", "values")
 
@@ -67,7 +67,7 @@ def k_means(vectors: DataFrame, key: str, clusters: int, width: int) -> Clusters
     # Rows are assigned by the first of two sets of means; the second are that assignment's own.
     state, sizes = context.broadcast((None, None)), None
     with persisted(vectors.select(*_VECTOR)) as cached:
-        for _ in range(MAX_ITERATIONS):
+        while True:
             totals = _reassigned_totals(cached, state, (clusters, width + 2))
             if sizes is not None and totals[:, _MOVED].sum() <= UNSETTLED_SHARE * sizes.sum():
                 break

@@ -55,6 +55,9 @@ class TermMatrix:
         columns = (indexes, self.counts.astype(np.int32), self.weights)
         return [self._lists(self.rows, values) for values in columns]
 
+    def known_terms(self) -> pa.Array:
+        return self._lists(self.rows, self.vocabulary["term"].take(self.terms))
+
     def top_terms(self, limit: int) -> pa.Array:
         """Each row's heaviest terms. The sort is stable, so ties go to the lower index."""
         heaviest_first = np.lexsort((-self.weights, self.rows))

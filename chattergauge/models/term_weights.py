@@ -26,10 +26,12 @@ MAX_BROADCAST_COEFFICIENTS = 2**23
 
 # What can be asked for, and the columns that each choice adds.
 FEATURES = "features"
+TERMS = "terms"
 KEYWORDS = "keywords"
 SCORES = "scores"
 _OUTPUT_COLUMNS = {
     FEATURES: "term_idxs array<bigint>, term_counts array<int>, weights array<double>",
+    TERMS: "known array<string>",
     KEYWORDS: "keywords array<string>",
     SCORES: "scores array<double>",
 }
@@ -39,8 +41,9 @@ class TermWeights(Protocol):
     def apply(self, rows: DataFrame, outputs: Sequence[str], text: str = "text") -> DataFrame:
         """Add the chosen `outputs` for the `text` of each row.
 
-        FEATURES are the known terms by ascending index, with counts and count times idf. KEYWORDS
-        are the heaviest of them. SCORES are the weights multiplied by the terms' coefficients.
+        FEATURES are the known terms by ascending index, with counts and count times idf. TERMS
+        spells them out in the same order, and KEYWORDS are the heaviest of them. SCORES are the
+        weights multiplied by the terms' coefficients.
         """
 
 
@@ -97,6 +100,7 @@ class BroadcastTermWeights:
             matrix = TermMatrix(texts, model.value)
             compute = {
                 FEATURES: matrix.features,
+                TERMS: lambda: [matrix.known_terms()],
                 KEYWORDS: lambda: [matrix.top_terms(KEYWORDS_PER_TEXT)],
                 SCORES: lambda: [matrix.times(model.value["coefficients"])],
             }
@@ -130,6 +134,7 @@ class JoinedTermWeights:
                 "term_counts": F.col("matches.term_count"),
                 "weights": F.transform("matches", weight),
             },
+            TERMS: {"known": F.col("matches.term")},
             KEYWORDS: {"keywords": F.slice(by_weight, 1, KEYWORDS_PER_TEXT)["match"]["term"]},
             SCORES: {
                 "scores": F.aggregate("matches", F.array_repeat(F.lit(0.0), self._width), add_match)

@@ -16,14 +16,11 @@ from chattergauge.models.term_weights import (
     TermWeights,
     load_term_weights,
 )
-from chattergauge.operators.word_lists import collect_if_small, without_stop_words
+from chattergauge.operators.word_lists import without_stop_words
 
 # The category of a class that the label index lacks.
 UNKNOWN = "unknown"
 
-# Every text gets a margin for every class, so a model must not have arbitrarily many.
-MAX_CLASSES = 1000
-
 
 class TopicClass(NamedTuple):
     class_idx: int
@@ -47,9 +44,9 @@ class TopicModel:
         max_broadcast_terms: int = MAX_BROADCAST_TERMS,
     ) -> TopicModel:
         """Load a model that is stored as a table of terms and a table of classes."""
-        rows = collect_if_small(classes.select(*TopicClass._fields), MAX_CLASSES)
+        rows = classes.select(*TopicClass._fields).collect()
         if not rows:
-            raise ValueError(f"a topic model needs from 1 to {MAX_CLASSES} classes")
+            raise ValueError("the topic model has no classes")
         if terms.isEmpty():
             raise ValueError("the topic model has no vocabulary")
         ordered = sorted(TopicClass(*row) for row in rows)

@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 
 from chattergauge.functions.text import TOKEN_PATTERN, tokens
 from chattergauge.models.bundle import ModelBundle
-from chattergauge.models.topics import MAX_CLASSES
 from chattergauge.models.vocabulary import fit_vocabulary
-from chattergauge.operators.word_lists import collect_if_small
 from chattergauge.session import in_parallel, run_together
 from chattergauge.storage import persisted
 
@@ -44,10 +42,9 @@ def label_frequencies(documents: DataFrame) -> DataFrame:
 
 def label_index_of(frequencies: DataFrame) -> StringIndexerModel:
     """A model that adds `label_idx` as `label_frequencies` has it, and fails on any other label."""
-    rows = collect_if_small(frequencies.orderBy("label_idx"), MAX_CLASSES)
-    if not rows:
-        raise ValueError(f"training needs from 1 to {MAX_CLASSES} labels")
-    labels = [row.label for row in rows]
+    labels = [label for _, label in sorted(frequencies.select("label_idx", "label").collect())]
+    if not labels:
+        raise ValueError("training needs at least one labelled document")
     return StringIndexerModel.from_labels(labels, "label", "label_idx", handleInvalid="error")
 
 

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from chattergauge.functions.text import tokens
 from chattergauge.operators.word_lists import without_stop_words
+from chattergauge.storage import materialize
 
 # A term needs this many documents, and this many of the most frequent terms are kept.
 MIN_DOCUMENTS = 2
 MAX_TERMS = 262_144
 
-# This many tasks each propose their best terms, which bounds what the final ranking has to merge.
-SHORTLISTS = 8
+# Equally frequent terms at the cut are narrowed down by this many of their first characters.
+PREFIX_LENGTH = 3
 
 # A term that no text can hold and that every document is given once, to count the documents.
 EVERY_DOCUMENT = ""
@@ -42,8 +43,27 @@ def term_statistics(documents: DataFrame, *totals: Column) -> DataFrame:
     )
 
 
+def _up_to_place(terms: DataFrame, key: Column, places: int) -> tuple[Column, int]:
+    """The `key` of the term at some place in rising order, and the places left for that key."""
+    histogram = terms.groupBy(key.alias("key")).agg(F.count("*").alias("terms"))
+    before = F.sum("terms").over(Window.orderBy("key")) - F.col("terms")
+    reached = histogram.withColumn("before", before).where(F.col("before") < places)
+    last, taken = reached.agg(F.max("key"), F.max("before")).first()
+    return F.lit(last), places - taken
+
+
+def _shortlist(candidates: DataFrame, max_terms: int) -> DataFrame:
+    """Drop, where they lie, the terms that histograms show to be behind the first `max_terms`."""
+    is_term = F.col("term") != EVERY_DOCUMENT
+    rarity, prefix = -F.col("total_count"), F.substring("term", 1, PREFIX_LENGTH)
+    rarest, places = _up_to_place(candidates.where(is_term), rarity, max_terms)
+    last_prefix, _ = _up_to_place(candidates.where(rarity == rarest), prefix, places)
+    at_the_cut = (rarity == rarest) & (prefix <= last_prefix)
+    return candidates.where(~is_term | (rarity < rarest) | at_the_cut)
+
+
 def choose_vocabulary(
-    statistics: DataFrame, stop_words: DataFrame, max_terms: int = MAX_TERMS
+    statistics: DataFrame, stop_words: DataFrame, max_terms: int | None = MAX_TERMS
 ) -> DataFrame:
     """The rows of `statistics` that make the vocabulary, with their `term_idx` and `idf`.
 
@@ -53,8 +73,9 @@ def choose_vocabulary(
     is_term = F.col("term") != EVERY_DOCUMENT
     order = [is_term, F.desc("total_count"), "term"]
     frequent = statistics.where(F.col("doc_freq") >= MIN_DOCUMENTS)
-    candidates = without_stop_words(frequent, stop_words.where(is_term))
-    chosen = candidates.repartition(SHORTLISTS, "term").orderBy(*order).limit(max_terms + 1)
+    chosen = materialize(without_stop_words(frequent, stop_words.where(is_term)))
+    if max_terms is not None and chosen.count() > max_terms + 1:
+        chosen = _shortlist(chosen, max_terms).orderBy(*order).limit(max_terms + 1)
 
     ranked = Window.orderBy(*order)
     documents = F.first("doc_freq").over(ranked)

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from chattergauge.functions.text import TOKEN_PATTERN, digest, lower_case, tokens
+from chattergauge.operators.groups import salted_join
+from chattergauge.storage import materialize
 
 # Lists up to this length travel inside the plan as a hash set. Longer ones are joined.
 MAX_INLINE_WORDS = 50_000
@@ -25,18 +27,23 @@ def join_matches(rows: DataFrame, column: str, table: DataFrame) -> DataFrame:
     """Add `matches`: the rows of `table` whose `term` is in the array `column`, with `term_count`.
 
     This is the way for tables too large to send to every task. A list is never longer than the
-    row's own tokens. The join key covers the whole row, so copies of a text do not pile up.
+    row's own tokens. The join key covers the whole row, so copies of a text do not pile up. The
+    rows are used twice, so they are stored first if computing them again could give others.
     """
     if rows.isStreaming:
         raise ValueError("a list too long to send to the tasks must be applied batch by batch")
+    if not rows._jdf.queryExecution().analyzed().deterministic():
+        rows = materialize(rows)
     fingerprint = F.concat_ws(" ", F.xxhash64(*rows.columns).cast("string"), column)
     keyed = rows.withColumn("row_key", digest(fingerprint))
-    matches = (
+    counted = (
         keyed.dropDuplicates(["row_key"])
         .select("row_key", F.explode(column).alias("term"))
         .groupBy("row_key", "term")
         .agg(F.count("*").cast("int").alias("term_count"))
-        .join(table, "term")
+    )
+    matches = (
+        salted_join(counted, table, ["term"], ["row_key"])
         .groupBy("row_key")
         .agg(F.collect_list(F.struct(*table.columns, "term_count")).alias("matches"))
     )

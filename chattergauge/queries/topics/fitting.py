@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chattergauge.models import bundle, training
 from chattergauge.models.evaluation import predict_labels
-from chattergauge.models.term_weights import FEATURES, KEYWORDS, load_term_weights
+from chattergauge.models.term_weights import FEATURES, KEYWORDS, TERMS, load_term_weights
 from chattergauge.models.topics import TopicModel
 from chattergauge.models.vocabulary import fit_vocabulary
 from chattergauge.plans.rescore import TopicStore
@@ -67,12 +67,11 @@ def corpus_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     documents = inputs.corpus()
     vocabulary = materialize(fit_vocabulary(documents, inputs.stop_words()))
-    entries = F.inline(F.arrays_zip("term_idxs", "term_counts", "weights"))
+    entries = F.inline(F.arrays_zip("known", "term_idxs", "term_counts", "weights"))
     return (
         load_term_weights(vocabulary)
-        .apply(documents, [FEATURES])
-        .select("file_path", entries.alias("term_idx", "term_count", "weight"))
-        .join(vocabulary, "term_idx")
+        .apply(documents, [FEATURES, TERMS])
+        .select("file_path", entries.alias("term", "term_idx", "term_count", "weight"))
         .select("file_path", "term", F.col("term_idx").cast("int"), "term_count", "weight")
     )
 

@@ -9,7 +9,7 @@ from chattergauge.functions.numbers import or_zero, wide
 from chattergauge.functions.tags import platform_or_other
 from chattergauge.functions.text import tokens
 from chattergauge.functions.times import utc_day
-from chattergauge.models.term_weights import FEATURES, load_term_weights
+from chattergauge.models.term_weights import FEATURES, TERMS, load_term_weights
 from chattergauge.models.topics import TopicModel
 from chattergauge.operators.groups import top_per_group
 from chattergauge.operators.word_lists import with_terms, without_stop_words
@@ -94,8 +94,9 @@ def frequent_unknown_terms(
     Frequent-items sketches of fixed size take the place of a count for every rare word. Each task
     fills one, and they are merged in groups first, so that no single task has to merge them all.
     """
-    terms = messages.select(F.explode(tokens("body")).alias("term"))
-    unknown = without_stop_words(terms, stop_words).join(vocabulary, "term", "left_anti")
+    bodies = load_term_weights(vocabulary).apply(messages.select("body"), [TERMS], "body")
+    others = F.filter("terms", lambda term: ~F.array_contains("known", term))
+    unknown = with_terms(bodies, "body", stop_words).select(F.explode(others).alias("term"))
     most_reported = int(1 / REPORTED_SHARE) * 2
     filled = F.expr(f"approx_top_k_accumulate(term, {SKETCH_COUNTERS})")
     merged = F.expr(f"approx_top_k_combine(sketch, {SKETCH_COUNTERS})")

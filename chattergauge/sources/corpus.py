@@ -13,6 +13,7 @@ from chattergauge.storage import Folder, materialize
 
 # <label>/<name>.txt, where the name is not that of a hidden file.
 DOCUMENT_PATH = r"\A([^/]+)/[^/._][^/]*\.txt\z"
+SPLIT_BYTES = 64 * 2**20
 
 
 def labelled_documents(files: DataFrame) -> DataFrame:
@@ -31,13 +32,20 @@ def read_corpus_files(spark: SparkSession, root: str) -> DataFrame:
     """Each `<root>/*/*.txt` whole, as `file_path` relative to the root and `file_text`.
 
     The DataFrame file sources leave out empty files, which count as documents when terms are
-    weighted. `wholeTextFiles` keeps them, and packs many small files into each task.
+    weighted. `wholeTextFiles` keeps them, and packs many small files into each task. It is called
+    in the JVM, so that no text passes through Python.
     """
-    prefix = Folder(spark, root).qualified()
+    folder = Folder(spark, root)
+    prefix = folder.qualified()
     pattern = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", prefix) + "/*/*.txt"
-    files = spark.sparkContext.wholeTextFiles(pattern, spark.sparkContext.defaultParallelism)
-    return spark.createDataFrame(files, "path string, file_text string").select(
-        F.substr("path", F.lit(len(prefix) + 2)).alias("file_path"), "file_text"
+    splits = max(spark.sparkContext.defaultParallelism, folder.size() // SPLIT_BYTES + 1)
+    encoders = spark._jvm.org.apache.spark.sql.Encoders
+    files = spark._jsparkSession.createDataset(
+        spark._jsc.wholeTextFiles(pattern, splits).rdd(),
+        encoders.tuple(encoders.STRING(), encoders.STRING()),
+    )
+    return DataFrame(files.toDF(), spark).select(
+        F.substr("_1", F.lit(len(prefix) + 2)).alias("file_path"), F.col("_2").alias("file_text")
     )
 
 

@@ -6,11 +6,13 @@ from datetime import UTC, datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from chattergauge.models.discovery import cluster_posts, theme_shares
 from chattergauge.operators.word_lists import without_stop_words
 from chattergauge.queries.inputs import Inputs
 from chattergauge.queries.topics.themes import latent_themes, message_clusters
+from chattergauge.sources.schemas import STOP_WORDS
 from tests.comparison import run_statement, stated_result
 
 
@@ -56,17 +58,33 @@ def test_themes_recover_two_planted_subjects(spark):
     words = {subject: [f"{subject}{n}" for n in range(12)] for subject in ("sea", "sky")}
     words["both"] = words["sea"] + words["sky"]
     posts = [(key, seen, " ".join(rng.choices(words[key], k=20))) for key in [*words] * 100]
-    mentions = spark.createDataFrame(posts, "keyword string, first_seen timestamp, body string")
+    posts += [("sea", seen, "unique"), ("silent", seen, "")]
+    schema, fits = "keyword string, first_seen timestamp, body string", []
+    for ordered in (posts, posts[::-1]):
+        mentions = spark.createDataFrame(ordered, schema)
+        fits.append(sorted(theme_shares(mentions, STOP_WORDS.empty(spark), themes=2).collect()))
 
     shares = {}
-    for row in theme_shares(mentions, spark.createDataFrame([], "term string"), themes=2).collect():
+    for row, again in zip(*fits, strict=True):
+        assert (again.share, again.top_terms) == (pytest.approx(row.share), row.top_terms)
         (subject,) = {term[:3] for term in row.top_terms}
         shares[row.keyword, subject] = row.share
     assert min(shares["sea", "sea"], shares["sky", "sky"]) > 0.9
     assert shares["both", "sea"] == pytest.approx(0.5, abs=0.1)
+    counts = {row.keyword: (row.mentions, row.without_terms) for row in fits[0]}
+    assert counts == {"both": (100, 0), "sea": (101, 1), "silent": (1, 1), "sky": (100, 0)}
 
 
-def test_theme_shares_add_up_for_every_keyword_and_day(spark, awkward_dir):
-    totals = latent_themes(spark, awkward_dir).groupBy("keyword", "day").sum("share").collect()
-    assert totals
+def test_theme_shares_add_up_and_account_for_every_mention(spark, awkward_dir):
+    days = latent_themes(spark, awkward_dir).groupBy("keyword", "day", "mentions")
+    totals = days.sum("share").collect()
     assert [total for *_, total in totals] == pytest.approx([1.0] * len(totals))
+    assert sum(row.mentions for row in totals) == len(stated_result("repoll_collapse", awkward_dir))
+
+
+def test_clusters_take_a_vocabulary_of_any_size(spark):
+    terms = F.format_string("w%d", "id").alias("term")
+    vocabulary = spark.range(2**20 + 1).select(terms, F.lit(1.0).alias("idf"))
+    posts = spark.createDataFrame([("w1 w1048576",), ("w2",), ("other",)], "body string")
+    members = cluster_posts(posts, vocabulary).members.select("body", "known_terms")
+    assert dict(members.collect()) == {"w1 w1048576": 2, "w2": 1}

@@ -5,16 +5,25 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from chattergauge.operators.groups import top_per_group
+from chattergauge.operators.groups import salted_join, top_per_group
 from chattergauge.operators.messages import collapse_repolls, decode_records
-from chattergauge.operators.responses import comment_sightings
+from chattergauge.operators.responses import (
+    COMMENT_PAGE,
+    comment_sightings,
+    parse_pages,
+    rejected_responses,
+)
 from chattergauge.operators.scorer_log import latest_verdicts
-from chattergauge.operators.search import keyword_matches
+from chattergauge.operators.search import keyword_matches, window_matches
 from chattergauge.queries.inputs import Inputs
+from chattergauge.queries.topics.deployed import unknown_terms_approx
+from chattergauge.queries.topics.fitting import corpus_tfidf
 from chattergauge.reports.audience import commenter_reach
 from chattergauge.reports.offsets import audit_offsets
 from chattergauge.reports.reputation import daily_shares
+from chattergauge.session import temporary_settings
 from chattergauge.sources import schemas
+from chattergauge.storage import materialize
 
 
 @pytest.fixture
@@ -51,6 +60,36 @@ def test_bodies_are_parsed_once(inputs, final_plan):
     assert final_plan(latest_verdicts(inputs.read(schemas.SCORER_CALLS))).count("parseJson") == 1
 
 
+def test_parsed_pages_feed_publishing_and_the_quarantine(inputs, final_plan):
+    pages = materialize(parse_pages(inputs.read(schemas.COMMENT_RESPONSES), COMMENT_PAGE))
+    assert pages.where("items IS NOT NULL AND body IS NOT NULL").isEmpty()
+    assert "json" not in final_plan(comment_sightings(pages)).lower()
+    assert "isnull(items" in final_plan(rejected_responses({COMMENT_PAGE: pages}))
+
+
+def test_search_pushes_kinds_and_dates_to_the_scan_of_the_texts(spark, inputs, final_plan):
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = final_plan(window_matches(inputs.configs(), inputs.read(schemas.POST_ARCHIVE)))
+    (scan,) = (line for line in plan.splitlines() if "body:string" in line)
+    for pushed in ("In(kind", "GreaterThanOrEqual(published_at", "LessThan(published_at"):
+        assert pushed in scan
+
+
+@pytest.mark.parametrize("query", [corpus_tfidf, unknown_terms_approx])
+def test_tokens_are_not_joined_by_term(inputs, final_plan, query):
+    assert "Join" not in final_plan(query(inputs.spark, inputs.root))
+
+
+@pytest.mark.parametrize("how", ["left", "semi"])
+def test_salted_join_gives_no_task_the_hot_key_without_help_from_spark(spark, how):
+    unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    rows = spark.range(9000).withColumn("key", F.expr("IF(id % 3 > 0, id, 0)"))
+    with temporary_settings(spark, unaided):
+        joined = salted_join(rows, spark.range(9000).toDF("key"), ["key"], ["id"], how)
+        loads = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 9000 and max(loads) < 1500
+
+
 def test_counting_mentions_scans_once_and_sorts_no_records(inputs, final_plan):
     mentions = collapse_repolls(decode_records(inputs.read(schemas.MESSAGE_LOG)))
     plan = final_plan(daily_shares(mentions))

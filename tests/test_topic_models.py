@@ -21,11 +21,12 @@ from chattergauge.models.vocabulary import choose_vocabulary, term_statistics
 from chattergauge.plans.rescore import TopicStore
 from chattergauge.plans.train import evaluate_topics, tune_topics
 from chattergauge.queries.inputs import Inputs
-from chattergauge.queries.topics.fitting import train_topic_model
+from chattergauge.queries.topics.fitting import label_index_fit, train_topic_model
 from chattergauge.sources.corpus import read_stop_words
-from chattergauge.sources.schemas import MODEL_CLASSES, MODEL_TERMS
-from chattergauge.storage import materialize
+from chattergauge.sources.schemas import CORPUS_FILES, MODEL_CLASSES, MODEL_TERMS
+from chattergauge.storage import Folder, materialize
 from tests.comparison import assert_as_stated, first_hash_byte, plain_tokens, stated_result
+from tests.faults import failing_after
 
 CORPUS = [
     ("business", "news market market profit shares"),
@@ -62,7 +63,7 @@ def three_topics(spark):
     return train_classifier(documents(spark, CORPUS + THIRD_TOPIC), read_stop_words(spark), 0.1)
 
 
-@pytest.mark.parametrize("max_terms", [3, 100])
+@pytest.mark.parametrize("max_terms", [1, 3, 5, 100])
 def test_vocabulary_is_ordered_by_count_then_term_and_cut(spark, max_terms):
     statistics = term_statistics(documents(spark, CORPUS))
     vocabulary = choose_vocabulary(statistics, read_stop_words(spark), max_terms)
@@ -101,6 +102,25 @@ def test_saving_replaces_an_older_model(spark, tmp_path, two_topics, three_topic
     assert ModelBundle.load(spark, str(tmp_path)).label_index.labels == ["sport", "business"]
 
 
+def test_crash_while_saving_leaves_one_whole_model(
+    spark, tmp_path, monkeypatch, two_topics, three_topics
+):
+    three_topics.save(spark, str(tmp_path))
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="planned crash"):
+        patched.setattr(Folder, "move_to", failing_after(4, Folder.move_to))
+        two_topics.save(spark, str(tmp_path))
+    model = load_topic_model(spark, str(tmp_path))
+    assert [topic.class_label for topic in model.classes] == ["sport", "business"]
+
+
+def test_label_index_takes_any_number_of_labels(spark, tmp_path):
+    path = F.format_string("label%04d/1.txt", "id").alias("file_path")
+    files = spark.range(1001).select(path, F.lit("").alias("file_text"))
+    files.write.parquet(CORPUS_FILES.path_in(str(tmp_path)))
+    numbered = sorted(row[:2] for row in label_index_fit(spark, str(tmp_path)).collect())
+    assert numbered == [(f"label{n:04d}", n) for n in range(1001)]
+
+
 def test_rescoring_may_fail_or_be_repeated(spark, tmp_path, two_topics, three_topics):
     schema = "record_partition bigint, record_offset bigint, text string"
     messages = spark.createDataFrame([(0, 1, "rain wind rain"), (0, 2, "market profit")], schema)
