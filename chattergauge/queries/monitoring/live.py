@@ -10,11 +10,11 @@ from chattergauge.streaming import monitors
 from chattergauge.streaming.runner import StreamRun
 
 
-def _caught_up(monitor_type: type, inputs: Inputs) -> DataFrame:
+def _caught_up(monitor_type: type[monitors.SentimentMonitor], inputs: Inputs) -> DataFrame:
     folder = scratch_folder(inputs.spark, "monitor")
     monitor = monitor_type(inputs.spark, f"{folder}/table")
-    scored = inputs.lexicon().score(inputs.message_stream())
-    monitor.follow(scored, StreamRun(f"{folder}/progress")).awaitTermination()
+    run = StreamRun(f"{folder}/progress")
+    monitor.follow(inputs.message_stream(), inputs.lexicon(), run).awaitTermination()
     return monitor.read()
 
 

@@ -48,3 +48,6 @@ class LiveComments:
     def read(self) -> DataFrame:
         last_seen = F.col("polled_at").alias("last_seen")
         return self._table.read().select("comment_id", *_CONTENT, "first_seen", last_seen)
+
+    def compact(self) -> None:
+        self._table.compact()

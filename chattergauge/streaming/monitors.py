@@ -6,17 +6,21 @@ task adds up its own rows before the shuffle. No message is too late to count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from abc import ABC, abstractmethod
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chattergauge.functions.sentiment import LABELS, NEGATIVE, POSITIVE, label_counts, net_sentiment
 from chattergauge.functions.times import MINUTE, period_number, shifted, utc_hour
+from chattergauge.models.scorers import SentimentScorer
 from chattergauge.models.term_weights import KEYWORDS, TermWeights
 from chattergauge.operators.groups import latest_per_group, top_per_group
 from chattergauge.operators.messages import RECORD_ORDER
 from chattergauge.sinks.merge_table import MergeTable
-from chattergauge.sources.history import within_span_of
+from chattergauge.sources.history import time_spans, within
+from chattergauge.sources.schemas import MESSAGE_LOG
 from chattergauge.sources.tables import Table
 from chattergauge.storage import persisted
 from chattergauge.streaming.runner import StreamRun
@@ -28,58 +32,77 @@ BURST_GAP_SECONDS = 5 * MINUTE
 MIN_BURST_RECORDS = 5
 
 
-def _keyed(messages: DataFrame) -> DataFrame:
-    return messages.where(F.col("keyword").isNotNull())
+class SentimentMonitor(ABC):
+    """A table of totals over the scored messages that have a keyword.
 
+    Each batch is scored as a table, so any scorer and any length of word list will do. Its totals
+    are then added to the stored ones, once even if the batch is replayed.
+    """
 
-def _running_totals(spark: SparkSession, root: str, layout: Table) -> MergeTable:
-    """A table in which the row with the most `records` is a key's newest."""
-    others = [name for name in layout.columns if name not in (*layout.key, "records")]
-    return MergeTable(
-        spark, root, layout, lambda rows: latest_per_group(rows, layout.key, ["records"], others)
-    )
+    LAYOUT: Table
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._table = MergeTable(spark, root, self.LAYOUT, self._add_up)
+
+    @abstractmethod
+    def _totals(self, scored: DataFrame) -> DataFrame:
+        """Rows of the layout for one batch."""
+
+    @abstractmethod
+    def _add_up(self, totals: DataFrame) -> DataFrame:
+        """Combine rows of the layout."""
+
+    def follow(
+        self, messages: DataFrame, scorer: SentimentScorer, run: StreamRun
+    ) -> StreamingQuery:
+        def add(batch: DataFrame, batch_id: int) -> None:
+            self._table.merge(self._totals(scorer.score(batch)), batch_id)
 
+        keyed = messages.where(F.col("keyword").isNotNull())
+        return run.for_each_batch(keyed.select("keyword", *RECORD_ORDER, "text"), add)
 
-class KeywordScoreboard:
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+    def compact(self) -> None:
+        self._table.compact()
+
+
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
+
+class KeywordScoreboard(SentimentMonitor):
     """One row per keyword, with running sentiment totals and its latest message."""
 
+    COUNTS = ("records", POSITIVE, NEGATIVE)
+    LATEST = ("text", "sentiment_label")
     LAYOUT = Table(
         "scoreboard",
         {
             "keyword": "string",
-            **dict.fromkeys(("records", POSITIVE, NEGATIVE), "bigint"),
-            "last_time": "timestamp",
-            "last_text": "string",
-            "last_label": "string",
+            **dict.fromkeys(COUNTS, "bigint"),
+            "event_time": "timestamp",
+            **MESSAGE_LOG.key_columns,
+            **dict.fromkeys(LATEST, "string"),
         },
         ("keyword",),
     )
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._table = _running_totals(spark, root, self.LAYOUT)
-
-    def follow(self, scored: DataFrame, run: StreamRun) -> StreamingQuery:
-        latest = F.max(F.struct(*RECORD_ORDER, "text", "sentiment_label")).alias("latest")
-        totals = (
-            _keyed(scored)
-            .groupBy("keyword")
-            .agg(F.count("*").alias("records"), *label_counts(POSITIVE, NEGATIVE), latest)
-            .withColumn("last_time", F.col("latest.event_time"))
-            .withColumn("last_text", F.col("latest.text"))
-            .withColumn("last_label", F.col("latest.sentiment_label"))
-        )
-        return run.upsert_totals(totals, self._table)
+    def _totals(self, scored: DataFrame) -> DataFrame:
+        counts = [F.count("*").alias("records"), *label_counts(POSITIVE, NEGATIVE)]
+        return latest_per_group(scored, ["keyword"], RECORD_ORDER, self.LATEST, counts)
 
-    def read(self) -> DataFrame:
-        return self._table.read()
+    def _add_up(self, totals: DataFrame) -> DataFrame:
+        return latest_per_group(totals, ["keyword"], RECORD_ORDER, self.LATEST, _sums(*self.COUNTS))
 
+    def read(self) -> DataFrame:
+        names = {"event_time": "last_time", "text": "last_text", "sentiment_label": "last_label"}
+        return super().read().drop(*MESSAGE_LOG.key).withColumnsRenamed(names)
 
-class SentimentWindows:
-    """Each keyword's sentiment mix over the last hour, renewed every quarter of an hour.
 
-    If the stream has a watermark on `event_time`, Spark forgets closed windows and drops messages
-    for them. The windows stay in the table.
-    """
+class SentimentWindows(SentimentMonitor):
+    """Each keyword's sentiment mix over the last hour, renewed every quarter of an hour."""
 
     LAYOUT = Table(
         "sentiment_windows",
@@ -91,20 +114,18 @@ class SentimentWindows:
         ("keyword", "window_start"),
     )
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._table = _running_totals(spark, root, self.LAYOUT)
-
-    def follow(self, scored: DataFrame, run: StreamRun) -> StreamingQuery:
-        totals = (
-            _keyed(scored)
-            .groupBy("keyword", F.window("event_time", WINDOW_LENGTH, WINDOW_STEP))
+    def _totals(self, scored: DataFrame) -> DataFrame:
+        return (
+            scored.groupBy("keyword", F.window("event_time", WINDOW_LENGTH, WINDOW_STEP))
             .agg(F.count("*").alias("records"), *label_counts(*LABELS))
             .withColumn("window_start", F.col("window.start"))
         )
-        return run.upsert_totals(totals, self._table)
+
+    def _add_up(self, totals: DataFrame) -> DataFrame:
+        return totals.groupBy(*self.LAYOUT.key).agg(*_sums("records", *LABELS))
 
     def read(self) -> DataFrame:
-        return self._table.read().withColumn("net_sentiment", net_sentiment("records"))
+        return super().read().withColumn("net_sentiment", net_sentiment("records"))
 
 
 class TrendingKeywords:
@@ -148,8 +169,10 @@ class TrendingKeywords:
             )
             with persisted(self._add_up(ballots)) as changes:
                 self._votes.merge(changes, batch_id)
-                recent = self._votes.read().where(within_span_of(changes, "hour_start"))
-                totals = recent.join(changes, list(self.VOTES.key), "left_semi")
+                hours = within(time_spans(changes, "hour_start"), "hour_start")
+                totals = self._votes.read(
+                    lambda votes: votes.where(hours).join(changes, list(self.VOTES.key), "semi")
+                )
                 self._chart.merge(totals.withColumn("term_rank", F.lit(None)), batch_id)
 
         return run.for_each_batch(messages.select("event_time", "text"), count)
@@ -157,8 +180,12 @@ class TrendingKeywords:
     def read(self) -> DataFrame:
         return self._chart.read()
 
+    def compact(self) -> None:
+        self._votes.compact()
+        self._chart.compact()
+
 
-class MentionBursts:
+class MentionBursts(SentimentMonitor):
     """The spells in which a keyword's messages follow one another within five minutes.
 
     Spark's session windows cannot report open sessions as they change, and sort all of a keyword's
@@ -178,38 +205,29 @@ class MentionBursts:
         ("keyword", "started_at"),
     )
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._table = MergeTable(spark, root, self.LAYOUT, self._unite)
+    def _totals(self, scored: DataFrame) -> DataFrame:
+        return scored.groupBy("keyword", period_number("event_time", BURST_GAP_SECONDS)).agg(
+            F.min("event_time").alias("started_at"),
+            F.max("event_time").alias("ended_at"),
+            F.count("*").alias("records"),
+            *label_counts(NEGATIVE),
+        )
 
-    @staticmethod
-    def _unite(spans: DataFrame) -> DataFrame:
+    def _add_up(self, totals: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("keyword").orderBy("started_at", "ended_at")
         reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        after_gap = F.col("started_at") > shifted(reached, BURST_GAP_SECONDS)
         return (
-            spans.withColumn("after_gap", F.col("started_at") > shifted(reached, BURST_GAP_SECONDS))
+            totals.withColumn("after_gap", after_gap)
             .withColumn("burst", F.count_if("after_gap").over(in_order))
             .groupBy("keyword", "burst")
             .agg(
                 F.min("started_at").alias("started_at"),
                 F.max("ended_at").alias("ended_at"),
-                F.sum("records").alias("records"),
-                F.sum(NEGATIVE).alias(NEGATIVE),
+                *_sums("records", NEGATIVE),
             )
         )
 
-    def follow(self, scored: DataFrame, run: StreamRun) -> StreamingQuery:
-        def add(batch: DataFrame, batch_id: int) -> None:
-            spans = batch.groupBy("keyword", period_number("event_time", BURST_GAP_SECONDS)).agg(
-                F.min("event_time").alias("started_at"),
-                F.max("event_time").alias("ended_at"),
-                F.count("*").alias("records"),
-                *label_counts(NEGATIVE),
-            )
-            self._table.merge(spans, batch_id)
-
-        labelled = _keyed(scored).select("keyword", "event_time", "sentiment_label")
-        return run.for_each_batch(labelled, add)
-
     def read(self) -> DataFrame:
         """Short spells stay in the table, as late records may yet make bursts of them."""
-        return self._table.read().where(F.col("records") >= MIN_BURST_RECORDS)
+        return super().read().where(F.col("records") >= MIN_BURST_RECORDS)

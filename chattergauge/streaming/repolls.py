@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from chattergauge.functions.planning import salt
 from chattergauge.functions.text import digest
 from chattergauge.functions.times import DAY, period_number, period_start, utc_day
 from chattergauge.operators.messages import keyed_posts
-from chattergauge.sinks.day_table import DayTable
+from chattergauge.session import temporary_settings
+from chattergauge.sinks.day_table import DayTable, gathered_by_day
 from chattergauge.sources.schemas import MESSAGE_LOG, RECORD_KEY
 from chattergauge.sources.tables import Table
-from chattergauge.streaming.runner import StreamRun
+from chattergauge.streaming.runner import ReplayGuard, StreamRun
 
 DAILY_POSTS = Table(
     "daily_posts",
@@ -26,12 +28,22 @@ DAILY_POSTS = Table(
     ("post_key",),
 )
 
+# The copies of one post are thinned out in this many tasks before they meet in one.
+COPY_BUCKETS = 32
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class RepollFilter:
     """The posts passed on so far, under `root`.
 
-    The output is also the filter's memory: a batch is compared with the keys stored for its own
-    days. So nothing is dropped for being late, and no state grows with the age of the stream.
+    Their 32-byte keys are remembered in Spark's state store on disk, where a batch looks up only
+    its own. No key expires, so nothing is dropped or passed twice for being late.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -42,7 +54,19 @@ class RepollFilter:
         key = digest(F.concat("body_digest", F.concat_ws(" ", day, "keyword").cast("binary")))
         columns = {"post_key": key, "day_start": period_start(day, DAY)}
         posts = keyed_posts(messages).withColumns(columns).select(*DAILY_POSTS.columns)
-        return run.for_each_batch(posts, lambda batch, _: self._table.append_new(batch))
+        spread = posts.withColumn("bucket", salt(*RECORD_KEY, buckets=COPY_BUCKETS))
+        firsts = spread.dropDuplicates(["post_key", "bucket"]).dropDuplicates(["post_key"])
+        guard = ReplayGuard()
+
+        def store(batch: DataFrame, batch_id: int) -> None:
+            append = self._table.append if guard.is_new(batch_id) else self._table.append_missing
+            append(gathered_by_day(batch, self._table.time))
+
+        # Every partition of the state is saved with every batch, so there are no more than cores.
+        spark = messages.sparkSession
+        stores = min(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
+        with temporary_settings(spark, {**STATE_ON_DISK, SHUFFLE_PARTITIONS: str(stores)}):
+            return run.for_each_batch(firsts, store)
 
     def read(self) -> DataFrame:
         day = utc_day("day_start").alias("day")

@@ -9,12 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from chattergauge.session import temporary_settings
-from chattergauge.sinks.merge_table import MergeTable
 
 BATCH_INTERVAL_SECONDS = 10
 
 # A stream keeps the settings that it was started with.
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 FIT_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
@@ -36,25 +34,19 @@ class StreamRun:
         return writer.trigger(availableNow=True).start()
 
     def for_each_batch(
-        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
+        self, stream: DataFrame, handle: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
         """After a crash `handle` is given the last batch again, and must cope with that."""
         with temporary_settings(stream.sparkSession, FIT_CACHED_PARTITIONS):
-            return self.start(stream.writeStream.outputMode(mode).foreachBatch(handle))
+            return self.start(stream.writeStream.foreachBatch(handle))
 
-    def upsert_totals(self, totals: DataFrame, table: MergeTable) -> StreamingQuery:
-        """Merge the rows of a streaming aggregation into `table` whenever they change.
 
-        Every partition of the state is saved with every batch, so there are no more than cores.
-        """
+class ReplayGuard:
+    """Only the first batch after a start, or one that was seen before, can be stored already."""
 
-        def upsert(changed: DataFrame, batch_id: int) -> None:
-            if batch_id == table.last_load:
-                # The table has this batch, but Spark saves its state only if it is read through.
-                changed.write.format("noop").mode("append").save()
-            table.merge(changed, batch_id)
+    def __init__(self):
+        self._newest_seen: int | None = None
 
-        spark = totals.sparkSession
-        stores = min(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
-        with temporary_settings(spark, {SHUFFLE_PARTITIONS: str(stores)}):
-            return self.for_each_batch(totals, upsert, mode="update")
+    def is_new(self, batch_id: int) -> bool:
+        newest, self._newest_seen = self._newest_seen, max(batch_id, self._newest_seen or 0)
+        return newest is not None and batch_id > newest

@@ -44,3 +44,6 @@ class LiveVocabulary:
     def read(self, stop_words: DataFrame) -> DataFrame:
         """The vocabulary that fitting on all documents so far would give."""
         return choose_vocabulary(self._table.read(), stop_words)
+
+    def compact(self) -> None:
+        self._table.compact()

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from chattergauge.cli.main import main
 from chattergauge.functions.text import from_utf8
+from chattergauge.models.scorers import Lexicon
 from chattergauge.models.term_weights import load_term_weights
 from chattergauge.operators.messages import decode_records
 from chattergauge.operators.responses import COMMENT_PAGE, NEWS_PAGE, VIDEO_PAGE
-from chattergauge.operators.word_lists import without_stop_words
+from chattergauge.operators.word_lists import MAX_INLINE_WORDS, without_stop_words
 from chattergauge.queries.inputs import Inputs
 from chattergauge.queries.messages.enrichment import micro_batch_progress
 from chattergauge.queries.messages.records import stream_repoll_filter
@@ -34,12 +35,12 @@ from tests.comparison import assert_as_stated, stated_result
 class CrashingRun(StreamRun):
     """Fails after a batch is stored, before Spark notes it as done."""
 
-    def for_each_batch(self, stream, handle, mode="append"):
+    def for_each_batch(self, stream, handle):
         def handle_and_crash(batch, batch_id):
             handle(batch, batch_id)
             raise RuntimeError("planned crash")
 
-        return super().for_each_batch(stream, handle_and_crash, mode)
+        return super().for_each_batch(stream, handle_and_crash)
 
 
 @pytest.fixture
@@ -141,11 +142,12 @@ def test_reply_matcher(spark, inputs, deliver, output):
         (monitors.MentionBursts, "stream_mention_bursts"),
     ],
 )
-def test_monitor(spark, inputs, deliver, output, monitor_type, statement):
-    lexicon = inputs.lexicon()
+def test_monitor_with_a_long_word_list(spark, inputs, deliver, output, monitor_type, statement):
+    unused = spark.range(MAX_INLINE_WORDS + 1).select(F.format_string("unused%d", "id"), F.lit(1))
+    lexicon = Lexicon.load(inputs.read(schemas.SENTIMENT_LEXICON).union(unused))
 
     def start(records, run):
-        return monitor_type(spark, output).follow(lexicon.score(decode_records(records)), run)
+        return monitor_type(spark, output).follow(decode_records(records), lexicon, run)
 
     deliver(start, schemas.MESSAGE_LOG)
     assert_as_stated(monitor_type(spark, output).read(), statement, inputs.root)
@@ -194,13 +196,12 @@ def test_batch_log_accounts_for_every_record(spark, inputs):
     assert set(waiting.values()) == {0}
 
 
-def test_watermark_closes_windows_but_leaves_them_in_the_table(spark, inputs, output, tmp_path):
+def test_a_message_that_is_days_late_counts_in_its_own_windows(spark, inputs, output, tmp_path):
     source, scorer = str(tmp_path / "source"), ["--lexicon", inputs.path(schemas.SENTIMENT_LEXICON)]
     for offset, day in enumerate((1, 9, 1)):
         record = (0, offset, "topic", b"Acme", b"splendid", datetime(2025, 3, day))
         arrival = spark.createDataFrame([record], schemas.MESSAGE_LOG.schema)
         arrival.write.parquet(source, mode="append")
-        options = ["--max-lateness", "3 days", *scorer]
-        main(["windows", source, output, str(tmp_path / "progress"), *options])
-    windows = monitors.SentimentWindows(spark, output).read()
-    assert windows.select("records", "positive").collect() == [(1, 1)] * 8
+        main(["windows", source, output, str(tmp_path / "progress"), *scorer])
+    windows = monitors.SentimentWindows(spark, output).read().orderBy("window_start")
+    assert windows.select("records", "positive").collect() == [(2, 2)] * 4 + [(1, 1)] * 4
