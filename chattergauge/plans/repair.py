@@ -6,63 +6,75 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chattergauge.functions.sentiment import NEUTRAL, UNSCORED
-from chattergauge.operators.groups import earliest_per_group, latest_per_group
+from chattergauge.operators.groups import earliest_per_group, salted_join
 from chattergauge.operators.scorer_log import CALL_ORDER, is_ok
 from chattergauge.session import run_together
 from chattergauge.sinks.day_table import DayTable
 from chattergauge.sinks.merge_table import MergeTable
 from chattergauge.sources.schemas import MESSAGE_LOG, RECORD_KEY
 from chattergauge.sources.tables import Table
-from chattergauge.storage import materialize, persisted
+from chattergauge.storage import materialize
 
 _REPLY = {"outcome": "string", "sentiment_label": "string", "sentiment_score": "double"}
-_CALL = {**MESSAGE_LOG.key_columns, "call_id": "bigint", **_REPLY}
+_CALL = {**MESSAGE_LOG.key_columns, "called_at": "timestamp", "call_id": "bigint", **_REPLY}
+_WITHOUT_CALL = {"outcome": UNSCORED, "sentiment_label": NEUTRAL, "sentiment_score": 0.0}
 
-VERDICTS = Table("verdicts", {**_CALL, "repaired": "boolean"}, RECORD_KEY)
-ORPHAN_CALLS = Table("orphan_calls", {**_CALL, "called_at": "timestamp"}, ("call_id",))
+# The call that gives a record its verdict, and which call was its first. Both may be null.
+VERDICTS = Table(
+    "verdicts", {**_CALL, "first_call": "struct<called_at:timestamp,call_id:bigint>"}, RECORD_KEY
+)
+ORPHAN_CALLS = Table("orphan_calls", _CALL, ("call_id",))
 
 
-def _prefer_repaired(verdicts: DataFrame) -> DataFrame:
-    return latest_per_group(verdicts, RECORD_KEY, ["repaired", "call_id"], list(_REPLY))
+def _best_calls(verdicts: DataFrame) -> DataFrame:
+    """Each record's earliest success, or else its first call. A failure never beats a success."""
+    call = F.struct((~is_ok()).alias("failed"), *CALL_ORDER, *_REPLY)
+    best = F.min(F.when(F.col("call_id").isNotNull(), call)).alias("best")
+    first = F.min("first_call").alias("first_call")
+    return verdicts.groupBy(*RECORD_KEY).agg(best, first).select("*", "best.*")
 
 
-def _first_replies(replies: DataFrame) -> DataFrame:
-    return earliest_per_group(replies, RECORD_KEY, CALL_ORDER, list(_REPLY))
+def _as_verdicts(replies: DataFrame) -> DataFrame:
+    return replies.withColumn("first_call", F.struct(*CALL_ORDER))
 
 
 class VerdictStore:
-    """One verdict per record under `root`, and beside them the calls that had no record."""
+    """One verdict per record under `root`, and beside them the calls that had no record.
+
+    The table does not depend on how records and calls were split into loads, nor on their order.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
-        self._verdicts = MergeTable(spark, f"{root}/{VERDICTS.name}", VERDICTS, _prefer_repaired)
+        self._verdicts = MergeTable(spark, f"{root}/{VERDICTS.name}", VERDICTS, _best_calls)
         self.orphans = DayTable(spark, f"{root}/{ORPHAN_CALLS.name}", ORPHAN_CALLS, "called_at")
 
     def store_first_verdicts(self, records: DataFrame, replies: DataFrame) -> None:
         """Store what each record's first call came to, as the live program would have."""
-        defaults = {"outcome": UNSCORED, "sentiment_label": NEUTRAL, "sentiment_score": 0.0}
-        verdicts = records.join(_first_replies(replies), list(RECORD_KEY), "left").fillna(defaults)
-        self._verdicts.merge(verdicts.withColumn("repaired", F.lit(False)))
+        first = _as_verdicts(earliest_per_group(replies, RECORD_KEY, CALL_ORDER, list(_REPLY)))
+        self._verdicts.merge(records.join(first, list(RECORD_KEY), "left"))
 
     def repair(self, replies: DataFrame) -> None:
         """Give each record that lacks a real verdict its earliest successful reply, if any."""
-        stored = self.read()
-        key = list(RECORD_KEY)
-        repairs = _first_replies(replies.where(is_ok())).join(stored.where(~is_ok()), key, "semi")
-
-        def set_aside_orphans() -> None:
-            # Finding the few unknown records first spares the calls themselves a shuffle.
-            unknown = materialize(replies.select(*key).distinct().join(stored, key, "anti"))
-            self.orphans.append_new(replies.join(unknown, key, "semi"))
-
-        repaired = repairs.withColumn("repaired", F.lit(True))
-        run_together(self._spark, lambda: self._verdicts.merge(repaired), set_aside_orphans)
+        stored = self._verdicts.read().select(*RECORD_KEY)
+        offered = _best_calls(_as_verdicts(replies)).join(stored, list(RECORD_KEY))
+        orphans = salted_join(replies, stored, RECORD_KEY, ["call_id"], "anti")
+        run_together(
+            self._spark,
+            lambda: self._verdicts.merge(offered),
+            lambda: self.orphans.append_new(orphans),
+        )
 
     def update(self, records: DataFrame, replies: DataFrame) -> None:
-        """Store the records' first verdicts, then repair them from the same replies."""
-        with persisted(replies):
-            self.store_first_verdicts(records, replies)
-            self.repair(replies)
+        """Take in a load of records and replies, and the calls that came before these records."""
+        keys = records.select(*RECORD_KEY)
+        claimed = salted_join(self.orphans.read(), keys, RECORD_KEY, ["call_id"], "semi")
+        replies = materialize(replies.select(*_CALL).unionByName(claimed))
+        self.store_first_verdicts(records, replies)
+        self.repair(replies)
 
     def read(self) -> DataFrame:
-        return self._verdicts.read()
+        """Each record's verdict, which is `repaired` if it is not that of its first call."""
+        repaired = ~F.col("call_id").eqNullSafe(F.col("first_call.call_id"))
+        verdicts = self._verdicts.read().fillna(_WITHOUT_CALL)
+        return verdicts.select(*RECORD_KEY, "call_id", *_REPLY, repaired.alias("repaired"))
