@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from chattergauge.models.bundle import load_topic_model
 from chattergauge.models.scorers import ClassifierScorer, EndpointScorer, Lexicon, SentimentScorer
 from chattergauge.operators.messages import decode_records
+from chattergauge.sinks.compaction import TARGET_FILE_BYTES
 from chattergauge.sources import kafka
 from chattergauge.sources.http import JsonService
 from chattergauge.sources.schemas import MESSAGE_LOG, SENTIMENT_LEXICON
@@ -27,7 +28,9 @@ HELP = {
     "configs": "table of feed configs",
     "corpus": "folder of <label>/<name>.txt files, or a .parquet table of them",
     "data": "folder with the input tables as <name>.parquet",
+    "endpoint": "URL of the remote sentiment model",
     "files": "table of corpus files",
+    "job": "the command that keeps the table",
     "model": "folder of the topic model",
     "name": "name of the query",
     "news": "table of news responses",
@@ -41,21 +44,24 @@ HELP = {
     "source": f"table of the topic's records, or {KAFKA_PREFIX}<servers>",
     "topic": "folder to which messages are published",
     "--batch-log": "folder for the offsets and duration of every batch",
+    "--call-log": "folder for the calls to --endpoint, by default in the progress folder",
     "--endpoint": "score sentiment with the remote model at this URL",
+    "--file-mb": "size that merged files should have",
     "--lexicon": "score sentiment with this table of words",
     "--live": "go on every ten seconds instead of ending when caught up",
-    "--max-lateness": "close windows after this time, such as '3 days'",
-    "--news-url": "base URL of the news provider's API",
+    "--news-url": "scheme and host of the news provider's API",
     "--output": "folder for the whole result as Parquet",
     "--published": "the source is a folder to which messages were published",
     "--sentiment-model": "score sentiment with the model in this folder",
+    "--starting-offsets": "where a first start on Kafka begins: latest if live, else earliest",
     "--stop-words": "table of stop words, in place of Spark's English ones",
     "--strip-tag": "analyse texts without their source tag",
-    "--video-url": "base URL of the video provider's API",
+    "--video-url": "scheme and host of the video provider's API",
 }
 SETTINGS = {
     **dict.fromkeys(("--live", "--published", "--strip-tag"), {"action": "store_true"}),
     **dict.fromkeys(("--news-url", "--video-url"), {"required": True}),
+    "--file-mb": {"type": int, "default": TARGET_FILE_BYTES // 2**20},
 }
 
 Action = Callable[[SparkSession, Namespace], StreamingQuery | None]
@@ -71,6 +77,7 @@ class OneOf:
 
 SCORER = OneOf(("--lexicon", "--endpoint", "--sentiment-model"), required=True)
 STREAM = ("progress", "--live")
+SOURCE = ("source", "--starting-offsets")
 
 
 @dataclass(frozen=True)
@@ -125,5 +132,7 @@ def stored_messages(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def record_stream(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.source.startswith(KAFKA_PREFIX):
-        return kafka.subscribe(spark, args.source.removeprefix(KAFKA_PREFIX))
+        servers = args.source.removeprefix(KAFKA_PREFIX)
+        offsets = args.starting_offsets or ("latest" if args.live else "earliest")
+        return kafka.subscribe(spark, servers, starting_offsets=offsets)
     return MESSAGE_LOG.stream(spark, args.source)

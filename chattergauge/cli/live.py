@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chattergauge.cli.arguments import (
     SCORER,
+    SOURCE,
     STREAM,
     chosen_scorer,
     command,
@@ -29,33 +30,32 @@ def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
     return decode_records(record_stream(spark, args))
 
 
-def _scored(spark: SparkSession, args: Namespace) -> DataFrame:
-    return chosen_scorer(spark, args).score(_messages(spark, args))
+def _monitor(
+    kind: type[monitors.SentimentMonitor], spark: SparkSession, args: Namespace
+) -> StreamingQuery:
+    messages, scorer = _messages(spark, args), chosen_scorer(spark, args)
+    return kind(spark, args.output).follow(messages, scorer, stream_run(args))
 
 
-@command("source", "output", *STREAM, SCORER)
+@command(*SOURCE, "output", *STREAM, SCORER)
 def scoreboard(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep each keyword's sentiment totals and latest message."""
-    table = monitors.KeywordScoreboard(spark, args.output)
-    return table.follow(_scored(spark, args), stream_run(args))
+    return _monitor(monitors.KeywordScoreboard, spark, args)
 
 
-@command("source", "output", *STREAM, SCORER, "--max-lateness")
+@command(*SOURCE, "output", *STREAM, SCORER)
 def windows(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep each keyword's sentiment mix over an hour, every fifteen minutes."""
-    scored = _scored(spark, args)
-    if args.max_lateness:
-        scored = scored.withWatermark("event_time", args.max_lateness)
-    return monitors.SentimentWindows(spark, args.output).follow(scored, stream_run(args))
+    return _monitor(monitors.SentimentWindows, spark, args)
 
 
-@command("source", "output", *STREAM, SCORER)
+@command(*SOURCE, "output", *STREAM, SCORER)
 def bursts(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep each keyword's bursts of activity."""
-    return monitors.MentionBursts(spark, args.output).follow(_scored(spark, args), stream_run(args))
+    return _monitor(monitors.MentionBursts, spark, args)
 
 
-@command("model", "source", "output", *STREAM)
+@command("model", *SOURCE, "output", *STREAM)
 def trending(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep a chart of each hour's most frequent extracted keywords."""
     chart = monitors.TrendingKeywords(spark, args.output)
@@ -63,13 +63,13 @@ def trending(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return chart.follow(_messages(spark, args), weights, stream_run(args))
 
 
-@command("source", "output", *STREAM)
+@command(*SOURCE, "output", *STREAM)
 def filter_repolls(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Pass each post on once per keyword and day."""
     return RepollFilter(spark, args.output).follow(_messages(spark, args), stream_run(args))
 
 
-@command("source", "calls", "output", *STREAM)
+@command(*SOURCE, "calls", "output", *STREAM)
 def match_replies(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Pair each message with the scorer's verdict, if one came within ten minutes."""
     records, calls = record_stream(spark, args), SCORER_CALLS.stream(spark, args.calls)
@@ -90,6 +90,25 @@ def track_vocabulary(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return LiveVocabulary(spark, args.output).follow(files, stream_run(args))
 
 
+_LIVE_TABLES = {
+    scoreboard.name: monitors.KeywordScoreboard,
+    windows.name: monitors.SentimentWindows,
+    bursts.name: monitors.MentionBursts,
+    trending.name: monitors.TrendingKeywords,
+    match_replies.name: ReplyMatcher,
+    track_comments.name: LiveComments,
+    track_vocabulary.name: LiveVocabulary,
+}
+
+
+@command("job", "output")
+def compact_live(spark: SparkSession, args: Namespace) -> None:
+    """Combine the older parts of a live table, while its job keeps running."""
+    if args.job not in _LIVE_TABLES:
+        raise SystemExit(f"the job must be one of {', '.join(_LIVE_TABLES)}")
+    _LIVE_TABLES[args.job](spark, args.output).compact()
+
+
 COMMANDS = (
     scoreboard,
     windows,
@@ -99,4 +118,5 @@ COMMANDS = (
     match_replies,
     track_comments,
     track_vocabulary,
+    compact_live,
 )

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chattergauge.cli.arguments import (
     SCORER,
+    SOURCE,
     STREAM,
     OneOf,
     chosen_scorer,
@@ -24,8 +25,11 @@ from chattergauge.operators.scorer_log import read_replies
 from chattergauge.plans.backfill import backfill_results
 from chattergauge.plans.end_to_end import run_end_to_end
 from chattergauge.plans.ingest import ResponsePaths
+from chattergauge.plans.recovery import Recovery
 from chattergauge.plans.repair import VerdictStore
 from chattergauge.plans.rescore import TopicStore
+from chattergauge.sinks.call_log import call_log_table
+from chattergauge.sinks.compaction import compact_days
 from chattergauge.sinks.database import ResultDatabase
 from chattergauge.sources.schemas import MESSAGE_LOG, PUBLISHED_RECORDS, SCORER_CALLS
 from chattergauge.streaming.batch_log import BatchLog
@@ -35,21 +39,45 @@ from chattergauge.streaming.processing import result_folder, start_processing
 _SOURCE_OPTIONS = OneOf(("--published", "--batch-log"))
 
 
-@command("model", "source", "results", *STREAM, SCORER, "--strip-tag", _SOURCE_OPTIONS)
+def _enricher(spark: SparkSession, args: Namespace) -> Enricher:
+    layout = PUBLISHED_RECORDS if args.published else MESSAGE_LOG
+    model = load_topic_model(spark, args.model)
+    return Enricher(model, chosen_scorer(spark, args), layout, args.strip_tag)
+
+
+@command("model", *SOURCE, "results", *STREAM, SCORER, "--call-log", "--strip-tag", _SOURCE_OPTIONS)
 def process(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Give every streamed message a sentiment, a topic and keywords, and store it."""
+    enricher = _enricher(spark, args)
     if args.published:
-        layout, records = PUBLISHED_RECORDS, PUBLISHED_RECORDS.stream(spark, args.source)
+        records = PUBLISHED_RECORDS.stream(spark, args.source)
     else:
-        layout, records = MESSAGE_LOG, record_stream(spark, args)
-    model = load_topic_model(spark, args.model)
-    enricher = Enricher(model, chosen_scorer(spark, args), layout, args.strip_tag)
+        records = record_stream(spark, args)
     if args.results.startswith("jdbc:"):
-        sink = ResultDatabase(spark, args.results, secret("DB_USER"), secret("DB_PASSWORD"))
+        login = secret("DB_USER"), secret("DB_PASSWORD")
+        sink = ResultDatabase(spark, args.results, *login, with_status=enricher.is_remote)
     else:
         sink = result_folder(spark, args.results, enricher)
     batch_log = BatchLog(spark, args.batch_log) if args.batch_log else None
-    return start_processing(records, enricher, sink, stream_run(args), batch_log)
+    calls = args.call_log or f"{args.progress}/calls"
+    call_log = call_log_table(spark, calls, enricher.source) if enricher.is_remote else None
+    return start_processing(records, enricher, sink, stream_run(args), batch_log, call_log)
+
+
+@command("model", "output", "calls", "endpoint", "--strip-tag", "--published")
+def recover(spark: SparkSession, args: Namespace) -> None:
+    """Retry the failed calls in the log of `process`, and repair its result folder."""
+    enricher = _enricher(spark, args)
+    results = result_folder(spark, args.output, enricher)
+    recovery = Recovery(enricher, results, call_log_table(spark, args.calls, enricher.source))
+    recovery.retry()
+    recovery.repair()
+
+
+@command("output", "--file-mb")
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of a result folder, a call log or a quarantine."""
+    compact_days(spark, args.output, args.file_mb * 2**20)
 
 
 @command("responses", "corpus", "output", SCORER, "--stop-words")
@@ -85,4 +113,4 @@ def rescore(spark: SparkSession, args: Namespace) -> None:
     TopicStore(spark, args.output).rescore(load_topic_model(spark, args.model))
 
 
-COMMANDS = (process, end_to_end, backfill, repair, score_topics, rescore)
+COMMANDS = (process, recover, compact, end_to_end, backfill, repair, score_topics, rescore)

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chattergauge.models.scorers import SentimentScorer
+from chattergauge.functions.sentiment import BLANK, FAILED, OK
+from chattergauge.functions.tags import tag_parts
+from chattergauge.models.scorers import EndpointScorer, SentimentScorer
 from chattergauge.models.topics import TopicModel
 from chattergauge.operators.messages import decode_records
+from chattergauge.sources.kafka import RELAYED_FROM
 from chattergauge.sources.schemas import MESSAGE_LOG
 from chattergauge.sources.tables import Table
 
@@ -22,6 +25,8 @@ RESULT_COLUMNS = {
     "keywords": "array<string>",
     "keyword": "string",
 }
+# A remote scorer can fail, and its results say whether their verdict is a real one.
+STATUS_COLUMNS = {"first_outcome": "string", "sentiment_status": "string"}
 
 
 @dataclass(frozen=True)
@@ -37,17 +42,44 @@ class Enricher:
     source: Table = MESSAGE_LOG
     strip_tag: bool = False
 
+    @property
+    def is_remote(self) -> bool:
+        return isinstance(self.scorer, EndpointScorer)
+
     @property
     def layout(self) -> Table:
-        columns = {**self.source.key_columns, "id": "string", **RESULT_COLUMNS}
+        status = STATUS_COLUMNS if self.is_remote else {}
+        columns = {**self.source.key_columns, "id": "string", **RESULT_COLUMNS, **status}
         return Table("results", columns, ("id",))
 
+    def analysed_text(self) -> Column:
+        return tag_parts("text")["body"] if self.strip_tag else F.col("text")
+
+    def identify(self, records: DataFrame) -> DataFrame:
+        """Decode records, and give each an `id` that is the same in every run.
+
+        A record that was relayed through Kafka is known by its origin, however often it was sent.
+        """
+        identity = F.concat_ws(":", *self.source.key)
+        if RELAYED_FROM in records.columns:
+            identity = F.coalesce(RELAYED_FROM, identity)
+        record_id = F.sha2(F.concat_ws(":", "topic", identity), 256)
+        return decode_records(records).withColumn("id", record_id)
+
+    def analyse(self, messages: DataFrame) -> DataFrame:
+        """The results for identified messages, with the `reply` of a remote scorer beside them.
+
+        Scoring comes last, so that no plan of the model can repeat a remote call.
+        """
+        texts = {"tagged_text": F.col("text"), "text": self.analysed_text()}
+        results = self.scorer.score(self.model.annotate(messages.withColumns(texts)))
+        results = results.withColumn("text", F.col("tagged_text"))
+        if not self.is_remote:
+            return results.select(*self.layout.columns)
+        outcome = F.col("outcome")
+        status = F.when(outcome.isin(OK, BLANK), outcome).otherwise(FAILED)
+        results = results.withColumns({"first_outcome": outcome, "sentiment_status": status})
+        return results.select(*self.layout.columns, "reply")
+
     def enrich(self, records: DataFrame) -> DataFrame:
-        """A result's `id` is a hash of its record's identity, and so the same in every run."""
-        identity = F.concat_ws(":", "topic", *self.source.key)
-        messages = decode_records(records).withColumns(
-            {"tagged_text": F.col("text"), "text": F.col("body" if self.strip_tag else "text")}
-        )
-        results = self.model.annotate(self.scorer.score(messages))
-        columns = {"id": F.sha2(identity, 256), "text": F.col("tagged_text")}
-        return results.withColumns(columns).select(*self.layout.columns)
+        return self.analyse(self.identify(records)).select(*self.layout.columns)

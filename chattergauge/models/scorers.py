@@ -19,9 +19,9 @@ from chattergauge.functions.sentiment import (
 )
 from chattergauge.functions.text import tokens
 from chattergauge.models.topics import TopicModel
-from chattergauge.operators.scorer_log import with_reply
+from chattergauge.operators.scorer_log import VERDICT, with_reply
 from chattergauge.operators.word_lists import MAX_INLINE_WORDS, WordList, collect_if_small
-from chattergauge.sources.http import CALLS_PER_TASK, REPLY_TYPE, Endpoint, reply_from
+from chattergauge.sources.http import CALLS_PER_TASK, Endpoint, reply_from
 
 
 class SentimentScorer(Protocol):
@@ -78,17 +78,23 @@ class EndpointScorer:
     calls_per_task: int = CALLS_PER_TASK
 
     def score(self, messages: DataFrame) -> DataFrame:
-        """Add the verdict on each `text`, with the call's `outcome` and `latency_ms`.
+        """Add the verdict on each `text`, the call's `outcome` and `latency_ms`, and the `reply`.
 
-        Blank texts make no call, and a failed call keeps its row.
+        Blank texts make no call, nor do rows that bring a `logged_reply` from an earlier attempt.
+        A failed call keeps its row.
         """
-        snippet = F.col("snippet")
-        reply = reply_from(self.endpoint, request_payload(snippet), self.calls_per_task)
-        calls = messages.withColumn("snippet", request_snippet("text")).withColumn("reply", reply)
+        snippet, reply = F.col("snippet"), F.col("reply")
+        logged = F.col("logged_reply") if "logged_reply" in messages.columns else F.lit(None)
+        request = F.when(logged.isNull(), request_payload(snippet))
+        calls = (
+            messages.withColumn("snippet", request_snippet("text"))
+            .withColumn("reply", reply_from(self.endpoint, request, self.calls_per_task))
+            .withColumn("reply", F.coalesce(logged, reply))
+        )
         return (
-            with_reply(calls, *(F.col("reply")[name] for name in REPLY_TYPE.names))
+            with_reply(calls, reply["http_status"], reply["body"], reply["elapsed_ns"])
             .withColumn("outcome", F.when(snippet.isNull(), BLANK).otherwise(F.col("outcome")))
-            .drop("snippet", "reply")
+            .select(*messages.columns, "outcome", *VERDICT, "latency_ms", "reply")
         )
 
 

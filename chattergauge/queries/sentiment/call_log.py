@@ -22,6 +22,11 @@ def sentiment_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def scorer_failure_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each failed call failed, in the scorer's own words."""
+    return scorer_log.failure_trace(Inputs(spark, data_dir).calls())
+
+
 def sentiment_reply_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the verdicts by request text, so that repeated messages need no further calls."""
     inputs, table = Inputs(spark, data_dir), scratch_folder(spark, "reply-cache")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from chattergauge.functions.tags import tagged
 from chattergauge.operators.responses import SIGHTING_KEY
 from chattergauge.sinks.day_table import DayTable
-from chattergauge.sources.kafka import MESSAGE_TOPIC
+from chattergauge.sources.kafka import MESSAGE_TOPIC, TIME_HEADER
 from chattergauge.sources.schemas import PUBLISHED_RECORDS
 
 
@@ -54,10 +54,12 @@ def response_origin() -> list[Column]:
 
 
 def as_kafka_rows(records: DataFrame) -> DataFrame:
-    """Published records as Spark's Kafka sink takes them, with their origin in the headers."""
+    """Published records as Spark's Kafka sink takes them, with origin and time in the headers."""
+    values = {name: F.col(name) for name in PUBLISHED_RECORDS.key}
+    values[TIME_HEADER] = F.unix_micros("record_time")
     headers = [
-        F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
-        for name in PUBLISHED_RECORDS.key
+        F.struct(F.lit(name).alias("key"), value.cast("string").cast("binary").alias("value"))
+        for name, value in values.items()
     ]
     return records.select(
         "topic",

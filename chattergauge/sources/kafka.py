@@ -2,24 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chattergauge.sources.schemas import PUBLISHED_RECORDS
+
 MESSAGE_TOPIC = "social-text"
 
+# The column with a relayed record's origin, and the header with its time in microseconds.
+RELAYED_FROM = "relayed_from"
+TIME_HEADER = "record_time"
+
 # How much of a backlog one micro-batch takes on, for each core of the cluster.
 BATCH_RECORDS_PER_CORE = 1_000_000
 
 
 def as_message_log(records: DataFrame) -> DataFrame:
-    """Rows of Spark's Kafka source in the layout of the message log."""
+    """Rows of Spark's Kafka source in the layout of the message log, and `relayed_from`.
+
+    The relay may send a record twice, but then with the same origin and time in its headers.
+    Records of other producers have no origin, and the broker's time.
+    """
+
+    def header(name: str) -> Column:
+        found = F.filter("headers", lambda entry: entry["key"] == name)
+        return F.get(found, 0)["value"].cast("string")
+
+    origin = [header(name) for name in PUBLISHED_RECORDS.key]
+    published = F.timestamp_micros(header(TIME_HEADER).try_cast("bigint"))
     return records.select(
         F.col("partition").cast("bigint").alias("record_partition"),
         F.col("offset").alias("record_offset"),
         "topic",
         F.col("key").alias("record_key"),
         F.col("value").alias("record_value"),
-        F.col("timestamp").alias("record_time"),
+        F.coalesce(published, "timestamp").alias("record_time"),
+        F.when(F.concat(*origin).isNotNull(), F.concat_ws(":", *origin)).alias(RELAYED_FROM),
     )
 
 
@@ -37,6 +55,7 @@ def subscribe(
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
+        .option("includeHeaders", True)
         .option("minPartitions", cores)
         .option("maxOffsetsPerTrigger", cores * BATCH_RECORDS_PER_CORE)
         .load()

@@ -1,14 +1,13 @@
 """The sentiment scorers. Endpoints, replies and credentials are made up for the tests."""
 
-import io
+import http.client
 import json
 import logging
 import subprocess
 import sys
-import urllib.error
-import urllib.request
 from dataclasses import replace
 from datetime import datetime
+from types import SimpleNamespace
 
 from pyspark import cloudpickle
 
@@ -101,20 +100,26 @@ def test_source_tag_is_analysed_unless_it_is_stripped(spark, awkward_dir):
     assert (stripped.id, stripped.text) == (whole.id, whole.text)
 
 
-def test_services_send_credentials_and_return_refusals(monkeypatch):
-    sent = []
-
-    def refuse(request, timeout):
-        sent.append(request)
-        raise urllib.error.HTTPError(request.full_url, 429, "busy", {}, io.BytesIO(b"later"))
-
-    monkeypatch.setattr(urllib.request, "urlopen", refuse)
-    scorer = JsonService("https://scorer.example", "made-up")
-    search = SearchService("https://search.example/v2", "key", "made-up&more")
-    assert scorer('{"inputs":"é"}') == search("find?q=a") == (429, "later")
-    assert (sent[0].get_method(), sent[0].data) == ("POST", '{"inputs":"é"}'.encode())
-    assert sent[0].get_header("Authorization") == "Bearer made-up"
-    assert sent[1].full_url == "https://search.example/v2/find?q=a&key=made-up%26more"
+def test_services_send_credentials_over_one_connection_each(monkeypatch):
+    opened, sent = [], []
+
+    def connect(host, timeout):
+        opened.append(host)
+        return SimpleNamespace(
+            sock=None,
+            request=lambda *line, **content: sent.append((*line, content)),
+            getresponse=lambda: SimpleNamespace(status=429, read=lambda: b"later"),
+        )
+
+    monkeypatch.setattr(http.client, "HTTPSConnection", connect)
+    scorer = JsonService("https://scorer.example/model", "made-up")
+    search = SearchService("https://search.example/", "key", "made-up&more")
+    for _ in range(3):
+        assert scorer('{"inputs":"é"}') == search("/v2/find?q=a") == (429, "later")
+    assert opened == ["scorer.example", "search.example"]
+    assert (*sent[0][:2], sent[0][2]["body"]) == ("POST", "/model", '{"inputs":"é"}'.encode())
+    assert sent[0][2]["headers"]["Authorization"] == "Bearer made-up"
+    assert sent[1][:2] == ("GET", "/v2/find?q=a&key=made-up%26more")
     assert "made-up" not in repr([scorer, search])
 
 

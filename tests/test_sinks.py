@@ -9,14 +9,17 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from chattergauge.sinks import merge_table
+from chattergauge.sinks.compaction import compact_days, files_by_day
 from chattergauge.sinks.database import ResultDatabase
-from chattergauge.sinks.day_table import DayTable, time_spans
+from chattergauge.sinks.day_table import DayTable
 from chattergauge.sinks.merge_table import MergeTable
 from chattergauge.sinks.topic import as_kafka_rows, to_records
+from chattergauge.sources.history import time_spans
 from chattergauge.sources.kafka import as_message_log
 from chattergauge.sources.schemas import MESSAGE_LOG
 from chattergauge.sources.tables import Table
-from chattergauge.storage import replacing_entries, scratch_folder, shared_root
+from chattergauge.storage import Folder, replacing_entries, scratch_folder, shared_root
+from tests.faults import failing_after
 
 EVENTS = Table("events", {"id": "bigint", "at": "timestamp"}, ("id",))
 COUNTS = Table("counts", {"id": "bigint", "n": "bigint"}, ("id",))
@@ -61,6 +64,49 @@ def test_day_table_ignores_what_a_crashed_write_left_behind(spark, tmp_path):
     assert ids(table.read()) == [0, 1]
 
 
+def test_a_late_row_does_not_widen_the_read_to_the_hours_between(spark, tmp_path):
+    minutes = spark.range(600).withColumn("at", F.timestamp_seconds(F.col("id") * 60))
+    table = DayTable(spark, str(tmp_path), EVENTS, "at")
+    table.append(minutes)
+    spans = time_spans(minutes.where("id IN (5, 590, 591)"), "at", margin_seconds=60)
+    assert ids(table.read_during(spans)) == [4, 5, 6, 589, 590, 591, 592]
+    scattered = time_spans(minutes.where("id % 5 = 0"), "at")
+    assert set(range(0, 600, 5)) <= set(ids(table.read_during(scattered))) < set(range(600))
+
+
+@pytest.mark.parametrize("moves", [0, 2, 3], ids=["before commit", "within a day", "between days"])
+def test_compaction_may_die_at_any_move(spark, tmp_path, monkeypatch, moves):
+    table = DayTable(spark, str(tmp_path), EVENTS, "at")
+    for days in (3, 2):
+        table.append(one_event_a_day(spark, 0, days))
+    untouched, rows = set(tmp_path.glob("day=1970-01-03/*")), ids(table.read())
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="planned crash"):
+        patched.setattr(Folder, "move_to", failing_after(moves, Folder.move_to))
+        compact_days(spark, table.root)
+    assert ids(table.read()) == rows
+
+    table.append_missing(one_event_a_day(spark, 0, 2))
+    compact_days(spark, table.root)
+    assert ids(table.read()) == rows
+    assert [day.files for day in files_by_day(spark, table.root).values()] == [1, 1, 1]
+    assert set(tmp_path.glob("day=1970-01-03/*")) == untouched
+
+
+def test_a_load_rewrites_no_sealed_part_and_compaction_runs_beside_it(spark, tmp_path, monkeypatch):
+    def parts():
+        return sorted({Path(file).parent.name[:9] for file in table.read().inputFiles()})
+
+    monkeypatch.setattr(merge_table, "SEALED_LOADS", 2)
+    table = counts_table(spark, tmp_path)
+    for _ in range(5):
+        table.merge(ones(spark, 1))
+    assert parts() == ["loads-0-1", "loads-2-3", "loads-4-4"]
+    counts_table(spark, tmp_path).compact()
+    table.merge(ones(spark, 1))
+    assert parts() == ["loads-0-3", "loads-4-5"]
+    assert table.read().collect() == [(0, 6)]
+
+
 def test_merge_table_counts_every_load_once_in_few_parts(spark, tmp_path):
     for load in (0, 1, 1, 2, 3, 4, 4, 5, 6):
         counts_table(spark, tmp_path).merge(ones(spark, load + 1), load)
@@ -141,9 +187,10 @@ def test_records_keep_key_and_value_on_their_way_through_kafka(spark):
     sent = F.lit(datetime(2025, 3, 1, tzinfo=UTC))
     records = to_records(posts, "NEWS", ("response", "place"), F.lit("[NEWS a] 😀"), sent)
     outgoing = as_kafka_rows(records)
-    assert dict(outgoing.first().headers) == {"origin": b"NEWS", "origin_id": b"7", "item_id": b"1"}
+    origin = {"origin": b"NEWS", "origin_id": b"7", "item_id": b"1"}
+    assert dict(outgoing.first().headers) == origin | {"record_time": b"1740787200000000"}
 
     assigned = {"partition": F.lit(3), "offset": F.lit(2**40), "timestamp": sent}
     incoming = as_message_log(outgoing.withColumns(assigned))
-    assert dict(incoming.dtypes) == MESSAGE_LOG.columns
+    assert dict(incoming.dtypes) == MESSAGE_LOG.columns | {"relayed_from": "string"}
     assert incoming.first()[:5] == (3, 2**40, "social-text", "Café".encode(), "[NEWS a] 😀".encode())
