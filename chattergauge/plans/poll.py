@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chattergauge.functions.tags import NEWS, VIDEO
+from chattergauge.operators.requests import request_for
 from chattergauge.operators.responses import POLLED_VIDEO, video_sightings
-from chattergauge.plans.ingest import ResponsePaths
+from chattergauge.plans.ingest import RESPONSE_TABLES, ResponsePaths
 from chattergauge.sources.http import Endpoint, SearchService, reply_from
 from chattergauge.sources.schemas import COMMENT_RESPONSES, NEWS_RESPONSES, VIDEO_RESPONSES
 from chattergauge.sources.tables import Table, over_all_cores
@@ -33,30 +34,6 @@ class Providers(NamedTuple):
         return cls(news, SearchService(video_url, "key", video_key))
 
 
-def _query(path: str, parameters: dict[str, Column]) -> Column:
-    pairs = [
-        F.concat(F.lit(f"{name}="), F.url_encode(value.cast("string")))
-        for name, value in parameters.items()
-    ]
-    return F.concat(F.lit(f"{path}?"), F.concat_ws("&", *pairs))
-
-
-def _requests() -> tuple[Column, Column, Column]:
-    """The providers' formats for a news search, a video search and a video's comments."""
-    after, before = (
-        F.concat(F.date_sub("as_of", days).cast("string"), F.lit("T00:00:00Z"))
-        for days in ("from_days", "to_days")
-    )
-    keyword, page_size = F.col("keyword"), F.col("max_results")
-    page = {"part": F.lit("snippet"), "maxResults": page_size}
-    window = {"publishedAfter": after, "publishedBefore": before}
-    return (
-        _query("everything", {"q": keyword, "from": after, "to": before, "pageSize": page_size}),
-        _query("search", {**page, "q": keyword, **window}),
-        _query("commentThreads", {**page, "videoId": F.col("video_id")}),
-    )
-
-
 def _ask(rows: DataFrame, endpoint: Endpoint, request: Column) -> DataFrame:
     """Calls wait on the network, so they are dealt out to all cores however few they are."""
     asked = rows.withColumn("response_id", F.xxhash64("feed", "keyword", "polled_at", request))
@@ -72,7 +49,9 @@ def poll_once(
     configs: DataFrame, providers: Providers, output: ResponsePaths, polled_at: datetime
 ) -> None:
     """Fetch one page for each config, and one page of comments for each video found."""
-    news_search, video_search, video_comments = _requests()
+    news_search, video_search, video_comments = (
+        request_for(page).target() for page in RESPONSE_TABLES
+    )
     polls = configs.withColumn("polled_at", F.lit(polled_at))
     news, videos = (polls.where(F.col("platform") == platform) for platform in (NEWS, VIDEO))
     _store(_ask(news, providers.news, news_search), NEWS_RESPONSES, output.news)

@@ -9,6 +9,7 @@ from chattergauge.plans.articles import ArticleStore
 from chattergauge.plans.ingest import ResponsePaths
 from chattergauge.queries.inputs import Inputs
 from chattergauge.reports import audience, feeds
+from chattergauge.reports.requests import audit_requests
 from chattergauge.sinks.quarantine import quarantine_table
 from chattergauge.sources.history import successive_loads
 from chattergauge.sources.schemas import COMMENT_RESPONSES, NEWS_RESPONSES, VIDEO_RESPONSES
@@ -58,6 +59,12 @@ def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.outages(*map(inputs.read_spread, (NEWS_RESPONSES, VIDEO_RESPONSES)))
 
 
+def poll_request_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request behind every response, and whether the answer kept to its size and window."""
+    responses = ResponsePaths.under(data_dir).read(spark)
+    return audit_requests(Inputs(spark, data_dir).configs(), responses)
+
+
 def article_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every article, merged into a table load by load."""
     responses = Inputs(spark, data_dir).read_spread(NEWS_RESPONSES)

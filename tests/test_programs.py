@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chattergauge.cli.main import main
+from chattergauge.functions.planning import salt
 from chattergauge.functions.times import utc_day
 from chattergauge.models.bundle import load_topic_model
 from chattergauge.operators.scorer_log import read_replies
@@ -132,6 +133,19 @@ def test_repairing_again_changes_nothing(spark, inputs, tmp_path):
     assert sorted(store.orphans.read().select("call_id").collect()) == sorted(orphans.collect())
 
 
+def test_repair_in_several_loads_keeps_good_verdicts(spark, inputs, tmp_path):
+    output, good = str(tmp_path / "verdicts"), set()
+    for load in range(2):
+        records, calls = (str(tmp_path / f"{name}-{load}") for name in ("records", "calls"))
+        for table, path in ((schemas.MESSAGE_LOG, records), (schemas.SCORER_CALLS, calls)):
+            inputs.read(table).where(salt(*table.key, buckets=2) == load).write.parquet(path)
+        main(["repair", records, calls, output])
+        earlier, stored = good, VerdictStore(spark, output).read()
+        good = {row[:2] for row in stored.where("outcome = 'ok'").collect()}
+        assert good > earlier
+    assert_as_stated(stored, "sentiment_repair_merge", inputs.root)
+
+
 def test_rescoring_keeps_the_old_answers_beside_the_new(spark, inputs):
     rescored = topic_retrain_rescore(spark, inputs.root)
     old_keywords = rescored.select(*schemas.RECORD_KEY, F.col("old_keywords").alias("keywords"))
@@ -173,7 +187,7 @@ def test_polling_searches_and_then_fetches_each_video_once(spark, tmp_path):
     # The providers and their answers are made up for the test.
     def provider(query):
         videos = [{"id": {"kind": "youtube#video", "videoId": "v/1"}}] * 2
-        return 200, json.dumps({"asked": query, "items": videos * query.startswith("search")})
+        return 200, json.dumps({"asked": query, "items": videos * ("/search?" in query)})
 
     configs = [
         (1, "NEWS", "a", "Café & Co", date(2025, 3, 17), 40, 30, 3),
@@ -193,11 +207,11 @@ def test_polling_searches_and_then_fetches_each_video_once(spark, tmp_path):
     asked = [json.loads(body)["asked"] for rows in stored for body in rows["body"]]
     assert asked[::2] == asked[1::2]
     assert asked[::2] == [
-        "everything?q=Caf%C3%A9+%26+Co&from=2025-02-05T00%3A00%3A00Z&to=2025-02-15T00%3A00%3A00Z"
-        "&pageSize=3",
-        "search?part=snippet&maxResults=2&q=Acme&publishedAfter=2025-03-07T00%3A00%3A00Z"
-        "&publishedBefore=2025-03-16T00%3A00%3A00Z",
-        "commentThreads?part=snippet&maxResults=2&videoId=v%2F1",
+        "/v2/everything?q=Caf%C3%A9+%26+Co&from=2025-02-05T00%3A00%3A00Z"
+        "&to=2025-02-15T00%3A00%3A00Z&pageSize=3",
+        "/youtube/v3/search?part=snippet&q=Acme&maxResults=2"
+        "&publishedBefore=2025-03-16T00%3A00%3A00Z&publishedAfter=2025-03-07T00%3A00%3A00Z",
+        "/youtube/v3/commentThreads?part=snippet&videoId=v%2F1&maxResults=2",
     ]
     assert sorted(comments["polled_at"]) == sorted(videos["polled_at"])
     assert min(news["polled_at"]) > started
