@@ -1,12 +1,14 @@
 """The session and the data folders that the tests share."""
 
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from chattergauge.session import build_session
 from tests.awkward_data import write_awkward_folder
+from tests.worked import Scenario
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +28,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -41,3 +45,9 @@ def awkward_dir(data_root, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_folder(data_root / "sf0.001", folder)
     return str(folder)
+
+
+@pytest.fixture
+def given(spark, tmp_path):
+    """Makes a scenario from the rows of some tables."""
+    return partial(Scenario, spark, tmp_path)
