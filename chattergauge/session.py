@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
 from pyspark.util import inheritable_thread_target
@@ -19,6 +22,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_settings_lock = Lock()
+_earlier_settings: WeakKeyDictionary[SparkSession, dict[str, list]] = WeakKeyDictionary()
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one, with `settings` laid over the defaults."""
@@ -28,17 +34,21 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    previous = {name: spark.conf.get(name, None) for name in settings}
-    try:
+    """Blocks may overlap in several threads. A setting is put back when the last of them ends."""
+    with _settings_lock:
+        earlier = _earlier_settings.setdefault(spark, defaultdict(list))
         for name, value in settings.items():
+            earlier[name].append(spark.conf.get(name, None))
             spark.conf.set(name, value)
+    try:
         yield
     finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _settings_lock:
+            for name in settings:
+                if (value := earlier[name].pop()) is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def in_parallel[T, R](spark: SparkSession, job: Callable[[T], R], items: Collection[T]) -> list[R]:

@@ -9,13 +9,14 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from chattergauge.session import temporary_settings
 from chattergauge.sinks.day_table import DAY_COLUMN
 from chattergauge.storage import (
+    TIMES_WITH_STATISTICS,
     Folder,
     current_entries,
     finish_replacing,
     replacing_entries,
-    write_times_with_statistics,
 )
 
 TARGET_FILE_BYTES = 128 * 2**20
@@ -59,9 +60,9 @@ def _rewrite(spark: SparkSession, root: str, days: Mapping[date, DayFiles], targ
     piece = F.pmod(F.xxhash64(*rows.columns), wanted[F.col(DAY_COLUMN)])
     times = [name for name, kind in rows.dtypes if kind == "timestamp"]
     dealt = rows.repartition(sum(pieces.values()), DAY_COLUMN, piece)
-    write_times_with_statistics(spark)
+    writer = dealt.sortWithinPartitions(DAY_COLUMN, *times).write.partitionBy(DAY_COLUMN)
     with replacing_entries(spark, root) as staging:
-        writer = dealt.sortWithinPartitions(DAY_COLUMN, *times).write.partitionBy(DAY_COLUMN)
-        writer.parquet(staging, mode="append")
+        with temporary_settings(spark, TIMES_WITH_STATISTICS):
+            writer.parquet(staging, mode="append")
         if not days.items() <= files_by_day(spark, root).items():
             raise RuntimeError(f"{root} was appended to during its compaction, which is given up")

@@ -11,16 +11,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from chattergauge.functions.times import utc_day
+from chattergauge.session import temporary_settings
 from chattergauge.sources.history import Span, time_spans, within
 from chattergauge.sources.tables import Table
 from chattergauge.storage import (
+    TIMES_WITH_STATISTICS,
     Folder,
     current_entries,
     finish_replacing,
     pending_entries,
     persisted,
     replacing_entries,
-    write_times_with_statistics,
 )
 
 DAY_COLUMN = "day"
@@ -31,13 +32,9 @@ WRITE_ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
 
 
 def write_by_day(rows: DataFrame, time: str, path: str) -> None:
-    write_times_with_statistics(rows.sparkSession)
-    (
-        rows.withColumn(DAY_COLUMN, utc_day(time))
-        .write.option(WRITE_ATTEMPT_OPTION, secrets.randbelow(2**31))
-        .partitionBy(DAY_COLUMN)
-        .parquet(path, mode="append")
-    )
+    writer = rows.withColumn(DAY_COLUMN, utc_day(time)).write.partitionBy(DAY_COLUMN)
+    with temporary_settings(rows.sparkSession, TIMES_WITH_STATISTICS):
+        writer.option(WRITE_ATTEMPT_OPTION, secrets.randbelow(2**31)).parquet(path, mode="append")
 
 
 def gathered_by_day(rows: DataFrame, time: str) -> DataFrame:

@@ -10,8 +10,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chattergauge.session import temporary_settings
 from chattergauge.sources.tables import Table
-from chattergauge.storage import Folder, OwnedFolder, write_times_with_statistics
+from chattergauge.storage import TIMES_WITH_STATISTICS, Folder, OwnedFolder
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -101,10 +102,10 @@ class MergeTable:
     def _write(self, rows: DataFrame, first: int, last: int) -> Part:
         folder = OwnedFolder(self._root, f"loads-{first}-{last}")
         if times := [name for name, kind in self.layout.columns.items() if kind == "timestamp"]:
-            write_times_with_statistics(rows.sparkSession)
             rows = rows.sortWithinPartitions(times[0])
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(folder.path, mode="append")
+        with temporary_settings(rows.sparkSession, TIMES_WITH_STATISTICS):
+            writer.parquet(folder.path, mode="append")
         return Part(first, last, folder)
 
     def _commit(self, rows: DataFrame, kept: list[Part], first: int, last: int) -> None:

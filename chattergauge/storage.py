@@ -13,6 +13,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Spark's default is an obsolete type without statistics, by which no filter on time can skip data.
+TIMES_WITH_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 _PENDING = "_pending"
 
 
@@ -99,14 +101,6 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder.path
 
 
-def write_times_with_statistics(spark: SparkSession) -> None:
-    """Have this session write Parquet's standard timestamps.
-
-    Spark's default is an obsolete type without statistics, so no filter on time could skip data.
-    """
-    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a table on shared storage, for plans that use them several times.
 
