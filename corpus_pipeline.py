@@ -7,6 +7,8 @@ stage accepts an empty table, nulls in any column and further columns, which it
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from chattergauge.llm.near_duplicates import drop_near_duplicates
 from chattergauge.llm.quality import drop_junk, learn_quality_rules
 from chattergauge.llm.queries import SOURCE_WEIGHTS
 from chattergauge.llm.sanitising import sanitise
+from chattergauge.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,9 +58,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` of a data folder."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the `documents` of a folder. The last writes to `output`, if given."""
     docs = read_texts(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    for number, (_, stage) in enumerate(STAGES, 1):
+        docs = stored(stage(spark, docs, sf_dir), output if number == len(STAGES) else None)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new folder for the mix")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data, args.output)
+
+
+if __name__ == "__main__":
+    main()
