@@ -111,7 +111,7 @@ def pack(*columns: np.ndarray) -> bytes:
     """Integer columns as one compressed value, which is several times smaller than their rows."""
     matrix = np.stack(columns, dtype="<i8")
     planes = matrix.view(np.uint8).reshape(*matrix.shape, 8).transpose(0, 2, 1)
-    return bytes([len(columns)]) + zstandard.compress(np.ascontiguousarray(planes), 1)
+    return bytes([len(columns)]) + zstandard.compress(planes.ravel(), 1)
 
 
 def unpack(packed: bytes) -> np.ndarray:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pandas as pd
@@ -15,6 +15,7 @@ from chattergauge.llm.kernels.arrays import (
     Lookup,
     combine,
     deal,
+    groups,
     hash_each,
     pack,
     ranges,
@@ -26,6 +27,7 @@ from chattergauge.llm.kernels.arrays import (
 
 # A shingle is reported as common if this many texts of one block have it.
 COMMON_IN_BLOCK = 8
+SETS_PER_BATCH = 256
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -38,7 +40,9 @@ class Similarity:
     percent: int = 75
     orders: int = 3
 
-    def prefix(self, size: int, shared: np.ndarray, counts: np.ndarray, order: int) -> np.ndarray:
+    def prefix(
+        self, size: int, shared: np.ndarray, counts: np.ndarray, order: int = 0
+    ) -> np.ndarray:
         """The places of the `shared` shingles in the prefix of a set, under one global order.
 
         Two linked sets have a shingle in both prefixes, whatever the order. Every order starts with
@@ -84,6 +88,30 @@ def describe_sets(batches: Batches, similarity: Similarity) -> Iterator[pa.Recor
         yield pa.record_batch(columns | {"set_id": ids, "size": sizes, "common": lists})
 
 
+def _parcels(
+    shards: np.ndarray, ids: np.ndarray, sizes: np.ndarray, owners: np.ndarray, *columns: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """Entries that are ordered by their owning set, packed into one row per shard."""
+    parcels = []
+    for shard, places in deal(shards):
+        sets, lengths = run_lengths(owners[places])
+        runs, entries = pack(ids[sets], sizes[sets], lengths), pack(*(c[places] for c in columns))
+        parcels.append({"shard": shard, "runs": runs, "entries": entries})
+    if parcels:
+        yield pa.RecordBatch.from_pylist(parcels)
+
+
+def _open(batches: Batches) -> tuple[np.ndarray, ...]:
+    """The ids, sizes, owners and columns in all of a shard's parcels, if it has any."""
+    parcels = [parcel for batch in batches for parcel in batch.to_pylist()]
+    if not parcels:
+        return ()
+    (ids, sizes, lengths), columns = (
+        np.hstack([unpack(parcel.pop(part)) for parcel in parcels]) for part in ("runs", "entries")
+    )
+    return ids, sizes, np.repeat(np.arange(len(ids), dtype=np.int32), lengths), columns
+
+
 def deal_shingles(
     batches: Batches, similarity: Similarity, shards: int, hot: Lookup
 ) -> Iterator[pa.RecordBatch]:
@@ -93,36 +121,48 @@ def deal_shingles(
         owners = np.repeat(np.arange(len(ids)), sizes)
         fresh = ~pd.Index(ids).duplicated()[owners]
         owners, shingles = owners[fresh], shingles[fresh]
-        parcels = []
-        for shard, places in deal((np.where(hot[shingles], ids[owners], shingles) >> 8) % shards):
-            sets, lengths = run_lengths(owners[places])
-            runs = pack(ids[sets], sizes[sets], lengths)
-            parcels.append({"shard": shard, "shingles": shingles[places].tobytes(), "runs": runs})
-        if parcels:
-            yield pa.RecordBatch.from_pylist(parcels)
+        draws = np.where(hot[shingles], ids[owners], shingles) >> 8
+        yield from _parcels(draws % shards, ids, sizes, owners, shingles)
 
 
-def shared_shingles(batches: Batches, hot: Lookup) -> Iterator[pa.RecordBatch]:
-    """For each set, its shingles in this shard that other sets have too, and how many have each."""
-    parcels = [parcel for batch in batches for parcel in batch.to_pylist()]
-    if not parcels:
+def shared_shingles(batches: Batches, shards: int, hot: Lookup) -> Iterator[pa.RecordBatch]:
+    """Send those of a shard's shingles that several sets have back to these, with their counts."""
+    if not (opened := _open(batches)):
         return
-    ids, sizes, lengths = np.hstack([unpack(parcel["runs"]) for parcel in parcels])
-    shingles = np.frombuffer(b"".join(parcel.pop("shingles") for parcel in parcels), np.int64)
-    owners = np.repeat(np.arange(len(ids), dtype=np.int32), lengths)
+    ids, sizes, owners, (shingles,) = opened
     fresh = ~pd.Index(ids).duplicated()[owners]
     owners, shingles = owners[fresh], shingles[fresh]
     distinct, counts = np.unique(shingles, return_counts=True)
     estimates = hot[shingles]
     counted = Lookup(distinct[counts > 1], counts[counts > 1])[shingles]
     counts = np.where(estimates, estimates, counted)
-    sets, lengths = run_lengths(owners[counts > 1])
-    offsets = np.append(0, np.cumsum(lengths)).astype(np.int32)
-    lists = {
-        name: pa.ListArray.from_arrays(offsets, values[counts > 1])
-        for name, values in (("shingles", shingles), ("counts", counts))
-    }
-    yield pa.record_batch({"set_id": ids[sets], "size": sizes[sets], **lists})
+    owners, shingles, counts = owners[counts > 1], shingles[counts > 1], counts[counts > 1]
+    yield from _parcels(ids[owners] % shards, ids, sizes, owners, shingles, counts)
+
+
+def linkable_sets(batches: Batches, similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    """A row for each set that has enough shared shingles for a link. A low rarity is typical."""
+    if not (opened := _open(batches)):
+        return
+    ids, sizes, owners, (shingles, counts) = opened
+    numbers, members = groups(ids)
+    owners, ids, sizes = numbers[owners], ids[members], sizes[members]
+    enough = (100 * np.bincount(owners) >= similarity.percent * sizes)[owners]
+    shingles, counts = shingles[enough], counts[enough]
+    rows = (
+        {
+            "set_id": ids[number],
+            "size": sizes[number],
+            "weight": len(own),
+            "shingles": shingles[own],
+            "counts": counts[own],
+            "prefix": shingles[own[similarity.prefix(sizes[number], shingles[own], counts[own])]],
+            "rarity": 1 - np.sum(1 - 1 / np.sort(counts[own])) / sizes[number],
+        }
+        for number, own in deal(owners[enough])
+    )
+    for batch in batched(rows, SETS_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(batch)
 
 
 class _PrefixIndex:

@@ -15,11 +15,9 @@ The filter is that of Rong et al., "Efficient and Scalable Processing of String
 
 from __future__ import annotations
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from chattergauge.llm.frames import (
     KEY,
@@ -44,7 +42,11 @@ SHINGLES_PER_SHARD = 1_500_000
 SHINGLES_PER_TILE = 200_000
 # The most shingles that are sent to every task as too common to be counted in one place.
 MAX_HOT_SHINGLES = 2**18
-_SUMMARY = pa.struct({"prefix": pa.list_(pa.int64()), "rarity": pa.float64()})
+_PARCELS = "shard long, runs binary, entries binary"
+_SETS = (
+    "set_id long, size long, weight long, shingles array<long>, counts array<long>, "
+    "prefix array<long>, rarity double"
+)
 
 
 def with_components(
@@ -109,36 +111,16 @@ def _linkable_sets(texts: DataFrame, described: DataFrame, similarity: Similarit
     common = most_frequent(common.agg(F.sum("count").alias("count")), "count", MAX_HOT_SHINGLES)
     hot = spark.sparkContext.broadcast([column.to_numpy() for column in common.toArrow().columns])
 
-    @F.arrow_udf(from_arrow_type(_SUMMARY))
-    def summarise(sizes: pa.Array, shared: pa.Array, counts: pa.Array) -> pa.Array:
-        summaries = []
-        for size, *lists in zip(sizes.to_pylist(), shared, counts, strict=True):
-            tokens, frequencies = (values.values.to_numpy() for values in lists)
-            prefix = tokens[similarity.prefix(size, tokens, frequencies, order=0)]
-            rarity = (size - len(tokens) + np.sum(1 / frequencies)) / size
-            summaries.append({"prefix": prefix, "rarity": rarity})
-        return pa.array(summaries, _SUMMARY)
-
-    parcels = texts.mapInArrow(
-        lambda rows: shingles.deal_shingles(rows, similarity, shards, Lookup(*hot.value)),
-        "shard long, shingles binary, runs binary",
-    )
-    pieces = parcels.repartitionById(shards, F.col("shard").cast("int")).mapInArrow(
-        lambda rows: shingles.shared_shingles(rows, Lookup(*hot.value)),
-        "set_id long, size long, shingles array<long>, counts array<long>",
+    def by_shard(parcels: DataFrame) -> DataFrame:
+        return parcels.repartitionById(shards, F.col("shard").cast("int"))
+
+    dealt = texts.mapInArrow(
+        lambda rows: shingles.deal_shingles(rows, similarity, shards, Lookup(*hot.value)), _PARCELS
     )
-    return (
-        pieces.repartition("set_id")
-        .groupBy("set_id", "size")
-        .agg(
-            F.sum(F.size("shingles")).alias("weight"),
-            F.collect_list(F.struct("shingles", "counts")).alias("pieces"),
-        )
-        .where(100 * F.col("weight") >= similarity.percent * F.col("size"))
-        .withColumns({name: F.flatten(f"pieces.{name}") for name in ("shingles", "counts")})
-        .withColumn("summary", summarise("size", "shingles", "counts"))
-        .select("set_id", "size", "weight", "shingles", "counts", "summary.*")
+    shared = by_shard(dealt).mapInArrow(
+        lambda rows: shingles.shared_shingles(rows, shards, Lookup(*hot.value)), _PARCELS
     )
+    return by_shard(shared).mapInArrow(lambda rows: shingles.linkable_sets(rows, similarity), _SETS)
 
 
 def _components(sets: DataFrame, similarity: Similarity, tile_size: int) -> DataFrame:
@@ -194,7 +176,7 @@ def _regroup(labelled: DataFrame, tile_size: int) -> DataFrame:
 
 def _unsettled_tile_pairs(postings: DataFrame, regrouped: DataFrame) -> DataFrame:
     """Tiles `a` and `b`, possibly the same, that have unconnected sets in one bucket."""
-    entries = (
+    entries = stored(
         postings.join(regrouped, "set_id")
         .groupBy("token", "tile")
         .agg(
