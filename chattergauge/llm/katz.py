@@ -43,6 +43,7 @@ ORDER = 2
 # Counts above this are taken to be reliable and are not discounted.
 MAX_DISCOUNTED = 5
 TOKENS_PER_SHARD = 1_500_000
+TEXT_BYTES_PER_LANE = 64 * 2**20
 # The most words, n-grams and histories that are sent to every task. Scores do not depend on it.
 HEAD_SIZE = 2**19
 
@@ -50,10 +51,9 @@ _PARCELS = "shard long, grams binary"
 _NGRAMS = (
     "shard long, order long, history long, word long, count long, shorter long, shorter_count long"
 )
-_SUMS = ("n_tokens", "copies", "n_known", "log_counts", "score")
 _PARTIAL_SCORES = (
-    "doc long, version int, n_tokens long, copies long, n_known long, log_counts double, "
-    "score double, deferred array<struct<history: long, seen: boolean>>"
+    f"doc long, version int, {' double, '.join(ngrams.SUMS)} double, "
+    "deferred array<struct<history: long, seen: boolean>>"
 )
 
 
@@ -193,7 +193,7 @@ class KatzModel:
         addends = partial.drop("deferred").unionByName(
             waiting.select(*KEY, factor.alias("score")), allowMissingColumns=True
         )
-        sums = addends.groupBy(*KEY).agg(*(F.sum(name).alias(name) for name in _SUMS))
+        sums = addends.groupBy(*KEY).agg(*(F.sum(name).alias(name) for name in ngrams.SUMS))
         tokens, known, log_counts, score = (
             F.col(name) / F.col("copies") for name in ("n_tokens", "n_known", "log_counts", "score")
         )
@@ -208,9 +208,13 @@ class KatzModel:
         )
 
     def _partial_scores(self, docs: DataFrame, settings: Row) -> DataFrame:
-        """Bring tokens and counts together by shard, in several lanes if the model is small."""
+        """Bring tokens and counts together by shard, and send the sums back by block.
+
+        If there is far more text than the model learned from, its shards are copied to more lanes.
+        """
         shards = settings.shards
-        lanes = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")) // shards, 1)
+        size = docs.agg(F.sum(F.octet_length(whole_text()))).first()[0] or 0
+        lanes = size // (shards * TEXT_BYTES_PER_LANE) + 1
         layout = _layout(self.table("vocabulary"), settings.order, shards, settings.head_size)
         head = self._head(settings)
 
@@ -224,13 +228,15 @@ class KatzModel:
         counts = counts.mapInArrow(ngrams.pack_model, _PARCELS)
         counts = counts.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
         tokens = docs.select(*document_key(), whole_text().alias("text"))
-        tokens = tokens.mapInArrow(deal_tokens, f"{_PARCELS}, runs binary")
+        tokens = tokens.mapInArrow(deal_tokens, f"{_PARCELS}, runs binary, block long")
         return (
-            tokens.withColumn("lane", salt("runs", buckets=lanes))
+            tokens.withColumn("lane", salt("block", buckets=lanes))
             .unionByName(counts, allowMissingColumns=True)
             .repartitionById(shards * lanes, (F.col("shard") * lanes + F.col("lane")).cast("int"))
             .sortWithinPartitions(F.col("runs").isNotNull())
-            .mapInArrow(score_shard, _PARTIAL_SCORES)
+            .mapInArrow(score_shard, "block long, sums binary, deferred binary")
+            .groupBy("block")
+            .applyInArrow(ngrams.gather_scores, _PARTIAL_SCORES)
         )
 
     def _head(self, settings: Row) -> Broadcast:

@@ -28,6 +28,9 @@ from chattergauge.llm.kernels.arrays import (
 BEGIN, NO_HISTORY, END = -1, -2, -3
 MERGE_ENTRIES = 2**21
 OUTPUT_ROWS = 2**16
+SUMS = ("n_tokens", "copies", "n_known", "log_counts", "score")
+# Sums of logarithms travel as whole multiples of the reciprocal of this.
+FIXED_POINT = 2.0**34
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -150,12 +153,13 @@ def deal_tokens(batches: Batches, coder: Coder, head: Mapping) -> Iterator[pa.Re
         docs, versions = block["doc"].to_numpy(), block["version"].to_numpy().view(np.uint32)
         grams, owners = coder.grams(block["text"])
         is_hot = everywhere.get_indexer(keys_of(grams)) >= 0
-        anywhere = combine(docs, versions) % coder.shards
-        parcels = []
+        draws = combine(docs, versions)
+        anywhere, parcels = draws % coder.shards, []
         for shard, places in deal(np.where(is_hot, anywhere[owners], coder.shard_of(grams))):
             texts, lengths = run_lengths(owners[places])
             runs = pack(docs[texts], versions[texts], lengths)
-            parcels.append({"shard": shard, "grams": pack(*grams[:, places]), "runs": runs})
+            tokens = pack(*grams[:, places])
+            parcels.append({"shard": shard, "grams": tokens, "runs": runs, "block": draws.sum()})
         yield pa.RecordBatch.from_pylist(parcels)
 
 
@@ -199,41 +203,49 @@ class _Shard:
         deferred.append((owners[~held], histories[-1][~held], seen[~held]))
         return result
 
-    def score(self, grams: np.ndarray, runs: np.ndarray) -> pa.RecordBatch:
-        """Sums over each document's tokens in one parcel."""
+    def score(self, grams: np.ndarray, runs: np.ndarray) -> dict[str, bytes]:
+        """Each document's `SUMS` over its tokens in one parcel, and its deferred factors."""
         docs, versions, lengths = runs
         owners = np.repeat(np.arange(len(docs)), lengths)
         histories, deferred = histories_of(grams), []
         counts = self.counts(grams[0], histories[:1])
-        addends = {
-            "copies": (grams[1] == BEGIN).astype(np.int64),
-            "n_known": (counts > 0).astype(np.int64),
-            "log_counts": np.log10(counts + 1),
-            "score": self.log_probabilities(grams[0], histories, owners, deferred),
-        }
+        logs = np.log10(counts + 1), self.log_probabilities(grams[0], histories, owners, deferred)
+        addends = [grams[1] == BEGIN, counts > 0, *(values * FIXED_POINT for values in logs)]
+        sums = np.rint([np.bincount(owners, values) for values in addends]).astype(np.int64)
         waiting, *factors = map(np.concatenate, zip(*deferred, strict=True))
-        order = np.argsort(waiting, kind="stable")
-        offsets = np.searchsorted(waiting[order], np.arange(len(docs) + 1)).astype(np.int32)
-        factors = pa.StructArray.from_arrays([part[order] for part in factors], ["history", "seen"])
-        starts = np.cumsum(lengths) - lengths
-        return pa.record_batch(
-            {
-                "doc": docs,
-                "version": versions.astype(np.int32),
-                "n_tokens": lengths,
-                **{name: np.add.reduceat(values, starts) for name, values in addends.items()},
-                "deferred": pa.ListArray.from_arrays(offsets, factors),
-            }
-        )
+        return {"sums": pack(docs, versions, lengths, *sums), "deferred": pack(waiting, *factors)}
 
 
 def score_shard(batches: Batches, coder: Coder, head: Mapping) -> Iterator[pa.RecordBatch]:
-    """Load the parcels of the model, which come first, then stream the parcels of tokens."""
+    """Load the parcels of the model, which come first, then answer each parcel of tokens."""
     parts, shard = [], None
-    for batch in batches:
-        for grams, runs in zip(batch["grams"], batch["runs"], strict=True):
-            if runs.is_valid:
-                shard = shard or _Shard(parts, coder, head)
-                yield shard.score(unpack(grams.as_py()), unpack(runs.as_py()))
-            else:
-                parts.append(unpack(grams.as_py()))
+    for parcel in (parcel for batch in batches for parcel in batch.to_pylist()):
+        if parcel["runs"] is None:
+            parts.append(unpack(parcel["grams"]))
+        else:
+            shard = shard or _Shard(parts, coder, head)
+            answer = shard.score(unpack(parcel["grams"]), unpack(parcel["runs"]))
+            yield pa.RecordBatch.from_pylist([{"block": parcel["block"], **answer}])
+
+
+def gather_scores(answers: pa.Table) -> pa.Table:
+    """One row per document from all shards' answers to a block."""
+    sums, deferred = ([*map(unpack, answers[name].to_pylist())] for name in ("sums", "deferred"))
+    ends = np.cumsum([part.shape[1] for part in sums])
+    for factors, before in zip(deferred[1:], ends[:-1], strict=True):
+        factors[0] += before
+    (docs, versions, *addends), (waiting, histories, seen) = np.hstack(sums), np.hstack(deferred)
+    numbers, members = groups(combine(docs, versions))
+    totals = [np.bincount(numbers, values) for values in addends]
+    totals[-2:] = (logs / FIXED_POINT for logs in totals[-2:])
+    order = np.argsort(numbers[waiting], kind="stable")
+    offsets = np.searchsorted(numbers[waiting][order], np.arange(len(members) + 1))
+    factors = pa.record_batch({"history": histories[order], "seen": seen[order] > 0})
+    return pa.table(
+        {
+            "doc": docs[members],
+            "version": versions[members].astype(np.int32),
+            **dict(zip(SUMS, totals, strict=True)),
+            "deferred": pa.ListArray.from_arrays(offsets, factors.to_struct_array()),
+        }
+    )

@@ -66,7 +66,8 @@ def test_discounts_free_the_mass_of_the_singletons():
 
 
 @pytest.mark.parametrize(("order", "head_size"), [(2, 10**5), (3, 48)])
-def test_scores_equal_those_of_the_plain_model(spark, tmp_path, order, head_size):
+def test_scores_equal_those_of_the_plain_model(spark, tmp_path, monkeypatch, order, head_size):
+    monkeypatch.setattr("chattergauge.llm.katz.TEXT_BYTES_PER_LANE", 20_000)
     training = [*zipf_texts(1, 150), *["always the same"] * 9, None, ""]
     folder = str(tmp_path)
     fit_katz(documents(spark, [(1, text) for text in training]), folder, order, head_size, 300)
