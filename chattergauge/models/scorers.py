@@ -86,13 +86,16 @@ class EndpointScorer:
         snippet, reply = F.col("snippet"), F.col("reply")
         logged = F.col("logged_reply") if "logged_reply" in messages.columns else F.lit(None)
         request = F.when(logged.isNull(), request_payload(snippet))
+        # Taken out of the struct, whose pruning fails in Spark below several generators.
+        fields = {f"reply_{name}": reply[name] for name in ("http_status", "body", "elapsed_ns")}
         calls = (
             messages.withColumn("snippet", request_snippet("text"))
             .withColumn("reply", reply_from(self.endpoint, request, self.calls_per_task))
             .withColumn("reply", F.coalesce(logged, reply))
+            .withColumns(fields)
         )
         return (
-            with_reply(calls, reply["http_status"], reply["body"], reply["elapsed_ns"])
+            with_reply(calls, *map(F.col, fields))
             .withColumn("outcome", F.when(snippet.isNull(), BLANK).otherwise(F.col("outcome")))
             .select(*messages.columns, "outcome", *VERDICT, "latency_ms", "reply")
         )
