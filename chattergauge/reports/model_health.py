@@ -94,7 +94,8 @@ def frequent_unknown_terms(
     Frequent-items sketches of fixed size take the place of a count for every rare word. Each task
     fills one, and they are merged in groups first, so that no single task has to merge them all.
     """
-    bodies = load_term_weights(vocabulary).apply(messages.select("body"), [TERMS], "body")
+    unweighted = vocabulary.withColumns({"term_idx": F.lit(0), "idf": F.lit(0.0)})
+    bodies = load_term_weights(unweighted).apply(messages.select("body"), [TERMS], "body")
     others = F.filter("terms", lambda term: ~F.array_contains("known", term))
     unknown = with_terms(bodies, "body", stop_words).select(F.explode(others).alias("term"))
     most_reported = int(1 / REPORTED_SHARE) * 2
