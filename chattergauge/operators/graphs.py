@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import islice
 
 from pyspark.sql import DataFrame
@@ -22,21 +22,24 @@ def both_directions(links: DataFrame) -> DataFrame:
     return links.select("*", F.inline(F.array(*ends))).drop("a", "b")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(
+    links: DataFrame, keep: Callable[[DataFrame], DataFrame] = cut_lineage
+) -> DataFrame:
     """Each linked `node` with its `component`, which is named after one of its members.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node merges into the
     first of itself and its neighbours in a hashed order, which shrinks the graph by a constant
     factor, so even a long chain takes a logarithmic number of ever cheaper steps. The first step
     uses the nodes' own order, and so finishes stars that are centred on their least node.
+    `keep` saves the state of a step to shared storage.
     """
     merges = []
-    links = cut_lineage(_distinct_links(links))
+    links = keep(_distinct_links(links))
     components = links.select(F.col("a").alias("node"), F.col("a").alias("component")).limit(0)
     while size := links.count():
-        leaders = cut_lineage(_choose_leaders(links, step=len(merges)))
+        leaders = keep(_choose_leaders(links, step=len(merges)))
         merges.append((leaders, size))
-        links = cut_lineage(_contract(links, leaders, size))
+        links = keep(_contract(links, leaders, size))
     for leaders, size in reversed(merges):
         components = _look_up(leaders, components, "leader", size, "left").select(
             "node", F.coalesce("component", "leader").alias("component")
