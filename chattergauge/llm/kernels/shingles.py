@@ -183,13 +183,27 @@ class _PrefixIndex:
         return met
 
 
+def label_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    """The tile's own members with a common `label` where connected: the `pivot`, if to that."""
+    labels, pivot = _connect(tile, similarity), tile["pivot"][0].as_py()
+    labels[labels == labels[tile["set_id"].to_numpy() == pivot]] = pivot
+    members = tile.select(["set_id", "weight", "pivot", "was_cut"])
+    return members.append_column("label", pa.array(labels)).filter(tile["is_own"])
+
+
 def link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Pairs `a`, `b` of the members' labels, enough to connect all that verified links connect.
+    """Pairs `a`, `b` of the members' labels, enough to connect all that verified links connect."""
+    labels, given = _connect(tile, similarity), tile["label"].to_numpy()
+    return pa.table({"a": labels[labels != given], "b": given[labels != given]})
+
+
+def _connect(tile: pa.Table, similarity: Similarity) -> np.ndarray:
+    """For each member, the least `label` that equal labels and verified links lead to.
 
     A pair of sets is verified if its labels still differ, its sizes allow a link, and its prefixes
     meet under every order.
     """
-    sizes, given = tile["size"].to_numpy(), tile["label"].to_numpy()
+    sizes, labels = tile["size"].to_numpy(), tile["label"].to_numpy().copy()
     lists = tile["shingles"].combine_chunks()
     lengths = lists.value_lengths().to_numpy().astype(np.int64)
     starts = np.cumsum(lengths) - lengths
@@ -210,7 +224,7 @@ def link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     def is_enough(overlaps: np.ndarray, member: int, others: np.ndarray) -> np.ndarray:
         return 100 * overlaps >= similarity.percent * (sizes[member] + sizes[others] - overlaps)
 
-    labels, marked = given.copy(), np.zeros(len(distinct), np.int32)
+    marked = np.zeros(len(distinct), np.int32)
     for member in range(len(tile) - 1):
         others = member + np.flatnonzero(labels[member:] != labels[member])
         others = others[is_enough(np.minimum(lengths[member], lengths[others]), member, others)]
@@ -223,4 +237,4 @@ def link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
             overlaps = np.add.reduceat(found, np.cumsum(lengths[others]) - lengths[others])
             merged = np.append(labels[others[is_enough(overlaps, member, others)]], labels[member])
             labels[np.isin(labels, merged)] = merged.min()
-    return pa.table({"a": labels[labels != given], "b": given[labels != given]})
+    return labels

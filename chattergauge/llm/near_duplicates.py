@@ -9,12 +9,14 @@ The filter is that of Rong et al., "Efficient and Scalable Processing of String
 3. A bucket is the sets that have one token in their first prefix. Each set joins the most typical
    set of its buckets. These clusters are cut into tiles of bounded size, and each tile is joined
    with itself inside one task. That finds nearly all links.
-4. In buckets whose sets are still not all connected, the tiles of the remaining sets are joined
+4. In buckets whose sets are not all known to be connected, the tiles of the strays are joined
    with all other tiles of the bucket. That finds the rest.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +49,10 @@ _SETS = (
     "set_id long, size long, weight long, shingles array<long>, counts array<long>, "
     "prefix array<long>, rarity double"
 )
+_LABELLED = "set_id long, weight long, pivot long, was_cut boolean, label long"
+
+# Computes rows once, for several uses.
+Keep = Callable[[DataFrame], DataFrame]
 
 
 def with_components(
@@ -88,14 +94,21 @@ def _classify(docs: DataFrame, similarity: Similarity, tile_size: int) -> DataFr
             "common array<struct<shingle: long, count: long>>",
         )
     )
-    sets = stored(_linkable_sets(texts.select("text"), described, similarity))
-    labels = _components(sets, similarity, tile_size)
+    total = described.agg(F.sum("size")).first()[0] or 0
+    shards = shard_count(docs.sparkSession, total, SHINGLES_PER_SHARD)
+
+    def keep(rows: DataFrame) -> DataFrame:
+        """Later tables are smaller than the shingles, and more files than shards would be tiny."""
+        return stored(rows.coalesce(shards))
+
+    sets = stored(_linkable_sets(texts.select("text"), described, similarity, shards))
+    labels = _components(sets, similarity, tile_size, keep)
 
     alone = F.when(F.col("size") == 0, F.xxhash64(*KEY))
     members = described.drop("common").withColumn("set_id", F.coalesce(alone, "set_id")).distinct()
     members = salted_join(members, labels, ["set_id"], KEY, "left")
     return with_group_totals(
-        stored(members.withColumn("label", F.coalesce("label", "set_id"))),
+        keep(members.withColumn("label", F.coalesce("label", "set_id"))),
         "label",
         "doc",
         leader=(F.min(F.struct(*KEY, "doc_id")), F.min),
@@ -103,10 +116,11 @@ def _classify(docs: DataFrame, similarity: Similarity, tile_size: int) -> DataFr
     )
 
 
-def _linkable_sets(texts: DataFrame, described: DataFrame, similarity: Similarity) -> DataFrame:
+def _linkable_sets(
+    texts: DataFrame, described: DataFrame, similarity: Similarity, shards: int
+) -> DataFrame:
     """The sets that share enough shingles: these, their `counts`, and the first `prefix`."""
     spark = texts.sparkSession
-    shards = shard_count(spark, described.agg(F.sum("size")).first()[0] or 0, SHINGLES_PER_SHARD)
     common = described.select(F.inline("common")).groupBy("shingle")
     common = most_frequent(common.agg(F.sum("count").alias("count")), "count", MAX_HOT_SHINGLES)
     hot = spark.sparkContext.broadcast([column.to_numpy() for column in common.toArrow().columns])
@@ -123,23 +137,34 @@ def _linkable_sets(texts: DataFrame, described: DataFrame, similarity: Similarit
     return by_shard(shared).mapInArrow(lambda rows: shingles.linkable_sets(rows, similarity), _SETS)
 
 
-def _components(sets: DataFrame, similarity: Similarity, tile_size: int) -> DataFrame:
+def _components(sets: DataFrame, similarity: Similarity, tile_size: int, keep: Keep) -> DataFrame:
     """The `label` of each set that may have links. Connected sets, and only they, share one."""
+
+    def label_tile(tile: pa.Table) -> pa.Table:
+        return shingles.label_tile(tile, similarity)
+
+    def link_tile(tile: pa.Table) -> pa.Table:
+        return shingles.link_tile(tile, similarity)
+
     postings = sets.select("set_id", "weight", "rarity", F.explode("prefix").alias("token"))
-    clusters = stored(_clusters(postings, tile_size))
-    seats = clusters.select("tile", F.explode(F.array("set_id", "pivot")).alias("set_id"))
-    tiles = seats.distinct().withColumn("label", F.col("set_id")).join(sets, "set_id")
-    labelled = stored(_merge(clusters.withColumn("label", F.col("set_id")), tiles, similarity))
-
-    regrouped = stored(_regroup(labelled, tile_size))
-    pairs = stored(_unsettled_tile_pairs(postings.select("set_id", "token"), regrouped))
-    if not pairs.isEmpty():
-        sides = F.explode(F.array_distinct(F.array("a", "b"))).alias("tile")
-        meetings = pairs.select(F.xxhash64("a", "b").alias("meeting"), sides)
-        members = regrouped.select("set_id", "tile", "label").join(sets, "set_id")
-        tiles = salted_join(meetings, members, ["tile"], ["meeting"])
-        labelled = _merge(labelled, tiles.withColumn("tile", F.col("meeting")), similarity)
-    return labelled.select("set_id", "label")
+    contents = sets.drop("prefix", "rarity")
+    tiles = _seats(keep(_clusters(postings)), tile_size).join(contents, "set_id")
+    tiles = tiles.withColumn("label", F.col("set_id")).groupBy("tile")
+    labelled = keep(_regroup(keep(tiles.applyInArrow(label_tile, _LABELLED)), tile_size))
+
+    pairs = keep(_unsettled_tile_pairs(keep(_bucket_entries(postings, labelled))))
+    sides = F.explode(F.array_distinct(F.array("a", "b"))).alias("tile")
+    meetings = pairs.select(F.xxhash64("a", "b").alias("meeting"), sides)
+    wanted = labelled.select("set_id", "tile", "label").join(meetings, "tile", "semi")
+    met = salted_join(meetings, wanted.join(contents, "set_id"), ["tile"], ["meeting"])
+    links = keep(met.groupBy("meeting").applyInArrow(link_tile, "a long, b long"))
+
+    # A pivot lends its name to the sets around it, but may itself have been labelled elsewhere.
+    names = labelled.select(F.col("label").alias("set_id")).distinct()
+    aliases = labelled.join(names, "set_id", "semi").select("set_id", "label")
+    merged = connected_components(links.union(aliases), keep).withColumnRenamed("node", "label")
+    relabelled = salted_join(labelled, merged, ["label"], ["set_id"], "left")
+    return relabelled.select("set_id", F.coalesce("component", "label").alias("label"))
 
 
 def _tile(group: str, total: str, tile_size: int) -> Column:
@@ -148,8 +173,8 @@ def _tile(group: str, total: str, tile_size: int) -> Column:
     return F.xxhash64(F.lit(group), group, piece)
 
 
-def _clusters(postings: DataFrame, tile_size: int) -> DataFrame:
-    """Each set that shares a bucket, with the `pivot` that it gathers around and its `tile`."""
+def _clusters(postings: DataFrame) -> DataFrame:
+    """Each set that shares a bucket, with the `pivot` that it gathers around."""
     buckets = with_group_totals(
         postings,
         "token",
@@ -158,34 +183,43 @@ def _clusters(postings: DataFrame, tile_size: int) -> DataFrame:
         sets=(F.count("*"), F.sum),
     )
     shared = buckets.where(F.col("sets") > 1).groupBy("set_id", "weight")
-    gathered = stored(shared.agg(F.min("best")["set_id"].alias("pivot")))
-    weighed = with_group_totals(gathered, "pivot", "set_id", load=(F.sum("weight"), F.sum))
-    return weighed.withColumns(
-        {"tile": _tile("pivot", "load", tile_size), "was_cut": F.col("load") > tile_size}
-    ).drop("load")
+    return shared.agg(F.min("best")["set_id"].alias("pivot"))
+
+
+def _seats(clusters: DataFrame, tile_size: int) -> DataFrame:
+    """Each set in a `tile` of its cluster, and the pivot as a guest in those that lack it."""
+    weighed = with_group_totals(clusters, "pivot", "set_id", load=(F.sum("weight"), F.sum))
+    seats = weighed.select(
+        _tile("pivot", "load", tile_size).alias("tile"),
+        "pivot",
+        (F.col("load") > tile_size).alias("was_cut"),
+        F.posexplode(F.array("set_id", "pivot")).alias("role", "set_id"),
+    )
+    is_own = (F.min("role") == 0).alias("is_own")
+    return seats.groupBy("tile", "pivot", "was_cut", "set_id").agg(is_own)
 
 
 def _regroup(labelled: DataFrame, tile_size: int) -> DataFrame:
-    """Tiles in which large components are among themselves, so that they need not meet again."""
-    sized = with_group_totals(labelled, "label", "set_id", bulk=(F.sum("weight"), F.sum))
-    own_tiles = F.when(F.col("bulk") > tile_size / 4, F.xxhash64("label"))
-    grouped = sized.withColumn("group", F.coalesce(own_tiles, "pivot"))
+    """In clusters that were cut, give the sets that reach the pivot tiles of their own."""
+    is_core = F.col("was_cut") & (F.col("label") == F.col("pivot"))
+    grouped = labelled.withColumn("group", F.xxhash64("pivot", is_core))
     weighed = with_group_totals(grouped, "group", "set_id", load=(F.sum("weight"), F.sum))
     return weighed.withColumn("tile", _tile("group", "load", tile_size))
 
 
-def _unsettled_tile_pairs(postings: DataFrame, regrouped: DataFrame) -> DataFrame:
-    """Tiles `a` and `b`, possibly the same, that have unconnected sets in one bucket."""
-    entries = stored(
-        postings.join(regrouped, "set_id")
-        .groupBy("token", "tile")
-        .agg(
-            F.when(F.min("label") == F.max("label"), F.min("label")).alias("label"),
-            F.max("bulk").alias("bulk"),
-            F.max("was_cut").alias("was_cut"),
-        )
+def _bucket_entries(postings: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The tiles in each token's bucket, with the `label` of their sets there if it is one."""
+    return (
+        postings.select("set_id", "token")
+        .join(labelled, "set_id")
+        .groupBy("token", "tile", "load", "was_cut")
+        .agg(F.when(F.min("label") == F.max("label"), F.min("label")).alias("label"))
     )
-    largest = F.max(F.struct("bulk", "label"))["label"]
+
+
+def _unsettled_tile_pairs(entries: DataFrame) -> DataFrame:
+    """Tiles `a` and `b`, possibly the same, that have differently labelled sets in one bucket."""
+    largest = F.max(F.struct("load", "label"))["label"]
     buckets = entries.groupBy("token").agg(largest.alias("largest"))
     strays = entries.join(buckets, "token").where(_may_differ(F.col("label"), F.col("largest")))
     others = entries.select("token", F.col("tile").alias("other"), F.col("label").alias("theirs"))
@@ -201,16 +235,3 @@ def _unsettled_tile_pairs(postings: DataFrame, regrouped: DataFrame) -> DataFram
 def _may_differ(label: Column, other: Column) -> Column:
     """Null stands for several labels."""
     return F.coalesce(label != other, F.lit(True))
-
-
-def _merge(labelled: DataFrame, tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Join each tile with itself, and give one label to all that its links connect."""
-
-    def link_tile(tile: pa.Table) -> pa.Table:
-        return shingles.link_tile(tile, similarity)
-
-    members = tiles.select("tile", "label", "size", "shingles", "counts")
-    links = stored(members.groupBy("tile").applyInArrow(link_tile, "a long, b long"))
-    merged = connected_components(links).withColumnRenamed("node", "label")
-    relabelled = salted_join(labelled, merged, ["label"], ["set_id"], "left")
-    return relabelled.withColumn("label", F.coalesce("component", "label")).drop("component")
