@@ -88,6 +88,15 @@ def test_rescoring_with_the_same_model_changes_nothing(spark, awkward_dir, run):
     assert_as_stated(unchanged, "message_keywords", awkward_dir)
 
 
+def test_recovery_and_compaction_leave_missing_tables_alone(run, tmp_path, monkeypatch):
+    # The token is made up for the test, and without failed results no call is made.
+    monkeypatch.setenv("CHATTERGAUGE_SCORER_TOKEN", "made-up")
+    run("recover {data} {out} {progress} https://scorer.example")
+    run("compact {out} --file-mb 16")
+    run("compact-live trending {out}")
+    assert not list(tmp_path.rglob("*.parquet"))
+
+
 @pytest.mark.parametrize("line", ["train", "train corpus", "train corpus model more"])
 def test_training_takes_exactly_two_locations(run, line):
     with pytest.raises(SystemExit):
