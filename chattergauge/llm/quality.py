@@ -39,7 +39,7 @@ def learn_quality_rules(
     """Rules that recognise the documents whose `labels` (`doc_id`, `quality`) say 0.
 
     They are fitted on a repeatable sample of at most `max_examples` labelled documents, whose
-    features are all that reaches the driver. Labels with a null, or without a document, are
+    features are all that is collected. Labels with a null, or without a document, are
     ignored. Without examples of both kinds the list is empty and rejects nothing.
     """
     known = labels.select("doc_id", (F.col("quality") == 0).alias("junk")).dropna().distinct()
