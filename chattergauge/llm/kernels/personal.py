@@ -1,9 +1,8 @@
-"""Finding personal data in one text, listing the terms around it, and masking spans."""
+"""Finding personal data in one text, listing its entities and terms, and masking spans."""
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
 from collections.abc import Container, Iterable, Iterator
 from typing import NamedTuple
 
@@ -86,17 +85,13 @@ class Mentions:
     def places_of(self, terms: Container[str], kind: str) -> list[Span]:
         return [Span(kind, *term.span()) for term in self.other_terms() if term[0].lower() in terms]
 
-    def contexts(self, reach: int) -> dict[str, set[str]]:
-        """Each entity, however it was formatted, with the terms up to `reach` places from it."""
-        terms = list(self.other_terms()) if self.spans else []
-        contexts: dict[str, set[str]] = {}
-        for kind, start, end in self.spans:
-            value = self.text[start:end].lower()
-            entity = f"{kind}:{_digits(value) if kind in ('card', 'phone') else value}"
-            at = bisect_left(terms, start, key=re.Match.start)
-            near = terms[max(at - reach, 0) : at + reach]
-            contexts.setdefault(entity, set()).update(term[0].lower() for term in near)
-        return contexts
+    def entities(self) -> set[str]:
+        """Each entity, however it was formatted."""
+        values = ((kind, self.text[start:end].lower()) for kind, start, end in self.spans)
+        return {
+            f"{kind}:{_digits(value) if kind in ('card', 'phone') else value}"
+            for kind, value in values
+        }
 
 
 def replace_spans(text: str, spans: Iterable[Span], substitutes: Iterable[str]) -> str:

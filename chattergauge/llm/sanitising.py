@@ -15,7 +15,7 @@ from collections.abc import Container, Iterator, Mapping
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -36,7 +36,7 @@ from chattergauge.llm.kernels.personal import Mentions, distinct_terms, in_order
 from chattergauge.operators.groups import salted_join
 
 MAX_BROADCAST_BYTES = 8 * 2**20
-_CONTEXTS = pa.list_(pa.struct({"entity": pa.string(), "terms": pa.list_(pa.string())}))
+_CONTENTS = pa.struct(dict.fromkeys(("entities", "terms", "enclosed"), pa.list_(pa.string())))
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _MASKED = pa.struct({"spans": pa.list_(_SPAN), "text": pa.string()})
 
@@ -45,15 +45,14 @@ _MASKED = pa.struct({"spans": pa.list_(_SPAN), "text": pa.string()})
 class Policy:
     """What to protect and how strictly. All terms are in lower case.
 
-    A term is revealing if it discloses at least `max_disclosure` of some entity, and stands within
-    `reach` terms of it in `min_texts` different texts; fewer are no evidence. It gives way to the
+    A term is revealing if it discloses at least `max_disclosure` of some entity, and shares
+    `min_texts` different texts with it, at any distance; fewer are no evidence. It gives way to the
     first of its ever `broader` terms that is not revealing, or is removed if there is none. That
     happens in documents that mention an entity, or with `everywhere` in all of them.
     """
 
     max_disclosure: float = 0.9
     min_texts: int = 3
-    reach: int = 10
     protected: frozenset[str] = frozenset()
     broader: Mapping[str, str] = field(default_factory=dict)
     everywhere: bool = False
@@ -72,18 +71,39 @@ class Policy:
 DEFAULT_POLICY = Policy()
 
 
-def revealing_terms(docs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Each revealing `term` with its highest `disclosure`, counted over all rows.
+def _disclosure(with_both: Column, with_entity: Column, documents: int) -> Column:
+    """The share that a term in `with_term` documents discloses. It rises with `with_both`."""
+    information = -F.log(with_entity / documents)
+    return F.try_divide(F.log(with_both / F.col("with_term")) + information, information)
 
-    Entities are stored and shuffled only as hashes. One that is in every document holds no
-    information, so that nothing reveals it.
-    """
-    protected, reach = policy.protected, policy.reach
 
-    @F.arrow_udf(from_arrow_type(_CONTEXTS))
-    def entity_contexts(texts: pa.Array) -> pa.Array:
-        found = (Mentions(text.as_py(), protected).contexts(reach) for text in texts)
-        return pa.array([list(contexts.items()) for contexts in found], _CONTEXTS)
+def _texts_with_entities(texts: DataFrame, protected: frozenset[str]) -> DataFrame:
+    """Hashes of such a text's `entities`, its `terms`, and those `enclosed` in mentions."""
+
+    def contents(text: str) -> dict | None:
+        mentions = Mentions(text, protected)
+        if not mentions.spans:
+            return None
+        terms = distinct_terms(text)
+        enclosed = terms - {term[0].lower() for term in mentions.other_terms()}
+        return {"entities": mentions.entities(), "terms": terms, "enclosed": enclosed}
+
+    @F.arrow_udf(from_arrow_type(_CONTENTS))
+    def list_contents(texts: pa.Array) -> pa.Array:
+        return pa.array([contents(text.as_py()) for text in texts], _CONTENTS)
+
+    def hashed(name: str) -> Column:
+        return F.transform(f"found.{name}", lambda value: F.xxhash64(value)).alias(name)
+
+    return (
+        texts.withColumn("found", computed_once(list_contents("text")))
+        .where(F.size("found.entities") > 0)
+        .select(F.xxhash64("text").alias("version"), *map(hashed, _CONTENTS.names))
+    )
+
+
+def _term_counts(texts: DataFrame, holders: DataFrame) -> DataFrame:
+    """Each `term` that ever stands outside a mention, its hash `word` and count `with_term`."""
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
@@ -93,25 +113,61 @@ def revealing_terms(docs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
             if counts:
                 yield pa.record_batch({"term": list(counts), "docs": list(counts.values())})
 
+    enclosed = holders.select(F.explode("enclosed").alias("word")).groupBy("word").count()
+    return (
+        texts.mapInArrow(count_terms, "term string, docs long")
+        .groupBy("term")
+        .agg(F.sum("docs").alias("with_term"))
+        .withColumn("word", F.xxhash64("term"))
+        .join(enclosed, "word", "left")
+        .where(F.col("with_term") > F.coalesce("count", F.lit(0)))
+        .drop("count")
+    )
+
+
+def revealing_terms(docs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Each revealing `term` with its highest `disclosure`, counted over all rows and whole texts.
+
+    An entity is paired with every term of its texts, unless their own counts rule the pair out:
+    one of them is in too few texts, or the term is so common that it would stay below the limit
+    even if it were in every document of the entity.
+
+    Entities are stored and shuffled only as hashes. One that is in every document holds no
+    information, so that nothing reveals it.
+    """
     limit_arrow_batches(docs)
-    texts = docs.select(whole_text().alias("text"))
-    contexts = texts.select(F.xxhash64("text").alias("version"), F.inline(entity_contexts("text")))
-    contexts = stored(contexts.withColumn("entity", F.xxhash64("entity")))
-    entities = contexts.groupBy("entity").agg(F.count("*").alias("with_entity"))
-    pairs = stored(
-        contexts.select("entity", "version", F.explode("terms").alias("term"))
-        .groupBy("entity", "term")
-        .agg(F.count("*").alias("with_both"), F.count_distinct("version").alias("texts"))
-        .where(F.col("texts") >= policy.min_texts)
+    texts, documents = docs.select(whole_text().alias("text")), max(docs.count(), 1)
+    with_entity, attested = F.col("with_entity"), F.col("texts") >= policy.min_texts
+
+    def could_reveal(entity_docs: Column) -> Column:
+        return _disclosure(entity_docs, entity_docs, documents) >= policy.max_disclosure
+
+    holders = stored(_texts_with_entities(texts, policy.protected))
+    # Copies of a text are paired once, and weigh as many documents as they are.
+    places = holders.select("version", F.explode("entities").alias("entity"))
+    places = places.groupBy("version", "entity").agg(F.count("*").alias("copies"))
+    entities = (
+        places.groupBy("entity")
+        .agg(F.sum("copies").alias("with_entity"), F.count("*").alias("texts"))
+        .where(attested & (with_entity < documents))
+    )
+    places = stored(salted_join(places, entities.drop("texts"), ["entity"], ["version"]))
+
+    commonest = F.lit(places.agg(F.max(with_entity)).first()[0] or 1)
+    terms = _term_counts(texts, holders)
+    terms = stored(terms.where((F.col("with_term") >= policy.min_texts) & could_reveal(commonest)))
+    words = holders.dropDuplicates(["version"]).join(places, "version", "semi")
+    words = words.select("version", F.explode("terms").alias("word"))
+    pairs = (
+        salted_join(words, terms, ["word"], ["version"])
+        .join(places, "version")
+        .where(could_reveal(with_entity))
+        .groupBy("entity", "with_entity", "term", "with_term")
+        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
+        .where(attested)
     )
-    terms = texts.mapInArrow(count_terms, "term string, docs long")
-    terms = terms.groupBy("term").agg(F.sum("docs").alias("with_term")).join(pairs, "term", "semi")
-    pairs = salted_join(pairs, entities, ["entity"], ["term"])
-    pairs = salted_join(pairs, terms, ["term"], ["entity"])
-
-    information = -F.log(F.col("with_entity") / max(docs.count(), 1))
-    mutual = F.log(F.col("with_both") / F.col("with_term")) + information
-    scored = pairs.groupBy("term").agg(F.max(F.try_divide(mutual, information)).alias("disclosure"))
+    disclosure = _disclosure(F.col("with_both"), with_entity, documents)
+    scored = pairs.groupBy("term").agg(F.max(disclosure).alias("disclosure"))
     return stored(scored.where(F.col("disclosure") >= policy.max_disclosure))
 
 

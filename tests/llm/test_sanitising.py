@@ -12,7 +12,7 @@ from chattergauge.llm.kernels.personal import PATTERN_KINDS, in_order, pattern_s
 from chattergauge.llm.queries import personal_data_spans
 from chattergauge.llm.sanitising import Policy, revealing_terms, sanitise
 from tests.comparison import run_statement
-from tests.llm.samples import ODD_ROWS, collected, documents
+from tests.llm.samples import ODD_ROWS, collected, documents, prose
 
 PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -91,6 +91,43 @@ def test_entities_and_revealing_terms_are_masked_and_nothing_else(spark, limit):
     assert {row.doc_id: row.spans for row in result}[1] == [("email", 2, 15), ("term", 19, 26)]
 
 
+@pytest.mark.parametrize("limit", [0, 10**6], ids=["joined", "broadcast"])
+def test_a_term_far_from_its_entity_is_masked(spark, limit):
+    bodies = [prose(n, 200, vocabulary=40) for n in range(30)]
+    letters = [f"Quillon\n{body}\nq@example.org" for body in bodies[:3]]
+    result = sanitise(documents(spark, list(enumerate(letters + bodies))), Policy(), limit)
+    expected = [f"[TERM]\n{body}\n[EMAIL]" for body in bodies[:3]] + bodies
+    assert [row.text for row in sorted(collected(result))] == expected
+
+
+def test_a_name_inside_its_address_counts_as_occurring_with_it(spark):
+    texts = [f"Write to quillon@example.org on day {n}" for n in range(9)]
+    texts += ["Quillon: write to quillon@example.org", *["Write to us on any day"] * 50]
+    found = revealing_terms(documents(spark, list(enumerate(texts))))
+    assert dict(found.collect()) == {"quillon": pytest.approx(1)}
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.7, 1.0])
+def test_disclosures_equal_a_count_of_all_pairs(spark, threshold):
+    rng, rows = random.Random(3), []
+    for _ in range(150):
+        owners = rng.sample(range(25), rng.randrange(3))
+        words = [f"name{n}" for n in owners if rng.random() < 0.8] + [f"name{rng.randrange(15)}"]
+        words += [f"w{rng.randrange(200)}" for _ in range(30)]
+        rows += [(words, [f"p{n}@example.org" for n in owners])] * rng.choice([1, 1, 3])
+    expected = {}
+    for entity, term in {(e, t) for words, entities in rows for e in entities for t in words}:
+        both = [str(row) for row in rows if entity in row[1] and term in row[0]]
+        if len(set(both)) >= 3:
+            information = math.log(len(rows) / sum(entity in row[1] for row in rows))
+            share = 1 + math.log(len(both) / sum(term in row[0] for row in rows)) / information
+            if share >= threshold:
+                expected[term] = max(share, expected.get(term, 0))
+    docs = documents(spark, [(n, " ".join(row[0] + row[1])) for n, row in enumerate(rows)])
+    found = revealing_terms(docs, Policy(max_disclosure=threshold))
+    assert expected and dict(found.collect()) == pytest.approx(expected)
+
+
 def test_query_lists_the_spans_of_the_plain_patterns(spark, medium_dir):
     texts = run_statement("SELECT doc_id, text FROM documents", medium_dir).to_pydict()
     rows = {row.doc_id: row for row in personal_data_spans(spark, medium_dir).collect()}
