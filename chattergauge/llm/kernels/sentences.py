@@ -27,7 +27,7 @@ class SpanRule:
     That is `sentences` sentences with `words` words between them, or else `long_words` words.
     """
 
-    sentences: int = 3
+    sentences: int = 2
     words: int = 20
     long_words: int = 40
 

@@ -44,6 +44,14 @@ def test_only_the_first_occurrence_of_a_passage_stays(spark):
     assert second.n_removed_chars == len(PASSAGE) + 1
 
 
+def test_a_passage_that_starts_and_ends_inside_sentences_loses_its_two_whole_ones(spark):
+    start, first, second, end = (prose(n, 15).replace(".", "") for n in range(4))
+    passage = f"{start}. {first}. {second}. {end}"
+    docs = documents(spark, [(1, f"Here {passage} today."), (2, f"There {passage} again.")])
+    result = {row.doc_id: row.text for row in remove_repeated_spans(docs).collect()}
+    assert result == {1: f"Here {passage} today.", 2: f"There {start}. {end} again."}
+
+
 def test_removal_equals_a_comparison_of_all_runs_of_sentences(spark):
     rng, rule = random.Random(1), SpanRule(sentences=3, words=7, long_words=12)
     pool = [" ".join([letter] * size) + "." for letter, size in zip("abcdef", (1, 1, 2, 3, 6, 7))]
