@@ -25,24 +25,37 @@ CONTEXT_CHARS = 48
 TREES, MAX_DEPTH = 15, 8
 MIN_PROBABILITY = 0.5
 
-_ASSIGNMENT = r"""[=:] {0,3}["']?"""
-# An assigned value of eight characters, or a run of sixteen that could be an encoded key.
-CANDIDATE = (
-    rf"""{_ASSIGNMENT}[^\s"'`,;=:]{{8,}}+"""
-    r"|(?<![\w+/-])[\w+/-]{16,}+(?:\.[\w-]{16,}+){0,2}+(?!\p{L})"
-)
 # Words that announce a credential, words that announce a harmless code, and words of paths.
 SECRET_WORDS = "auth|bearer|credential|key|pass|pwd|secret|token"
 HARMLESS_WORDS = (
     "build|checksum|commit|digest|etag|hash|md5|request|revision|sha|trace|uuid|version"
 )
-PLACEHOLDER_WORDS = r"changeme|dummy|example|placeholder|redacted|sample|your|xxxx|\*\*\*\*|^[$<{%]"
+PLACEHOLDER_WORDS = (
+    r"changeme|dummy|example|placeholder|redacted|sample|your|xxxx|\*\*\*\*|^[$<{%]"
+    "|^(true|false|null|none|0|1)$"
+)
 SAMPLE_PATHS = "doc|example|fixture|lock|readme|sample|test"
 SETTINGS_PATHS = "conf|credential|env|properties|secret|settings"
 
+_ASSIGNMENT = r"""[=:] {0,3}["']?"""
+_VALUE_CHAR = r"""[^\s"'`,;=:]"""
+_SECRET_NAME = rf"""(?i:{SECRET_WORDS})[\w.-]{{0,{CONTEXT_CHARS}}}["']? {{0,3}}"""
+# An assigned value of eight characters, one of any length if its name announces a credential, or a
+# run of sixteen that could be an encoded key.
+CANDIDATE = (
+    rf"{_ASSIGNMENT}{_VALUE_CHAR}{{8,}}+"
+    rf"|(?=[=:])(?<={_SECRET_NAME}){_ASSIGNMENT}{_VALUE_CHAR}++"
+    r"|(?<![\w+/-])[\w+/-]{16,}+(?:\.[\w-]{16,}+){0,2}+(?!\p{L})"
+)
+# A match has at least two characters, so no context reaches beyond this many others.
+_NEIGHBOURS = CONTEXT_CHARS // 2
+
 
 def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """All findings with their `doc_id`, and `start` and `end` in code points, end exclusive."""
+    """All findings with their `doc_id`, and `start` and `end` in code points, end exclusive.
+
+    `before` and `after` are the text next to the value, whether or not it holds other candidates.
+    """
     text, matches, gaps = F.col("text"), F.col("matches"), F.col("gaps")
     place = F.col(path) if path else F.lit(None)
     located = [*document_key(), "doc_id", place.cast("string").alias("path")]
@@ -65,14 +78,27 @@ def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
             "number",
             (F.length(gap) + F.length(match)).alias("advance"),
             F.right(F.concat(gap, lead), F.lit(CONTEXT_CHARS)).alias("before"),
+            lead.alias("lead"),
             F.substr(match, F.length(lead) + 1).alias("value"),
             F.left("piece.rest", F.lit(CONTEXT_CHARS)).alias("after"),
         )
         .distinct()
     )
-    end = F.sum("advance").over(Window.partitionBy(*document).orderBy("number"))
-    bounds = [(end - F.length("value")).alias("start"), end.alias("end")]
-    return findings.select("doc_id", "path", *bounds, "before", "value", "after")
+    in_order, width = Window.partitionBy(*document).orderBy("number"), F.lit(CONTEXT_CHARS)
+    tails = F.collect_list(F.right(F.concat("before", "value"), width))
+    heads = F.collect_list(F.left(F.concat("lead", "value", "after"), width))
+    earlier = tails.over(in_order.rowsBetween(-_NEIGHBOURS, -1))
+    later = heads.over(in_order.rowsBetween(1, _NEIGHBOURS))
+    end = F.sum("advance").over(in_order)
+    return findings.select(
+        "doc_id",
+        "path",
+        (end - F.length("value")).alias("start"),
+        end.alias("end"),
+        F.right(F.concat_ws("", earlier, "before"), width).alias("before"),
+        "value",
+        F.left(F.concat_ws("", "after", later), width).alias("after"),
+    )
 
 
 def _dictionary_coverage(dictionary: Sequence[str]) -> Column:
@@ -108,6 +134,7 @@ def _features(dictionary: Sequence[str]) -> dict[str, Column]:
         "coverage": _dictionary_coverage(dictionary) / length,
         "placeholder": F.lower(value).rlike(PLACEHOLDER_WORDS),
         "assigned": before.rlike(f"{_ASSIGNMENT}$"),
+        "is_name": after.rlike(rf"""^["']? {{0,3}}{_ASSIGNMENT}{_VALUE_CHAR}"""),
         "secret_before": neighbour.rlike(SECRET_WORDS),
         "harmless_before": neighbour.rlike(f"(?<![a-z])({HARMLESS_WORDS})(?![a-z])"),
         "secret_after": after.rlike(SECRET_WORDS),

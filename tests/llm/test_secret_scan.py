@@ -6,7 +6,13 @@ import string
 
 import pytest
 
-from chattergauge.llm.secret_scan import SecretForest, fit_secret_forest, scan_secrets
+from chattergauge.llm.secret_scan import (
+    CONTEXT_CHARS,
+    SecretForest,
+    find_candidates,
+    fit_secret_forest,
+    scan_secrets,
+)
 from tests.llm.samples import LONG_TEXT, ODD_ROWS, documents, prose
 
 SCHEMA = "path string, before string, value string, after string, is_secret boolean"
@@ -62,6 +68,21 @@ def test_without_labels_every_candidate_is_reported_at_its_place(spark):
     assert {row.doc_id: row.end for row in rows if row.doc_id != 1} == {None: 21, 3: 100_000}
 
 
+def test_context_is_the_text_around_a_value_with_any_other_candidates(spark):
+    text = f"😀 GITHUB_ACCESS_TOKEN={'9f' * 20} {prose('gap', 20)} pwd{'=12345678' * 20} é"
+    rows = find_candidates(documents(spark, [(1, text), (1, text)])).collect()
+    assert len(rows) == 22
+    for row in rows:
+        assert row.before == text[: row.start][-CONTEXT_CHARS:]
+        assert row.after == text[row.end :][:CONTEXT_CHARS]
+
+
+def test_short_values_are_candidates_under_the_name_of_a_credential(spark):
+    text = 'password=hunter2 port=5432 {"DB_PASS_1": "x7!"} pwd = a'
+    rows = find_candidates(documents(spark, [(1, text)])).orderBy("start").collect()
+    assert [text[row.start : row.end] for row in rows] == ["hunter2", "x7!", "a"]
+
+
 def test_dictionary_coverage_counts_overlapping_words_once(spark):
     probe = SecretForest(("word", "order", "not"), ("features.coverage",))
     finding = spark.createDataFrame([(None, None, "Worder_xyz", None, None)], SCHEMA)
