@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALT_BUCKETS = 1024
@@ -17,6 +17,15 @@ def computed_once(value: Column | str) -> Column:
     return F.explode(F.array(value))
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have the next join shuffle these rows, for a side that grows with the input.
+
+    Spark's size estimate does not grow when a generator adds a column, but shrinks when the column
+    is dropped. After `computed_once`, millions of rows can therefore pass for a small table.
+    """
+    return rows.hint("merge")
+
+
 def salt(*columns: Column | str, buckets: int = SALT_BUCKETS) -> Column:
     """A bucket number that splits a hot group and is the same when a task is retried."""
     return F.pmod(F.xxhash64(*columns), F.lit(buckets))

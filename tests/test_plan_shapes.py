@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from chattergauge.operators import scorer_log
 from chattergauge.operators.groups import salted_join, top_per_group
 from chattergauge.operators.messages import collapse_repolls, decode_records
 from chattergauge.operators.responses import (
@@ -105,3 +106,8 @@ def test_rankings_are_cut_before_the_shuffle(spark, final_plan):
     rows = spark.range(100).withColumn("hot", F.col("id") > 0)
     plan = final_plan(top_per_group(rows, ["hot"], ["id"], 3, "place"))
     assert re.search(r"Exchange.*WindowGroupLimit[^\n]*Partial", plan, re.DOTALL)
+
+
+def test_calls_are_not_broadcast_for_the_logged_sentiment(inputs, final_plan):
+    plan = final_plan(scorer_log.with_logged_sentiment(inputs.messages(), inputs.calls()))
+    assert "Join" in plan and "Broadcast" not in plan
