@@ -116,3 +116,8 @@ def test_calls_are_not_broadcast_for_the_logged_sentiment(inputs, final_plan):
 def test_calls_are_not_broadcast_for_the_snippet_verdicts(inputs, final_plan):
     plan = final_plan(scorer_log.snippet_verdicts(inputs.messages(), inputs.calls()))
     assert "Join" in plan and "Broadcast" not in plan
+
+
+def test_calls_are_not_broadcast_for_the_retry_plan(inputs, final_plan):
+    plan = final_plan(scorer_log.retry_plan(inputs.messages(), inputs.calls()))
+    assert "Join" in plan and "Broadcast" not in plan
