@@ -121,3 +121,8 @@ def test_calls_are_not_broadcast_for_the_snippet_verdicts(inputs, final_plan):
 def test_calls_are_not_broadcast_for_the_retry_plan(inputs, final_plan):
     plan = final_plan(scorer_log.retry_plan(inputs.messages(), inputs.calls()))
     assert "Join" in plan and "Broadcast" not in plan
+
+
+def test_calls_are_not_broadcast_for_the_retry_queue(inputs, final_plan):
+    plan = final_plan(scorer_log.retry_queue(inputs.messages(), inputs.calls()))
+    assert "Join" in plan and "Broadcast" not in plan
