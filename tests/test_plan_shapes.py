@@ -22,6 +22,7 @@ from chattergauge.queries.topics.fitting import corpus_tfidf
 from chattergauge.reports.audience import commenter_reach
 from chattergauge.reports.offsets import audit_offsets
 from chattergauge.reports.reputation import daily_shares
+from chattergauge.reports.scorer import label_agreement
 from chattergauge.session import temporary_settings
 from chattergauge.sources import schemas
 from chattergauge.storage import materialize
@@ -126,3 +127,8 @@ def test_calls_are_not_broadcast_for_the_retry_plan(inputs, final_plan):
 def test_calls_are_not_broadcast_for_the_retry_queue(inputs, final_plan):
     plan = final_plan(scorer_log.retry_queue(inputs.messages(), inputs.calls()))
     assert "Join" in plan and "Broadcast" not in plan
+
+
+def test_calls_are_not_broadcast_for_the_label_agreement(inputs, final_plan):
+    plan = final_plan(label_agreement(inputs.scored_messages(), latest_verdicts(inputs.calls())))
+    assert "Join" in plan and "Broadcast" not in plan
