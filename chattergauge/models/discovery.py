@@ -6,19 +6,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chattergauge.functions.text import tokens
 from chattergauge.functions.times import utc_day
 from chattergauge.models.k_means import k_means
+from chattergauge.models.lda import fit_themes
 from chattergauge.models.term_weights import FEATURES, term_weights_from_arrays
 from chattergauge.models.training import MIN_ENTRIES_PER_TASK, count_terms
 from chattergauge.models.vocabulary import choose_vocabulary, term_statistics
 from chattergauge.sources.tables import Table
-from chattergauge.storage import cut_lineage, materialize
+from chattergauge.storage import materialize
 
 TOP_TERMS = 10
 
@@ -29,6 +28,8 @@ THEME_SEED = 7
 # Each iteration is one pass over all mentions. The priors are weak, as posts are short.
 THEME_ITERATIONS = 30
 MIXTURE_PRIOR, TERM_PRIOR = 1.1, 1.01
+# A task holds its share of the term counts in memory.
+MAX_ENTRIES_PER_TASK = 4_000_000
 
 THEME_SHARES = Table(
     "theme_shares",
@@ -105,29 +106,27 @@ def theme_shares(mentions: DataFrame, stop_words: DataFrame, themes: int = THEME
     counter, counted, entries = count_terms(hashed, vocabulary)
     if entries == 0:
         return THEME_SHARES.empty(mentions.sparkSession)
-    # The random start depends on each row's place, so that place must follow from its content.
-    placed = counted.repartition(entries // MIN_ENTRIES_PER_TASK + 1, "content")
-    counted = cut_lineage(placed.sortWithinPartitions("content"))
-    model = LDA(
-        k=themes,
-        optimizer="em",
+    cores = mentions.sparkSession.sparkContext.defaultParallelism
+    waves = entries // (cores * MAX_ENTRIES_PER_TASK) + 1
+    placed = counted.repartition(min(entries // MIN_ENTRIES_PER_TASK + 1, waves * cores), "content")
+    words, has_terms = counter.vocabulary, F.col("has_terms")
+    usage, mixtures = fit_themes(
+        placed.withColumn("has_terms", F.size(F.unwrap_udt("counts")["values"]) > 0),
+        ["keyword", "day", "has_terms"],
+        terms=len(words),
+        themes=themes,
+        iterations=THEME_ITERATIONS,
+        mixture_prior=MIXTURE_PRIOR,
+        term_prior=TERM_PRIOR,
         seed=THEME_SEED,
-        maxIter=THEME_ITERATIONS,
-        docConcentration=[MIXTURE_PRIOR],
-        topicConcentration=TERM_PRIOR,
-        featuresCol="counts",
-        topicDistributionCol="mixture",
-    ).fit(counted)
-
-    usage = model.topicsMatrix().toArray()
-    usage = usage / usage.sum(axis=0)
-    distinctive = usage * np.log(usage / usage.mean(axis=1, keepdims=True))
-    words = counter.vocabulary
-    top_terms = [" ".join(_heaviest(words, theme)) for theme in distinctive.T]
-    has_terms = F.size(F.unwrap_udt("counts")["values"]) > 0
+    )
+
+    usage = usage + np.finfo(np.float32).tiny
+    usage = usage / usage.sum(axis=1, keepdims=True)
+    distinctive = usage * np.log(usage / usage.mean(axis=0))
+    top_terms = [" ".join(_heaviest(words, theme)) for theme in distinctive]
     return (
-        model.transform(counted)
-        .select("*", F.posexplode(vector_to_array("mixture")).alias("theme", "part"))
+        mixtures.select("*", F.posexplode("mixture").alias("theme", "part"))
         .groupBy("keyword", "day", "theme")
         .agg(
             F.count("*").alias("mentions"),

@@ -6,8 +6,10 @@ from datetime import UTC, datetime
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from chattergauge.models import lda
 from chattergauge.models.discovery import cluster_posts, theme_shares
 from chattergauge.operators.word_lists import without_stop_words
 from chattergauge.queries.inputs import Inputs
@@ -75,6 +77,28 @@ def test_themes_recover_two_planted_subjects(spark):
     assert counts == {"both": (100, 0), "sea": (101, 1), "silent": (1, 1), "sky": (100, 0)}
 
 
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_themes_follow_the_em_update_however_rows_are_split(spark, monkeypatch, partitions):
+    monkeypatch.setattr(lda, "DOCUMENTS_PER_BLOCK", 2)
+    monkeypatch.setattr(lda, "TERMS_PER_RANGE", 4)
+    counts = np.vstack([np.zeros((2, 7)), np.random.default_rng(1).poisson(1, (9, 7))])
+    rows = [(n, Vectors.sparse(7, row.nonzero()[0], row[row > 0])) for n, row in enumerate(counts)]
+    documents = spark.createDataFrame(rows, ["content", "counts"]).coalesce(partitions)
+    priors = {"mixture_prior": 1.5, "term_prior": 1.25}
+    fit = lda.fit_themes(documents, ["content"], terms=7, themes=2, iterations=3, seed=5, **priors)
+
+    draws = (f"shiftrightunsigned(xxhash64(content, 5, {n}), 11) / pow(2, 53)" for n in range(2))
+    assigned, usage = np.array(documents.selectExpr(*draws).collect()), np.zeros((2, 7))
+    for _ in range(3):
+        weights = (usage + 0.25) / (usage + 0.25).sum(axis=1, keepdims=True)
+        parts = (assigned + 0.5)[:, :, None] * weights
+        parts *= counts[:, None] / parts.sum(axis=1, keepdims=True)
+        assigned, usage = parts.sum(axis=2), parts.sum(axis=0)
+    mixtures = np.array([row.mixture for row in sorted(fit.documents.collect())])
+    assert fit.usage == pytest.approx(usage)
+    assert mixtures == pytest.approx((assigned + 1.5) / (counts.sum(axis=1, keepdims=True) + 3))
+
+
 def test_theme_shares_add_up_and_account_for_every_mention(spark, awkward_dir):
     days = latent_themes(spark, awkward_dir).groupBy("keyword", "day", "mentions")
     totals = days.sum("share").collect()
