@@ -100,10 +100,15 @@ class DayTable:
         distinct = rows.select(*self.layout.columns).dropDuplicates(list(self.layout.key))
         self.append_missing(distinct, gather=True)
 
-    def replace_days(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content of the days that they cover, for all days or for none."""
+    def replace_days(self, rows: DataFrame, kept: DataFrame | None = None) -> None:
+        """Make `rows` the whole content of the days that they cover, for all days or for none.
+
+        Stored rows that are `kept` in those days beside them are copied without a shuffle.
+        """
         with replacing_entries(self.spark, self.root) as staging:
             whole_days = gathered_by_day(rows.select(*self.layout.columns), self.time)
+            if kept is not None:
+                whole_days = whole_days.drop(DAY_COLUMN).union(kept.select(*self.layout.columns))
             write_by_day(whole_days, self.time, staging)
 
     @contextmanager

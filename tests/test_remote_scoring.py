@@ -16,6 +16,7 @@ from chattergauge.models.topics import TopicModel
 from chattergauge.operators.scorer_log import failure_trace
 from chattergauge.plans.recovery import Recovery
 from chattergauge.queries.inputs import Inputs
+from chattergauge.sinks import day_table
 from chattergauge.sinks.call_log import call_log_table
 from chattergauge.sinks.topic import as_kafka_rows, to_records
 from chattergauge.sources.kafka import as_message_log
@@ -104,6 +105,31 @@ def test_outage_is_logged_reported_and_repaired(spark, inputs, remote, tmp_path,
         ]
 
 
+def test_repair_shuffles_only_failed_results(spark, inputs, remote, tmp_path, monkeypatch):
+    texts = [b"fine", b"good", b"busy", None]
+    rows = [(0, offset, "topic", b"key", text, SENT) for offset, text in enumerate(texts)]
+    enricher = Enricher(inputs.topic_model(), remote.scorer(busy=(503, "later")))
+    results = result_folder(spark, str(tmp_path / "results"), enricher)
+    log = call_log_table(spark, str(tmp_path / "calls"))
+    records = spark.createDataFrame(rows, MESSAGE_LOG.schema)
+    BatchProcessor(enricher, results, call_log=log)(records, 0)
+    recovery = Recovery(replace(enricher, scorer=remote.scorer()), results, log)
+    recovery.retry()
+    before = sorted(results.read().collect())
+    shuffled, gather = [], day_table.gathered_by_day
+
+    def note_and_gather(rows, time):
+        shuffled.extend(row.text for row in rows.collect())
+        return gather(rows, time)
+
+    monkeypatch.setattr(day_table, "gathered_by_day", note_and_gather)
+    recovery.repair()
+    after = sorted(results.read().collect())
+    changed = [new for old, new in zip(before, after, strict=True) if new != old]
+    assert [(row.text, row.sentiment_status) for row in changed] == [("busy", "ok")]
+    assert shuffled == ["busy"]
+
+
 def test_record_that_the_relay_sends_again_is_stored_once(spark, inputs, tmp_path):
     posts = spark.createDataFrame([("Acme", 7, 1)], "keyword string, response int, place int")
     published = to_records(posts, "NEWS", ("response", "place"), F.lit("splendid"), F.lit(SENT))
