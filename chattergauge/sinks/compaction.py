@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from chattergauge.session import temporary_settings
+from chattergauge.session import in_parallel, temporary_settings
 from chattergauge.sinks.day_table import DAY_COLUMN
 from chattergauge.storage import (
     TIMES_WITH_STATISTICS,
@@ -53,16 +53,19 @@ def compact_days(spark: SparkSession, root: str, target_bytes: int = TARGET_FILE
 
 
 def _rewrite(spark: SparkSession, root: str, days: Mapping[date, DayFiles], target: int) -> None:
-    pieces = {day: max(stored.stored_bytes // target, 1) for day, stored in days.items()}
+    """Each new file has a task of its own, which reads its share of one day without a shuffle."""
     reader = spark.read.options(basePath=root, mergeSchema=True)
     rows = reader.parquet(*(f"{root}/{DAY_COLUMN}={day}" for day in days))
-    wanted = F.map_from_arrays(F.lit(list(pieces)), F.lit(list(pieces.values())))
-    piece = F.pmod(F.xxhash64(*rows.columns), wanted[F.col(DAY_COLUMN)])
     times = [name for name, kind in rows.dtypes if kind == "timestamp"]
-    dealt = rows.repartition(sum(pieces.values()), DAY_COLUMN, piece)
-    writer = dealt.sortWithinPartitions(DAY_COLUMN, *times).write.partitionBy(DAY_COLUMN)
+
+    def merge(day: date, staging: str) -> None:
+        pieces = max(days[day].stored_bytes // target, 1)
+        merged = rows.where(F.col(DAY_COLUMN) == day).coalesce(pieces)
+        ordered = merged.sortWithinPartitions(DAY_COLUMN, *times).drop(DAY_COLUMN)
+        ordered.write.parquet(f"{staging}/{DAY_COLUMN}={day}")
+
     with replacing_entries(spark, root) as staging:
         with temporary_settings(spark, TIMES_WITH_STATISTICS):
-            writer.parquet(staging, mode="append")
+            in_parallel(spark, lambda day: merge(day, staging), days)
         if not days.items() <= files_by_day(spark, root).items():
             raise RuntimeError(f"{root} was appended to during its compaction, which is given up")

@@ -92,6 +92,17 @@ def test_compaction_may_die_at_any_move(spark, tmp_path, monkeypatch, moves):
     assert set(tmp_path.glob("day=1970-01-03/*")) == untouched
 
 
+def test_compaction_gives_no_task_several_days(spark, tmp_path):
+    table = DayTable(spark, str(tmp_path), EVENTS, "at")
+    for _ in range(2):
+        table.append(one_event_a_day(spark, 0, 12))
+    compact_days(spark, table.root)
+    # A file is named after the job and the task that wrote it.
+    writers = [file.name for file in tmp_path.glob("day=*/*.parquet")]
+    assert len(writers) == len(set(writers)) == 12
+    assert ids(table.read()) == sorted([*range(12)] * 2)
+
+
 def test_a_load_rewrites_no_sealed_part_and_compaction_runs_beside_it(spark, tmp_path, monkeypatch):
     def parts():
         return sorted({Path(file).parent.name[:9] for file in table.read().inputFiles()})
