@@ -13,10 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chattergauge.functions.text import content_fold
+from chattergauge.models.bundle import ModelBundle
 from chattergauge.models.term_weights import FEATURES
 from chattergauge.models.topics import TopicModel
-from chattergauge.models.training import train_classifiers
+from chattergauge.models.training import tokenised, train_on_tokens
+from chattergauge.models.vocabulary import token_statistics
 from chattergauge.session import in_parallel
+from chattergauge.storage import materialize
 
 HOLD_OUT_ONE_IN = 5
 FOLDS = 3
@@ -88,18 +91,50 @@ class Trial:
     correct: int
 
 
+@dataclass(frozen=True)
+class Folds:
+    """Documents with `label`, `fold` and `tokens`, and each fold's term statistics.
+
+    The texts are read and tokenised once, however many models are fitted and tested on them.
+    """
+
+    documents: DataFrame
+    statistics: DataFrame
+
+    @classmethod
+    def of(cls, documents: DataFrame) -> Folds:
+        folded = documents.select("label", "text", content_fold("text", FOLDS).alias("fold"))
+        folded = materialize(tokenised(folded))
+        return cls(folded, materialize(token_statistics(_complete(folded), by=["fold"])))
+
+    def train(
+        self, stop_words: DataFrame, penalties: Sequence[float], without: int | None = None
+    ) -> list[ModelBundle]:
+        """A model for each penalty, fitted on all folds or `without` one of them."""
+        used = F.lit(True) if without is None else F.col("fold") != without
+        sums = (F.sum(name).alias(name) for name in ("total_count", "doc_freq"))
+        statistics = self.statistics.where(used).groupBy("term").agg(*sums)
+        documents = _complete(self.documents).where(used).drop("fold")
+        return train_on_tokens(documents, statistics, stop_words, penalties)
+
+
+def _complete(folded: DataFrame) -> DataFrame:
+    """A document without a text has no fold."""
+    return folded.dropna(subset=["label", "fold"])
+
+
 def cross_validate(
-    documents: DataFrame, stop_words: DataFrame, penalties: Sequence[float] = PENALTIES
+    folds: Folds, stop_words: DataFrame, penalties: Sequence[float] = PENALTIES
 ) -> list[Trial]:
     """Try every penalty on every fold. A fold's vocabulary is fitted once, without that fold."""
-    folded = documents.select("label", "text", content_fold("text", FOLDS).alias("fold"))
-    sizes = dict(folded.groupBy("fold").count().collect())
+    documents = folds.documents
+    sizes = dict(documents.groupBy("fold").count().collect())
 
     def try_fold(fold: int) -> list[Trial]:
-        inside = F.col("fold") == fold
-        bundles = train_classifiers(folded.where(~inside), stop_words, penalties)
+        bundles = folds.train(stop_words, penalties, without=fold)
         labels = F.lit(list(bundles[0].label_index.labels))
-        tested = bundles[0].vectorizer.transform(folded.where(inside))
+        _, counter, weighting = bundles[0].vectorizer.stages
+        tested = weighting.transform(counter.transform(documents.where(F.col("fold") == fold)))
         hits = []
         for setting, bundle in enumerate(bundles):
             tested = bundle.classifier.transform(tested).drop("rawPrediction", "probability")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chattergauge.functions.text import TOKEN_PATTERN, tokens
 from chattergauge.models.bundle import ModelBundle
-from chattergauge.models.vocabulary import fit_vocabulary
+from chattergauge.models.vocabulary import choose_vocabulary, token_statistics
 from chattergauge.session import in_parallel, run_together
 from chattergauge.storage import persisted
 
@@ -23,6 +23,9 @@ TOLERANCE = 1e-6
 
 # In every iteration each task returns a dense gradient, which is worth it only for this much data.
 MIN_ENTRIES_PER_TASK = 250_000
+# MLlib goes through a dense gradient for each block of examples. With its default of 1 MB and a
+# large vocabulary, that takes longer than the examples themselves.
+EXAMPLE_BLOCK_MB = 32.0
 
 
 def label_frequencies(documents: DataFrame) -> DataFrame:
@@ -66,14 +69,25 @@ def sized_for_iteration(rows: DataFrame, entries: int) -> DataFrame:
     return rows.coalesce(entries // MIN_ENTRIES_PER_TASK + 1)
 
 
+def tokenised(documents: DataFrame) -> DataFrame:
+    return documents.withColumn("tokens", tokens("text")).drop("text")
+
+
 def count_terms(
     documents: DataFrame, vocabulary: DataFrame
 ) -> tuple[CountVectorizerModel, DataFrame, int]:
     """The counter for a vocabulary, the documents with `counts`, and the number of such counts."""
+    return count_tokens(tokenised(documents), vocabulary)
+
+
+def count_tokens(
+    documents: DataFrame, vocabulary: DataFrame
+) -> tuple[CountVectorizerModel, DataFrame, int]:
+    """Like `count_terms`, for documents that have their `tokens`."""
     terms = vocabulary.select("term", "term_idx", "doc_freq").toArrow().sort_by("term_idx")
     counter = term_counter(documents.sparkSession, terms["term"].to_pylist())
-    counted = counter.transform(documents.withColumn("tokens", tokens("text")))
-    return counter, counted.drop("text", "tokens"), int(terms["doc_freq"].to_numpy().sum())
+    counted = counter.transform(documents).drop("tokens")
+    return counter, counted, int(terms["doc_freq"].to_numpy().sum())
 
 
 def fit_vectorizer(counter: CountVectorizerModel, counted: DataFrame) -> PipelineModel:
@@ -92,12 +106,19 @@ def train_classifiers(
     documents: DataFrame, stop_words: DataFrame, penalties: Sequence[float]
 ) -> list[ModelBundle]:
     """One logistic regression for each L2 penalty, all on the same features."""
+    documents = tokenised(documents.select("label", "text").dropna())
+    return train_on_tokens(documents, token_statistics(documents), stop_words, penalties)
+
+
+def train_on_tokens(
+    documents: DataFrame, statistics: DataFrame, stop_words: DataFrame, penalties: Sequence[float]
+) -> list[ModelBundle]:
+    """Like `train_classifiers`, given the documents' `tokens` and the `statistics` of these."""
     spark = documents.sparkSession
-    documents = documents.select("label", "text").dropna()
     label_index, (counter, counted, entries) = run_together(
         spark,
         lambda: label_index_of(label_frequencies(documents)),
-        lambda: count_terms(documents, fit_vocabulary(documents, stop_words)),
+        lambda: count_tokens(documents, choose_vocabulary(statistics, stop_words)),
     )
     if entries == 0:
         raise ValueError("no term occurs in enough documents to make a vocabulary")
@@ -109,7 +130,11 @@ def train_classifiers(
 
         def fit(penalty: float) -> ModelBundle:
             regression = LogisticRegression(
-                labelCol="label_idx", regParam=penalty, maxIter=MAX_ITERATIONS, tol=TOLERANCE
+                labelCol="label_idx",
+                regParam=penalty,
+                maxIter=MAX_ITERATIONS,
+                tol=TOLERANCE,
+                maxBlockSizeInMB=EXAMPLE_BLOCK_MB,
             )
             return ModelBundle(vectorizer, regression.fit(examples), label_index)
 

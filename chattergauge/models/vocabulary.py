@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +23,12 @@ EVERY_DOCUMENT = ""
 
 
 def term_statistics(documents: DataFrame, *totals: Column) -> DataFrame:
-    """`total_count` and `doc_freq` of each `term` of `text`, beside any further `totals`.
+    """`total_count` and `doc_freq` of each `term` of `text`, beside any further `totals`."""
+    return token_statistics(documents.withColumn("tokens", tokens("text")), *totals)
+
+
+def token_statistics(documents: DataFrame, *totals: Column, by: Sequence[str] = ()) -> DataFrame:
+    """The `term_statistics` of documents that have their `tokens`, apart `by` some columns.
 
     One pass gives both counts without a shuffle per document: a document's distinct tokens come
     first in its list and count towards `doc_freq`, then all of its tokens follow. The statistics of
@@ -30,11 +37,10 @@ def term_statistics(documents: DataFrame, *totals: Column) -> DataFrame:
     holds = F.array_append(F.array_distinct("tokens"), EVERY_DOCUMENT)
     is_first = F.col("position") < F.col("distinct_terms")
     return (
-        documents.withColumn("tokens", tokens("text"))
-        .withColumn("holds", holds)
+        documents.withColumn("holds", holds)
         .withColumn("distinct_terms", F.size("holds"))
         .select("*", F.posexplode(F.concat("holds", "tokens")).alias("position", "term"))
-        .groupBy("term")
+        .groupBy("term", *by)
         .agg(
             F.count_if(~is_first).alias("total_count"),
             F.count_if(is_first).alias("doc_freq"),

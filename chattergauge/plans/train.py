@@ -57,9 +57,11 @@ def evaluate_topics(documents: DataFrame, stop_words: DataFrame, report: str) ->
 def tune_topics(documents: DataFrame, stop_words: DataFrame, model: str) -> DataFrame:
     """Cross-validate the penalty, save a model with the best one, and return all trials."""
     spark = documents.sparkSession
-    trials = evaluation.cross_validate(documents, stop_words)
+    folds = evaluation.Folds.of(documents)
+    trials = evaluation.cross_validate(folds, stop_words)
     best = evaluation.best_setting(trials)
-    train_classifier(documents, stop_words, evaluation.PENALTIES[best]).save(spark, model)
+    (chosen,) = folds.train(stop_words, [evaluation.PENALTIES[best]])
+    chosen.save(spark, model)
     return (
         spark.createDataFrame([astuple(trial) for trial in trials], _TRIAL_SCHEMA)
         .withColumn("accuracy", F.try_divide("correct", "test_docs"))

@@ -12,8 +12,8 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import functions as F
 
-from chattergauge.models.bundle import ModelBundle, load_topic_model
-from chattergauge.models.evaluation import Trial, best_setting
+from chattergauge.models.bundle import ModelBundle, load_topic_model, vocabulary_table
+from chattergauge.models.evaluation import Folds, Trial, best_setting
 from chattergauge.models.term_weights import FEATURES, KEYWORDS, JoinedTermWeights
 from chattergauge.models.topics import TopicModel
 from chattergauge.models.training import train_classifier
@@ -235,6 +235,27 @@ def test_tuning_saves_the_setting_with_the_best_mean_accuracy(spark, medium_dir,
     assert ModelBundle.load(spark, str(tmp_path)).classifier.getRegParam() == penalty
 
 
+def test_folds_read_each_text_once_and_fit_what_the_texts_give(spark):
+    rows, reads = [*CORPUS, *THIRD_TOPIC] * 2, spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        reads.add(1)
+        return row
+
+    incomplete = [(None, "news coach"), ("sport", None)]
+    source = spark.sparkContext.parallelize(rows + incomplete, 2).map(counted)
+    folds, stop_words = Folds.of(documents(spark, source)), read_stop_words(spark)
+    fold = first_hash_byte(rows[0][1]) % 3
+    (shared,) = folds.train(stop_words, [0.1], without=fold)
+    assert reads.value == len(rows + incomplete)
+
+    others = [row for row in rows if first_hash_byte(row[1]) % 3 != fold]
+    alone = train_classifier(documents(spark, others), stop_words, 0.1)
+    assert vocabulary_table(shared.vectorizer) == vocabulary_table(alone.vectorizer)
+    weights = [bundle.classifier.coefficientMatrix.toArray() for bundle in (shared, alone)]
+    assert weights[0] == pytest.approx(weights[1], abs=1e-6)
+
+
 def test_tied_settings_go_to_the_lower():
     correct = {2: (3, 2, 1), 1: (1, 2, 3), 0: (1, 1, 1)}
     trials = [Trial(s, f, 0.0, 20, 10, 5, n) for s in correct for f, n in enumerate(correct[s])]
