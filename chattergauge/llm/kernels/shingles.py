@@ -113,16 +113,21 @@ def _open(batches: Batches) -> tuple[np.ndarray, ...]:
 
 
 def deal_shingles(
-    batches: Batches, similarity: Similarity, shards: int, hot: Lookup
+    batches: Batches, similarity: Similarity, shards: int, wave: range, hot: Lookup
 ) -> Iterator[pa.RecordBatch]:
-    """Pack shingles by shard. The `hot` ones need no counting, and so are spread by their set."""
+    """Pack the shingles of the shards in `wave`, by the shard's place in it.
+
+    The `hot` ones need no counting, and so are spread by their set.
+    """
     for block in text_blocks(batches):
         ids, sizes, shingles = _sets(block["text"], similarity)
         owners = np.repeat(np.arange(len(ids)), sizes)
         fresh = ~pd.Index(ids).duplicated()[owners]
         owners, shingles = owners[fresh], shingles[fresh]
         draws = np.where(hot[shingles], ids[owners], shingles) >> 8
-        yield from _parcels(draws % shards, ids, sizes, owners, shingles)
+        places = draws % shards - wave.start
+        due = (places >= 0) & (places < len(wave))
+        yield from _parcels(places[due], ids, sizes, owners[due], shingles[due])
 
 
 def shared_shingles(batches: Batches, shards: int, hot: Lookup) -> Iterator[pa.RecordBatch]:

@@ -16,6 +16,7 @@ The filter is that of Rong et al., "Efficient and Scalable Processing of String
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -42,6 +43,9 @@ from chattergauge.operators.groups import salted_join, top_per_group, with_group
 DEFAULT_SIMILARITY = Similarity()
 SHINGLES_PER_SHARD = 1_500_000
 SHINGLES_PER_TILE = 200_000
+# The shingles take several times the space of their texts. They are counted in up to this many
+# waves, each of which reads the texts again and frees its shuffle before the next begins.
+COUNTING_WAVES = 4
 # The most shingles that are sent to every task as too common to be counted in one place.
 MAX_HOT_SHINGLES = 2**18
 _PARCELS = "shard long, runs binary, entries binary"
@@ -125,16 +129,24 @@ def _linkable_sets(
     common = most_frequent(common.agg(F.sum("count").alias("count")), "count", MAX_HOT_SHINGLES)
     hot = spark.sparkContext.broadcast([column.to_numpy() for column in common.toArrow().columns])
 
-    def by_shard(parcels: DataFrame) -> DataFrame:
-        return parcels.repartitionById(shards, F.col("shard").cast("int"))
+    def by_shard(parcels: DataFrame, count: int) -> DataFrame:
+        return parcels.repartitionById(count, F.col("shard").cast("int"))
 
-    dealt = texts.mapInArrow(
-        lambda rows: shingles.deal_shingles(rows, similarity, shards, Lookup(*hot.value)), _PARCELS
-    )
-    shared = by_shard(dealt).mapInArrow(
-        lambda rows: shingles.shared_shingles(rows, shards, Lookup(*hot.value)), _PARCELS
+    def shared_in(wave: range) -> DataFrame:
+        dealt = texts.mapInArrow(
+            lambda rows: shingles.deal_shingles(rows, similarity, shards, wave, Lookup(*hot.value)),
+            _PARCELS,
+        )
+        return by_shard(dealt, len(wave)).mapInArrow(
+            lambda rows: shingles.shared_shingles(rows, shards, Lookup(*hot.value)), _PARCELS
+        )
+
+    width = max(-(-shards // COUNTING_WAVES), spark.sparkContext.defaultParallelism)
+    waves = [shared_in(range(shards)[first : first + width]) for first in range(0, shards, width)]
+    shared = reduce(DataFrame.union, map(stored, waves)) if len(waves) > 1 else waves[0]
+    return by_shard(shared, shards).mapInArrow(
+        lambda rows: shingles.linkable_sets(rows, similarity), _SETS
     )
-    return by_shard(shared).mapInArrow(lambda rows: shingles.linkable_sets(rows, similarity), _SETS)
 
 
 def _components(sets: DataFrame, similarity: Similarity, tile_size: int, keep: Keep) -> DataFrame:

@@ -6,6 +6,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from chattergauge.llm import near_duplicates
+from chattergauge.llm.frames import stored
 from chattergauge.llm.kernels.shingles import Similarity
 from chattergauge.llm.near_duplicates import drop_near_duplicates, with_components
 from chattergauge.llm.queries import near_duplicate_groups
@@ -66,6 +68,23 @@ def test_components_equal_those_of_all_pairs(spark, tile_size):
         assert row.n_shingles == len(shingles_of(row.text))
 
 
+def test_shingles_are_counted_in_waves_without_losing_a_link(spark, monkeypatch):
+    layouts = []
+
+    def note_and_store(rows):
+        layouts.append(rows.columns)
+        return stored(rows)
+
+    shards = 2 * spark.sparkContext.defaultParallelism + 1
+    monkeypatch.setattr(near_duplicates, "shard_count", lambda *_: shards)
+    monkeypatch.setattr(near_duplicates, "stored", note_and_store)
+    rows = list(enumerate(hard_texts()))
+    result = collected(with_components(documents(spark, rows).coalesce(2)))
+    expected = {row[0]: min(group)[0] for row, group in plain_components(rows).items()}
+    assert {row.doc_id: row.component_id for row in result} == expected
+    assert layouts.count(["shard", "runs", "entries"]) == 3
+
+
 def test_orders_give_different_prefixes_of_the_same_length():
     shared, counts = np.arange(90), np.arange(90) % 7 + 2
     prefixes = [frozenset(Similarity().prefix(100, shared, counts, order)) for order in range(3)]
