@@ -5,14 +5,16 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import IDF, CountVectorizerModel, RegexTokenizer, StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chattergauge.functions.text import TOKEN_PATTERN, tokens
 from chattergauge.models.bundle import ModelBundle
+from chattergauge.models.logistic import sharded_examples
 from chattergauge.models.vocabulary import choose_vocabulary, token_statistics
 from chattergauge.session import in_parallel, run_together
 from chattergauge.storage import persisted
@@ -26,6 +28,8 @@ MIN_ENTRIES_PER_TASK = 250_000
 # MLlib goes through a dense gradient for each block of examples. With its default of 1 MB and a
 # large vocabulary, that takes longer than the examples themselves.
 EXAMPLE_BLOCK_MB = 32.0
+# MLlib sends the driver a whole gradient in every pass, which is 1 MB for this many coefficients.
+MAX_DRIVER_COEFFICIENTS = 2**17
 
 
 def label_frequencies(documents: DataFrame) -> DataFrame:
@@ -125,20 +129,32 @@ def train_on_tokens(
 
     with persisted(counted):
         vectorizer = fit_vectorizer(counter, counted)
-        features = vectorizer.stages[-1].transform(sized_for_iteration(counted, entries))
-        examples = label_index.transform(features)
-
-        def fit(penalty: float) -> ModelBundle:
-            regression = LogisticRegression(
-                labelCol="label_idx",
-                regParam=penalty,
-                maxIter=MAX_ITERATIONS,
-                tol=TOLERANCE,
-                maxBlockSizeInMB=EXAMPLE_BLOCK_MB,
-            )
-            return ModelBundle(vectorizer, regression.fit(examples), label_index)
-
-        return in_parallel(spark, fit, penalties)
+        weighting = vectorizer.stages[-1]
+        examples = label_index.transform(weighting.transform(sized_for_iteration(counted, entries)))
+        models = _fit(examples, weighting.idf.toArray(), len(label_index.labels), penalties)
+        return [ModelBundle(vectorizer, model, label_index) for model in models]
+
+
+def _fit(
+    examples: DataFrame, idf: np.ndarray, labels: int, penalties: Sequence[float]
+) -> list[LogisticRegressionModel]:
+    """A small model is optimised on the driver, a larger one by the same steps on the executors."""
+    spark = examples.sparkSession
+    regressions = [
+        LogisticRegression(
+            labelCol="label_idx",
+            regParam=penalty,
+            maxIter=MAX_ITERATIONS,
+            tol=TOLERANCE,
+            maxBlockSizeInMB=EXAMPLE_BLOCK_MB,
+        )
+        for penalty in penalties
+    ]
+    # With a single label there is nothing to optimise.
+    if labels == 1 or labels * len(idf) <= MAX_DRIVER_COEFFICIENTS:
+        return in_parallel(spark, lambda regression: regression.fit(examples), regressions)
+    with sharded_examples(examples, idf) as sharded:
+        return in_parallel(spark, sharded.fit, regressions)
 
 
 def train_classifier(
