@@ -21,12 +21,20 @@ from chattergauge.storage import (
 
 TARGET_FILE_BYTES = 128 * 2**20
 DAYS_PER_STEP = 32
+SPLITS_PER_FILE = 32
 
 
 class DayFiles(NamedTuple):
     files: int
     stored_bytes: int
 
+    def files_needed(self, target_bytes: int) -> int:
+        return 1 + self.stored_bytes // target_bytes
+
+    def is_scattered(self, target_bytes: int) -> bool:
+        """Half the target will do, or a day that shrinks when merged would be merged again."""
+        return self.files > 1 + 2 * self.stored_bytes // target_bytes
+
 
 def files_by_day(spark: SparkSession, root: str) -> dict[date, DayFiles]:
     """The number and total size of each day's data files."""
@@ -38,7 +46,7 @@ def files_by_day(spark: SparkSession, root: str) -> dict[date, DayFiles]:
 
 
 def compact_days(spark: SparkSession, root: str, target_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite the days that have more than one file beyond what their size needs.
+    """Rewrite the days that lie in too many files, in shares of about `target_bytes` at most.
 
     No row changes, and other days are not touched. A failure leaves every day whole, in its old
     files or its new ones. This is a writer like any other: run it while no batch is being appended.
@@ -47,11 +55,23 @@ def compact_days(spark: SparkSession, root: str, target_bytes: int = TARGET_FILE
     while scattered := [
         (day, stored)
         for day, stored in sorted(files_by_day(spark, root).items())
-        if stored.files > 1 + stored.stored_bytes // target_bytes
+        if stored.is_scattered(target_bytes)
     ]:
         _rewrite(spark, root, dict(scattered[:DAYS_PER_STEP]), target_bytes)
 
 
+def _even_splits(target: int) -> dict[str, str]:
+    """Settings for a scan whose splits hold about equal bytes, as `coalesce` deals them by number.
+
+    By default every file counts for 4 MB more than it holds. Tiny files then make most of the
+    splits, and the few splits with the bulk of a day end up in one task.
+    """
+    return {
+        "spark.sql.files.openCostInBytes": "1",
+        "spark.sql.files.maxPartitionBytes": str(max(target // SPLITS_PER_FILE, 1024)),
+    }
+
+
 def _rewrite(spark: SparkSession, root: str, days: Mapping[date, DayFiles], target: int) -> None:
     """Each new file has a task of its own, which reads its share of one day without a shuffle."""
     reader = spark.read.options(basePath=root, mergeSchema=True)
@@ -59,13 +79,12 @@ def _rewrite(spark: SparkSession, root: str, days: Mapping[date, DayFiles], targ
     times = [name for name, kind in rows.dtypes if kind == "timestamp"]
 
     def merge(day: date, staging: str) -> None:
-        pieces = max(days[day].stored_bytes // target, 1)
-        merged = rows.where(F.col(DAY_COLUMN) == day).coalesce(pieces)
+        merged = rows.where(F.col(DAY_COLUMN) == day).coalesce(days[day].files_needed(target))
         ordered = merged.sortWithinPartitions(DAY_COLUMN, *times).drop(DAY_COLUMN)
         ordered.write.parquet(f"{staging}/{DAY_COLUMN}={day}")
 
     with replacing_entries(spark, root) as staging:
-        with temporary_settings(spark, TIMES_WITH_STATISTICS):
+        with temporary_settings(spark, TIMES_WITH_STATISTICS | _even_splits(target)):
             in_parallel(spark, lambda day: merge(day, staging), days)
         if not days.items() <= files_by_day(spark, root).items():
             raise RuntimeError(f"{root} was appended to during its compaction, which is given up")

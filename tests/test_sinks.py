@@ -103,6 +103,35 @@ def test_compaction_gives_no_task_several_days(spark, tmp_path):
     assert ids(table.read()) == sorted([*range(12)] * 2)
 
 
+@pytest.mark.parametrize(("large_files", "tiny_files"), [(7, 0), (12, 80)])
+def test_compaction_gives_no_task_much_more_than_the_target(
+    spark, tmp_path, large_files, tiny_files
+):
+    def append(files, rows_each):
+        rows = spark.range(0, files * rows_each, numPartitions=max(files, 1))
+        table.append(rows.withColumns({"at": F.timestamp_millis("id"), "id": F.xxhash64("id")}))
+
+    table = DayTable(spark, str(tmp_path), EVENTS, "at")
+    append(large_files, 5000)
+    target = 4 * max(file.stat().st_size for file in tmp_path.glob("day=*/*.parquet"))
+    append(tiny_files, 1)
+    rows = ids(table.read())
+    compact_days(spark, table.root, target)
+    assert max(file.stat().st_size for file in tmp_path.glob("day=*/*.parquet")) < 1.3 * target
+    assert ids(table.read()) == rows
+
+
+def test_compaction_merges_a_day_once_though_it_shrinks(spark, tmp_path):
+    table = DayTable(spark, str(tmp_path), EVENTS, "at")
+    rows = spark.range(0, 8000, numPartitions=8)
+    table.append(rows.withColumns({"at": F.timestamp_millis("id"), "id": F.xxhash64("id")}))
+    (before,) = files_by_day(spark, table.root).values()
+    compact_days(spark, table.root, before.stored_bytes)
+    (after,) = files_by_day(spark, table.root).values()
+    assert after.files == 2 and after.stored_bytes < before.stored_bytes
+    assert len(list(tmp_path.glob("_replaced/*"))) == 1
+
+
 def test_a_load_rewrites_no_sealed_part_and_compaction_runs_beside_it(spark, tmp_path, monkeypatch):
     def parts():
         return sorted({Path(file).parent.name[:9] for file in table.read().inputFiles()})
