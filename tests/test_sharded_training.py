@@ -74,3 +74,10 @@ def with_large_vocabulary(spark, given, monkeypatch):
 def test_training_keeps_large_gradients_off_the_driver(with_large_vocabulary):
     scored = with_large_vocabulary("train_topic_model")
     assert [row.predicted_label == row.label for row in scored] == [True] * 24
+
+
+def test_retraining_keeps_large_gradients_off_the_driver(with_large_vocabulary):
+    records = worked.records(("k", "law7 goal", worked.at(2)), ("k", "art9", worked.at(2)))
+    rescored = sorted(with_large_vocabulary("topic_retrain_rescore", message_log=records))
+    assert [row.old_category for row in rescored] == ["sport", "general"]
+    assert [row.category for row in rescored] == ["law", "art"]
