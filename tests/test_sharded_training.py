@@ -81,3 +81,10 @@ def test_retraining_keeps_large_gradients_off_the_driver(with_large_vocabulary):
     rescored = sorted(with_large_vocabulary("topic_retrain_rescore", message_log=records))
     assert [row.old_category for row in rescored] == ["sport", "general"]
     assert [row.category for row in rescored] == ["law", "art"]
+
+
+def test_all_three_programs_keep_large_gradients_off_the_driver(with_large_vocabulary):
+    body = {"status": "ok", "articles": [{"title": "sport5", "url": "https://example.org/1"}]}
+    responses = [worked.response(1, worked.at(2), body)]
+    (result,) = with_large_vocabulary("feeds_to_results", news_responses=responses)
+    assert (result.category, result.keywords) == ("sport", ["sport5"])
