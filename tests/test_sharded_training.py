@@ -88,3 +88,8 @@ def test_all_three_programs_keep_large_gradients_off_the_driver(with_large_vocab
     responses = [worked.response(1, worked.at(2), body)]
     (result,) = with_large_vocabulary("feeds_to_results", news_responses=responses)
     assert (result.category, result.keywords) == ("sport", ["sport5"])
+
+
+def test_evaluation_keeps_large_gradients_off_the_driver(with_large_vocabulary):
+    held_out = with_large_vocabulary("topic_holdout_eval")
+    assert {row.predicted_label == row.label for row in held_out} == {True}
