@@ -68,6 +68,7 @@ def _even_splits(target: int) -> dict[str, str]:
     """
     return {
         "spark.sql.files.openCostInBytes": "1",
+        "spark.sql.files.minPartitionNum": "1",
         "spark.sql.files.maxPartitionBytes": str(max(target // SPLITS_PER_FILE, 1024)),
     }
 
